@@ -1,0 +1,197 @@
+"""Tables of plain Parquet or JSON folders that readers never see half written.
+
+Spark's overwrite mode deletes before it moves new files in, so a stop can lose a partition and a
+running reader can fail. Here every write goes to a new folder, and then a small version file
+names the folders that make up the table::
+
+    bronze/write=3f9c.../record_date=2025-07-31/part-....parquet
+    bronze/_versions/0000000042.json
+
+Until that file exists the write does not count. Nothing is ever deleted, so earlier DataFrames
+stay valid; ``unused_folders`` tells a retention policy what may go. A table takes one writer at
+a time.
+"""
+
+import json
+import uuid
+from collections.abc import Callable, Collection
+from dataclasses import asdict, dataclass, field
+from typing import Any
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from hyetal.session import observed
+from hyetal.sources.files import Files
+
+
+@dataclass(frozen=True)
+class Partitioning:
+    """A partition column, computed as ``derive(source)`` whenever rows are written."""
+
+    name: str
+    data_type: str
+    source: str
+    derive: Callable[[str], Column]
+
+    def value(self) -> Column:
+        """The partition of each row, as the text that names its folder."""
+        return self.derive(self.source).cast("string")
+
+
+@dataclass(frozen=True)
+class Layout:
+    """A table's columns, as DDL, and the way its files are arranged."""
+
+    schema: str
+    partitioning: Partitioning | None = None
+    sort_by: tuple[str, ...] = ()
+    file_format: str = "parquet"
+    options: dict[str, str] = field(default_factory=dict)
+
+
+@dataclass(frozen=True)
+class _Write:
+    """A written folder, its partitions still in use, and the version its newest rows came in."""
+
+    folder: str
+    partitions: list[str]
+    arrived: int
+
+
+class StoredTable:
+    """A table as it was when opened, plus the writes made through this object.
+
+    ``marks`` are a few named values, such as the highest id, that change together with the rows.
+    Writes take them as keywords; a mark given as a Column is an aggregate over the written rows.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, layout: Layout):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.layout = layout
+        self._files = Files(spark, self.path)
+        newest = self._files.last_name(f"{self.path}/_versions", ".json")
+        state = json.loads(self._files.read(f"{self.path}/_versions/{newest}")) if newest else {}
+        self.version: int = state.get("version", 0)
+        self.marks: dict[str, Any] = state.get("marks", {})
+        self._writes = [_Write(**write) for write in state.get("writes", [])]
+
+    @property
+    def exists(self) -> bool:
+        """Whether anything was ever stored. An absent table reads as empty."""
+        return self.version > 0
+
+    def partitions(self, since: int = 0) -> list[str]:
+        """The partitions that received rows after version ``since``."""
+        return sorted({p for w in self._writes if w.arrived > since for p in w.partitions})
+
+    def folders(self, partitions: Collection[str] | None = None, since: int = 0) -> list[str]:
+        """The folders that hold the rows which ``read`` gives for the same arguments."""
+        wanted = set(self.partitions() if partitions is None else partitions)
+        return [
+            self._folder(write.folder, partition)
+            for write in self._writes
+            for partition in write.partitions
+            if write.arrived > since and partition in wanted
+        ]
+
+    def read(self, partitions: Collection[str] | None = None, since: int = 0) -> DataFrame:
+        """The rows of the given partitions, by default all. No other folder is even listed.
+
+        With ``since``, folders holding only rows of that version or earlier are left out.
+        """
+        schema = self.layout.schema
+        if by := self.layout.partitioning:
+            schema = f"{schema}, {by.name} {by.data_type}"
+        reader = self.spark.read.schema(schema).format(self.layout.file_format)
+        if folders := self.folders(partitions, since):
+            return reader.load(folders, basePath=self.path, **self.layout.options).drop("write")
+        return reader.load([]).limit(0)
+
+    def append(self, rows: DataFrame, **marks: Any) -> None:
+        """Add rows, all or none."""
+        self._store(rows, (), self.version + 1, marks)
+
+    def replace(
+        self, rows: DataFrame, partitions: Collection[str] | None = None, **marks: Any
+    ) -> None:
+        """Put ``rows`` in place of the given partitions, by default of the whole table."""
+        replaced = self.partitions() if partitions is None else partitions
+        self._store(rows, replaced, self.version + 1, marks)
+
+    def rewrite(
+        self, rows: DataFrame, partitions: Collection[str], file_no: Column | None = None
+    ) -> None:
+        """Replace partitions by some or all of their own rows, which do not count as new.
+
+        Rows of a partition with the same ``file_no`` go to one file.
+        """
+        replaced = set(partitions)
+        sources = [write for write in self._writes if replaced.intersection(write.partitions)]
+        self._store(rows, replaced, max(write.arrived for write in sources), {}, file_no)
+
+    def mark(self, **marks: Any) -> None:
+        """Change marks only. This also creates an absent table."""
+        self._publish(self._writes, marks)
+
+    def unused_folders(self) -> list[str]:
+        """Folders that were replaced, or that belong to a stopped or still running write."""
+        in_use = {write.folder: set(write.partitions) for write in self._writes}
+        unused = []
+        for folder in self._files.values(self.path, "write="):
+            if folder in in_use:
+                replaced = set(self._written_partitions(folder)) - in_use[folder]
+                unused += [self._folder(folder, partition) for partition in sorted(replaced)]
+            else:
+                unused.append(self._folder(folder))
+        return unused
+
+    def _store(
+        self,
+        rows: DataFrame,
+        replaced: Collection[str],
+        arrived: int,
+        marks: dict[str, Any],
+        file_no: Column | None = None,
+    ) -> None:
+        by = []
+        if partitioning := self.layout.partitioning:
+            by = [partitioning.name]
+            rows = rows.withColumn(partitioning.name, partitioning.derive(partitioning.source))
+        # Rebalancing merges small partitions into one task and splits large ones over many.
+        rows = rows.hint("rebalance", *by) if file_no is None else rows.repartition(*by, file_no)
+        # Observed in the writing stage, where a retried task is counted only once.
+        figures = {name: mark for name, mark in marks.items() if isinstance(mark, Column)}
+        rows, observation = observed(rows, figures) if figures else (rows, None)
+
+        folder = uuid.uuid4().hex
+        rows = rows.select(
+            *[rows[f.name].cast(f.dataType) for f in StructType.fromDDL(self.layout.schema)], *by
+        )
+        if self.layout.sort_by:
+            rows = rows.sortWithinPartitions(*by, *self.layout.sort_by)
+        writer = rows.write.format(self.layout.file_format).options(**self.layout.options)
+        writer.partitionBy(*by).save(self._folder(folder))
+
+        writes = [
+            _Write(write.folder, sorted(set(write.partitions).difference(replaced)), write.arrived)
+            for write in self._writes
+        ]
+        writes.append(_Write(folder, self._written_partitions(folder), arrived))
+        self._publish(writes, (marks | observation.get) if observation else marks)
+
+    def _publish(self, writes: list[_Write], marks: dict[str, Any]) -> None:
+        version, marks = self.version + 1, self.marks | marks
+        writes = [write for write in writes if write.partitions]
+        state = {"version": version, "marks": marks, "writes": [asdict(w) for w in writes]}
+        self._files.create(f"{self.path}/_versions/{version:010}.json", json.dumps(state))
+        self.version, self.marks, self._writes = version, marks, writes
+
+    def _written_partitions(self, folder: str) -> list[str]:
+        by = self.layout.partitioning
+        return self._files.values(self._folder(folder), f"{by.name}=") if by else [""]
+
+    def _folder(self, folder: str, partition: str = "") -> str:
+        path = f"{self.path}/write={folder}"
+        return f"{path}/{self.layout.partitioning.name}={partition}" if partition else path
