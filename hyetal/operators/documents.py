@@ -19,17 +19,26 @@ def with_document(rows: DataFrame, text: str, schema: str) -> DataFrame:
 
     Declare the fields as ``VARIANT`` to keep their JSON types. Other fields are skipped unread.
     """
-    values = F.col("_values")
     parsed = _with_values(rows, text, f"STRUCT<{schema}, {_END} VARIANT>")
-    return _keep_single(parsed, F.get(values, 0), F.get(values, 1)[_END], "document")
+    document = _if_single(F.get("_values", 0), marker=F.get("_values", 1)[_END])
+    return with_fenced(parsed, document=document).drop("_values")
 
 
 def with_all_fields(rows: DataFrame, text: str) -> DataFrame:
     """Add ``fields``: a map of all top-level fields, or null unless ``text`` is an object."""
-    values = F.col("_values")
-    fields = F.try_variant_get(F.get(values, 0), "$", "MAP<STRING, VARIANT>")
-    parsed = _with_values(rows, text, "VARIANT")
-    return _keep_single(parsed, fields, member(F.get(values, 1), _END), "fields")
+    as_map = F.try_variant_get(F.get("_values", 0), "$", "MAP<STRING, VARIANT>")
+    fields = _if_single(as_map, marker=member(F.get("_values", 1), _END))
+    return with_fenced(_with_values(rows, text, "VARIANT"), fields=fields).drop("_values")
+
+
+def with_fenced(rows: DataFrame, **columns: Column) -> DataFrame:
+    """Add costly columns so that they are computed once per row.
+
+    Spark pushes a filter below a projection by copying the expressions it uses. It cannot do so
+    through a generator.
+    """
+    named = [column.alias(name) for name, column in columns.items()]
+    return rows.select("*", F.inline(F.array(F.struct(*named))))
 
 
 def _with_values(rows: DataFrame, text: str, value_type: str) -> DataFrame:
@@ -39,7 +48,5 @@ def _with_values(rows: DataFrame, text: str, value_type: str) -> DataFrame:
     return rows.withColumn("_values", F.from_json(wrapped, f"ARRAY<{value_type}>", _STRICT_JSON))
 
 
-def _keep_single(parsed: DataFrame, value: Column, marker: Column, name: str) -> DataFrame:
-    single = F.when((F.size("_values") == 2) & marker.isNotNull(), value)
-    # Filters cannot be pushed below a generator, so they do not each parse the text again.
-    return parsed.withColumn(name, F.explode(F.array(single))).drop("_values")
+def _if_single(value: Column, marker: Column) -> Column:
+    return F.when((F.size("_values") == 2) & marker.isNotNull(), value)

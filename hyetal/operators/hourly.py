@@ -48,13 +48,13 @@ def late_revisions(bronze: DataFrame) -> DataFrame:
     versions = first_per_hour(bronze.where(F.col("ingestion_ts").isNotNull()), "ingestion_ts")
     return (
         _with_value_before(versions, ["ingestion_ts"])
-        .where(F.col("record_ts") < F.col("old_record_ts"))
+        .where(F.col("record_ts") < F.col("before.record_ts"))
         .select(
             "city",
             "hour_ts",
             "ingestion_ts",
-            "old_record_ts",
-            "old_mm",
+            F.col("before.record_ts").alias("old_record_ts"),
+            F.col("before.rainfall_mm").alias("old_mm"),
             F.col("record_ts").alias("new_record_ts"),
             F.col("rainfall_mm").alias("new_mm"),
         )
@@ -68,23 +68,19 @@ def load_effects(hourly: DataFrame, bronze: DataFrame, load: Sequence[str]) -> D
     count and the sum of the hourly values change if it is merged after the loads before it.
     """
     versions = first_per_hour(bronze, *load, inserted=F.count("*"), last_id=F.max("id"))
-    history = versions.withColumn("is_load", F.lit(True)).unionByName(
-        hourly.withColumn("is_load", F.lit(False)), allowMissingColumns=True
+    published = hourly.select(
+        "city", "hour_ts", F.struct("record_ts", "rainfall_mm").alias("published")
     )
-    is_new_hour = F.col("old_record_ts").isNull()
-    change = F.when(is_new_hour, F.col("rainfall_mm")).when(
-        F.col("record_ts") < F.col("old_record_ts"), F.col("rainfall_mm") - F.col("old_mm")
+    history = _with_value_before(versions.join(published, ["city", "hour_ts"], "left"), load)
+    old = F.least("published", "before")
+    change = F.when(old.isNull(), F.col("rainfall_mm")).when(
+        F.col("record_ts") < old["record_ts"], F.col("rainfall_mm") - old["rainfall_mm"]
     )
-    return (
-        _with_value_before(history, ["is_load", *load])
-        .where("is_load")
-        .groupBy(*load)
-        .agg(
-            F.sum("inserted").alias("inserted"),
-            F.max("last_id").alias("last_id"),
-            F.count_if(is_new_hour).alias("new_hours"),
-            F.sum(change).alias("mm_change"),
-        )
+    return history.groupBy(*load).agg(
+        F.sum("inserted").alias("inserted"),
+        F.max("last_id").alias("last_id"),
+        F.count_if(old.isNull()).alias("new_hours"),
+        F.sum(change).alias("mm_change"),
     )
 
 
@@ -101,13 +97,8 @@ def compare_hours(after: DataFrame, before: DataFrame) -> DataFrame:
     )
 
 
-def _with_value_before(versions: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Add the earliest reading among the versions of the same hour that come before in order."""
-    in_order = Window.partitionBy("city", "hour_ts").orderBy(*order)
+def _with_value_before(versions: DataFrame, load: Sequence[str]) -> DataFrame:
+    """Add ``before``: the earliest reading that earlier loads brought for the same hour."""
+    in_order = Window.partitionBy("city", "hour_ts").orderBy(*load)
     earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    return versions.withColumns(
-        {
-            "old_record_ts": F.min("record_ts").over(earlier),
-            "old_mm": F.min_by("rainfall_mm", "record_ts").over(earlier),
-        }
-    )
+    return versions.withColumn("before", F.min(F.struct("record_ts", "rainfall_mm")).over(earlier))

@@ -11,11 +11,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hyetal.functions import rain, utc
-from hyetal.operators.joins import first_per_key, lookup
+from hyetal.operators.joins import first_per_key, lookup, narrow_to
 from hyetal.operators.ordering import with_row_numbers
+from hyetal.session import checkpoint_with
 
-KEY = ("city", "record_ts")
-READING = (*KEY, "rainfall_mm")
+# Time leads the key because sorts compare a prefix first, and times tie far less than cities.
+KEY = ("record_ts", "city")
+READING = ("city", "record_ts", "rainfall_mm")
 BATCH = ("run_ts", "attempt")
 ARRIVAL_ORDER = ("run_ts", "arrival_seq")
 
@@ -93,26 +95,36 @@ def with_ids(readings: DataFrame, order: Sequence[str], last_id: int) -> DataFra
 def conflicts(arrivals: DataFrame, stored: DataFrame) -> DataFrame:
     """The keys that came with different values, of which bronze keeps only the first.
 
-    A key's versions are its stored row, if any, and then its arrivals. Repeats of one value are
-    folded before the join, so a key that was sent very often costs one row per value.
+    A key's versions are its stored row, if any, and then its arrivals. Conflicts are rare, so
+    they are first found from each key's extremes, and only their versions are put in order.
     """
+    sent = complete_readings(arrivals)
+    extremes = sent.groupBy(*KEY).agg(
+        F.min("rainfall_mm").alias("low"), F.max("rainfall_mm").alias("high")
+    )
+    known = stored.select(*KEY, F.col("rainfall_mm").alias("stored_mm"))
+    differ = F.least("low", "stored_mm") < F.greatest("high", "stored_mm")
+    disputed, figures = checkpoint_with(
+        extremes.join(known, list(KEY), "left").where(differ).select(*KEY, "stored_mm"),
+        count=F.count("*"),
+    )
+
     position = F.struct(*ARRIVAL_ORDER)
     per_value = (
-        complete_readings(arrivals)
-        .groupBy(*READING)
+        narrow_to(sent, disputed, KEY, figures["count"])
+        .groupBy(*KEY, "rainfall_mm")
         .agg(
             F.count_distinct("arrival_seq").alias("sent"),
             F.min(position).alias("first"),
             F.max(position).alias("last"),
         )
     )
-    known = stored.select(*KEY, F.col("rainfall_mm").alias("stored_mm"))
     stored_mm = F.max("stored_mm")
     was_stored = stored_mm.isNotNull()
     other_values = F.count_if(~F.col("rainfall_mm").eqNullSafe(F.col("stored_mm")))
     return (
-        per_value.join(known, list(KEY), "left")
-        .groupBy(*KEY)
+        per_value.join(disputed, list(KEY))
+        .groupBy("city", "record_ts")
         .agg(
             (F.sum("sent") + was_stored.cast("bigint")).alias("versions"),
             (other_values + was_stored.cast("bigint")).alias("distinct_values"),
@@ -120,5 +132,4 @@ def conflicts(arrivals: DataFrame, stored: DataFrame) -> DataFrame:
             F.max_by("rainfall_mm", "last").alias("last_mm"),
             was_stored.alias("was_stored"),
         )
-        .where(F.col("distinct_values") > 1)
     )

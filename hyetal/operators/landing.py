@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hyetal.functions import json_values, rain, utc
-from hyetal.operators.documents import with_all_fields, with_document
+from hyetal.operators.documents import with_all_fields, with_document, with_fenced
 from hyetal.operators.intake import KEY, broken_constraint
 from hyetal.operators.joins import broadcast_if_small, last_per_key, lookup
 from hyetal.session import checkpoint_with
@@ -37,14 +37,14 @@ def parse_files(files: DataFrame) -> DataFrame:
         .otherwise(_instant(document["datetime_iso"]))
     )
     shape = F.when(document.isNull(), "corrupt").when(is_current, "current").otherwise("legacy")
-    return with_document(files, "content", FILE_SCHEMA).select(
-        "file_name",
-        "modified_at",
-        shape.alias("shape"),
-        json_values.as_text(document["city"]).alias("city"),
-        record_ts.alias("record_ts"),
-        json_values.as_number(document["rainfall_mm"]).alias("rainfall_mm"),
+    typed = with_fenced(
+        with_document(files, "content", FILE_SCHEMA),
+        shape=shape,
+        city=json_values.as_text(document["city"]),
+        record_ts=record_ts,
+        rainfall_mm=json_values.as_number(document["rainfall_mm"]),
     )
+    return typed.drop("content", "document")
 
 
 def resolve_names(parsed: DataFrame, locations: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hyetal.functions import json_values, rain, utc
-from hyetal.operators.documents import with_all_fields, with_document
+from hyetal.operators.documents import with_all_fields, with_document, with_fenced
 from hyetal.operators.joins import last_per_key
 
 HTTP_OK = 200
@@ -30,7 +30,7 @@ def parse_responses(responses: DataFrame) -> DataFrame:
         .when(json_values.is_given(last_hour), json_values.as_number(last_hour))
         .when(json_values.json_type(rain_field) == "object", 0.0)
     )
-    typed = with_document(responses, "body", BODY_SCHEMA).withColumns({"dt": dt, "raw_mm": raw_mm})
+    typed = with_fenced(with_document(responses, "body", BODY_SCHEMA), dt=dt, raw_mm=raw_mm)
     reason = (
         F.when(~is_answered(), "http")
         .when(F.col("document").isNull(), "json")

@@ -13,9 +13,11 @@ TARGET_FILE_BYTES = 256 * 2**20
 
 def file_counts(table: StoredTable) -> DataFrame:
     """The number of data ``files`` and their ``bytes`` per ``partition``. No file is opened."""
-    files = table.spark.read.format("binaryFile").load(table.folders(), basePath=table.path)
-    partition = _partition(table) if table.folders() else F.lit("")
-    return files.groupBy(partition.alias("partition")).agg(
+    if table.folders():
+        files = table.spark.read.format("binaryFile").load(table.folders(), basePath=table.path)
+    else:
+        files = table.read().withColumn("length", F.lit(0))
+    return files.groupBy(_partition(table).alias("partition")).agg(
         F.count("*").alias("files"), F.sum("length").alias("bytes")
     )
 

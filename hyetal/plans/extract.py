@@ -1,6 +1,6 @@
 """From the weather service to silver: the job that runs every ten minutes, and its first steps."""
 
-from datetime import datetime
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,9 +11,10 @@ from hyetal.operators.intake import BATCH, READING
 from hyetal.operators.joins import last_per_key
 from hyetal.operators.ordering import with_row_numbers
 from hyetal.plans.ingest import ingest
+from hyetal.plans.load import EmptyInputError
 from hyetal.session import checkpoint
 from hyetal.sources.merging import upsert
-from hyetal.sources.warehouse import Warehouse, run_hour
+from hyetal.sources.warehouse import Warehouse, read_dates, run_hour
 from hyetal.sources.weather import WeatherService
 
 # A run is tried once more if its first attempt fails.
@@ -86,12 +87,20 @@ def ingest_responses(warehouse: Warehouse, responses: DataFrame) -> DataFrame:
 
 def run_once(
     warehouse: Warehouse, locations: DataFrame, service: WeatherService, run_ts: datetime
-) -> None:
-    """One scheduled run: poll and ingest, and do so again if a response was unusable."""
+) -> str:
+    """One scheduled run: poll and ingest, and do so again if a response was unusable.
+
+    Returns the outcome of the last attempt: ``published``, ``blocked`` or ``refused``.
+    """
+    if locations.isEmpty():
+        raise EmptyInputError("There are no locations to poll.")
     for attempt in range(1, ATTEMPTS + 1):
         report = ingest_responses(warehouse, poll(warehouse, locations, service, run_ts, attempt))
         if report.where("failed").isEmpty():
-            return
+            break
+    day = run_ts.astimezone(UTC).date()
+    logged = read_dates(warehouse.table("run_log"), day, day).where(F.col("run_ts") == run_ts)
+    return logged.agg(F.max_by("outcome", "attempt")).first()[0]
 
 
 def _land(warehouse: Warehouse, responses: DataFrame) -> DataFrame:

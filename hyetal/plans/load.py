@@ -99,9 +99,10 @@ def unseen_readings(table: StoredTable, readings: DataFrame, order: Sequence[str
     Only the dates of these readings are read, and for a small batch the stored keys are filtered
     where they lie instead of being shuffled.
     """
-    partitions = F.collect_set(table.layout.partitioning.value())
-    count, dates = readings.agg(F.count("*"), partitions).first()
-    return intake.new_readings(readings, narrow_to(table.read(dates), readings, KEY, count), order)
+    per_date = readings.groupBy(utc.day_of("record_ts").alias("day")).count()
+    counts = dict(per_date.select(F.col("day").cast("string"), "count").collect())
+    stored = narrow_to(table.read(counts.keys()), readings, KEY, sum(counts.values()))
+    return intake.new_readings(readings, stored, order)
 
 
 def append_numbered(bronze: StoredTable, rows: DataFrame) -> None:

@@ -31,9 +31,10 @@ class Dashboard:
 
     def live(self) -> DataFrame:
         """The newest reading, and the text that is shown for it."""
-        latest = readings.latest_per_city(readings.of_city(self.warehouse.read("bronze"), self.city))
-        if self.city is not None:
-            latest = self._cities().join(latest, "city", "left")
+        if self.city is None:
+            latest = readings.latest_per_city(self.warehouse.read("bronze"))
+        else:
+            latest = self._cities().join(readings.latest_per_city(self._last_days()), "city", "left")
         return latest.withColumn("shown", rain.shown(F.col("rainfall_mm")))
 
     def hourly(self, day: date) -> DataFrame:
@@ -62,6 +63,17 @@ class Dashboard:
         """Write the daily view to a new folder as CSV."""
         write_daily_csv(self.daily(days), folder)
 
+    def _last_days(self) -> DataFrame:
+        """The city's readings on the newest dates, looking ever further back until it has some."""
+        bronze = self.warehouse.table("bronze")
+        dates, span = bronze.partitions(), 4
+        while span < len(dates) and dates[-span][0].isdigit():
+            recent = readings.of_city(read_dates(bronze, date.fromisoformat(dates[-span])), self.city)
+            if not recent.isEmpty():
+                return recent
+            span *= 4
+        return readings.of_city(bronze.read(), self.city)
+
     def _hourly_values(self, days: DayRange) -> DataFrame:
         stored = read_dates(self.warehouse.table("silver"), days.start, days.end)
         return readings.of_city(readings.in_days(stored, days, "hour_ts"), self.city)

@@ -9,7 +9,7 @@ from hyetal.operators.readings import cities_of
 from hyetal.operators.responses import utc_offsets
 from hyetal.queries.dashboard import daily_totals, hourly_first_reading
 from hyetal.queries.defaults import DAYS
-from hyetal.sources.inputs import read_input
+from hyetal.sources.inputs import read_documents, read_input
 
 
 def rain_events(spark: SparkSession, folder: str) -> DataFrame:
@@ -34,7 +34,7 @@ def hour_of_day_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 def local_day_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Daily totals by each city's own calendar day, using the offset that the service reports."""
-    offsets = utc_offsets(read_input(spark, folder, "weather_responses"))
+    offsets = utc_offsets(read_documents(spark, folder, "weather_responses"))
     return climate.sum_per_local_day(hourly_first_reading(spark, folder), offsets)
 
 

@@ -8,7 +8,7 @@ from hyetal.operators import landing, responses
 from hyetal.operators.intake import READING
 from hyetal.plans import extract
 from hyetal.queries.defaults import CLOCK, open_warehouse
-from hyetal.sources.inputs import read_input
+from hyetal.sources.inputs import read_documents, read_input
 from hyetal.sources.landing_folder import read_landing_folder
 from hyetal.sources.weather import RecordedWeatherService, WeatherService
 
@@ -21,7 +21,7 @@ def source_weather_snapshots(
     root: str | None = None,
 ) -> DataFrame:
     """Poll every listed location once and store the answers, by default from the recordings."""
-    service = service or RecordedWeatherService(_responses(spark, folder))
+    service = service or RecordedWeatherService(read_input(spark, folder, "weather_responses"))
     locations = read_input(spark, folder, "locations")
     stored = extract.poll(open_warehouse(spark, root), locations, service, clock)
     return extract.polling_outcome(stored)
@@ -65,7 +65,7 @@ def scan_raw_landing(spark: SparkSession, folder: str, json_folder: str | None =
     if json_folder:
         files = read_landing_folder(spark, json_folder)
     else:
-        files = read_input(spark, folder, "landing_files")
+        files = read_documents(spark, folder, "landing_files")
     locations = read_input(spark, folder, "locations")
     resolved = landing.resolve_names(landing.parse_files(files), locations)
     return resolved.select("file_name", "shape", *READING)
@@ -73,14 +73,14 @@ def scan_raw_landing(spark: SparkSession, folder: str, json_folder: str | None =
 
 def landing_shape_drift(spark: SparkSession, folder: str) -> DataFrame:
     """Which field sets and layouts occur in the landing zone, and when."""
-    return landing.shape_drift(read_input(spark, folder, "landing_files"))
+    return landing.shape_drift(read_documents(spark, folder, "landing_files"))
 
 
 def reconcile_landing_bronze(spark: SparkSession, folder: str) -> DataFrame:
     """Per city, how many landed readings match bronze, differ from it or exist on one side only."""
-    parsed = landing.parse_files(read_input(spark, folder, "landing_files"))
+    parsed = landing.parse_files(read_documents(spark, folder, "landing_files"))
     return landing.reconcile(parsed, read_input(spark, folder, "rainfall"))
 
 
 def _responses(spark: SparkSession, folder: str) -> DataFrame:
-    return read_input(spark, folder, "weather_responses")
+    return read_documents(spark, folder, "weather_responses")

@@ -11,7 +11,7 @@ from hyetal.operators.intake import ARRIVAL_ORDER, READING
 from hyetal.plans.load import load_batches
 from hyetal.plans.replay import load_landing_files
 from hyetal.queries.defaults import CLOCK, DAYS, warehouse_with_history
-from hyetal.sources.inputs import read_input
+from hyetal.sources.inputs import read_documents, read_input
 from hyetal.sources.scan import scan_readings
 
 
@@ -60,6 +60,6 @@ def replay_landing_zone(
 ) -> DataFrame:
     """Backfill bronze from the landing files, and return each recovered reading with its file."""
     warehouse = warehouse_with_history(spark, folder, root)
-    files = read_input(spark, folder, "landing_files")
+    files = read_documents(spark, folder, "landing_files")
     added = load_landing_files(warehouse, files, read_input(spark, folder, "locations"), clock)
     return added.select(*READING, "file_name")

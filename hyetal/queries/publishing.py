@@ -14,7 +14,7 @@ from hyetal.plans.load import append_numbered, import_history
 from hyetal.plans.publish import rebuild_silver, refresh_silver
 from hyetal.plans.quarantine import quarantine_bad_readings
 from hyetal.queries.defaults import open_warehouse, warehouse_with_history
-from hyetal.sources.inputs import read_input
+from hyetal.sources.inputs import read_documents, read_input
 from hyetal.sources.warehouse import Warehouse
 
 REFRESH_TIMES = (datetime(2025, 7, 29, tzinfo=UTC), datetime(2025, 7, 31, tzinfo=UTC))
@@ -58,7 +58,7 @@ def gated_publish(spark: SparkSession, folder: str, root: str | None = None) ->
 def scheduled_ingest(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Run the whole ten-minute job for every recorded attempt, and return the final silver."""
     warehouse = warehouse_with_history(spark, folder, root)
-    ingest_responses(warehouse, read_input(spark, folder, "weather_responses"))
+    ingest_responses(warehouse, read_documents(spark, folder, "weather_responses"))
     return _silver(warehouse)
 
 

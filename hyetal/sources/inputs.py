@@ -33,6 +33,17 @@ def read_parquet(spark: SparkSession, path: str, table: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[table]).parquet(path)
 
 
+def spread(scan: DataFrame, unique_column: str) -> DataFrame:
+    """Deal a scan out to all cores if it would leave half of them idle, ahead of JSON parsing.
+
+    Documents compress so well that a file too small to split can keep one core busy for long.
+    Larger inputs are left as they are.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    is_narrow = scan.rdd.getNumPartitions() * 2 <= cores
+    return scan.repartition(cores, unique_column) if is_narrow else scan
+
+
 def stream_parquet(spark: SparkSession, path: str, table: str) -> DataFrame:
     """A stream of the Parquet files that appear in or below ``path``.
 
@@ -47,6 +58,12 @@ def read_input(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return read_parquet(spark, f"{folder}/{table}.parquet", table)
 
 
+def read_documents(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    """The input ``weather_responses`` or ``landing_files``, ready to have its JSON parsed."""
+    scan = read_input(spark, folder, table)
+    return spread(scan, unique_column=scan.columns[0])
+
+
 def stream_input(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """The input ``<folder>/<table>.parquet`` as a stream."""
     # A file stream takes a plain path to be a folder; as a pattern it may be a single file too.

@@ -19,6 +19,7 @@ from dataclasses import asdict, dataclass, field
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hyetal.session import observed
@@ -104,10 +105,11 @@ class StoredTable:
         schema = self.layout.schema
         if by := self.layout.partitioning:
             schema = f"{schema}, {by.name} {by.data_type}"
-        reader = self.spark.read.schema(schema).format(self.layout.file_format)
         if folders := self.folders(partitions, since):
+            reader = self.spark.read.schema(schema).format(self.layout.file_format)
             return reader.load(folders, basePath=self.path, **self.layout.options).drop("write")
-        return reader.load([]).limit(0)
+        nulls = [F.lit(None).cast(f.dataType).alias(f.name) for f in StructType.fromDDL(schema)]
+        return self.spark.range(1).select(*nulls).limit(0)
 
     def append(self, rows: DataFrame, **marks: Any) -> None:
         """Add rows, all or none."""

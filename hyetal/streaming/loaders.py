@@ -5,6 +5,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from hyetal.plans.ingest import ingest, publish_due
 from hyetal.plans.replay import load_landing_files
+from hyetal.sources.inputs import spread
 from hyetal.sources.warehouse import Warehouse
 from hyetal.streaming.runner import EVERY_TEN_MINUTES, Trigger, start
 
@@ -30,6 +31,6 @@ def start_landing_load(
     """Load the reading of each new landing file, once. Bad files are set aside."""
 
     def load(batch: DataFrame) -> None:
-        load_landing_files(warehouse, batch, locations)
+        load_landing_files(warehouse, spread(batch, "file_name"), locations)
 
     return start(files, warehouse, "landing_load", load, trigger)
