@@ -8,12 +8,14 @@ to the next, and the chance that a wet value repeats. A score of 1 or more marks
 
 from math import log
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hyetal.functions import utc
 from hyetal.operators.rules import plausible
 
+# Readings further apart than this say nothing about each other.
+NEIGHBOURHOOD = 6 * utc.HOUR
 # A spike stands this many usual steps above everything around it.
 SPIKE_STEPS = 7.0
 # A stuck gauge has repeated itself for so long that the odds are this small.
@@ -65,12 +67,16 @@ def _wet_slots(slotted: DataFrame) -> DataFrame:
     city = Window.partitionBy("city")
     in_order = city.orderBy("slot")
     mean_level = F.col("level_sum") / F.col("readings")
-    before, after = F.lag(mean_level).over(in_order), F.lead(mean_level).over(in_order)
+
+    def neighbour(value: Column, offset: int) -> Column:
+        apart = F.abs(F.lead("slot", offset).over(in_order) - F.col("slot")) * utc.POLLING_SLOT
+        return F.when(apart <= NEIGHBOURHOOD, F.lead(value, offset).over(in_order))
+
     wet = slots.withColumns(
         {
-            "neighbour_level": F.greatest(before, after),
-            "step": F.abs(mean_level - before),
-            "is_repeat": F.coalesce(F.col("held") == F.lag("held").over(in_order), F.lit(False)),
+            "neighbour_level": F.greatest(neighbour(mean_level, -1), neighbour(mean_level, 1)),
+            "step": F.abs(mean_level - neighbour(mean_level, -1)),
+            "is_repeat": F.coalesce(F.col("held") == neighbour(F.col("held"), -1), F.lit(False)),
         }
     ).where(F.col("level_sum") > 0)
 

@@ -1,7 +1,6 @@
 """Read stored readings from wherever they are kept."""
 
 from collections.abc import Mapping
-from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,16 +31,13 @@ def scan_readings(
     as SQL text, and are pushed down to the source.
     """
     if source.startswith("jdbc:"):
-        rows = _read_database(spark, source, days, jdbc_options or {})
+        rows = _read_database(spark, source, days, city, jdbc_options or {})
     elif "/" in source:
-        rows = _read_folder(spark, source, days)
+        rows = of_city(_read_folder(spark, source, days), city)
     else:
-        rows = spark.table(source)
+        rows = of_city(spark.table(source), city)
 
-    rows = of_city(in_days(_with_utc_instants(rows), days), city)
-    if city is not None:
-        # A database may ignore case or trailing spaces in the comparison that was pushed to it.
-        rows = rows.where(F.col("city").cast("binary") == F.lit(city.encode()))
+    rows = in_days(_with_utc_instants(rows), days)
     fields = StructType.fromDDL(SCHEMAS["rainfall"])
     return rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in fields])
 
@@ -54,7 +50,7 @@ def _read_folder(spark: SparkSession, path: str, days: DayRange) -> DataFrame:
 
 
 def _read_database(
-    spark: SparkSession, url: str, days: DayRange, options: Mapping[str, str]
+    spark: SparkSession, url: str, days: DayRange, city: str | None, options: Mapping[str, str]
 ) -> DataFrame:
     reader = spark.read.format("jdbc").options(url=url, dbtable="rainfall", fetchsize=10_000)
     if days.end > days.start:
@@ -62,9 +58,15 @@ def _read_database(
             partitionColumn="record_ts",
             lowerBound=f"{days.start} 00:00:00",
             upperBound=f"{days.end} 23:59:59",
-            numPartitions=min((days.end - days.start) // timedelta(days=1) + 1, MAX_CONNECTIONS),
+            numPartitions=min((days.end - days.start).days + 1, MAX_CONNECTIONS),
         )
-    return reader.options(**options).load()
+    rows = reader.options(**options).load()
+    if city is None:
+        return rows
+    # A database may ignore case or trailing spaces, so Spark compares the bytes again. The pushed
+    # filter is a range because after an equality Spark would drop that second check as redundant.
+    is_exact = F.col("city").cast("binary") == F.lit(city.encode())
+    return rows.where(F.col("city").between(city, city) & is_exact)
 
 
 def _with_utc_instants(rows: DataFrame) -> DataFrame:

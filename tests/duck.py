@@ -17,8 +17,11 @@ def connect(folder: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def assert_matches_sql(result: DataFrame, folder: str, sql: str) -> None:
-    """The same columns, types and rows, in any order. Only doubles may differ, by rounding."""
+def assert_matches_sql(result: DataFrame, folder: str, sql: str) -> int:
+    """Require the same columns, types and rows in any order, and return the number of rows.
+
+    Only doubles may differ, and only by rounding.
+    """
     actual, expected = result.toArrow(), connect(folder).sql(sql).to_arrow_table()
     assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema]
     assert actual.num_rows == expected.num_rows
@@ -28,8 +31,7 @@ def assert_matches_sql(result: DataFrame, folder: str, sql: str) -> None:
     order = [(name, "ascending") for name in exact + doubles]
     actual, expected = actual.sort_by(order), expected.sort_by(order)
     if not all(actual[name].equals(expected[name]) for name in exact):
-        pairs = zip(actual.select(exact).to_pylist(), expected.select(exact).to_pylist(), strict=True)
-        for actual_row, expected_row in pairs:
-            assert actual_row == expected_row, (actual_row, expected_row)
+        assert actual.select(exact).to_pylist() == expected.select(exact).to_pylist()
     for name in doubles:
-        np.testing.assert_allclose(actual[name], expected[name], rtol=1e-12, atol=1e-12, err_msg=name)
+        np.testing.assert_allclose(actual[name], expected[name], 1e-12, 1e-12, err_msg=name)
+    return actual.num_rows

@@ -1,0 +1,126 @@
+"""Stored tables change in one step, and compaction changes no row."""
+
+from datetime import date
+from pathlib import Path
+
+import pytest
+from pyspark.sql import functions as F
+
+from hyetal.plans.compact import compact, compact_with_proof, file_counts
+from hyetal.plans.load import append_numbered
+from hyetal.plans.publish import refresh_silver
+from hyetal.sources.merging import append_missing, upsert
+from hyetal.sources.stored import Layout, StoredTable
+from hyetal.sources.warehouse import BY_RECORD_DATE, read_dates
+from tests.rows import READINGS, at, frame, mm, readings, tuples
+from tests.stops import stopped_at
+
+MONDAY, TUESDAY = "2025-07-07", "2025-07-08"
+
+
+@pytest.fixture
+def open_table(spark, tmp_path):
+    """Opens, each time anew, a table with one reading on Monday and one on Tuesday."""
+
+    def reopen() -> StoredTable:
+        return StoredTable(spark, str(tmp_path / "table"), Layout(READINGS, BY_RECORD_DATE))
+
+    reopen().append(readings(spark, ("A", MONDAY, 1), ("B", TUESDAY, 2)))
+    return reopen
+
+
+def amounts(table: StoredTable) -> list[tuple]:
+    return tuples(table.read(), "city", "rainfall_mm")
+
+
+def test_a_stopped_replacement_leaves_rows_and_marks_as_they_were(spark, open_table):
+    with stopped_at("table"):
+        open_table().replace(readings(spark, ("C", MONDAY, 3)), note="new")
+    assert amounts(open_table()) == [("A", 1), ("B", 2)]
+    assert open_table().marks == {}
+    assert len(open_table().unused_folders()) == 1
+
+
+def test_a_reader_keeps_its_rows_while_a_partition_is_replaced(spark, open_table):
+    reader = open_table()
+    open_table().replace(readings(spark, ("C", MONDAY, 3)), [MONDAY], written=F.count("*"))
+    assert amounts(reader) == [("A", 1), ("B", 2)]
+    assert amounts(open_table()) == [("B", 2), ("C", 3)]
+    assert open_table().marks == {"written": 1}
+    assert open_table().unused_folders() == reader.folders([MONDAY])
+
+
+def test_a_partition_replaced_by_nothing_is_gone_but_its_files_are_not(spark, open_table):
+    (folder,) = open_table().folders([MONDAY])
+    open_table().replace(readings(spark), [MONDAY])
+    assert open_table().partitions() == [TUESDAY]
+    assert any(Path(folder).glob("*.parquet"))
+
+
+def test_the_second_of_two_writers_is_turned_away(spark, open_table):
+    first, second = open_table(), open_table()
+    first.append(readings(spark, ("C", MONDAY, 3)))
+    with pytest.raises(FileExistsError):
+        second.append(readings(spark, ("D", MONDAY, 4)))
+    assert amounts(open_table()) == [("A", 1), ("B", 2), ("C", 3)]
+
+
+@pytest.mark.parametrize(("write", "kept"), [(append_missing, 1), (upsert, 9)])
+def test_keyed_writes_can_be_repeated(spark, open_table, write, kept):
+    for _ in range(2):
+        write(open_table(), readings(spark, ("A", MONDAY, 9), ("C", MONDAY, 3)), ["city"])
+    assert amounts(open_table()) == [("A", kept), ("B", 2), ("C", 3)]
+
+
+def test_a_date_beyond_the_year_9999_is_not_lost_to_pruning(spark, open_table):
+    in_milliseconds = F.timestamp_seconds(F.lit(1_754_136_000_000))
+    open_table().append(readings(spark, ("C", MONDAY, 3)).withColumn("record_ts", in_milliseconds))
+    assert tuples(read_dates(open_table(), date(2025, 7, 8)), "city") == [("B",), ("C",)]
+
+
+@pytest.fixture
+def fragmented(spark, warehouse):
+    """Bronze after four appends to Monday, the first of which also wrote Tuesday."""
+    for load in range(4):
+        rows = [(100 * load + n, f"C{n}", at(f"07-07 0{load}:00"), mm(1), None) for n in range(50)]
+        rows += [] if load else [(999, "C0", at(TUESDAY), mm(2), at(TUESDAY))]
+        append_numbered(warehouse.table("bronze"), frame(spark, "rainfall", rows))
+    return warehouse
+
+
+def test_compaction_survives_a_stop_and_keeps_every_row(fragmented):
+    before = tuples(fragmented.read("bronze"))
+    with stopped_at("bronze"):
+        compact(fragmented.table("bronze"))
+    assert tuples(fragmented.read("bronze")) == before
+
+    assert tuples(compact_with_proof(fragmented.table("bronze"))) == [
+        (date(2025, 7, 7), 200, 50, 0, 349, 200, 4, 1),
+        (date(2025, 7, 8), 1, 1, 999, 999, 2, 1, 1),
+    ]
+    assert tuples(fragmented.read("bronze")) == before
+    assert compact(fragmented.table("bronze")) == []
+
+
+def test_a_large_date_is_compacted_into_several_files(fragmented, as_if_large):
+    bronze = fragmented.table("bronze")
+    (monday_bytes,) = tuples(file_counts(bronze), "bytes")[-1]
+    assert compact(bronze, target_bytes=monday_bytes // 3 + 1) == [MONDAY]
+    assert dict(tuples(file_counts(bronze), "partition", "files"))[MONDAY] in (2, 3)
+
+
+def test_compacted_rows_are_published_once_and_only_once(spark, fragmented):
+    compact(fragmented.table("bronze"))
+    append_numbered(
+        fragmented.table("bronze"), frame(spark, "rainfall", [(1000, "D", at(MONDAY), mm(1), None)])
+    )
+    refresh_silver(fragmented)
+    assert fragmented.read("silver").count() == 202
+
+    assert compact(fragmented.table("bronze")) == [MONDAY]
+    refresh_silver(fragmented)
+    assert fragmented.table("silver").version == 1
+
+
+def test_an_absent_table_needs_no_compaction(warehouse):
+    assert compact_with_proof(warehouse.table("bronze")).collect() == []
