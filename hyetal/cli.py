@@ -5,6 +5,7 @@ The exit status is 1 where a job ran to its end but the data failed its checks,
 
 import argparse
 import inspect
+import logging
 from argparse import Namespace
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
@@ -13,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hyetal.functions.utc import DayRange
 from hyetal.plans import compact, extract, ingest, load, publish, quarantine, replay, validate
-from hyetal.plans.serve import Dashboard, publish_overview
+from hyetal.plans.serve import REQUEST_VIEWS, Dashboard, answer_requests, publish_overview
 from hyetal.queries.catalog import all_queries
 from hyetal.session import build_session
 from hyetal.sources.inputs import read_parquet, stream_parquet
@@ -47,10 +48,14 @@ VIEWS = {
 def main(argv: Sequence[str] | None = None) -> int:
     """Run the subcommand that ``argv`` names and return the exit status."""
     args = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("hyetal").setLevel(logging.INFO)
     spark = build_session(args.master)
     target = Warehouse(spark, args.warehouse) if "warehouse" in args else spark
     outcome = args.job(target, args)
-    if isinstance(outcome, DataFrame):
+    if isinstance(outcome, DataFrame) and args.output:
+        outcome.write.parquet(args.output)
+    elif isinstance(outcome, DataFrame):
         outcome.show(args.rows, truncate=False)
     return 1 if outcome is False else 0
 
@@ -123,9 +128,9 @@ def _compact(warehouse: Warehouse, args: Namespace) -> None:
 
 
 def _unused(warehouse: Warehouse, args: Namespace) -> None:
-    """List the folders that a table no longer needs."""
-    for folder in warehouse.table(args.table).unused_folders():
-        print(folder)
+    """List the files and folders that a table no longer needs."""
+    for path in warehouse.table(args.table).unused_paths():
+        print(path)
 
 
 def _stream(warehouse: Warehouse, args: Namespace) -> None:
@@ -148,6 +153,12 @@ def _show(warehouse: Warehouse, args: Namespace) -> DataFrame:
     return view(Dashboard(warehouse, args.city), _days(args)).orderBy(*order)
 
 
+def _answer(warehouse: Warehouse, args: Namespace) -> DataFrame:
+    """Answer a table of dashboard requests from bronze and silver."""
+    requests = read_parquet(warehouse.spark, args.path, "dashboard_requests")
+    return answer_requests(warehouse, requests, args.request_view)
+
+
 def _export(warehouse: Warehouse, args: Namespace) -> None:
     """Write the daily view to a new folder as CSV."""
     Dashboard(warehouse, args.city).export(_days(args), args.folder)
@@ -159,10 +170,9 @@ def _overview(warehouse: Warehouse, args: Namespace) -> DataFrame:
     return publish_overview(warehouse, Dashboard(warehouse).overview(days))
 
 
-def _query(spark: SparkSession, args: Namespace) -> DataFrame | None:
+def _query(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run a ready-made query on a folder of input tables."""
-    result = all_queries()[args.name](spark, args.folder)
-    return result.write.parquet(args.output) if args.output else result
+    return all_queries()[args.name](spark, args.folder)
 
 
 def _latest_runs(warehouse: Warehouse) -> DataFrame:
@@ -193,6 +203,7 @@ def _parser() -> argparse.ArgumentParser:
         "table": {"choices": list(LAYOUTS)},
         "stream": {"choices": list(STREAMS)},
         "view": {"choices": list(VIEWS)},
+        "request_view": {"choices": REQUEST_VIEWS},
         "name": {"choices": sorted(all_queries()), "metavar": "name", "help": "%(choices)s"},
         "--at": {"type": _instant, "default": datetime.now(UTC), "help": "the time; default: now"},
         "--connections": {"type": int, "default": 8, "help": "parallel requests"},
@@ -200,7 +211,7 @@ def _parser() -> argparse.ArgumentParser:
         "--city": {"help": "one city as Name,CC; default: all"},
         "--start": {"type": date.fromisoformat, "help": "the first day; default: 30 days ago"},
         "--end": {"type": date.fromisoformat, "help": "the last day; default: today"},
-        "--output": {"help": "write the whole result to this new Parquet folder"},
+        "--output": {"help": "write a result to this new Parquet folder, not the screen"},
         "--rows": {"type": int, "default": 40, "help": "how many rows of a result to print"},
         "--master": {"help": "the Spark master, unless spark-submit sets it"},
     }
@@ -221,9 +232,10 @@ def _parser() -> argparse.ArgumentParser:
         _stream: ["warehouse", "stream", "folder", "--once"],
         _watch_landing: ["warehouse", "folder", "locations", "--once"],
         _show: ["warehouse", "view", *choice_of_days],
+        _answer: ["warehouse", "request_view", "path"],
         _export: ["warehouse", "folder", *choice_of_days],
         _overview: ["warehouse", "--at"],
-        _query: ["name", "folder", "--output"],
+        _query: ["name", "folder"],
     }
 
     parser = argparse.ArgumentParser(prog="hyetal", description=__doc__)
@@ -233,6 +245,6 @@ def _parser() -> argparse.ArgumentParser:
         name = job.__name__.strip("_").replace("_", "-")
         command = commands.add_parser(name, help=summary, description=summary)
         command.set_defaults(job=job)
-        for argument in [*names, "--rows", "--master"]:
+        for argument in [*names, "--output", "--rows", "--master"]:
             command.add_argument(argument, **arguments[argument])
     return parser

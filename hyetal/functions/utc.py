@@ -97,5 +97,5 @@ def clock_text(epoch_seconds: Column) -> Column:
 
 
 def calendar(start: Column, end: Column) -> Column:
-    """The dates from ``start`` to ``end``; null if reversed, where ``sequence`` would count down."""
+    """The dates from ``start`` to ``end``; null if reversed, where ``sequence`` counts down."""
     return F.when(start <= end, F.sequence(start, end))

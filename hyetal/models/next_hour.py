@@ -30,7 +30,8 @@ def hourly_states(readings: DataFrame) -> DataFrame:
     in_order = Window.partitionBy("city").orderBy("hour_ts")
 
     def is_wet_after(hours: int) -> Column:
-        adjacent = F.lead("hour_ts", hours).over(in_order) == utc.shifted("hour_ts", hours * utc.HOUR)
+        wanted = utc.shifted("hour_ts", hours * utc.HOUR)
+        adjacent = F.lead("hour_ts", hours).over(in_order) == wanted
         return F.when(adjacent, F.lead("rainfall_mm", hours).over(in_order) > 0)
 
     return plausible(hourly).select(
@@ -47,7 +48,9 @@ def hourly_states(readings: DataFrame) -> DataFrame:
 def fit_transitions(states: DataFrame) -> DataFrame:
     """How often each state was ``seen`` with a known next hour, and how often that was ``wet``."""
     known = states.where(F.col("next_wet").isNotNull())
-    return known.groupBy(*_STATE).agg(F.count("*").alias("seen"), F.count_if("next_wet").alias("wet"))
+    return known.groupBy(*_STATE).agg(
+        F.count("*").alias("seen"), F.count_if("next_wet").alias("wet")
+    )
 
 
 def predict_wet(states: DataFrame, transitions: DataFrame) -> DataFrame:

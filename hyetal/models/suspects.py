@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hyetal.functions import utc
+from hyetal.operators.joins import salted_join
 from hyetal.operators.rules import plausible
 
 # Readings further apart than this say nothing about each other.
@@ -41,7 +42,8 @@ def score_readings(readings: DataFrame) -> DataFrame:
 
     rest_of_slot = F.try_divide(F.col("level_sum") - F.col("level"), F.col("readings") - 1)
     excess = F.greatest(F.col("level") - F.greatest(rest_of_slot, "neighbour_level"), F.lit(0.0))
-    wet = slotted.where(is_wet).join(_wet_slots(slotted), ["city", "slot"]).select(
+    placed = salted_join(slotted.where(is_wet), _wet_slots(slotted), ["city", "slot"], "record_ts")
+    wet = placed.select(
         *rows.columns,
         (excess / (SPIKE_STEPS * F.col("usual_step"))).alias("spike_score"),
         (F.col("repeats") * F.log("repeat_chance") / log(STUCK_ODDS)).alias("stuck_score"),

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from hyetal.functions import rain, utc
 from hyetal.operators.daily import dry_wet_long
 from hyetal.operators.hourly import with_interval_bounds
-from hyetal.operators.joins import salted_join
+from hyetal.operators.joins import narrow_to, salted_join
+from hyetal.session import checkpoint_with
 
 
 def live_view(requests: DataFrame, latest: DataFrame) -> DataFrame:
@@ -23,7 +24,7 @@ def live_view(requests: DataFrame, latest: DataFrame) -> DataFrame:
 
 def hourly_view(requests: DataFrame, hourly: DataFrame) -> DataFrame:
     """The hourly values of each request's day, with their intervals and the chart bound."""
-    asked = requests.select("request_id", "city", F.coalesce("chosen_day", _today()).alias("day"))
+    asked = requests.select("request_id", "city", _chosen_day().alias("day"))
     values = hourly.withColumn("day", utc.day_of("hour_ts"))
     answered = salted_join(asked, values, ["city", "day"], "request_id", "inner")
     peak = F.max("rainfall_mm").over(Window.partitionBy("request_id"))
@@ -75,6 +76,33 @@ def dry_wet_view(requests: DataFrame, daily: DataFrame) -> DataFrame:
     )
 
 
+def needed_for_days(readings: DataFrame, requests: DataFrame) -> DataFrame:
+    """Shed, during the scan, readings or hourly values that ``hourly_view`` will not use."""
+    asked = requests.select("city", _chosen_day().alias("day")).distinct()
+    dated = readings.withColumn("day", utc.day_of("record_ts"))
+    return _needed(dated, asked, ["city", "day"], "day", "day").drop("day")
+
+
+def needed_for_ranges(readings: DataFrame, requests: DataFrame) -> DataFrame:
+    """Shed, during the scan, rows that ``daily_view`` and ``dry_wet_view`` will not use."""
+    start, end = _chosen_range()
+    asked = requests.groupBy("city").agg(F.min(start).alias("start"), F.max(end).alias("end"))
+    return _needed(readings, asked, ["city"], "start", "end")
+
+
+def _needed(rows: DataFrame, asked: DataFrame, key: list[str], start: str, end: str) -> DataFrame:
+    """The rows within the span of all asked days, and of the asked keys if those are few."""
+    asked, figures = checkpoint_with(
+        asked, count=F.count("*"), first=F.min(F.unix_date(start)), last=F.max(F.unix_date(end))
+    )
+    if not figures["count"]:
+        return rows.limit(0)
+    days = figures["first"], figures["last"] + 1
+    since, until = (F.timestamp_micros(F.lit(day * utc.DAY)) for day in days)
+    in_span = rows.where((F.col("record_ts") >= since) & (F.col("record_ts") < until))
+    return narrow_to(in_span, asked, key, figures["count"])
+
+
 def _requested_months(requests: DataFrame, daily: DataFrame) -> DataFrame:
     """Cut each request's range at month ends, and fetch the daily totals of every piece.
 
@@ -82,8 +110,7 @@ def _requested_months(requests: DataFrame, daily: DataFrame) -> DataFrame:
     Packing up to 31 days into a row keeps the shuffles far smaller than the answers. A reversed
     range gives one piece without days.
     """
-    start = F.coalesce("start_date", F.date_sub(_today(), utc.DEFAULT_DAYS_BACK))
-    end = F.coalesce("end_date", _today())
+    start, end = _chosen_range()
     months = F.when(start <= end, F.sequence(_month_number(start), _month_number(end)))
     pieces = requests.select(
         "request_id",
@@ -109,5 +136,11 @@ def _month_number(day: Column) -> Column:
     return F.year(day) * 12 + F.month(day) - 1
 
 
-def _today() -> Column:
-    return utc.day_of("requested_at")
+def _chosen_day() -> Column:
+    return F.coalesce("chosen_day", utc.day_of("requested_at"))
+
+
+def _chosen_range() -> tuple[Column, Column]:
+    today = utc.day_of("requested_at")
+    start = F.coalesce("start_date", F.date_sub(today, utc.DEFAULT_DAYS_BACK))
+    return start, F.coalesce("end_date", today)

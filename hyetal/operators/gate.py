@@ -11,12 +11,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hyetal.functions import utc
-from hyetal.operators.hourly import first_per_hour
-from hyetal.operators.intake import BATCH
-from hyetal.operators.joins import broadcast_if_small, narrow_to
+from hyetal.operators.hourly import HOUR_KEY, first_per_hour, with_hour
+from hyetal.operators.intake import BATCH, KEY, READING
+from hyetal.operators.joins import lookup, narrow_to
 from hyetal.operators.ordering import with_running_sums
 from hyetal.operators.rules import breaks_any
-from hyetal.session import checkpoint_with
+from hyetal.session import checkpoint_counted
 
 CHECK_WINDOW = timedelta(days=1)
 _WINDOW_MICROS = CHECK_WINDOW // timedelta(microseconds=1)
@@ -47,12 +47,12 @@ def check_after_each(
     Rather than checking once per load, each reading adds 1 to a timeline when it is loaded and
     takes it away when it leaves the window. A running sum then gives every load's counts.
     """
-    loads, figures = checkpoint_with(loads, count=F.count("*"))
+    loads, load_count = checkpoint_counted(loads)
     expiry = utc.shifted("record_ts", _WINDOW_MICROS)
     ever_checked = readings.where(F.col("run_ts").isNull() | (F.col("run_ts") <= expiry))
     flags = [condition.cast("int").alias(name) for name, condition in counters.items()]
-    stays = _round_expiry(
-        ever_checked.select(*BATCH, expiry.alias("expiry"), *flags), loads, figures["count"]
+    stays = _coarsen_expiry(
+        ever_checked.select(*KEY, *BATCH, expiry.alias("expiry"), *flags), loads, load_count
     )
 
     def event(run_ts: str, attempt: Column, sign: int) -> Column:
@@ -78,7 +78,7 @@ def check_after_each(
     return checks.withColumn("attempt", F.col("attempt").cast("int"))
 
 
-def _round_expiry(stays: DataFrame, loads: DataFrame, load_count: int) -> DataFrame:
+def _coarsen_expiry(stays: DataFrame, loads: DataFrame, load_count: int) -> DataFrame:
     """Move each expiry to the edge of its minute where that carries it past no load.
 
     No load can tell the difference, and the timeline shrinks from one row per distinct record
@@ -89,13 +89,13 @@ def _round_expiry(stays: DataFrame, loads: DataFrame, load_count: int) -> DataFr
     )
     placed = stays.withColumn("minute", utc.period_number("expiry", utc.MINUTE))
     expiry, minute = F.col("expiry"), F.col("minute")
-    rounded = (
+    moved = (
         F.when(expiry >= F.col("last_load"), F.timestamp_micros((minute + 1) * utc.MINUTE - 1))
         .when(expiry >= F.col("first_load"), expiry)
         .otherwise(F.timestamp_micros(minute * utc.MINUTE - 1))
     )
-    joined = placed.join(broadcast_if_small(spans, load_count), "minute", "left")
-    return joined.withColumn("expiry", rounded).select(*stays.columns)
+    joined = lookup(placed, spans, ["minute"], F.struct(*KEY), load_count)
+    return joined.withColumn("expiry", moved).select(*stays.columns)
 
 
 def check_history(bronze: DataFrame) -> DataFrame:
@@ -131,17 +131,17 @@ def blocked_periods(history: DataFrame) -> DataFrame:
 
 def audit_bad_readings(bronze: DataFrame, clock: datetime) -> DataFrame:
     """Every reading that breaks a rule: what the gate made of it, and whether it sets its hour."""
-    hours = bronze.withColumn("hour_ts", utc.hour_start("record_ts"))
-    bad, figures = checkpoint_with(hours.where(breaks_any()), count=F.count("*"))
-    firsts = first_per_hour(narrow_to(hours, bad, ["city", "hour_ts"], figures["count"]))
+    hours = with_hour(bronze.select(*READING, "ingestion_ts"))
+    bad, count = checkpoint_counted(hours.where(breaks_any()))
+    firsts = first_per_hour(narrow_to(hours, bad, HOUR_KEY, count))
     status = (
         F.when(F.col("record_ts") >= F.lit(window_start(clock)), "blocking")
         .when(F.col("ingestion_ts").isNull(), "unknown")
         .when(utc.micros_between("record_ts", "ingestion_ts") > _WINDOW_MICROS, "never_checked")
         .otherwise("aged_out")
     )
-    first_times = firsts.select("city", "hour_ts", F.col("record_ts").alias("first_ts"))
-    return bad.join(first_times, ["city", "hour_ts"]).select(
+    first_times = firsts.select(*HOUR_KEY, F.col("record_ts").alias("first_ts"))
+    return lookup(bad, first_times, HOUR_KEY, "record_ts", count).select(
         "city",
         "record_ts",
         "rainfall_mm",

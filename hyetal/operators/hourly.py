@@ -10,6 +10,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hyetal.functions import utc
+from hyetal.operators.joins import never_broadcast
+
+HOUR_KEY = ["city", "hour_ts"]
+
+
+def with_hour(readings: DataFrame) -> DataFrame:
+    """Add ``hour_ts``, the start of the UTC hour that each reading falls in."""
+    return readings.withColumn("hour_ts", utc.hour_start("record_ts"))
 
 
 def first_per_hour(readings: DataFrame, /, *by: str, **figures: Column) -> DataFrame:
@@ -18,23 +26,24 @@ def first_per_hour(readings: DataFrame, /, *by: str, **figures: Column) -> DataF
     The result has the columns of readings again, so applying this to earlier results together
     with new readings gives the same as applying it to everything.
     """
-    return readings.groupBy("city", utc.hour_start("record_ts").alias("hour_ts"), *by).agg(
+    hours = with_hour(readings).groupBy(*HOUR_KEY, *by)
+    return hours.agg(
         F.min("record_ts").alias("record_ts"),
         F.min_by("rainfall_mm", "record_ts").alias("rainfall_mm"),
         *[figure.alias(name) for name, figure in figures.items()],
     )
 
 
-def merge_hours(hourly: DataFrame, readings: DataFrame) -> DataFrame:
-    """Hourly values after more readings have come, each with the ``old_mm`` it had, if any.
+def hour_changes(hourly: DataFrame, readings: DataFrame) -> DataFrame:
+    """The hourly values that further readings add or replace, with the ``old_mm`` of the latter.
 
-    Readings that were merged before change nothing.
+    Readings that ``hourly`` reflects already change nothing.
     """
-    columns = ["city", "record_ts", "rainfall_mm"]
-    both = hourly.select(*columns, F.col("rainfall_mm").alias("old_mm")).unionByName(
-        readings.select(*columns), allowMissingColumns=True
+    old = never_broadcast(hourly).select(
+        *HOUR_KEY, F.col("record_ts").alias("old_ts"), F.col("rainfall_mm").alias("old_mm")
     )
-    return first_per_hour(both, old_mm=F.max("old_mm"))
+    takes_over = F.col("old_ts").isNull() | (F.col("record_ts") < F.col("old_ts"))
+    return first_per_hour(readings).join(old, HOUR_KEY, "left").where(takes_over).drop("old_ts")
 
 
 def with_interval_bounds(hourly: DataFrame) -> DataFrame:
@@ -68,10 +77,8 @@ def load_effects(hourly: DataFrame, bronze: DataFrame, load: Sequence[str]) -> D
     count and the sum of the hourly values change if it is merged after the loads before it.
     """
     versions = first_per_hour(bronze, *load, inserted=F.count("*"), last_id=F.max("id"))
-    published = hourly.select(
-        "city", "hour_ts", F.struct("record_ts", "rainfall_mm").alias("published")
-    )
-    history = _with_value_before(versions.join(published, ["city", "hour_ts"], "left"), load)
+    published = hourly.select(*HOUR_KEY, F.struct("record_ts", "rainfall_mm").alias("published"))
+    history = _with_value_before(versions.join(never_broadcast(published), HOUR_KEY, "left"), load)
     old = F.least("published", "before")
     change = F.when(old.isNull(), F.col("rainfall_mm")).when(
         F.col("record_ts") < old["record_ts"], F.col("rainfall_mm") - old["rainfall_mm"]
@@ -86,19 +93,18 @@ def load_effects(hourly: DataFrame, bronze: DataFrame, load: Sequence[str]) -> D
 
 def compare_hours(after: DataFrame, before: DataFrame) -> DataFrame:
     """The hourly values ``after``, each marked ``new``, ``revised`` or ``same``."""
-    old = before.select("city", "hour_ts", F.col("rainfall_mm").alias("old_mm"))
+    old = before.select(*HOUR_KEY, F.col("rainfall_mm").alias("old_mm"))
     status = (
         F.when(F.col("old_mm").isNull(), "new")
         .when(F.col("old_mm") != F.col("rainfall_mm"), "revised")
         .otherwise("same")
     )
-    return after.join(old, ["city", "hour_ts"], "left").select(
-        "city", "hour_ts", "rainfall_mm", status.alias("status")
-    )
+    compared = after.join(never_broadcast(old), HOUR_KEY, "left")
+    return compared.select(*HOUR_KEY, "rainfall_mm", status.alias("status"))
 
 
 def _with_value_before(versions: DataFrame, load: Sequence[str]) -> DataFrame:
     """Add ``before``: the earliest reading that earlier loads brought for the same hour."""
-    in_order = Window.partitionBy("city", "hour_ts").orderBy(*load)
+    in_order = Window.partitionBy(*HOUR_KEY).orderBy(*load)
     earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
     return versions.withColumn("before", F.min(F.struct("record_ts", "rainfall_mm")).over(earlier))

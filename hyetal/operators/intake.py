@@ -11,9 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hyetal.functions import rain, utc
-from hyetal.operators.joins import first_per_key, lookup, narrow_to
+from hyetal.operators.joins import first_per_key, lookup, narrow_to, never_broadcast
 from hyetal.operators.ordering import with_row_numbers
-from hyetal.session import checkpoint_with
+from hyetal.session import checkpoint_counted
 
 # Time leads the key because sorts compare a prefix first, and times tie far less than cities.
 KEY = ("record_ts", "city")
@@ -43,7 +43,8 @@ def broken_constraint() -> Column:
 def check_constraints(arrivals: DataFrame) -> DataFrame:
     """Add ``reject_reason``, keeping one that an earlier step gave, and ``attempt`` if absent."""
     defaults = {"attempt": F.lit(1), "reject_reason": F.lit(None).cast("string")}
-    complete = arrivals.withColumns({k: v for k, v in defaults.items() if k not in arrivals.columns})
+    missing = {name: value for name, value in defaults.items() if name not in arrivals.columns}
+    complete = arrivals.withColumns(missing)
     return complete.withColumn("reject_reason", F.coalesce("reject_reason", broken_constraint()))
 
 
@@ -84,7 +85,8 @@ def new_readings(
     arrivals: DataFrame, stored: DataFrame, order: Sequence[str] = ARRIVAL_ORDER
 ) -> DataFrame:
     """The first arrival in ``order`` of each key that is not stored: the first write wins."""
-    return first_per_key(arrivals, KEY, order).join(stored.select(*KEY), list(KEY), "left_anti")
+    known = never_broadcast(stored.select(*KEY))
+    return first_per_key(arrivals, KEY, order).join(known, list(KEY), "left_anti")
 
 
 def with_ids(readings: DataFrame, order: Sequence[str], last_id: int) -> DataFrame:
@@ -102,16 +104,15 @@ def conflicts(arrivals: DataFrame, stored: DataFrame) -> DataFrame:
     extremes = sent.groupBy(*KEY).agg(
         F.min("rainfall_mm").alias("low"), F.max("rainfall_mm").alias("high")
     )
-    known = stored.select(*KEY, F.col("rainfall_mm").alias("stored_mm"))
+    known = never_broadcast(stored.select(*KEY, F.col("rainfall_mm").alias("stored_mm")))
     differ = F.least("low", "stored_mm") < F.greatest("high", "stored_mm")
-    disputed, figures = checkpoint_with(
-        extremes.join(known, list(KEY), "left").where(differ).select(*KEY, "stored_mm"),
-        count=F.count("*"),
+    disputed, count = checkpoint_counted(
+        extremes.join(known, list(KEY), "left").where(differ).select(*KEY, "stored_mm")
     )
 
     position = F.struct(*ARRIVAL_ORDER)
     per_value = (
-        narrow_to(sent, disputed, KEY, figures["count"])
+        narrow_to(sent, disputed, KEY, count)
         .groupBy(*KEY, "rainfall_mm")
         .agg(
             F.count_distinct("arrival_seq").alias("sent"),

@@ -2,10 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hyetal.session import checkpoint_with
+from hyetal.session import checkpoint_counted
 
 # A side of at most this many narrow rows, some tens of megabytes, is sent to every executor.
 BROADCAST_ROWS = 250_000
@@ -13,9 +13,22 @@ BROADCAST_ROWS = 250_000
 SALTS = 256
 
 
+def is_small(count: int) -> bool:
+    """Whether a join side with this many rows may be broadcast."""
+    return count <= BROADCAST_ROWS
+
+
 def broadcast_if_small(rows: DataFrame, count: int) -> DataFrame:
-    """Mark a join side for broadcast if ``count``, its known number of rows, allows it."""
-    return F.broadcast(rows) if count <= BROADCAST_ROWS else rows
+    """Mark a join side for broadcast if ``count``, a known bound on its rows, allows it."""
+    return F.broadcast(rows) if is_small(count) else rows
+
+
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Mark a join side that grows with the data for a sort-merge join.
+
+    Spark judges a side by its size on disk, and readings compress to a few bytes each.
+    """
+    return rows.hint("merge")
 
 
 def narrow_to(rows: DataFrame, wanted: DataFrame, key: Sequence[str], count: int) -> DataFrame:
@@ -23,15 +36,19 @@ def narrow_to(rows: DataFrame, wanted: DataFrame, key: Sequence[str], count: int
 
     If ``wanted`` is too large to broadcast, ``rows`` stay as they are and that join does the work.
     """
-    if count > BROADCAST_ROWS:
+    if not is_small(count):
         return rows
     return rows.join(F.broadcast(wanted.select(*key)), list(key), "left_semi")
 
 
 def salted_join(
-    rows: DataFrame, answers: DataFrame, key: Sequence[str], spread_by: str, how: str = "left"
+    rows: DataFrame,
+    answers: DataFrame,
+    key: Sequence[str],
+    spread_by: Column | str,
+    how: str = "left",
 ) -> DataFrame:
-    """Join ``answers`` to ``rows``, spreading the rows of each key by the column ``spread_by``.
+    """Join ``answers`` to ``rows``, spreading the rows of each key by the value ``spread_by``.
 
     An answer is copied only to the salts that ask for it, so rare keys cost nothing extra. Spark's
     own skew handling would not apply, because it skips joins that directly follow an aggregation.
@@ -41,10 +58,20 @@ def salted_join(
     return salted.join(copies, [*key, "_salt"], how).drop("_salt")
 
 
-def lookup(rows: DataFrame, answers: DataFrame, key: Sequence[str], spread_by: str) -> DataFrame:
-    """Left-join narrow ``answers``: by broadcast if a count finds few, or else with salt."""
-    answers, figures = checkpoint_with(answers, count=F.count("*"))
-    if figures["count"] <= BROADCAST_ROWS:
+def lookup(
+    rows: DataFrame,
+    answers: DataFrame,
+    key: Sequence[str],
+    spread_by: Column | str,
+    count: int | None = None,
+) -> DataFrame:
+    """Left-join narrow ``answers``: by broadcast if they are few, or else with salt.
+
+    They are counted first, unless ``count`` gives a bound.
+    """
+    if count is None:
+        answers, count = checkpoint_counted(answers)
+    if is_small(count):
         return rows.join(F.broadcast(answers), list(key), "left")
     return salted_join(rows, answers, key, spread_by)
 

@@ -11,7 +11,7 @@ from hyetal.functions import json_values, rain, utc
 from hyetal.operators.documents import with_all_fields, with_document, with_fenced
 from hyetal.operators.intake import KEY, broken_constraint
 from hyetal.operators.joins import broadcast_if_small, last_per_key, lookup
-from hyetal.session import checkpoint_with
+from hyetal.session import checkpoint_counted
 
 FILE_SCHEMA = (
     "city VARIANT, rainfall_mm VARIANT, record_ts VARIANT, timestamp VARIANT, datetime_iso VARIANT"
@@ -108,10 +108,8 @@ def reconcile(parsed: DataFrame, bronze: DataFrame) -> DataFrame:
     usable = parsed.where(F.col("shape") == "current").dropna(subset=[*KEY, "rainfall_mm"])
     landed_mm = rain.to_hundredths(F.col("rainfall_mm")).try_cast(rain.READING_MM)
     newest = last_per_key(usable.drop("shape"), KEY, ["modified_at", "file_name"])
-    landed, figures = checkpoint_with(
-        newest.select(*KEY, landed_mm.alias("landed_mm")), count=F.count("*")
-    )
-    shared = bronze.join(broadcast_if_small(landed, figures["count"]), list(KEY))
+    landed, landed_count = checkpoint_counted(newest.select(*KEY, landed_mm.alias("landed_mm")))
+    shared = bronze.join(broadcast_if_small(landed, landed_count), list(KEY))
     verdict = F.when(F.col("landed_mm") == F.col("rainfall_mm"), "matching").otherwise("differing")
     tallies = (
         shared.select("city", verdict.alias("tally"))

@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from hyetal.functions import utc
 from hyetal.functions.utc import DayRange
+from hyetal.operators.joins import narrow_to
 from hyetal.operators.ordering import with_row_numbers
+from hyetal.session import checkpoint_counted
 
 
 def in_days(rows: DataFrame, days: DayRange, time: str = "record_ts") -> DataFrame:
@@ -50,11 +52,11 @@ def latest_as_of(requests: DataFrame, readings: DataFrame) -> DataFrame:
         "city", "record_ts", "rainfall_mm", F.col("ingestion_ts").alias("at")
     )
     asked, loaded = (rows.withColumn("hour", utc.hour_start("at")) for rows in (asked, loaded))
-    asked_hours = asked.select("city", "hour").distinct()
+    asked_hours, count = checkpoint_counted(asked.select("city", "hour").distinct())
 
     hour_ends = latest_per_city(loaded, "hour").withColumn("at", utc.shifted("hour", utc.HOUR))
     openings = _newest_so_far(asked_hours.withColumn("at", F.col("hour")), hour_ends, ["city"])
-    same_hour = loaded.join(asked_hours, ["city", "hour"], "left_semi")
+    same_hour = narrow_to(loaded, asked_hours, ["city", "hour"], count)
     known = latest_per_city(same_hour, "hour", "at").unionByName(openings)
 
     return _newest_so_far(asked, known, ["city", "hour"]).select(

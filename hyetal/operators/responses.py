@@ -47,7 +47,7 @@ def is_answered() -> Column:
 
 
 def to_readings(parsed: DataFrame) -> DataFrame:
-    """Add the reading of each parsed response. ``city`` becomes ``Name,CC``; ``name`` stays bare."""
+    """Add each parsed response's reading. ``city`` becomes ``Name,CC``; ``name`` stays bare."""
     return parsed.withColumns(
         {
             "name": F.col("city"),

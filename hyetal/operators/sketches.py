@@ -51,13 +51,19 @@ def distinct_deliveries(arrivals: DataFrame) -> DataFrame:
             F.hll_sketch_agg(F.xxhash64("city"), SKETCH_BITS).alias("cities"),
         )
     )
-    merged = per_day.rollup("day").agg(
-        F.sum("delivered").alias("delivered"),
-        F.hll_sketch_estimate(F.hll_union_agg("readings")).alias("approx_readings"),
-        F.hll_sketch_estimate(F.hll_union_agg("cities")).alias("approx_cities"),
+    # This row of no day keeps the overall figures in the result when there are no arrivals.
+    nothing = arrivals.sparkSession.range(1).select(F.lit(0).alias("delivered"))
+    periods = F.array_compact(F.array(F.col("day").cast("string"), F.lit("all")))
+    return (
+        per_day.unionByName(nothing, allowMissingColumns=True)
+        .withColumn("period", F.explode(periods))
+        .groupBy("period")
+        .agg(
+            F.sum("delivered").alias("delivered"),
+            F.hll_sketch_estimate(F.hll_union_agg("readings")).alias("approx_readings"),
+            F.hll_sketch_estimate(F.hll_union_agg("cities")).alias("approx_cities"),
+        )
     )
-    period = F.coalesce(F.col("day").cast("string"), F.lit("all")).alias("period")
-    return merged.select(period, "delivered", "approx_readings", "approx_cities")
 
 
 def _quantiles(value: Column, percents: Sequence[int], unit: str) -> list[Column]:

@@ -41,7 +41,8 @@ def poll(
     if stored().isEmpty():
         last_id = table.marks.get("last_id", 0)
         places = locations.select("city", "country").distinct()
-        answers = service.answer(with_row_numbers(places, places.columns, "response_id", last_id + 1))
+        numbered = with_row_numbers(places, places.columns, "response_id", first=last_id + 1)
+        answers = service.answer(numbered)
         table.append(
             answers.withColumns({"run_ts": F.lit(run_ts), "attempt": F.lit(attempt)}),
             last_id=F.count("*") + last_id,
@@ -64,8 +65,13 @@ def polling_outcome(responses: DataFrame) -> DataFrame:
 
 
 def extract(warehouse: Warehouse, responses: DataFrame) -> DataFrame:
-    """Land the reading of every usable response, and report for each attempt if it ``failed``."""
-    return parsing.attempt_outcomes(_land(warehouse, responses))
+    """Land the reading of every usable response, even if others of its attempt are not.
+
+    Returns for each attempt whether it ``failed``, and keeps that report in ``extract_log``.
+    """
+    report = checkpoint(parsing.attempt_outcomes(_land(warehouse, responses)))
+    upsert(warehouse.table("extract_log"), report, BATCH)
+    return report
 
 
 def landed_readings(warehouse: Warehouse) -> DataFrame:
@@ -77,7 +83,7 @@ def landed_readings(warehouse: Warehouse) -> DataFrame:
 def ingest_responses(warehouse: Warehouse, responses: DataFrame) -> DataFrame:
     """Land, load, check and publish one run's responses or a whole backlog of them.
 
-    An unusable response has its attempt refused. Returns the same report as ``extract``.
+    An unusable response has its attempt refused. Returns for each attempt whether it ``failed``.
     """
     readings = _land(warehouse, responses)
     order = F.col("response_id").alias("arrival_seq")

@@ -12,6 +12,8 @@ before the backlog, so that rows which a stopped job had loaded still count for
 ``due_id`` is how far silver must be brought for batches that are logged as published.
 """
 
+import logging
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,14 +23,16 @@ from hyetal.operators.hourly import load_effects
 from hyetal.operators.intake import BATCH
 from hyetal.operators.ordering import with_running_sums
 from hyetal.operators.rules import STANDARD_RULES, breaks_any, result_rows
+from hyetal.plans import publish
 from hyetal.plans.load import Backlog, last_id, store_backlog
-from hyetal.plans.publish import published_version, rebuild_silver, refresh_silver, silver_totals
 from hyetal.plans.validate import with_run_name
 from hyetal.session import checkpoint_with
 from hyetal.sources.merging import append_missing
 from hyetal.sources.stored import StoredTable
 from hyetal.sources.warehouse import Warehouse, read_dates
 
+logger = logging.getLogger(__name__)
+
 _RULE_COUNTERS = {f"rule_{rule.rule_id}": rule for rule in STANDARD_RULES}
 
 
@@ -57,26 +61,28 @@ def ingest(warehouse: Warehouse, arrivals: DataFrame) -> None:
     append_missing(warehouse.table("validation_results"), _rule_results(checks), BATCH)
 
     runs = _log_rows(checks, bronze, warehouse.table("silver"), start_id)
-    cleared_id = F.max(F.when(F.col("passes_before") < figures["passes"], F.col("last_id")))
-    due_id = F.greatest(cleared_id, F.lit(start_id)) if figures["passes"] else None
-    log.append(runs, start_id=None, due_id=due_id)
+    log.append(runs, start_id=None, due_id=F.max("cleared_id"))
     publish_due(warehouse)
+    logger.info("Published %d of %d batches.", figures["passes"], backlog.count)
 
 
 def publish_due(warehouse: Warehouse) -> None:
     """Create silver from bronze as it stands, and carry out a publication that is due."""
     if not warehouse.table("silver").exists:
-        rebuild_silver(warehouse)
+        publish.rebuild_silver(warehouse)
     log = warehouse.table("run_log")
     if log.marks.get("due_id") is not None:
-        refresh_silver(warehouse, log.marks["due_id"])
+        publish.refresh_silver(warehouse, log.marks["due_id"])
         log.mark(due_id=None)
 
 
 def _not_logged(backlog: Backlog, log: StoredTable) -> Backlog:
     if not log.folders(backlog.run_dates):
         return backlog
-    return Backlog.of(backlog.batches.join(log.read(backlog.run_dates), list(BATCH), "left_anti"))
+    rest = Backlog.of(backlog.batches.join(log.read(backlog.run_dates), list(BATCH), "left_anti"))
+    if repeated := backlog.count - rest.count:
+        logger.warning("Skipping %d batches that are in the run log already.", repeated)
+    return rest
 
 
 def _with_batch(bronze_rows: DataFrame, start_id: int) -> DataFrame:
@@ -109,10 +115,12 @@ def _rule_results(checks: DataFrame) -> DataFrame:
 def _log_rows(
     checks: DataFrame, bronze: StoredTable, silver: StoredTable, start_id: int
 ) -> DataFrame:
-    """What each batch did, with silver's totals as the last pass up to it leaves them."""
-    since = published_version(silver)
-    unpublished = _with_batch(bronze.read(since=since), start_id)
-    effects = load_effects(silver.read(bronze.partitions(since)), unpublished, BATCH)
+    """What each batch did, with silver's totals as the last pass up to it leaves them.
+
+    A batch that passed also has a ``cleared_id``, up to which it lets bronze be published.
+    """
+    unpublished = _with_batch(publish.unpublished_readings(bronze, silver), start_id)
+    effects = load_effects(publish.published_near(silver, unpublished), unpublished, BATCH)
     passed, accepted = F.col("passed"), F.col("accepted")
     sums = {"passes": passed.cast("int"), "hours": F.col("new_hours"), "mm": F.col("mm_change")}
     # The full join keeps the effect of rows that earlier checks held back.
@@ -123,7 +131,10 @@ def _log_rows(
         F.coalesce(F.max(F.when(passed, F.col(name))).over(since_pass), F.lit(0))
         for name in ("hours", "mm")
     )
-    hours, total_mm = silver_totals(silver)
+    hours, total_mm = publish.silver_totals(silver)
+    until_pass = Window.partitionBy(F.col("passes") - F.coalesce(passed.cast("int"), F.lit(0)))
+    cleared_id = F.greatest(F.max("last_id").over(until_pass), F.lit(start_id))
+    timeline = timeline.withColumn("cleared_id", F.when(passed, cleared_id))
     return timeline.where(accepted.isNotNull()).select(
         *BATCH,
         F.when(passed, "published").when(accepted, "blocked").otherwise("refused").alias("outcome"),
@@ -133,6 +144,5 @@ def _log_rows(
         F.when(accepted, F.col("unexpected")).alias("unexpected"),
         (more_hours + hours).alias("silver_rows"),
         (more_mm + F.lit(total_mm)).cast(rain.TOTAL_MM).alias("silver_mm"),
-        (F.col("passes") - passed.cast("int")).alias("passes_before"),
-        "last_id",
+        "cleared_id",
     )

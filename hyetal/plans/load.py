@@ -1,5 +1,6 @@
 """Load readings into bronze: whole batches or nothing, and each key only once."""
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
@@ -10,12 +11,14 @@ from pyspark.sql import functions as F
 from hyetal.functions import utc
 from hyetal.operators import intake
 from hyetal.operators.intake import BATCH, KEY
-from hyetal.operators.joins import broadcast_if_small, narrow_to
-from hyetal.session import checkpoint_with
-from hyetal.sources.merging import append_missing
+from hyetal.operators.joins import broadcast_if_small
+from hyetal.session import checkpoint, checkpoint_with
+from hyetal.sources.merging import append_missing, read_candidates
 from hyetal.sources.stored import StoredTable
 from hyetal.sources.warehouse import BY_RUN_DATE, Warehouse
 
+logger = logging.getLogger(__name__)
+
 
 class EmptyInputError(ValueError):
     """A load got no rows at all, which means that the extraction before it failed."""
@@ -65,7 +68,7 @@ def load_batches(warehouse: Warehouse, arrivals: DataFrame) -> DataFrame:
     """Load a backlog of arrivals as if batch after batch, creating bronze if need be.
 
     Returns, per batch, whether it was ``accepted`` and how many rows it ``attempted`` and
-    ``inserted``. Refused batches are kept in the table ``refused``.
+    ``inserted``. That report is kept in ``load_log``, and refused batches in ``refused``.
     """
     checked = intake.check_constraints(arrivals)
     backlog = Backlog.of(intake.batch_verdicts(checked))
@@ -73,7 +76,9 @@ def load_batches(warehouse: Warehouse, arrivals: DataFrame) -> DataFrame:
         raise EmptyInputError("There are no readings to load.")
     added = store_backlog(warehouse, checked, backlog)
     inserted = added.groupBy(*BATCH).agg(F.count("*").alias("inserted"))
-    return backlog.batches.join(inserted, list(BATCH), "left").fillna(0, ["inserted"])
+    report = checkpoint(backlog.batches.join(inserted, list(BATCH), "left").fillna(0, ["inserted"]))
+    warehouse.table("load_log").append(report)
+    return report
 
 
 def store_backlog(warehouse: Warehouse, checked: DataFrame, backlog: Backlog) -> DataFrame:
@@ -81,6 +86,7 @@ def store_backlog(warehouse: Warehouse, checked: DataFrame, backlog: Backlog) ->
     verdicts = broadcast_if_small(backlog.batches.select(*BATCH, "accepted"), backlog.count)
     judged = checked.join(verdicts, list(BATCH))
     if backlog.refused:
+        logger.warning("Refusing %d of %d batches.", backlog.refused, backlog.count)
         as_stored = F.col("rainfall_mm").try_cast("decimal(8,2)")
         refused = judged.where(~F.col("accepted")).withColumn("rainfall_mm", as_stored)
         append_missing(warehouse.table("refused"), refused, BATCH)
@@ -94,15 +100,8 @@ def store_backlog(warehouse: Warehouse, checked: DataFrame, backlog: Backlog) ->
 
 
 def unseen_readings(table: StoredTable, readings: DataFrame, order: Sequence[str]) -> DataFrame:
-    """The first reading in ``order`` of each key that ``table`` does not hold.
-
-    Only the dates of these readings are read, and for a small batch the stored keys are filtered
-    where they lie instead of being shuffled.
-    """
-    per_date = readings.groupBy(utc.day_of("record_ts").alias("day")).count()
-    counts = dict(per_date.select(F.col("day").cast("string"), "count").collect())
-    stored = narrow_to(table.read(counts.keys()), readings, KEY, sum(counts.values()))
-    return intake.new_readings(readings, stored, order)
+    """The first reading in ``order`` of each key that ``table`` does not hold."""
+    return intake.new_readings(readings, read_candidates(table, readings, KEY), order)
 
 
 def append_numbered(bronze: StoredTable, rows: DataFrame) -> None:

@@ -4,28 +4,20 @@ Silver's marks say which version of bronze it has taken in completely, and carry
 its sum, so that neither ever needs a scan.
 """
 
-from collections.abc import Collection
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hyetal.operators.hourly import first_per_hour, merge_hours
+from hyetal.operators.hourly import HOUR_KEY, first_per_hour, hour_changes, with_hour
+from hyetal.operators.joins import broadcast_if_small
 from hyetal.plans.load import last_id, load_batches
+from hyetal.session import checkpoint_with
+from hyetal.sources.merging import read_candidates
 from hyetal.sources.stored import StoredTable
 from hyetal.sources.warehouse import Warehouse
 
 
-def published_version(silver: StoredTable) -> int:
-    """The last version of bronze whose rows are all reflected in silver."""
-    return silver.marks.get("bronze_version", 0)
-
-
-def silver_totals(silver: StoredTable) -> tuple[int, Decimal]:
-    """The number of hourly values in silver, and their sum."""
-    return silver.marks.get("hours", 0), Decimal(silver.marks.get("total_mm", 0))
-
-
 def rebuild_silver(warehouse: Warehouse, readings: DataFrame | None = None) -> None:
     """Create or replace silver from all of bronze, or from ``readings`` that are kept elsewhere.
 
@@ -35,30 +27,28 @@ def rebuild_silver(warehouse: Warehouse, readings: DataFrame | None = None) -> N
     if readings is None:
         bronze = warehouse.table("bronze")
         readings, version = bronze.read(), bronze.version
-    marks = _totals_marks(0, Decimal(0), F.count("*"), F.col("rainfall_mm"))
-    warehouse.table("silver").replace(first_per_hour(readings), bronze_version=version, **marks)
+    warehouse.table("silver").replace(
+        first_per_hour(readings),
+        bronze_version=version,
+        hours=F.count("*"),
+        total_mm=F.sum("rainfall_mm").cast("string"),
+    )
 
 
 def refresh_silver(warehouse: Warehouse, through_id: int | None = None) -> None:
     """Merge into silver what bronze has received since it was last published.
 
     The result equals a rebuild, however late the readings and however many refreshes were missed,
-    but only the new rows of bronze are read and only their dates are rewritten. ``through_id``
-    holds back the rows with higher ids for a later refresh.
+    but only the new rows of bronze are read. ``through_id`` holds back the rows with higher ids
+    for a later refresh.
     """
     bronze, silver = warehouse.table("bronze"), warehouse.table("silver")
-    since = published_version(silver)
-    dates = bronze.partitions(since)
-    if silver.exists and not dates:
+    if silver.exists and not bronze.partitions(_published_version(silver)):
         return
-    readings, version = bronze.read(since=since), bronze.version
+    readings, version = unpublished_readings(bronze, silver), bronze.version
     if through_id is not None and through_id < last_id(bronze):
-        readings, version = readings.where(F.col("id") <= through_id), since
-
-    old_mm = F.col("old_mm")
-    mm_change = F.col("rainfall_mm") - F.coalesce(old_mm, F.lit(0))
-    marks = _totals_marks(*silver_totals(silver), F.count_if(old_mm.isNull()), mm_change)
-    silver.replace(merge_hours(silver.read(dates), readings), dates, bronze_version=version, **marks)
+        readings, version = readings.where(F.col("id") <= through_id), _published_version(silver)
+    apply_changes(silver, hour_changes(published_near(silver, readings), readings), version)
 
 
 def load_and_refresh(warehouse: Warehouse, arrivals: DataFrame) -> DataFrame:
@@ -71,15 +61,47 @@ def load_and_refresh(warehouse: Warehouse, arrivals: DataFrame) -> DataFrame:
     return report
 
 
-def replace_dates(silver: StoredTable, hourly: DataFrame, dates: Collection[str]) -> None:
-    """Put ``hourly`` in place of all of silver's values on ``dates``."""
+def apply_changes(silver: StoredTable, changes: DataFrame, bronze_version: int = 0) -> None:
+    """Add, revise and delete hours in one step, and note how much of bronze is now published.
+
+    A change has a null ``old_mm`` for a new hour, and a null ``rainfall_mm`` for one to delete.
+    New hours are appended; only the dates on which a published hour changes are rewritten.
+    """
+    was_published, remains = F.col("old_mm").isNotNull(), F.col("rainfall_mm").isNotNull()
+    changes, figures = checkpoint_with(
+        changes,
+        hours_out=F.count_if(was_published),
+        hours_in=F.count_if(remains),
+        mm_out=F.sum("old_mm"),
+        mm_in=F.sum("rainfall_mm"),
+        dates=F.collect_set(F.when(was_published, silver.layout.partitioning.value())),
+    )
+    outdated = broadcast_if_small(changes.where(was_published), figures["hours_out"])
+    kept = silver.read(figures["dates"]).join(outdated, HOUR_KEY, "left_anti")
     hours, total_mm = silver_totals(silver)
-    old_hours, old_mm = silver.read(dates).agg(F.count("*"), F.sum("rainfall_mm")).first()
-    rest = hours - old_hours, total_mm - (old_mm or 0)
-    silver.replace(hourly, dates, **_totals_marks(*rest, F.count("*"), F.col("rainfall_mm")))
+    silver.replace(
+        kept.unionByName(changes.where(remains), allowMissingColumns=True),
+        figures["dates"],
+        bronze_version=max(bronze_version, _published_version(silver)),
+        hours=hours + figures["hours_in"] - figures["hours_out"],
+        total_mm=str(total_mm + (figures["mm_in"] or 0) - (figures["mm_out"] or 0)),
+    )
 
 
-def _totals_marks(hours: int, mm: Decimal, more_hours: Column, more_mm: Column) -> dict[str, Column]:
-    """Silver's totals after a write that adds ``more_hours``, and ``more_mm`` for each row."""
-    total_mm = F.lit(mm) + F.coalesce(F.sum(more_mm), F.lit(0))
-    return {"hours": more_hours + hours, "total_mm": total_mm.cast("string")}
+def unpublished_readings(bronze: StoredTable, silver: StoredTable) -> DataFrame:
+    """The rows of bronze that silver may not reflect yet."""
+    return bronze.read(since=_published_version(silver))
+
+
+def published_near(silver: StoredTable, readings: DataFrame) -> DataFrame:
+    """At least the published values of the hours that ``readings`` fall in."""
+    return read_candidates(silver, with_hour(readings), HOUR_KEY)
+
+
+def silver_totals(silver: StoredTable) -> tuple[int, Decimal]:
+    """The number of hourly values in silver, and their sum."""
+    return silver.marks.get("hours", 0), Decimal(silver.marks.get("total_mm") or 0)
+
+
+def _published_version(silver: StoredTable) -> int:
+    return silver.marks.get("bronze_version", 0)

@@ -3,17 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hyetal.functions import utc
-from hyetal.operators.hourly import first_per_hour
-from hyetal.operators.joins import broadcast_if_small, narrow_to
+from hyetal.operators.hourly import HOUR_KEY, first_per_hour, with_hour
+from hyetal.operators.joins import narrow_to
 from hyetal.operators.rules import breaks_any
-from hyetal.plans.publish import refresh_silver, replace_dates
+from hyetal.plans.publish import apply_changes, refresh_silver
 from hyetal.session import checkpoint, checkpoint_with
 from hyetal.sources.merging import append_missing
 from hyetal.sources.warehouse import BY_RECORD_DATE, Warehouse
 
-_HOUR = ["city", "hour_ts"]
-
 
 def quarantine_bad_readings(warehouse: Warehouse) -> DataFrame:
     """Move all bad readings to ``quarantine``, and leave silver as a full build from the rest.
@@ -24,27 +21,22 @@ def quarantine_bad_readings(warehouse: Warehouse) -> DataFrame:
     """
     bronze, silver = warehouse.table("bronze"), warehouse.table("silver")
     bad, figures = checkpoint_with(
-        _with_hour(bronze.read().where(breaks_any())),
+        with_hour(bronze.read().where(breaks_any())),
         count=F.count("*"),
         dates=F.collect_set(BY_RECORD_DATE.value()),
     )
     count, dates = figures["count"], figures["dates"]
-    good, published = bronze.read(dates).where(~breaks_any()), silver.read(dates)
+    good = bronze.read(dates).where(~breaks_any())
 
-    hit = bad.groupBy(*_HOUR).agg(F.count("*").alias("removed"))
-    old = narrow_to(published, hit, _HOUR, count).select(*_HOUR, F.col("rainfall_mm").alias("old_mm"))
-    new = first_per_hour(narrow_to(_with_hour(good), hit, _HOUR, count))
-    repairs = checkpoint(hit.join(old, _HOUR, "left").join(new, _HOUR, "left"))
+    hit = bad.groupBy(*HOUR_KEY).agg(F.count("*").alias("removed"))
+    published = silver.read(dates).select(*HOUR_KEY, F.col("rainfall_mm").alias("old_mm"))
+    old = narrow_to(published, hit, HOUR_KEY, count)
+    new = first_per_hour(narrow_to(with_hour(good), hit, HOUR_KEY, count))
+    repairs = checkpoint(hit.join(old, HOUR_KEY, "left").join(new, HOUR_KEY, "left"))
 
     if count:
         append_missing(warehouse.table("quarantine"), bad, ["id"])
-        untouched = published.join(broadcast_if_small(repairs, count), _HOUR, "left_anti")
-        repaired = repairs.where(F.col("rainfall_mm").isNotNull())
-        replace_dates(silver, untouched.unionByName(repaired, allowMissingColumns=True), dates)
+        apply_changes(silver, repairs)
         bronze.rewrite(good, dates)
     refresh_silver(warehouse)
-    return repairs.select(*_HOUR, "removed", "old_mm", F.col("rainfall_mm").alias("new_mm"))
-
-
-def _with_hour(readings: DataFrame) -> DataFrame:
-    return readings.withColumn("hour_ts", utc.hour_start("record_ts"))
+    return repairs.select(*HOUR_KEY, "removed", "old_mm", F.col("rainfall_mm").alias("new_mm"))

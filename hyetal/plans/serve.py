@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 
 from hyetal.functions import rain
 from hyetal.functions.utc import DayRange
-from hyetal.operators import daily, readings
+from hyetal.operators import daily, dashboard, readings
 from hyetal.operators.hourly import with_interval_bounds
 from hyetal.sources.daily_csv import write_daily_csv
 from hyetal.sources.warehouse import Warehouse, read_dates
 
+REQUEST_VIEWS = ("live", "hourly", "daily", "dry-wet")
+
 
 @dataclass(frozen=True)
 class Dashboard:
@@ -34,7 +36,8 @@ class Dashboard:
         if self.city is None:
             latest = readings.latest_per_city(self.warehouse.read("bronze"))
         else:
-            latest = self._cities().join(readings.latest_per_city(self._last_days()), "city", "left")
+            found = readings.latest_per_city(self._last_days())
+            latest = self._cities().join(found, "city", "left")
         return latest.withColumn("shown", rain.shown(F.col("rainfall_mm")))
 
     def hourly(self, day: date) -> DataFrame:
@@ -68,7 +71,9 @@ class Dashboard:
         bronze = self.warehouse.table("bronze")
         dates, span = bronze.partitions(), 4
         while span < len(dates) and dates[-span][0].isdigit():
-            recent = readings.of_city(read_dates(bronze, date.fromisoformat(dates[-span])), self.city)
+            first = date.fromisoformat(dates[-span])
+            stored = read_dates(bronze, first).where(F.col("record_date") >= first)
+            recent = readings.of_city(stored, self.city)
             if not recent.isEmpty():
                 return recent
             span *= 4
@@ -84,6 +89,17 @@ class Dashboard:
         return self.warehouse.spark.range(1).select(F.lit(self.city).alias("city"))
 
 
+def answer_requests(warehouse: Warehouse, requests: DataFrame, view: str) -> DataFrame:
+    """One of ``REQUEST_VIEWS`` for a whole table of viewers' requests."""
+    if view == "live":
+        return dashboard.live_view(requests, readings.latest_per_city(warehouse.read("bronze")))
+    silver = warehouse.read("silver")
+    if view == "hourly":
+        return dashboard.hourly_view(requests, dashboard.needed_for_days(silver, requests))
+    answer = {"daily": dashboard.daily_view, "dry-wet": dashboard.dry_wet_view}[view]
+    return answer(requests, daily.sum_per_day(dashboard.needed_for_ranges(silver, requests)))
+
+
 def publish_overview(warehouse: Warehouse, overview: DataFrame) -> DataFrame:
     """Replace the serving table ``city_overview`` in one step, and return what it holds."""
     table = warehouse.table("city_overview")

@@ -17,7 +17,17 @@ from hyetal.queries import (
     streams,
 )
 
-_MODULES = (extraction, loading, publishing, quality, dashboard, coverage, climate, streams, modelling)
+_MODULES = (
+    extraction,
+    loading,
+    publishing,
+    quality,
+    dashboard,
+    coverage,
+    climate,
+    streams,
+    modelling,
+)
 
 
 def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

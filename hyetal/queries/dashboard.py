@@ -103,19 +103,25 @@ def dashboard_live(spark: SparkSession, folder: str) -> DataFrame:
 
 def dashboard_hourly(spark: SparkSession, folder: str) -> DataFrame:
     """For every request, the hourly chart of its chosen day."""
-    return dashboard.hourly_view(_requests(spark, folder), hourly_first_reading(spark, folder))
+    requests = _requests(spark, folder)
+    needed = dashboard.needed_for_days(read_input(spark, folder, "rainfall"), requests)
+    return dashboard.hourly_view(requests, first_per_hour(needed))
 
 
 def dashboard_daily(spark: SparkSession, folder: str) -> DataFrame:
     """For every request, the daily chart of its range, with the period total."""
-    totals = daily.sum_per_day(hourly_first_reading(spark, folder))
-    return dashboard.daily_view(_requests(spark, folder), totals)
+    return dashboard.daily_view(_requests(spark, folder), _requested_totals(spark, folder))
 
 
 def dashboard_dry_wet(spark: SparkSession, folder: str) -> DataFrame:
     """For every request, the wet and dry day counts of its range."""
-    totals = daily.sum_per_day(hourly_first_reading(spark, folder))
-    return dashboard.dry_wet_view(_requests(spark, folder), totals)
+    return dashboard.dry_wet_view(_requests(spark, folder), _requested_totals(spark, folder))
+
+
+def _requested_totals(spark: SparkSession, folder: str) -> DataFrame:
+    stored = read_input(spark, folder, "rainfall")
+    needed = dashboard.needed_for_ranges(stored, _requests(spark, folder))
+    return daily.sum_per_day(first_per_hour(needed))
 
 
 def _cities(spark: SparkSession, folder: str) -> DataFrame:

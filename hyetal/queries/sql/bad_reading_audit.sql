@@ -5,6 +5,7 @@ SELECT city, record_ts, rainfall_mm,
            WHEN ingestion_ts > record_ts + INTERVAL 24 HOUR THEN 'never_checked'
            ELSE 'aged_out'
        END AS status,
-       record_ts = min(record_ts) OVER (PARTITION BY city, date_trunc('hour', record_ts)) AS sets_hour
+       record_ts = min(record_ts) OVER (PARTITION BY city, date_trunc('hour', record_ts))
+           AS sets_hour
 FROM {{judged_readings}}
 QUALIFY is_bad

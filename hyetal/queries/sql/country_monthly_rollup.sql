@@ -1,4 +1,5 @@
-SELECT CASE grouping(country, month) WHEN 0 THEN 'month' WHEN 1 THEN 'country' ELSE 'all' END AS level,
+SELECT CASE grouping(country, month) WHEN 0 THEN 'month' WHEN 1 THEN 'country' ELSE 'all' END
+           AS level,
        country, month,
        count(DISTINCT city) AS cities,
        count(*) AS city_days,

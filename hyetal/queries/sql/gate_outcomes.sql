@@ -2,7 +2,8 @@
 WITH counts AS (
     SELECT run_ts, attempted, inserted, accepted,
            count(record_ts) AS checked,
-           count(*) FILTER (rainfall_mm NOT BETWEEN 0 AND 500 OR year(record_ts) < 2025) AS unexpected
+           count(*) FILTER (rainfall_mm NOT BETWEEN 0 AND 500 OR year(record_ts) < 2025)
+               AS unexpected
     FROM {{sink_insert_ignore}}
     LEFT JOIN {{bronze_by_run}} ON since <= run_ts AND record_ts >= run_ts - INTERVAL 24 HOUR
     GROUP BY ALL

@@ -8,4 +8,5 @@ WITH days AS (
     FROM rainfall
     GROUP BY 1, 2
 )
-SELECT days.* FROM days JOIN {{all_daily_totals}} USING (city, day) WHERE total_mm = 0 AND max_mm > 0
+SELECT days.* FROM days JOIN {{all_daily_totals}} USING (city, day)
+WHERE total_mm = 0 AND max_mm > 0

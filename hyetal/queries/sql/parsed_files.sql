@@ -6,7 +6,8 @@ WITH fields AS (
                WHEN (document ->> '$.record_ts') IS NOT NULL THEN 'current'
                ELSE 'legacy'
            END AS shape,
-           CASE WHEN json_type(document, '$.city') = 'VARCHAR' THEN document ->> '$.city' END AS name,
+           CASE WHEN json_type(document, '$.city') = 'VARCHAR' THEN document ->> '$.city' END
+               AS name,
            CASE
                WHEN shape = 'current' THEN TRY_CAST(document ->> '$.record_ts' AS TIMESTAMPTZ)
                WHEN json_type(document, '$.timestamp') IN ('UBIGINT', 'BIGINT')
@@ -20,7 +21,8 @@ WITH fields AS (
            END AS rainfall_mm
     FROM {{json_files}}
 ), countries AS (
-    SELECT city, min(country) AS country FROM locations GROUP BY 1 HAVING count(DISTINCT country) = 1
+    SELECT city, min(country) AS country FROM locations
+    GROUP BY 1 HAVING count(DISTINCT country) = 1
 )
 SELECT fields.*, country, coalesce(name || ',' || country, name) AS city
 FROM fields LEFT JOIN countries ON shape = 'legacy' AND countries.city = name

@@ -10,4 +10,6 @@ WITH windows AS (
     )
 )
 SELECT * FROM windows
-QUALIFY row_number() OVER (PARTITION BY city, duration_hours ORDER BY peak_mm DESC, last_hour_ts) = 1
+QUALIFY row_number() OVER (
+    PARTITION BY city, duration_hours ORDER BY peak_mm DESC, last_hour_ts
+) = 1

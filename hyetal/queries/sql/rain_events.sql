@@ -5,7 +5,8 @@ WITH wet AS (
     FROM {{hourly_first_reading}}
     WHERE rainfall_mm > 0
 ), grouped AS (
-    SELECT *, max(hour_ts) FILTER (starts) OVER (PARTITION BY city ORDER BY hour_ts) AS first_hour_ts
+    SELECT *,
+           max(hour_ts) FILTER (starts) OVER (PARTITION BY city ORDER BY hour_ts) AS first_hour_ts
     FROM wet
 )
 SELECT city, first_hour_ts,

@@ -21,7 +21,8 @@ WITH readings AS (
         FROM bad WHERE bad.step <= accepted.step AND record_ts >= run_ts - INTERVAL 24 HOUR
     )
 )
-SELECT city, date_trunc('hour', record_ts) AS hour_ts, arg_min(rainfall_mm, record_ts) AS rainfall_mm
+SELECT city, date_trunc('hour', record_ts) AS hour_ts,
+       arg_min(rainfall_mm, record_ts) AS rainfall_mm
 FROM bronze
 WHERE step <= (SELECT coalesce(max(step), 0) FROM passed)
 GROUP BY 1, 2

@@ -13,9 +13,11 @@ WITH rules AS (
                WHEN 'not_null city' THEN count(arrival_seq) - count(city)
                WHEN 'not_null record_ts' THEN count(arrival_seq) - count(record_ts)
                WHEN 'not_null rainfall_mm' THEN count(arrival_seq) - count(rainfall_mm)
-               WHEN 'between record_ts' THEN CASE WHEN bool_and(list_count([min_ts, max_ts]) = bounds)
+               WHEN 'between record_ts' THEN CASE
+                   WHEN bool_and(list_count([min_ts, max_ts]) = bounds)
                    THEN count(*) FILTER (record_ts < min_ts OR record_ts > max_ts) END
-               WHEN 'between rainfall_mm' THEN CASE WHEN bool_and(list_count([min_mm, max_mm]) = bounds)
+               WHEN 'between rainfall_mm' THEN CASE
+                   WHEN bool_and(list_count([min_mm, max_mm]) = bounds)
                    THEN count(*) FILTER (rainfall_mm < min_mm OR rainfall_mm > max_mm) END
            END AS unexpected_count
     FROM rules LEFT JOIN arrivals ON true

@@ -6,16 +6,24 @@ from collections.abc import Mapping
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Broadcast by the size that is measured at run time, never by an estimate from file sizes.
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "10m",
+    # Readings compress so well that even a few megabytes are worth several tasks.
+    "spark.sql.files.openCostInBytes": "1m",
     # Unlike the default INT96, these carry the statistics that let time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A stream checkpoints DataFrames on every trigger and would otherwise fill the shared folder.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # One pipeline run generates more classes than the default 100, and the next needs them again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of each expression costs more than planning a small job.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
@@ -68,3 +76,9 @@ def checkpoint_with(rows: DataFrame, **figures: Column) -> tuple[DataFrame, dict
     """Checkpoint ``rows`` and return aggregates over them from the same pass."""
     rows, observation = observed(rows, figures)
     return checkpoint(rows), observation.get
+
+
+def checkpoint_counted(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Checkpoint ``rows`` and count them in the same pass."""
+    rows, figures = checkpoint_with(rows, count=F.count("*"))
+    return rows, figures["count"]

@@ -20,7 +20,9 @@ def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
     listed = spark.createDataFrame([(uri,) for uri in files.inputFiles()], "uri STRING")
     encoded_name = F.replace(F.substring_index("uri", "/", -1), F.lit("+"), F.lit("%2B"))
     names = listed.select(F.url_decode(encoded_name).alias("file_name"))
-    return names.join(_as_rows(files), "file_name", "left").fillna("", ["content"])
+    rows = _as_rows(files)
+    empty = names.join(rows, "file_name", "left_anti").withColumn("content", F.lit(""))
+    return rows.unionByName(empty, allowMissingColumns=True)
 
 
 def stream_landing_folder(spark: SparkSession, folder: str) -> DataFrame:

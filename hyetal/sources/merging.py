@@ -1,15 +1,35 @@
-"""Keyed writes to stored tables. Repeating one leaves the table as it was."""
+"""Keyed reads and writes on stored tables. Repeating a write leaves the table as it was."""
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hyetal.operators.joins import broadcast_if_small
+from hyetal.operators.joins import broadcast_if_small, is_small, narrow_to
 from hyetal.session import checkpoint_with
 from hyetal.sources.stored import StoredTable
 
 
+def read_candidates(table: StoredTable, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The stored rows that may share a key with ``rows``, ready to be joined with them.
+
+    Only the partitions that ``rows`` fall in are read. A batch has most of its rows on a day or
+    two, and a thin tail of late ones over many older days. As much of that tail as may be
+    broadcast filters its days during the scan, so that those days are never shuffled.
+    """
+    by = table.layout.partitioning
+    per_partition = rows.groupBy(by.column().alias(by.name)).count()
+    counts = dict(per_partition.select(F.col(by.name).cast("string"), "count").collect())
+    thinnest_first = sorted(counts, key=counts.get)
+    thin_count = sum(map(is_small, accumulate(map(counts.get, thinnest_first))))
+    thin, thick = thinnest_first[:thin_count], thinnest_first[thin_count:]
+
+    tail = rows.where(~by.value().isin(thick))
+    matches = narrow_to(table.read(thin), tail, key, sum(map(counts.get, thin)))
+    return table.read(thick).unionByName(matches)
+
+
 def append_missing(table: StoredTable, rows: DataFrame, key: Sequence[str]) -> None:
     """Append the rows whose key the table does not hold yet."""
     if table.exists:

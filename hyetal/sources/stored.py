@@ -8,7 +8,7 @@ names the folders that make up the table::
     bronze/_versions/0000000042.json
 
 Until that file exists the write does not count. Nothing is ever deleted, so earlier DataFrames
-stay valid; ``unused_folders`` tells a retention policy what may go. A table takes one writer at
+stay valid; ``unused_paths`` tells a retention policy what may go. A table takes one writer at
 a time.
 """
 
@@ -35,9 +35,13 @@ class Partitioning:
     source: str
     derive: Callable[[str], Column]
 
+    def column(self) -> Column:
+        """The partition of each row."""
+        return self.derive(self.source)
+
     def value(self) -> Column:
         """The partition of each row, as the text that names its folder."""
-        return self.derive(self.source).cast("string")
+        return self.column().cast("string")
 
 
 @dataclass(frozen=True)
@@ -72,8 +76,9 @@ class StoredTable:
         self.path = path.rstrip("/")
         self.layout = layout
         self._files = Files(spark, self.path)
-        newest = self._files.last_name(f"{self.path}/_versions", ".json")
-        state = json.loads(self._files.read(f"{self.path}/_versions/{newest}")) if newest else {}
+        self._versions = f"{self.path}/_versions"
+        newest = self._files.last_name(self._versions, ".json")
+        state = json.loads(self._files.read(f"{self._versions}/{newest}")) if newest else {}
         self.version: int = state.get("version", 0)
         self.marks: dict[str, Any] = state.get("marks", {})
         self._writes = [_Write(**write) for write in state.get("writes", [])]
@@ -137,10 +142,11 @@ class StoredTable:
         """Change marks only. This also creates an absent table."""
         self._publish(self._writes, marks)
 
-    def unused_folders(self) -> list[str]:
-        """Folders that were replaced, or that belong to a stopped or still running write."""
+    def unused_paths(self) -> list[str]:
+        """Old version files, replaced folders, and those of a stopped or still running write."""
+        names = self._files.values(self._versions, "")
+        unused = [f"{self._versions}/{name}" for name in names if name < f"{self.version:010}"]
         in_use = {write.folder: set(write.partitions) for write in self._writes}
-        unused = []
         for folder in self._files.values(self.path, "write="):
             if folder in in_use:
                 replaced = set(self._written_partitions(folder)) - in_use[folder]
@@ -160,7 +166,7 @@ class StoredTable:
         by = []
         if partitioning := self.layout.partitioning:
             by = [partitioning.name]
-            rows = rows.withColumn(partitioning.name, partitioning.derive(partitioning.source))
+            rows = rows.withColumn(partitioning.name, partitioning.column())
         # Rebalancing merges small partitions into one task and splits large ones over many.
         rows = rows.hint("rebalance", *by) if file_no is None else rows.repartition(*by, file_no)
         # Observed in the writing stage, where a retried task is counted only once.
@@ -187,7 +193,7 @@ class StoredTable:
         version, marks = self.version + 1, self.marks | marks
         writes = [write for write in writes if write.partitions]
         state = {"version": version, "marks": marks, "writes": [asdict(w) for w in writes]}
-        self._files.create(f"{self.path}/_versions/{version:010}.json", json.dumps(state))
+        self._files.create(f"{self._versions}/{version:010}.json", json.dumps(state))
         self.version, self.marks, self._writes = version, marks, writes
 
     def _written_partitions(self, folder: str) -> list[str]:

@@ -12,7 +12,7 @@ from hyetal.sources.stored import Layout, Partitioning, StoredTable
 
 
 def run_hour(run_ts: datetime) -> str:
-    """The partition that holds a run in the tables that are split by hour, like ``2025-08-02T12``."""
+    """A run's partition in the tables that are split by hour, like ``2025-08-02T12``."""
     return f"{run_ts.astimezone(UTC):%Y-%m-%dT%H}"
 
 
@@ -22,6 +22,7 @@ def _hour_label(instant: str) -> Column:
 
 
 BY_RECORD_DATE = Partitioning("record_date", "DATE", "record_ts", utc.day_of)
+BY_HOUR_DATE = Partitioning("record_date", "DATE", "hour_ts", utc.day_of)
 BY_RUN_DATE = Partitioning("run_date", "DATE", "run_ts", utc.day_of)
 BY_RUN_HOUR = Partitioning("run_hour", "STRING", "run_ts", _hour_label)
 
@@ -38,10 +39,15 @@ LAYOUTS = {
         file_format="json",
         options={"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"},
     ),
+    # Whether each polling attempt gave only usable responses.
+    "extract_log": Layout(
+        "run_ts TIMESTAMP, attempt INT, responses BIGINT, unusable BIGINT, failed BOOLEAN",
+        BY_RUN_DATE,
+    ),
     # Every reading once. ``ingestion_ts`` and ``attempt`` name the batch that brought it.
     "bronze": Layout(f"{SCHEMAS['rainfall']}, attempt INT", BY_RECORD_DATE, ("city", "record_ts")),
     # The published hourly values. ``record_ts`` lets a late reading be merged in without bronze.
-    "silver": Layout(_HOURLY.format(6), BY_RECORD_DATE, ("city", "hour_ts")),
+    "silver": Layout(_HOURLY.format(6), BY_HOUR_DATE, ("city", "hour_ts")),
     # Every row of the batches that broke a constraint.
     "refused": Layout(f"{SCHEMAS['arrivals']}, attempt INT, reject_reason STRING", BY_RUN_DATE),
     # Landing files that gave no reading.
@@ -55,7 +61,12 @@ LAYOUTS = {
         "success BOOLEAN, suite_success BOOLEAN",
         BY_RUN_DATE,
     ),
-    # What each batch did to bronze and silver.
+    # What each batch did in each load without the gate. A retried load shows up again.
+    "load_log": Layout(
+        "run_ts TIMESTAMP, attempt INT, attempted BIGINT, accepted BOOLEAN, inserted BIGINT",
+        BY_RUN_DATE,
+    ),
+    # What each batch did to bronze and silver in the gated pipeline.
     "run_log": Layout(
         "run_ts TIMESTAMP, attempt INT, outcome STRING, attempted BIGINT, inserted BIGINT, "
         "checked BIGINT, unexpected BIGINT, silver_rows BIGINT, silver_mm DECIMAL(16,2)",
@@ -72,7 +83,7 @@ LAYOUTS = {
         "city STRING, record_ts TIMESTAMP, rainfall_mm DECIMAL(8,2), run_ts TIMESTAMP",
         sort_by=("city",),
     ),
-    "live_hourly": Layout(_HOURLY.format(8), BY_RECORD_DATE, ("city", "hour_ts")),
+    "live_hourly": Layout(_HOURLY.format(8), BY_HOUR_DATE, ("city", "hour_ts")),
     "live_quality": Layout(
         "run_hour TIMESTAMP, element_count BIGINT, null_city BIGINT, null_time BIGINT, "
         "null_rain BIGINT, too_early BIGINT, out_of_range BIGINT, success BOOLEAN",

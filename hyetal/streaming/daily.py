@@ -11,7 +11,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from hyetal.functions import rain, utc
 from hyetal.operators.daily import sum_per_day
-from hyetal.operators.hourly import merge_hours
+from hyetal.operators.hourly import first_per_hour
+from hyetal.operators.intake import READING
 from hyetal.operators.joins import broadcast_if_small
 from hyetal.session import checkpoint_with
 from hyetal.sources.stored import StoredTable
@@ -44,7 +45,7 @@ def update_days(table: StoredTable, readings: DataFrame) -> None:
     stored, touched = table.read(figures["dates"]), broadcast_if_small(touched, figures["count"])
     known_hours = stored.join(touched, _DAY, "left_semi").select("city", F.inline("hours"))
     changed = sum_per_day(
-        merge_hours(known_hours, readings),
+        first_per_hour(known_hours.unionByName(readings.select(*READING))),
         hours_with_data=F.count("*"),
         hours=F.collect_list(F.struct("record_ts", "rainfall_mm")),
     ).withColumn("day_type", rain.day_type(F.col("total_mm")))

@@ -6,6 +6,7 @@ its new readings to them.
 """
 
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -22,7 +23,7 @@ def start_rain_episodes(
 ) -> StreamingQuery:
     """Keep every city's episodes, open ones included, in ``episodes``."""
     timely = intake.timely_readings(arrivals)
-    return start(timely, warehouse, "episodes", lambda rows: update_episodes(warehouse, rows), trigger)
+    return start(timely, warehouse, "episodes", partial(update_episodes, warehouse), trigger)
 
 
 def update_episodes(warehouse: Warehouse, arrivals: DataFrame) -> None:

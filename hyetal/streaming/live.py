@@ -34,7 +34,10 @@ def start_latest_reading(
 ) -> StreamingQuery:
     """Keep each city's newest reading in ``live_latest``. A revised value does not replace it."""
     newest_first = F.struct(
-        (-F.unix_micros("record_ts")).alias("age"), *intake.ARRIVAL_ORDER, "record_ts", "rainfall_mm"
+        (-F.unix_micros("record_ts")).alias("age"),
+        *intake.ARRIVAL_ORDER,
+        "record_ts",
+        "rainfall_mm",
     )
     latest = (
         intake.complete_readings(arrivals)

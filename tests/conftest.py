@@ -24,8 +24,9 @@ def spark(tmp_path_factory) -> SparkSession:
             "spark.sql.session.timeZone": "America/St_Johns",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
-            "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.driver.memory": "4g",
+            # Tiny jobs end before the JVM's optimising compiler pays off.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.ui.showConsoleProgress": "false",
         },
     )
@@ -68,7 +69,7 @@ def as_if_large(spark, monkeypatch) -> Iterator[None]:
     """Take the paths that big data takes: nothing is broadcast and no partitions are merged."""
     monkeypatch.setattr(joins, "BROADCAST_ROWS", -1)
     large = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.shuffle.partitions": "3",
     }

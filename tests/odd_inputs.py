@@ -16,7 +16,7 @@ PLACES = [
     ("wetby", "XA"),
     (" Dryham ", "XA"),
     ("São Mar", "XC"),
-    ("São Mar", "XC"),
+    ("Sa\N{COMBINING TILDE}o Mar", "XC"),
     ('L\'Eau, "Basse"\\', "XB"),
     ("Дождево", "XD"),
     ("Ｍist", "XD"),
@@ -154,7 +154,8 @@ def _landing_files(random: Random, rainfall: list[tuple]) -> list[tuple]:
             ]
         )
         rain = random.choice([float(amount)] * 4 + [float(amount) + 0.005, 1e6, "trace", None])
-        contents.append(json.dumps(document | {"rainfall_mm": rain}, indent=random.choice([None, 2])))
+        indent = random.choice([None, 2])
+        contents.append(json.dumps(document | {"rainfall_mm": rain}, indent=indent))
     times = [SNAPSHOT - timedelta(hours=hours) for hours in range(3)]
     return [(f"file_{n}.json", random.choice(times), text) for n, text in enumerate(contents)]
 

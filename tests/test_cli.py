@@ -3,7 +3,9 @@
 import pytest
 
 from hyetal import cli
+from hyetal.queries.statements import statement
 from hyetal.sources.daily_csv import read_daily_csv
+from tests.duck import assert_matches_sql
 from tests.rows import at, mm, tuples, write_file
 
 CITY = "Wetby,XA"
@@ -35,7 +37,8 @@ def run(spark, monkeypatch, capsys):
 @pytest.fixture
 def root(run, warehouse, tmp_path) -> str:
     rows = [(n, CITY, at(time), mm(amount), None) for n, (time, amount) in enumerate(HISTORY)]
-    run("import-history", warehouse.root, write_file(tmp_path / "history.parquet", "rainfall", rows))
+    history = write_file(tmp_path / "history.parquet", "rainfall", rows)
+    run("import-history", warehouse.root, history)
     run("rebuild", warehouse.root)
     return warehouse.root
 
@@ -82,6 +85,16 @@ def test_a_blocked_pipeline_is_freed_by_quarantine(run, root, warehouse, tmp_pat
     assert tuples(warehouse.read("quarantine"), "rainfall_mm") == [(mm(500.01),)]
 
 
+def test_requests_are_answered_from_the_stored_tables(spark, run, warehouse, odd_inputs, tmp_path):
+    run("import-history", warehouse.root, f"{odd_inputs}/rainfall.parquet")
+    run("refresh", warehouse.root)
+    requests = f"{odd_inputs}/dashboard_requests.parquet"
+    for view in cli.REQUEST_VIEWS:
+        run("answer", warehouse.root, view, requests, "--output", tmp_path / view)
+        expected = statement(f"dashboard_{view.replace('-', '_')}")
+        assert_matches_sql(spark.read.parquet(str(tmp_path / view)), odd_inputs, expected)
+
+
 def test_a_query_writes_its_whole_result(spark, run, small_inputs, tmp_path):
     run("query", "distinct_cities", small_inputs, "--output", tmp_path / "cities")
     shown = run("query", "distinct_cities", small_inputs)

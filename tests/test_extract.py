@@ -82,6 +82,7 @@ def test_a_retry_replaces_its_own_readings_and_the_last_namesake_wins(spark, war
 
     landed = (f"{'ΟΔΟΣ İ'.lower()}_{EPOCH}.json", "ΟΔΟΣ İ,XB", "2025-08-02 12:00:00+00:00", 3.0)
     assert tuples(extract.landed_readings(warehouse)) == [landed]
+    assert tuples(warehouse.read("extract_log"), "responses", "failed") == [(1, False)] * 2
     (folder,) = warehouse.table("landing").folders()
-    lines = [line for file in Path(folder).glob("*.json") for line in file.read_bytes().splitlines()]
+    lines = b"".join(file.read_bytes() for file in Path(folder).glob("*.json")).splitlines()
     assert sorted(json.loads(line)["rainfall_mm"] for line in lines) == [1.0, 3.0]

@@ -31,9 +31,11 @@ def test_rounding_agrees_with_python_on_any_double(spark, values):
 @given(instants=st.lists(st.datetimes(timezones=st.just(UTC)), min_size=50, max_size=50))
 def test_hours_and_days_are_utc_in_any_year(spark, instants):
     rows = frame(spark, "t TIMESTAMP", [(instant,) for instant in instants])
-    result = rows.select("t", utc.hour_start("t"), utc.day_of("t"), utc.period_of_day("t", utc.HOUR))
+    hour_of_day = utc.period_of_day("t", utc.HOUR)
+    result = rows.select("t", utc.hour_start("t"), utc.day_of("t"), hour_of_day)
     assert tuples(result) == [
-        (t, t.replace(minute=0, second=0, microsecond=0), t.date(), t.hour) for t in sorted(instants)
+        (t, t.replace(minute=0, second=0, microsecond=0), t.date(), t.hour)
+        for t in sorted(instants)
     ]
 
 

@@ -62,7 +62,8 @@ def test_a_job_stopped_at_each_of_its_writes_ends_like_an_unbroken_one(spark, st
 
 
 def test_a_bad_reading_blocks_every_city_and_is_published_once_it_is_a_day_old(spark, warehouse):
-    ingest(warehouse, batch(spark, "08-01 10:10", ("A", "08-01 10:05", 600), ("B", "08-01 10:05", 1)))
+    bad, good = ("A", "08-01 10:05", 600), ("B", "08-01 10:05", 1)
+    ingest(warehouse, batch(spark, "08-01 10:10", bad, good))
     assert warehouse.read("bronze").count() == 2
     assert warehouse.table("silver").exists and warehouse.read("silver").isEmpty()
 
@@ -74,6 +75,16 @@ def test_a_bad_reading_blocks_every_city_and_is_published_once_it_is_a_day_old(s
     ]
 
 
+def test_the_next_run_publishes_what_a_stopped_run_had_loaded(spark, warehouse):
+    reading = ("A", "08-01 10:05", 1)
+    with stopped_at("validation_results"):
+        ingest(warehouse, batch(spark, "08-01 10:10", reading))
+    ingest(warehouse, batch(spark, "08-01 10:20", reading))
+    assert tuples(warehouse.read("silver"), "city", "rainfall_mm") == [("A", 1)]
+    (logged,) = stored_state(warehouse)["run_log"]
+    assert logged == (at("08-01 10:20"), "published", 1, 0, 1, 0, 1, 1)
+
+
 def test_an_older_run_cannot_slip_later_bad_rows_past_the_gate(spark, warehouse):
     rebuild_silver(warehouse)
     load_batches(warehouse, batch(spark, "08-05 10:10", ("A", "08-05 10:05", 600)))
@@ -91,6 +102,8 @@ def test_a_backfill_completes_a_partial_load_and_catches_up_a_missed_refresh(spa
     report = load_and_refresh(stocked, frame(spark, "arrivals", ARRIVALS))
 
     assert set(tuples(report, "inserted")) == {(0,)}
+    inserted = sum(count for (count,) in tuples(stocked.read("load_log"), "inserted"))
+    assert inserted == len(EXPECTED["bronze"]) - len(RAINFALL)
     silver = as_rows(first_per_hour({(city, t): v for city, t, v in EXPECTED["bronze"]}))
     assert stored_state(stocked) == {"bronze": EXPECTED["bronze"], "silver": silver, "run_log": []}
     assert len(set(tuples(stocked.read("bronze"), "id"))) == len(EXPECTED["bronze"])

@@ -35,7 +35,8 @@ def shape_by_bisection(totals: np.ndarray) -> float:
 
 def test_the_gamma_fit_solves_the_likelihood_equation(spark, medium_inputs):
     sql = f"SELECT city, list(total_mm::DOUBLE) FROM {DAYS} WHERE total_mm > 0 GROUP BY 1"
-    wet = {city: np.array(x) for city, x in connect(medium_inputs).sql(sql).fetchall() if len(x) > 9}
+    totals = connect(medium_inputs).sql(sql).fetchall()
+    wet = {city: np.array(days) for city, days in totals if len(days) >= 10}
     fits = tuples(modelling.fit_rain_distribution(spark, medium_inputs))
     assert [city for city, *_ in fits] == sorted(wet)
     for city, *fit in fits:
@@ -98,13 +99,15 @@ def test_the_next_hour_is_predicted_better_than_by_the_baselines(spark, request,
     assert_matches_sql(result.drop("p_next_wet"), folder, truths)
 
     duck = connect(folder).register("result", result.toArrow())
+    past = f"SELECT avg((rainfall_mm > 0)::INT) FROM {HOURS} WHERE hour_ts < {CUT}"
+    ((wet_share,),) = duck.sql(past).fetchall()
     model, persistence, climate, in_range = duck.sql(f"""
+        WITH hours AS MATERIALIZED {HOURS}
         SELECT avg((p_next_wet - next_wet::INT) ** 2),
                avg(((rainfall_mm > 0)::INT - next_wet::INT) ** 2),
-               avg(((SELECT avg((rainfall_mm > 0)::INT) FROM {HOURS} WHERE hour_ts < {CUT})
-                    - next_wet::INT) ** 2),
+               avg(({wet_share} - next_wet::INT) ** 2),
                bool_and((p_next_wet BETWEEN 0 AND 1) IS TRUE)
-        FROM result JOIN {HOURS} USING (city, hour_ts)
+        FROM result LEFT JOIN hours USING (city, hour_ts)
     """).fetchall()[0]
     assert in_range and model <= 0.95 * min(persistence, climate)
 
@@ -121,11 +124,12 @@ def test_the_next_day_is_forecast_better_than_by_the_baselines(spark, request, s
     assert_matches_sql(result.drop("forecast_mm"), folder, truths)
 
     duck = connect(folder).register("result", result.toArrow())
+    past = f"SELECT avg(ln(1 + total_mm)) FROM {DAYS} WHERE day < {CUT}"
+    ((level,),) = duck.sql(past).fetchall()
     model, persistence, constant, in_range = duck.sql(f"""
         SELECT avg((ln(1 + forecast_mm) - ln(1 + next_mm)) ** 2),
                avg((ln(1 + total_mm) - ln(1 + next_mm)) ** 2),
-               avg(((SELECT avg(ln(1 + total_mm)) FROM {DAYS} WHERE day < {CUT})
-                    - ln(1 + next_mm)) ** 2),
+               avg(({level} - ln(1 + next_mm)) ** 2),
                bool_and((isfinite(forecast_mm) AND forecast_mm >= 0) IS TRUE)
         FROM result
     """).fetchall()[0]
@@ -139,12 +143,14 @@ def test_the_next_day_is_forecast_better_than_by_the_baselines(spark, request, s
         (modelling.forecast_next_day_total, "day", "forecast_mm"),
     ],
 )
-def test_later_readings_do_not_change_an_estimate(spark, odd_inputs, tmp_path, query, time, estimate):
+def test_later_readings_change_no_estimate(spark, odd_inputs, tmp_path, query, time, estimate):
     earlier = [row for row in odd_tables(seed=7)["rainfall"] if row[2] < at("07-30 00:00")]
-    known_then = tuples(query(spark, write_inputs(tmp_path, rainfall=earlier)), "city", time, estimate)
-    in_hindsight = {(c, t): v for c, t, v in tuples(query(spark, odd_inputs), "city", time, estimate)}
+    known_then, in_hindsight = (
+        {row[:2]: row[2] for row in tuples(query(spark, folder), "city", time, estimate)}
+        for folder in (write_inputs(tmp_path, rainfall=earlier), odd_inputs)
+    )
     assert len(known_then) > 20
-    assert [v for *_, v in known_then] == pytest.approx([in_hindsight[c, t] for c, t, _ in known_then])
+    assert known_then == pytest.approx({key: in_hindsight[key] for key in known_then})
 
 
 @pytest.mark.parametrize("history", [[], [0, 0, 0], [1, 1, 4]])

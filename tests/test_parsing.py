@@ -1,4 +1,4 @@
-"""Responses and landing files at the edges of JSON. All corrupted texts are made up for the test."""
+"""Responses and landing files at the edges of JSON. Corrupted texts are made up for the test."""
 
 import pytest
 
@@ -56,7 +56,8 @@ def answers(spark, bodies):
 
 
 def files(spark, contents):
-    return frame(spark, "landing_files", [(f"{n:03}", NOON, text) for n, text in enumerate(contents)])
+    rows = [(f"{n:03}", NOON, text) for n, text in enumerate(contents)]
+    return frame(spark, "landing_files", rows)
 
 
 @pytest.fixture(scope="module")
@@ -68,7 +69,8 @@ def parsed_bodies(spark):
 
 @pytest.mark.parametrize(("body", "expected"), BODIES.items())
 def test_a_body_gives_a_reading_or_its_first_fault(parsed_bodies, body, expected):
-    assert parsed_bodies[body] == ((None, None, expected) if isinstance(expected, str) else expected)
+    is_fault = isinstance(expected, str)
+    assert parsed_bodies[body] == ((None, None, expected) if is_fault else expected)
 
 
 def test_drift_reports_agree_with_the_parser_on_what_is_corrupt(spark):
@@ -85,7 +87,8 @@ def test_a_repeated_field_counts_once_with_its_last_type(spark):
 
 
 def test_field_names_are_sorted_by_code_point(spark):
-    drift = landing.shape_drift(files(spark, ['{"\\ud83c\\udf27": 1, "Ｍ": 1, "b": 1, "B": 1, "b": 2}']))
+    content = '{"\\ud83c\\udf27": 1, "Ｍ": 1, "b": 1, "B": 1, "b": 2}'
+    drift = landing.shape_drift(files(spark, [content]))
     assert tuples(drift, "field_names") == [("B,b,Ｍ,\U0001f327",)]
 
 

@@ -54,12 +54,16 @@ def test_hourly_values_are_reduced_by_hash_before_their_only_shuffle(spark, smal
 
 
 def test_the_daily_ranking_is_cut_before_it_is_shuffled(spark, small_inputs, plan_of):
-    assert re.search(r"row_number\(\), 10, Partial", plan_of(climate.wettest_cities(spark, small_inputs)))
+    assert "row_number(), 10, Partial" in plan_of(climate.wettest_cities(spark, small_inputs))
 
 
 @pytest.mark.parametrize(
     "query",
-    [extraction.project_legacy_reading, extraction.response_field_drift, extraction.scan_raw_landing],
+    [
+        extraction.project_legacy_reading,
+        extraction.response_field_drift,
+        extraction.scan_raw_landing,
+    ],
 )
 def test_each_document_is_parsed_once(spark, small_inputs, plan_of, query):
     assert plan_of(query(spark, small_inputs)).count("from_json") == 1
@@ -71,6 +75,7 @@ def test_views_of_one_city_list_only_the_dates_they_need(spark, small_inputs, tm
     newest = dashboard.latest_reading(spark, small_inputs).orderBy("record_ts").tail(1)[0]
     board = Dashboard(warehouse, newest.city)
 
-    assert {file.split("/")[-2] for file in board.hourly(TODAY).inputFiles()} == {f"record_date={TODAY}"}
+    listed = {file.split("/")[-2] for file in board.hourly(TODAY).inputFiles()}
+    assert listed == {f"record_date={TODAY}"}
     assert len(board.live().inputFiles()) <= 4
     assert board.live().drop("shown").collect() == [newest]

@@ -37,7 +37,8 @@ def test_a_suite_that_needs_several_scans_has_one_verdict(spark, monkeypatch):
 
 
 def test_a_bad_reading_fails_checks_for_exactly_a_day_and_all_are_stored(spark, warehouse):
-    import_history(warehouse, frame(spark, "rainfall", [(1, "A", at("07-30 23:00"), mm(600), None)]))
+    bad = (1, "A", at("07-30 23:00"), mm(600), None)
+    import_history(warehouse, frame(spark, "rainfall", [bad]))
     last_failure = validate_last_day(warehouse, at("07-31 23:00"))
     first_pass = validate_last_day(warehouse, at("07-31 23:00:00.000001"))
 

@@ -55,7 +55,8 @@ def test_every_kind_of_source_gives_the_same_readings(spark, source):
 
 def test_a_landing_folder_is_replayed_once_and_every_file_accounted_for(spark, warehouse, tmp_path):
     current = {"city": "São,XA", "record_ts": "2025-07-02 08:04:09+00:00", "rainfall_mm": 1}
-    legacy = {"city": "São", "timestamp": int(at("07-02 08:04:09").timestamp()), "rainfall_mm": 2.675}
+    epoch = int(at("07-02 08:04:09").timestamp())
+    legacy = {"city": "São", "timestamp": epoch, "rainfall_mm": 2.675}
     # The damaged files are made up for the test.
     contents = {
         "são, l'eau +1%_1.json": json.dumps(legacy, indent=2, ensure_ascii=False),
@@ -75,7 +76,8 @@ def test_a_landing_folder_is_replayed_once_and_every_file_accounted_for(spark, w
 
     def replay():
         files = read_landing_folder(spark, str(folder))
-        return tuples(load_landing_files(warehouse, files, locations, at("08-01 00:00")), "file_name")
+        added = load_landing_files(warehouse, files, locations, at("08-01 00:00"))
+        return tuples(added, "file_name")
 
     assert replay() == [("são, l'eau +1%_1.json",)]
     assert replay() == []
@@ -91,13 +93,14 @@ def test_a_landing_folder_is_replayed_once_and_every_file_accounted_for(spark, w
 
 
 def test_any_city_text_survives_the_csv_export(spark, tmp_path):
-    cities = ["", " ", " a ", "a,b", '"', '""', 'a\\"', "a\\", "#a", "a\nb", "a\r\nb", "a\r", "city"]
-    cities += ["\ta", "null", "﻿a", "Ёж", "\U0001f327"]
+    cities = ["", " ", " a ", "a,b", '"', '""', 'a\\"', "a\\", "#a", "a\nb", "a\r\nb", "a\r"]
+    cities += ["city", "\ta", "a\0b", "null", "﻿a", "Ёж", "\U0001f327"]
     days = {date(2025, 7, 2): 12.5, date(2025, 7, 1): 0.0, date(2025, 7, 3): 239999.76}
     rows = [(city, day, total) for day, total in days.items() for city in cities]
     series = frame(spark, "city STRING, day DATE, total_mm DOUBLE", rows)
     folder = tmp_path / "export"
-    write_daily_csv(series.withColumn("total_mm", F.col("total_mm").cast("decimal(16,2)")), str(folder))
+    exact = series.withColumn("total_mm", F.col("total_mm").cast("decimal(16,2)"))
+    write_daily_csv(exact, str(folder))
 
     assert tuples(read_daily_csv(spark, str(folder))) == ordered(rows)
     (file,) = folder.glob("*.csv")

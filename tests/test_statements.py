@@ -8,6 +8,7 @@ from hyetal.plans.load import EmptyInputError
 from hyetal.queries.catalog import all_queries
 from hyetal.queries.statements import statement
 from tests.duck import assert_matches_sql
+from tests.rows import tuples
 
 QUERIES = all_queries()
 STATED = {name: name for name in QUERIES if (files("hyetal.queries") / f"sql/{name}.sql").is_file()}
@@ -32,8 +33,9 @@ def test_on_empty_tables(spark, empty_inputs, name):
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if name not in STATED])
-def test_estimates_from_empty_tables_are_empty(spark, empty_inputs, name):
-    assert QUERIES[name](spark, empty_inputs).collect() == []
+def test_estimates_from_empty_tables(spark, empty_inputs, name):
+    grand_totals = {"approx_distinct_readings": [("all", 0, 0, 0)]}
+    assert tuples(QUERIES[name](spark, empty_inputs)) == grand_totals.get(name, [])
 
 
 @pytest.mark.parametrize("name", NEED_INPUT)

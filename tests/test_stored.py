@@ -6,10 +6,11 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from hyetal.operators import joins
 from hyetal.plans.compact import compact, compact_with_proof, file_counts
 from hyetal.plans.load import append_numbered
 from hyetal.plans.publish import refresh_silver
-from hyetal.sources.merging import append_missing, upsert
+from hyetal.sources.merging import append_missing, read_candidates, upsert
 from hyetal.sources.stored import Layout, StoredTable
 from hyetal.sources.warehouse import BY_RECORD_DATE, read_dates
 from tests.rows import READINGS, at, frame, mm, readings, tuples
@@ -38,7 +39,7 @@ def test_a_stopped_replacement_leaves_rows_and_marks_as_they_were(spark, open_ta
         open_table().replace(readings(spark, ("C", MONDAY, 3)), note="new")
     assert amounts(open_table()) == [("A", 1), ("B", 2)]
     assert open_table().marks == {}
-    assert len(open_table().unused_folders()) == 1
+    assert len(open_table().unused_paths()) == 1
 
 
 def test_a_reader_keeps_its_rows_while_a_partition_is_replaced(spark, open_table):
@@ -47,7 +48,8 @@ def test_a_reader_keeps_its_rows_while_a_partition_is_replaced(spark, open_table
     assert amounts(reader) == [("A", 1), ("B", 2)]
     assert amounts(open_table()) == [("B", 2), ("C", 3)]
     assert open_table().marks == {"written": 1}
-    assert open_table().unused_folders() == reader.folders([MONDAY])
+    old_version = f"{reader.path}/_versions/0000000001.json"
+    assert open_table().unused_paths() == [old_version, *reader.folders([MONDAY])]
 
 
 def test_a_partition_replaced_by_nothing_is_gone_but_its_files_are_not(spark, open_table):
@@ -72,6 +74,14 @@ def test_keyed_writes_can_be_repeated(spark, open_table, write, kept):
     assert amounts(open_table()) == [("A", kept), ("B", 2), ("C", 3)]
 
 
+def test_only_the_dates_of_a_batchs_bulk_are_read_unfiltered(spark, open_table, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 2)
+    open_table().append(readings(spark, ("C", MONDAY, 3), ("D", TUESDAY, 4)))
+    batch = readings(spark, ("A", MONDAY, 0), *[(city, TUESDAY, 0) for city in "XYZ"])
+    candidates = read_candidates(open_table(), batch, ["city", "record_ts"])
+    assert tuples(candidates, "city") == [("A",), ("B",), ("D",)]
+
+
 def test_a_date_beyond_the_year_9999_is_not_lost_to_pruning(spark, open_table):
     in_milliseconds = F.timestamp_seconds(F.lit(1_754_136_000_000))
     open_table().append(readings(spark, ("C", MONDAY, 3)).withColumn("record_ts", in_milliseconds))
