@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from hyetal.functions import rain, utc
 from hyetal.functions.utc import DayRange
-from hyetal.operators.daily import fill_missing_days, sum_per_day
-from hyetal.operators.hourly import first_per_hour
+from hyetal.operators.daily import fill_missing_days
+from hyetal.operators.packed_days import totals_per_day
 from hyetal.operators.readings import cities_of, in_days
 from hyetal.operators.rules import plausible
 
@@ -92,20 +92,15 @@ def freshness(locations: DataFrame, readings: DataFrame, clock: datetime) -> Dat
 
 def missed_rain(readings: DataFrame) -> DataFrame:
     """The days that count as dry although a reading later in some hour showed rain."""
-    hourly = first_per_hour(
-        readings,
-        readings=F.count("*"),
-        wet_readings=F.count_if(F.col("rainfall_mm") > 0),
-        max_mm=F.max("rainfall_mm"),
-    )
-    daily = sum_per_day(
-        hourly,
-        readings=F.sum("readings"),
-        wet_readings=F.sum("wet_readings"),
-        wet_hours=F.count_if(F.col("wet_readings") > 0),
-        max_mm=F.max("max_mm"),
-    )
-    return daily.where((F.col("total_mm") == 0) & (F.col("wet_hours") > 0)).drop("total_mm")
+    is_wet = F.col("rainfall_mm") > 0
+    figures = {
+        "readings": F.count("*"),
+        "wet_readings": F.count_if(is_wet),
+        "wet_hours": _periods_covered(utc.HOUR, F.when(is_wet, F.col("record_ts"))),
+        "max_mm": F.max("rainfall_mm"),
+    }
+    is_missed = (F.col("total_mm") == 0) & (F.col("wet_readings") > 0)
+    return totals_per_day(readings, **figures).where(is_missed).select("city", "day", *figures)
 
 
 def _with_gap_before(hours: DataFrame) -> DataFrame:
@@ -115,12 +110,12 @@ def _with_gap_before(hours: DataFrame) -> DataFrame:
     return hours.withColumn("gap_hours", number - previous - 1)
 
 
-def _periods_covered(length: int) -> Column:
-    """Count the periods of one day that hold a reading.
+def _periods_covered(length: int, instant: Column | str = "record_ts") -> Column:
+    """Count the periods of one day that hold an ``instant``.
 
     Each period is a bit, so the count is exact without the extra shuffles of a distinct count.
     """
-    period = utc.period_of_day("record_ts", length)
+    period = utc.period_of_day(instant, length)
     counts = []
     for first in range(0, utc.DAY // length, _BITS_PER_WORD):
         bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), period - first)

@@ -1,6 +1,7 @@
 """Daily totals and what the dashboard derives from them."""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -63,21 +64,17 @@ def series_peak(series: DataFrame, amount: str) -> DataFrame:
     return series.groupBy("city").agg(peak.alias("peak_mm"), rain.axis_max(peak).alias("axis_max"))
 
 
-def headline_figures(latest: DataFrame, hourly: DataFrame, days: DayRange) -> DataFrame:
+def headline_figures(latest: DataFrame, daily: DataFrame, today: date) -> DataFrame:
     """One row per city in ``latest`` with the main figure of every dashboard view.
 
-    ``hourly`` holds the values of ``days``, and the last of those days is today.
+    ``daily`` holds the totals of the chosen range, each with its greatest hour as ``peak_mm``.
     """
-    is_today = F.col("day") == F.lit(days.end)
-    figures = (
-        sum_per_day(hourly, peak_mm=F.max("rainfall_mm"))
-        .groupBy("city")
-        .agg(
-            F.max(F.when(is_today, F.col("total_mm"))).alias("today_mm"),
-            F.max(F.when(is_today, F.col("peak_mm"))).alias("today_peak_mm"),
-            rain.total("total_mm").alias("period_mm"),
-            *_day_counts(),
-        )
+    is_today = F.col("day") == F.lit(today)
+    figures = daily.groupBy("city").agg(
+        F.max(F.when(is_today, F.col("total_mm"))).alias("today_mm"),
+        F.max(F.when(is_today, F.col("peak_mm"))).alias("today_peak_mm"),
+        rain.total("total_mm").alias("period_mm"),
+        *_day_counts(),
     )
     live = latest.select("city", F.col("rainfall_mm").alias("live_mm"))
     return live.join(figures, "city", "left").fillna(

@@ -60,7 +60,8 @@ class Dashboard:
 
     def overview(self, days: DayRange) -> DataFrame:
         """The headline figures of all views, with the range's last day as today."""
-        return daily.headline_figures(self.live(), self._hourly_values(days), days)
+        totals = daily.sum_per_day(self._hourly_values(days), peak_mm=F.max("rainfall_mm"))
+        return daily.headline_figures(self.live(), totals, days.end)
 
     def export(self, days: DayRange, folder: str) -> None:
         """Write the daily view to a new folder as CSV."""

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hyetal.functions.utc import DayRange
 from hyetal.operators import climate, sketches
-from hyetal.operators.daily import sum_per_day
+from hyetal.operators.packed_days import totals_per_day
 from hyetal.operators.readings import cities_of
 from hyetal.operators.responses import utc_offsets
 from hyetal.queries.dashboard import daily_totals, hourly_first_reading
@@ -19,7 +19,7 @@ def rain_events(spark: SparkSession, folder: str) -> DataFrame:
 
 def dry_wet_spells(spark: SparkSession, folder: str) -> DataFrame:
     """Each city's history as unbroken spells of dry days and of wet days."""
-    return climate.spells(sum_per_day(hourly_first_reading(spark, folder)))
+    return climate.spells(totals_per_day(read_input(spark, folder, "rainfall")))
 
 
 def peak_accumulations(spark: SparkSession, folder: str) -> DataFrame:
@@ -46,12 +46,12 @@ def rolling_daily_totals(spark: SparkSession, folder: str, days: DayRange = DAYS
 
 def wettest_cities(spark: SparkSession, folder: str, places: int = 10) -> DataFrame:
     """The wettest cities of each day, ranked."""
-    return climate.wettest_per_day(sum_per_day(hourly_first_reading(spark, folder)), places)
+    return climate.wettest_per_day(totals_per_day(read_input(spark, folder, "rainfall")), places)
 
 
 def country_monthly_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """Rain by country and month, with subtotals per country and a grand total."""
-    return climate.country_rollup(sum_per_day(hourly_first_reading(spark, folder)))
+    return climate.country_rollup(totals_per_day(read_input(spark, folder, "rainfall")))
 
 
 def approx_intensity_quantiles(spark: SparkSession, folder: str) -> DataFrame:

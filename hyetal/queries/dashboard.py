@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hyetal.functions.utc import DayRange
 from hyetal.operators import daily, dashboard, readings
 from hyetal.operators.hourly import first_per_hour, with_interval_bounds
+from hyetal.operators.packed_days import totals_per_day
 from hyetal.plans.serve import publish_overview
 from hyetal.queries.defaults import DAYS, TODAY, open_warehouse
 from hyetal.session import new_folder
@@ -38,7 +39,7 @@ def filter_city_date_range(
     spark: SparkSession, folder: str, days: DayRange = DAYS, city: str | None = None
 ) -> DataFrame:
     """The hourly values of a range of days, for one city or all. Both filters reach the scan."""
-    chosen = readings.of_city(readings.in_days(read_input(spark, folder, "rainfall"), days), city)
+    chosen = readings.of_city(_readings_of(spark, folder, days), city)
     return first_per_hour(chosen).drop("record_ts")
 
 
@@ -50,7 +51,7 @@ def hourly_for_day(spark: SparkSession, folder: str, day: date = TODAY) -> DataF
 
 def daily_totals(spark: SparkSession, folder: str, days: DayRange = DAYS) -> DataFrame:
     """The rain of each city and day that has data, summed from hourly values."""
-    return daily.sum_per_day(filter_city_date_range(spark, folder, days))
+    return totals_per_day(_readings_of(spark, folder, days)).select("city", "day", "total_mm")
 
 
 def fill_missing_days(spark: SparkSession, folder: str, days: DayRange = DAYS) -> DataFrame:
@@ -91,8 +92,8 @@ def city_overview(
     spark: SparkSession, folder: str, days: DayRange = DAYS, root: str | None = None
 ) -> DataFrame:
     """Replace the serving table that holds each city's headline figures from all four views."""
-    hourly = filter_city_date_range(spark, folder, days)
-    overview = daily.headline_figures(latest_reading(spark, folder), hourly, days)
+    totals = totals_per_day(_readings_of(spark, folder, days))
+    overview = daily.headline_figures(latest_reading(spark, folder), totals, days.end)
     return publish_overview(open_warehouse(spark, root), overview)
 
 
@@ -120,8 +121,11 @@ def dashboard_dry_wet(spark: SparkSession, folder: str) -> DataFrame:
 
 def _requested_totals(spark: SparkSession, folder: str) -> DataFrame:
     stored = read_input(spark, folder, "rainfall")
-    needed = dashboard.needed_for_ranges(stored, _requests(spark, folder))
-    return daily.sum_per_day(first_per_hour(needed))
+    return totals_per_day(dashboard.needed_for_ranges(stored, _requests(spark, folder)))
+
+
+def _readings_of(spark: SparkSession, folder: str, days: DayRange) -> DataFrame:
+    return readings.in_days(read_input(spark, folder, "rainfall"), days)
 
 
 def _cities(spark: SparkSession, folder: str) -> DataFrame:

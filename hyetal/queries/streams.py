@@ -58,7 +58,7 @@ def stream_daily_totals(spark: SparkSession, folder: str, root: str | None = Non
     warehouse = open_warehouse(spark, root)
     readings = stream_input(spark, folder, "rainfall")
     daily.start_daily_totals(readings, warehouse, UNTIL_CAUGHT_UP).awaitTermination()
-    return warehouse.read("live_daily").drop("hours", "record_date")
+    return warehouse.read("live_daily").drop("packed_hours", "record_date")
 
 
 def stream_rain_episodes(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:

@@ -20,6 +20,7 @@ SETTINGS = {
     "spark.sql.files.openCostInBytes": "1m",
     # Unlike the default INT96, these carry the statistics that let time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    "spark.sql.parquet.compression.codec": "zstd",
     # A stream checkpoints DataFrames on every trigger and would otherwise fill the shared folder.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # One pipeline run generates more classes than the default 100, and the next needs them again.
@@ -35,7 +36,16 @@ def build_session(
 ) -> SparkSession:
     """Start a session with the recommended settings. Results do not depend on them."""
     builder = SparkSession.builder.appName("hyetal").config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    if _is_local(spark):
+        for_one_machine = {
+            "spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism,
+            # Listing folders directly is quicker there than starting a job to do it.
+            "spark.sql.sources.parallelPartitionDiscovery.threshold": 1000,
+        }
+        for name, value in for_one_machine.items():
+            spark.conf.set(name, spark.conf.get(name, str(value)))
+    return spark
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -46,7 +56,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if context.master.partition("[")[0] != "local":
+        if not _is_local(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
         folder = tempfile.mkdtemp(prefix="hyetal-")
     if not context.getCheckpointDir():
@@ -82,3 +92,7 @@ def checkpoint_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     """Checkpoint ``rows`` and count them in the same pass."""
     rows, figures = checkpoint_with(rows, count=F.count("*"))
     return rows, figures["count"]
+
+
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"

@@ -91,7 +91,7 @@ LAYOUTS = {
     ),
     "live_daily": Layout(
         "city STRING, day DATE, hours_with_data BIGINT, total_mm DECIMAL(16,2), day_type STRING, "
-        "hours ARRAY<STRUCT<record_ts TIMESTAMP, rainfall_mm DECIMAL(6,2)>>",
+        "packed_hours ARRAY<BIGINT>",
         Partitioning("record_date", "DATE", "day", F.col),
         ("city",),
     ),

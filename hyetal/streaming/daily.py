@@ -1,53 +1,37 @@
 """Daily totals that follow a stream of bronze rows.
 
 A reading may replace an hour however late it comes, so no day could ever leave a state store.
-Instead each stored day carries the up to 24 readings behind its total, and a trigger recomputes
-just the days that it touches.
+Instead each stored day carries the up to 24 readings behind its total, and a trigger merges its
+own readings into the days that they fall in.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from hyetal.functions import rain, utc
-from hyetal.operators.daily import sum_per_day
-from hyetal.operators.hourly import first_per_hour
-from hyetal.operators.intake import READING
-from hyetal.operators.joins import broadcast_if_small
-from hyetal.session import checkpoint_with
-from hyetal.sources.stored import StoredTable
+from hyetal.functions import rain
+from hyetal.operators.packed_days import merge_days, totals_per_day
+from hyetal.session import checkpoint
+from hyetal.sources.merging import read_candidates, upsert
 from hyetal.sources.warehouse import Warehouse
 from hyetal.streaming.runner import EVERY_TEN_MINUTES, Trigger, start
 
-_DAY = ["city", "day"]
+_DAY_KEY = ["city", "day"]
 
 
 def start_daily_totals(
     readings: DataFrame, warehouse: Warehouse, trigger: Trigger = EVERY_TEN_MINUTES
 ) -> StreamingQuery:
     """Keep the total and the dry or wet label of every city and day in ``live_daily``."""
-
-    def store(batch: DataFrame) -> None:
-        update_days(warehouse.table("live_daily"), batch)
-
-    return start(readings, warehouse, "live_daily", store, trigger)
+    return start(readings, warehouse, "live_daily", partial(update_days, warehouse), trigger)
 
 
-def update_days(table: StoredTable, readings: DataFrame) -> None:
+def update_days(warehouse: Warehouse, readings: DataFrame) -> None:
     """Upsert the days that ``readings`` fall in. Readings that were seen before change nothing."""
-    touched, figures = checkpoint_with(
-        readings.select("city", utc.day_of("record_ts").alias("day")).distinct(),
-        count=F.count("*"),
-        dates=F.collect_set(table.layout.partitioning.value()),
-    )
-    if not figures["count"]:
-        return
-    stored, touched = table.read(figures["dates"]), broadcast_if_small(touched, figures["count"])
-    known_hours = stored.join(touched, _DAY, "left_semi").select("city", F.inline("hours"))
-    changed = sum_per_day(
-        first_per_hour(known_hours.unionByName(readings.select(*READING))),
-        hours_with_data=F.count("*"),
-        hours=F.collect_list(F.struct("record_ts", "rainfall_mm")),
-    ).withColumn("day_type", rain.day_type(F.col("total_mm")))
-    unchanged = stored.join(touched, _DAY, "left_anti").drop("record_date")
-    table.replace(unchanged.unionByName(changed), figures["dates"])
+    table = warehouse.table("live_daily")
+    fresh = checkpoint(totals_per_day(readings).select(*_DAY_KEY, "packed_hours"))
+    known = read_candidates(table, fresh, _DAY_KEY).select(*fresh.columns)
+    changed = merge_days(fresh.unionByName(known))
+    upsert(table, changed.withColumn("day_type", rain.day_type(F.col("total_mm"))), _DAY_KEY)

@@ -1,15 +1,22 @@
-"""The generic operators that keep orders and joins distributed, and the shared folder."""
+"""The generic operators that keep orders, joins and days distributed, and the shared folder."""
 
+from datetime import timedelta
+from functools import reduce
 from random import Random
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hyetal.operators import joins
+from hyetal.operators.daily import sum_per_day
+from hyetal.operators.hourly import first_per_hour
 from hyetal.operators.ordering import with_row_numbers, with_running_sums
+from hyetal.operators.packed_days import merge_days, totals_per_day
 from hyetal.session import shared_folder
-from tests.rows import frame, ordered, tuples
+from tests.one_by_one import as_rows
+from tests.rows import READINGS, at, frame, mm, ordered, tuples
 
 
 def test_row_numbers_run_on_across_partitions(spark, as_if_large):
@@ -39,6 +46,22 @@ def test_a_salted_join_spreads_one_hot_key_and_keeps_every_row(spark, as_if_larg
     assert sizes[-1][0] < 0.5 * len(rows)
 
 
+def test_packed_days_hold_extreme_times_and_amounts_and_merge_in_any_grouping(spark):
+    random, rows = Random(3), {}
+    for _ in range(400):
+        hour = at("1969-12-30 00:00") + timedelta(hours=random.randrange(96))
+        time = hour + timedelta(microseconds=random.choice([0, 1, 3_599_999_998, 3_599_999_999]))
+        rows[random.choice("AB"), time] = mm(random.choice([-9999.99, -0.01, 0, 0.07, 9999.99]))
+    parts = [frame(spark, READINGS, as_rows(rows)[start::2]) for start in (0, 1, 1)]
+    whole = parts[0].union(parts[1])
+
+    figures = {"hours_with_data": F.count("*"), "peak_mm": F.max("rainfall_mm")}
+    expected = sum_per_day(first_per_hour(whole), **figures)
+    merged = merge_days(reduce(DataFrame.union, map(totals_per_day, parts)))
+    assert tuples(totals_per_day(whole), *expected.columns) == tuples(expected)
+    assert tuples(merged, *expected.columns) == tuples(expected)
+
+
 def fake_session(master: str, configured: dict[str, str]) -> SimpleNamespace:
     context = SimpleNamespace(
         master=master, getCheckpointDir=lambda: None, setCheckpointDir=lambda _: None

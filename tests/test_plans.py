@@ -53,6 +53,12 @@ def test_hourly_values_are_reduced_by_hash_before_their_only_shuffle(spark, smal
     assert plan.count("hashpartitioning") == 1
 
 
+def test_daily_totals_take_one_shuffle(spark, small_inputs, plan_of):
+    plan = plan_of(dashboard.daily_totals(spark, small_inputs))
+    assert "partial_min" in plan and "Sort" not in plan
+    assert plan.count("hashpartitioning") == 1
+
+
 def test_the_daily_ranking_is_cut_before_it_is_shuffled(spark, small_inputs, plan_of):
     assert "row_number(), 10, Partial" in plan_of(climate.wettest_cities(spark, small_inputs))
 
