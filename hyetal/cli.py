@@ -21,7 +21,7 @@ from hyetal.sources.inputs import read_parquet, stream_parquet
 from hyetal.sources.landing_folder import read_landing_folder, stream_landing_folder
 from hyetal.sources.warehouse import LAYOUTS, Warehouse
 from hyetal.sources.weather import HttpWeatherService
-from hyetal.streaming import daily, episodes, live, loaders
+from hyetal.streaming import daily, episodes, live, loaders, quality
 from hyetal.streaming.runner import EVERY_TEN_MINUTES, UNTIL_CAUGHT_UP, Trigger
 
 # Each streaming job over Parquet files, with the input whose schema those files have.
@@ -29,7 +29,7 @@ STREAMS = {
     "ingest": (loaders.start_ingest, "arrivals"),
     "latest": (live.start_latest_reading, "arrivals"),
     "hourly": (live.start_hourly_first, "arrivals"),
-    "quality": (live.start_quality_counts, "arrivals"),
+    "quality": (quality.start_quality_counts, "arrivals"),
     "episodes": (episodes.start_rain_episodes, "arrivals"),
     "daily": (daily.start_daily_totals, "rainfall"),
 }

@@ -57,10 +57,12 @@ def last_id(bronze: StoredTable) -> int:
 def import_history(warehouse: Warehouse, readings: DataFrame) -> None:
     """Start bronze from the rows of an existing store, with their ids and load times.
 
-    Does nothing once bronze exists.
+    The rows are trusted to meet bronze's constraints. Does nothing once bronze exists.
     """
     bronze = warehouse.table("bronze")
-    if not bronze.exists:
+    if bronze.exists:
+        logger.info("Not importing, since %s exists already.", bronze.path)
+    else:
         append_numbered(bronze, readings)
 
 

@@ -13,6 +13,7 @@ from hyetal.operators.rules import STANDARD_RULES, Rule, evaluate
 from hyetal.session import checkpoint_with
 from hyetal.sources.warehouse import Warehouse, read_dates
 
+# Stored results are named like rainfall_run_20250731.
 RUN_NAME_PREFIX = "rainfall_run_"
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hyetal.operators.intake import READING
 from hyetal.queries.defaults import open_warehouse, warehouse_with_history
 from hyetal.sources.inputs import read_input, stream_input
-from hyetal.streaming import daily, episodes, live, loaders
+from hyetal.streaming import daily, episodes, live, loaders, quality
 from hyetal.streaming.runner import UNTIL_CAUGHT_UP
 
 
@@ -49,7 +49,7 @@ def stream_quality_counts(spark: SparkSession, folder: str, root: str | None = N
     """How many arrivals broke each standard rule, by hour of arrival."""
     warehouse = open_warehouse(spark, root)
     arrivals = stream_input(spark, folder, "arrivals")
-    live.start_quality_counts(arrivals, warehouse, UNTIL_CAUGHT_UP).awaitTermination()
+    quality.start_quality_counts(arrivals, warehouse, UNTIL_CAUGHT_UP).awaitTermination()
     return warehouse.read("live_quality").drop("run_date")
 
 

@@ -27,6 +27,10 @@ BY_RUN_DATE = Partitioning("run_date", "DATE", "run_ts", utc.day_of)
 BY_RUN_HOUR = Partitioning("run_hour", "STRING", "run_ts", _hour_label)
 
 _HOURLY = "city STRING, hour_ts TIMESTAMP, record_ts TIMESTAMP, rainfall_mm DECIMAL({},2)"
+_RULE_COUNTS = (
+    "element_count BIGINT, null_city BIGINT, null_time BIGINT, null_rain BIGINT, "
+    "too_early BIGINT, out_of_range BIGINT"
+)
 
 LAYOUTS = {
     # What the weather service answered, unparsed.
@@ -84,9 +88,12 @@ LAYOUTS = {
         sort_by=("city",),
     ),
     "live_hourly": Layout(_HOURLY.format(8), BY_HOUR_DATE, ("city", "hour_ts")),
+    "live_quality_blocks": Layout(
+        f"run_hour TIMESTAMP, block BIGINT, {_RULE_COUNTS}",
+        Partitioning("hour", "STRING", "run_hour", _hour_label),
+    ),
     "live_quality": Layout(
-        "run_hour TIMESTAMP, element_count BIGINT, null_city BIGINT, null_time BIGINT, "
-        "null_rain BIGINT, too_early BIGINT, out_of_range BIGINT, success BOOLEAN",
+        f"run_hour TIMESTAMP, {_RULE_COUNTS}, success BOOLEAN",
         Partitioning("run_date", "DATE", "run_hour", utc.day_of),
     ),
     "live_daily": Layout(

@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 from hyetal.operators.joins import last_per_key
 from hyetal.operators.responses import ASKING_ORDER
 
+# How long a request may take, and the units in which the service is asked to answer.
 TIMEOUT_SECONDS = 10
 UNITS = "metric"
 

@@ -1,13 +1,16 @@
 """Polling and landing, with a function in place of the network."""
 
 import json
+from io import BytesIO
 from pathlib import Path
+from urllib.error import HTTPError
 from urllib.parse import parse_qs, urlsplit
 
 import pytest
 from pyspark.errors import PythonException
 
 from hyetal.plans import extract
+from hyetal.sources import weather
 from hyetal.sources.weather import HttpWeatherService, RecordedWeatherService
 from tests.rows import at, frame, mm, tuples
 
@@ -43,6 +46,14 @@ def test_the_service_is_asked_properly_and_the_key_is_stored_nowhere(spark, ware
     ]
 
 
+def test_an_error_status_is_an_answer_and_not_an_exception(monkeypatch):
+    def refuse(url, timeout):
+        raise HTTPError(url, 429, "Too Many Requests", None, BytesIO(b"slow down"))
+
+    monkeypatch.setattr(weather, "urlopen", refuse)
+    assert weather.http_get(URL, 1) == (429, "slow down")
+
+
 def test_a_missing_key_stops_the_poll(spark):
     service = HttpWeatherService(URL, key_variable="NO_SUCH_KEY", connections=1, get=echo)
     with pytest.raises(PythonException, match="NO_SUCH_KEY"):

@@ -1,5 +1,6 @@
 """Every query whose result SQL can state, against that statement."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib.resources import files
 
 import pytest
@@ -16,20 +17,46 @@ STATED["rebuild_hourly"] = "hourly_first_reading"
 NEED_INPUT = ("load_bronze", "sink_insert_ignore")
 
 
+@pytest.fixture(scope="module")
+def comparisons() -> dict:
+    return {}
+
+
+@pytest.fixture
+def matching_rows(spark, request, comparisons):
+    """Compares a query with its statement on a folder, and gives the number of rows.
+
+    A tiny Spark job leaves most cores idle, so the first case of a test runs all its selected
+    cases side by side, and each then reports its own outcome.
+    """
+
+    def compare(folder: str, name: str) -> int:
+        return assert_matches_sql(QUERIES[name](spark, folder), folder, statement(STATED[name]))
+
+    def outcome(folder: str, name: str) -> int:
+        if folder not in comparisons:
+            cases = [item for item in request.session.items if item.function is request.function]
+            names = [case.callspec.params["name"] for case in cases]
+            with ThreadPoolExecutor(max_workers=6) as pool:
+                comparisons[folder] = {each: pool.submit(compare, folder, each) for each in names}
+        return comparisons[folder][name].result()
+
+    return outcome
+
+
 @pytest.mark.parametrize("name", STATED)
-def test_on_the_sample_tables(spark, small_inputs, name):
-    assert_matches_sql(QUERIES[name](spark, small_inputs), small_inputs, statement(STATED[name]))
+def test_on_the_sample_tables(matching_rows, small_inputs, name):
+    matching_rows(small_inputs, name)
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_on_odd_rows_without_small_data_shortcuts(spark, odd_inputs, as_if_large, name):
-    rows = assert_matches_sql(QUERIES[name](spark, odd_inputs), odd_inputs, statement(STATED[name]))
-    assert rows > 0
+def test_on_odd_rows_without_small_data_shortcuts(matching_rows, odd_inputs, as_if_large, name):
+    assert matching_rows(odd_inputs, name) > 0
 
 
 @pytest.mark.parametrize("name", [name for name in STATED if name not in NEED_INPUT])
-def test_on_empty_tables(spark, empty_inputs, name):
-    assert_matches_sql(QUERIES[name](spark, empty_inputs), empty_inputs, statement(STATED[name]))
+def test_on_empty_tables(matching_rows, empty_inputs, name):
+    matching_rows(empty_inputs, name)
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if name not in STATED])

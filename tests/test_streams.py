@@ -10,7 +10,7 @@ from hyetal.queries import streams
 from hyetal.queries.statements import statement
 from hyetal.sources.inputs import SCHEMAS, stream_parquet
 from hyetal.sources.landing_folder import stream_landing_folder
-from hyetal.streaming import episodes, live, loaders
+from hyetal.streaming import episodes, live, loaders, quality
 from hyetal.streaming.runner import UNTIL_CAUGHT_UP
 from tests.duck import assert_matches_sql
 from tests.odd_inputs import odd_tables
@@ -104,6 +104,17 @@ def test_hours_leave_the_state_once_they_can_no_longer_change(warehouse, deliver
     assert query.lastProgress.stateOperators[0].numRowsTotal == 2
 
 
+def test_rows_count_once_whatever_their_sequence_numbers(spark, warehouse, tmp_path):
+    numbers = [*range(-70, 200), -(2**63), 2**63 - 1, 2**40]
+    rows = [(n, at("08-01 10:10"), None if n < 0 else "A", at("08-01"), mm(0)) for n in numbers]
+    for part, delivered in enumerate([rows[::2] * 3, rows]):
+        write_file(tmp_path / f"inbox/{part}.parquet", "arrivals", delivered)
+        stream = stream_parquet(spark, str(tmp_path / "inbox"), "arrivals")
+        quality.start_quality_counts(stream, warehouse, UNTIL_CAUGHT_UP).awaitTermination()
+    (counts,) = tuples(warehouse.read("live_quality").drop("run_date"))
+    assert counts == (at("08-01 10:00"), len(numbers), 71, 0, 0, 0, 0, False)
+
+
 def test_a_late_reading_joins_two_episodes_across_midnight(warehouse, deliver):
     start = episodes.start_rain_episodes
     deliver(start, "08-02 02:00", ("08-01 23:30", 1), ("08-02 01:30", 2), ("08-02 00:29", 0))
