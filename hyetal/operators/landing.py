@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from hyetal.functions import json_values, rain, utc
 from hyetal.operators.documents import with_all_fields, with_document, with_fenced
 from hyetal.operators.intake import KEY, broken_constraint
-from hyetal.operators.joins import broadcast_if_small, last_per_key, lookup
-from hyetal.session import checkpoint_counted
+from hyetal.operators.joins import broadcast_if_small, is_small, last_per_key, lookup
+from hyetal.session import checkpoint, checkpoint_counted
 
 FILE_SCHEMA = (
     "city VARIANT, rainfall_mm VARIANT, record_ts VARIANT, timestamp VARIANT, datetime_iso VARIANT"
@@ -56,7 +56,11 @@ def resolve_names(parsed: DataFrame, locations: DataFrame) -> DataFrame:
         F.min("country").alias("country"), (F.min("country") == F.max("country")).alias("single")
     )
     named = parsed.withColumn("name", F.when(F.col("shape") == "legacy", F.col("city")))
-    found = lookup(named, countries.where("single").drop("single"), ["name"], "file_name")
+    countries, count = checkpoint_counted(countries.where("single").drop("single"))
+    if not is_small(count):
+        # A salted join reads its rows twice, which must not mean parsing the files twice.
+        named = checkpoint(named)
+    found = lookup(named, countries, ["name"], "file_name", count)
     return found.withColumns(
         {
             "city": F.coalesce(rain.place("name", "country"), "city"),

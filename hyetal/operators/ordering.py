@@ -52,5 +52,6 @@ def _slices(ranged: DataFrame, terms: Mapping[str, Column]) -> tuple[DataFrame,
     before = {}
     for name in terms:
         steps = (totals[n][name] if n in totals else 0 for n in range(figures["last"]))
-        before[name] = F.get(F.lit(list(accumulate(steps, initial=0))), "_slice")
+        offsets = ", ".join(map(str, accumulate(steps, initial=0)))
+        before[name] = F.expr(f"array({offsets})[_slice]")
     return sliced, before
