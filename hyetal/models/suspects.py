@@ -32,7 +32,8 @@ PRIOR_REPEAT_CHANCE = 0.05
 def score_readings(readings: DataFrame) -> DataFrame:
     """Add ``spike_score``, ``stuck_score``, the greater as ``score``, and the suspected ``fault``.
 
-    Every plausible reading is scored; a dry one scores 0.
+    Every plausible reading is scored; a dry one scores 0. Readings do not name their gauge, so one
+    stuck gauge among several in a city goes unnoticed.
     """
     rows = plausible(readings).select("city", "record_ts", "rainfall_mm")
     slotted = rows.withColumns(

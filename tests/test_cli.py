@@ -1,5 +1,7 @@
 """A few days of one city, worked out by hand, from import to every view on the command line."""
 
+import json
+
 import pytest
 
 from hyetal import cli
@@ -85,6 +87,34 @@ def test_a_blocked_pipeline_is_freed_by_quarantine(run, root, warehouse, tmp_pat
     assert tuples(warehouse.read("quarantine"), "rainfall_mm") == [(mm(500.01),)]
 
 
+def test_every_way_into_bronze_feeds_the_daily_stream(run, warehouse, tmp_path):
+    root, now = warehouse.root, at("08-01 12:00")
+    epoch = int(now.timestamp())
+    locations = write_file(tmp_path / "locations.parquet", "locations", [("Wetby", "XA")])
+    arrivals = [(1, now, CITY, at("08-01 01:00"), mm(1))]
+    responses = [(1, now, 1, "Wetby", "XA", 200, json.dumps({"dt": epoch, "rain": {"1h": 2}}))]
+
+    def land(hours_ago: int) -> None:
+        reading = {"city": "Wetby", "timestamp": epoch - 3600 * hours_ago, "rainfall_mm": hours_ago}
+        (tmp_path / "landing").mkdir(exist_ok=True)
+        (tmp_path / f"landing/wetby_{reading['timestamp']}.json").write_text(json.dumps(reading))
+
+    run("backfill", root, write_file(tmp_path / "arrivals.parquet", "arrivals", arrivals))
+    run("stream", root, "daily", f"{root}/bronze", "--once")
+    recorded = write_file(tmp_path / "responses.parquet", "weather_responses", responses)
+    run("ingest-responses", root, recorded)
+    land(hours_ago=4)
+    run("replay", root, tmp_path / "landing", locations)
+    land(hours_ago=8)
+    run("watch-landing", root, tmp_path / "landing", locations, "--once")
+    run("compact", root, "bronze")
+    run("unused", root, "bronze")
+    run("stream", root, "daily", f"{root}/bronze", "--once")
+
+    assert tuples(warehouse.read("bronze"), "id", "rainfall_mm") == [(1, 1), (2, 2), (3, 4), (4, 8)]
+    assert tuples(warehouse.read("live_daily"), "hours_with_data", "total_mm") == [(4, 15)]
+
+
 def test_requests_are_answered_from_the_stored_tables(spark, run, warehouse, odd_inputs, tmp_path):
     run("import-history", warehouse.root, f"{odd_inputs}/rainfall.parquet")
     run("refresh", warehouse.root)
