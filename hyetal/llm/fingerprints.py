@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 from hyetal.llm.tables import whole_text, written_counted
 from hyetal.operators.joins import lookup
 
-# ln(documents / documents with the term): terms in at most a fifth and at least 1 in 20,000.
-IDF_BAND = (math.log(5), math.log(20_000))
+# ln(documents / documents with the term): terms in at most a fifth and at least 1 in 2,000.
+# So however large the corpus, the lexicon has at most 2,000 times the terms of an average document.
+IDF_BAND = (math.log(5), math.log(2000))
 # The share of the lexicon in each subset: all of it, then three each of a half down to 1/256.
 SHARES = (1.0, *(0.5**halvings for halvings in range(1, 9) for _ in range(3)))
 # With fewer lexicon terms than this, unrelated texts would get the same hashes.

@@ -38,7 +38,7 @@ _CLASSES = _CharacterClasses()
 
 
 class Profile:
-    """A text's ``words``, and the number of words of each shape, such as ``Aaaa.`` for ``Rain,``."""
+    """A text's ``words``, and how many there are of each shape, like ``Aaaa.`` for ``Rain,``."""
 
     def __init__(self, text: str):
         self.text = text

@@ -60,7 +60,8 @@ def test_nulls_repeats_and_empty_tables(spark):
     rows = [(1, b"\0"), (1, b"\0"), (2, b"\7"), (2, b"\1"), (3, None), (4, b""), (None, b"\0")]
     codes, nothing = table(spark, rows, CODES), table(spark, [], CODES)
     assert tuples(nearest_codes(codes, codes)) == [(1, 1, 2, 1), (2, 1, 1, 1)]
-    assert nearest_codes(codes, nothing).collect() == nearest_codes(nothing, nothing).collect() == []
+    assert nearest_codes(codes, nothing).collect() == []
+    assert nearest_codes(nothing, nothing).collect() == []
 
 
 def test_sign_codes(spark):
