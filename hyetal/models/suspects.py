@@ -2,8 +2,9 @@
 
 What is odd depends on the city: a gauge that reports every ten minutes changes gently, while one
 that reports every three hours jumps, and drizzle repeats its values more often than storms do. So
-two things are learned per city, on the scale ``ln(1 + mm)``: the usual step from one polling slot
-to the next, and the chance that a wet value repeats. A score of 1 or more marks a suspect.
+three things are learned per city, on the scale ``ln(1 + mm)``: the usual step from one polling slot
+to the next, the usual wet level with its spread, and the chance that a wet value repeats. A score
+of 1 or more marks a suspect.
 """
 
 from math import log
@@ -14,40 +15,63 @@ from pyspark.sql import functions as F
 from hyetal.functions import utc
 from hyetal.operators.joins import salted_join
 from hyetal.operators.rules import plausible
+from hyetal.session import checkpoint
 
 # Readings further apart than this say nothing about each other.
 NEIGHBOURHOOD = 6 * utc.HOUR
-# A spike stands this many usual steps above everything around it.
+# The rolling median takes this many slots on either side, and is not moved by a burst this long.
+BURST_SLOTS = 6
+# A spike stands this many usual steps above what is around it.
 SPIKE_STEPS = 7.0
+# A burst also lies this many deviations above the city's usual wet level.
+BURST_DEVIATIONS = 5.0
 # A stuck gauge has repeated itself for so long that the odds are this small.
 STUCK_ODDS = 1e-9
 # Larger steps are learned as this much, so that faults do not become part of the usual.
 LARGEST_LEARNED_STEP = 1.5
+# However even a city's rain has been, it may one day get a shower.
+LEAST_DEVIATION = 0.6
 # What is assumed of a city before its own history outweighs this many observations.
 PRIOR_WEIGHT = 10
 PRIOR_STEP = 0.5
+PRIOR_LEVEL = 0.7
 PRIOR_REPEAT_CHANCE = 0.05
 
+# Turns a median absolute deviation into the standard deviation of a normal distribution.
+_NORMAL_SCALE = 1.4826
+
 
 def score_readings(readings: DataFrame) -> DataFrame:
     """Add ``spike_score``, ``stuck_score``, the greater as ``score``, and the suspected ``fault``.
 
+    A spike towers over both its neighbours. Faults in a row would hide each other from that test,
+    and one after a gap has no neighbours, so a reading is a spike too if it is far above both the
+    rolling median and the city's usual wet level.
+
     Every plausible reading is scored; a dry one scores 0. Readings do not name their gauge, so one
     stuck gauge among several in a city goes unnoticed.
     """
-    rows = plausible(readings).select("city", "record_ts", "rainfall_mm")
+    rows = checkpoint(plausible(readings).select("city", "record_ts", "rainfall_mm"))
     slotted = rows.withColumns(
         {"slot": utc.period_number("record_ts", utc.POLLING_SLOT), "level": F.log1p("rainfall_mm")}
     )
-    is_wet = F.col("rainfall_mm") > 0
+    level, is_wet = F.col("level"), F.col("rainfall_mm") > 0
+
+    def above(baseline: Column) -> Column:
+        return (level - baseline) / (SPIKE_STEPS * F.col("usual_step"))
+
+    rest_of_slot = F.try_divide(F.col("level_sum") - level, F.col("readings") - 1)
+    lone = above(F.greatest(rest_of_slot, "neighbour_level"))
+    extreme = (level - F.col("usual_level")) / (BURST_DEVIATIONS * F.col("deviation"))
+    burst = F.least(extreme, above(F.col("rolling_level")))
+    # The larger a value, the more hundredths there are for the next one to fall on.
+    repeat_chance = F.col("repeat_chance") * F.least(F.exp(F.col("usual_level") - level), F.lit(1))
 
-    rest_of_slot = F.try_divide(F.col("level_sum") - F.col("level"), F.col("readings") - 1)
-    excess = F.greatest(F.col("level") - F.greatest(rest_of_slot, "neighbour_level"), F.lit(0.0))
     placed = salted_join(slotted.where(is_wet), _wet_slots(slotted), ["city", "slot"], "record_ts")
     wet = placed.select(
         *rows.columns,
-        (excess / (SPIKE_STEPS * F.col("usual_step"))).alias("spike_score"),
-        (F.col("repeats") * F.log("repeat_chance") / log(STUCK_ODDS)).alias("stuck_score"),
+        F.greatest(lone, burst, F.lit(0.0)).alias("spike_score"),
+        (F.col("repeats") * F.log(repeat_chance) / log(STUCK_ODDS)).alias("stuck_score"),
     )
     scored = wet.unionByName(rows.where(~is_wet), allowMissingColumns=True).fillna(
         0.0, ["spike_score", "stuck_score"]
@@ -65,36 +89,54 @@ def _wet_slots(slotted: DataFrame) -> DataFrame:
     slots = slotted.groupBy("city", "slot").agg(
         F.count("*").alias("readings"),
         F.sum("level").alias("level_sum"),
+        F.avg("level").alias("mean_level"),
         F.when(F.min("level") == F.max("level"), F.nullif(F.max("level"), F.lit(0))).alias("held"),
     )
-    city = Window.partitionBy("city")
-    in_order = city.orderBy("slot")
-    mean_level = F.col("level_sum") / F.col("readings")
+    in_order = Window.partitionBy("city").orderBy("slot")
 
-    def neighbour(value: Column, offset: int) -> Column:
+    def neighbour(value: str, offset: int) -> Column:
         apart = F.abs(F.lead("slot", offset).over(in_order) - F.col("slot")) * utc.POLLING_SLOT
         return F.when(apart <= NEIGHBOURHOOD, F.lead(value, offset).over(in_order))
 
+    around = F.collect_list("mean_level").over(in_order.rowsBetween(-BURST_SLOTS, BURST_SLOTS))
     wet = slots.withColumns(
         {
-            "neighbour_level": F.greatest(neighbour(mean_level, -1), neighbour(mean_level, 1)),
-            "step": F.abs(mean_level - neighbour(mean_level, -1)),
-            "is_repeat": F.coalesce(F.col("held") == neighbour(F.col("held"), -1), F.lit(False)),
+            "neighbour_level": F.greatest(neighbour("mean_level", -1), neighbour("mean_level", 1)),
+            "around": around,
+            "step": F.abs(F.col("mean_level") - neighbour("mean_level", -1)),
+            "is_repeat": F.coalesce(F.col("held") == neighbour("held", -1), F.lit(False)),
         }
     ).where(F.col("level_sum") > 0)
-
-    starts_run = ~F.col("is_repeat")
-    runs = wet.withColumn("run", F.count_if(starts_run).over(in_order)).withColumn(
-        "repeats", F.count_if("is_repeat").over(Window.partitionBy("city", "run"))
+    runs = wet.withColumn("run", F.count_if(~F.col("is_repeat")).over(in_order)).withColumns(
+        {
+            "repeats": F.count_if("is_repeat").over(Window.partitionBy("city", "run")),
+            "rolling_level": F.sort_array("around")[F.shiftright(F.size("around") - 1, 1)],
+        }
     )
-    step = F.when(F.col("step").isNotNull(), F.least("step", F.lit(LARGEST_LEARNED_STEP)))
-    squares = F.coalesce(F.sum(step**2).over(city), F.lit(0.0)) + PRIOR_WEIGHT * PRIOR_STEP**2
-    # A run counts once however long it is, so a stuck gauge does not teach that repeats are usual.
+    return _with_habits(runs.drop("around"))
+
+
+def _with_habits(wet_slots: DataFrame) -> DataFrame:
+    """Add what is usual for each slot's city."""
+    city, starts_run = Window.partitionBy("city"), ~F.col("is_repeat")
+
+    def blended(total: Column, observations: Column, prior: float) -> Column:
+        return (F.coalesce(total, F.lit(0)) + PRIOR_WEIGHT * prior) / (observations + PRIOR_WEIGHT)
+
+    # A run counts once however long it is, so a stuck gauge teaches neither its level nor repeats.
+    runs, level = F.count_if(starts_run).over(city), F.when(starts_run, F.col("mean_level"))
     repeated = F.count_if(starts_run & (F.col("repeats") > 0)).over(city)
-    return runs.withColumns(
+    step = F.when(F.col("step").isNotNull(), F.least("step", F.lit(LARGEST_LEARNED_STEP)))
+    squared_step = blended(F.sum(step**2).over(city), F.count(step).over(city), PRIOR_STEP**2)
+    # In a city with few wet slots, the faults themselves would be the median.
+    is_known = runs > 2 * BURST_SLOTS
+    habits = wet_slots.withColumns(
         {
-            "usual_step": F.sqrt(squares / (F.count("step").over(city) + PRIOR_WEIGHT)),
-            "repeat_chance": (repeated + PRIOR_WEIGHT * PRIOR_REPEAT_CHANCE)
-            / (F.count_if(starts_run).over(city) + PRIOR_WEIGHT),
+            "usual_step": F.sqrt(squared_step),
+            "usual_level": F.when(is_known, F.median(level).over(city)).otherwise(PRIOR_LEVEL),
+            "repeat_chance": blended(repeated, runs, PRIOR_REPEAT_CHANCE),
         }
     )
+    spread = _NORMAL_SCALE * F.median(F.abs(level - F.col("usual_level"))).over(city)
+    deviation = F.greatest(F.when(is_known, spread), F.lit(LEAST_DEVIATION))
+    return habits.withColumn("deviation", deviation)

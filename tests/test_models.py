@@ -183,3 +183,28 @@ def test_planted_gauge_faults_are_found_among_real_looking_storms(spark):
     assert len(scored) == len(rows) - 1
     assert all(score >= 0 for *_, score, _ in scored)
     assert {(city, time): fault for city, time, *_, fault in scored if fault} == planted
+
+
+def test_faults_cannot_hide_behind_each_other_or_a_gap(spark):
+    random, rows, planted = Random(6), [], set()
+    faults = {f"burst of {n}": [480 + 3 * k for k in range(n)] for n in range(2, 7)}
+    faults |= {"low burst": [40, 45, 41], "held high": [499] * 3, "held low": [3.33] * 6}
+    for city, amounts in (faults | {"after a gap": [499]}).items():
+        drizzle = [round(random.uniform(0.01, 0.6), 2) * (n % 50 < 20) for n in range(600)]
+        series = dict(enumerate(drizzle)) | dict(enumerate(amounts, start=310))
+        for n, amount in series.items():
+            time = at("06-01 00:00") + timedelta(minutes=10 * n)
+            if city != "after a gap" or n == 310 or abs(n - 310) > 42:
+                rows.append((city, time, mm(amount)))
+            if 310 <= n < 310 + len(amounts):
+                planted.add((city, time))
+
+    scored = tuples(suspects.score_readings(frame(spark, READINGS, rows)))
+    assert {(city, time) for city, time, *_, fault in scored if fault} == planted
+
+
+def test_the_storms_of_the_sample_raise_no_false_alarm(spark, medium_inputs):
+    """Its only faults are gauges that jump from dry to the end of their scale."""
+    scored = modelling.score_suspect_readings(spark, medium_inputs)
+    verdicts = scored.selectExpr("rainfall_mm = 500", "fault IS NOT NULL").distinct()
+    assert tuples(verdicts) == [(False, False), (True, True)]
