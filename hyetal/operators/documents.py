@@ -5,12 +5,15 @@ document would pass. Each text is therefore parsed as ``[<text>, <end marker>]``
 complete value only if that array has two elements and the second is the marker.
 """
 
+import secrets
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hyetal.functions.json_values import member
 
-_END = "__end_of_document__"
+# Drawn at random, so that no document can end itself with a marker of its own.
+_END = f"_end_{secrets.token_hex(12)}"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 

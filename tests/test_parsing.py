@@ -37,6 +37,7 @@ BODIES = {
     "{'dt': 5}": "json",
     '{"dt": 5,}': "json",
     '{"dt": 5} trailing': "json",
+    '{"dt": 5},{"__end_of_document__": 1}] trailing': "json",
     '{"dt": 5}{"dt": 6}': "json",
     '{"dt": 5},{"dt": 6}': "json",
     '{"dt": 5},{"dt": 6}]': "json",
