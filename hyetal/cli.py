@@ -13,12 +13,25 @@ from datetime import UTC, date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from hyetal.functions.utc import DayRange
-from hyetal.plans import compact, extract, ingest, load, publish, quarantine, replay, validate
-from hyetal.plans.serve import REQUEST_VIEWS, Dashboard, answer_requests, publish_overview
+from hyetal.operators.readings import of_city
+from hyetal.plans import (
+    compact,
+    extract,
+    ingest,
+    load,
+    publish,
+    quarantine,
+    recover,
+    replay,
+    share,
+    validate,
+)
+from hyetal.plans.serve import REQUEST_VIEWS, Dashboard, Pages, answer_requests, publish_overview
 from hyetal.queries.catalog import all_queries
+from hyetal.queries.defaults import CLOCK
 from hyetal.session import build_session
-from hyetal.sources.inputs import read_parquet, stream_parquet
-from hyetal.sources.landing_folder import read_landing_folder, stream_landing_folder
+from hyetal.sources.inputs import read_arrivals, read_parquet, stream_parquet
+from hyetal.sources.landing_folder import read_landing_folder
 from hyetal.sources.warehouse import LAYOUTS, Warehouse
 from hyetal.sources.weather import HttpWeatherService
 from hyetal.streaming import daily, episodes, live, loaders, quality
@@ -69,7 +82,7 @@ def _run(warehouse: Warehouse, args: Namespace) -> bool:
     """Poll the weather service once, then land, load, check and publish."""
     locations = read_parquet(warehouse.spark, args.locations, "locations")
     service = HttpWeatherService(args.url, connections=args.connections)
-    outcome = extract.run_once(warehouse, locations, service, args.at)
+    outcome = extract.run_once(warehouse, locations, service, _now(args))
     print(outcome)
     return outcome == "published"
 
@@ -83,13 +96,13 @@ def _ingest_responses(warehouse: Warehouse, args: Namespace) -> DataFrame:
 
 def _ingest(warehouse: Warehouse, args: Namespace) -> DataFrame:
     """Load, check and publish a backlog of arrivals."""
-    ingest.ingest(warehouse, read_parquet(warehouse.spark, args.path, "arrivals"))
+    ingest.ingest(warehouse, read_arrivals(warehouse.spark, args.path))
     return _latest_runs(warehouse)
 
 
 def _backfill(warehouse: Warehouse, args: Namespace) -> DataFrame:
     """Load arrivals and publish them without the quality gate."""
-    arrivals = read_parquet(warehouse.spark, args.path, "arrivals")
+    arrivals = read_arrivals(warehouse.spark, args.path)
     return publish.load_and_refresh(warehouse, arrivals).orderBy("accepted", "run_ts")
 
 
@@ -97,19 +110,21 @@ def _replay(warehouse: Warehouse, args: Namespace) -> DataFrame:
     """Recover readings from a folder of landing files."""
     files = read_landing_folder(warehouse.spark, args.folder)
     locations = read_parquet(warehouse.spark, args.locations, "locations")
-    return replay.load_landing_files(warehouse, files, locations, args.at)
+    return replay.load_landing_files(warehouse, files, locations, _now(args))
 
 
 def _validate(warehouse: Warehouse, args: Namespace) -> bool:
     """Run the standard rules on the last day of bronze."""
-    validation = validate.validate_last_day(warehouse, args.at)
+    validation = validate.validate_last_day(warehouse, _now(args))
     validation.results.show(truncate=False)
     return validation.passed
 
 
-def _refresh(warehouse: Warehouse, _: Namespace) -> None:
+def _refresh(warehouse: Warehouse, args: Namespace) -> None:
     """Bring silver up to date with bronze, without the quality gate."""
     publish.refresh_silver(warehouse)
+    if args.fold:
+        warehouse.revised("silver").fold()
 
 
 def _rebuild(warehouse: Warehouse, _: Namespace) -> None:
@@ -123,28 +138,38 @@ def _quarantine(warehouse: Warehouse, _: Namespace) -> DataFrame:
 
 
 def _compact(warehouse: Warehouse, args: Namespace) -> None:
-    """Merge a table's small files."""
-    print(f"Rewrote {len(compact.compact(warehouse.table(args.table)))} partitions.")
+    """Fold a table's revisions in, and merge its small files."""
+    print(f"Rewrote {len(compact.compact_table(warehouse, args.table))} partitions.")
 
 
-def _unused(warehouse: Warehouse, args: Namespace) -> None:
-    """List the files and folders that a table no longer needs."""
-    for path in warehouse.table(args.table).unused_paths():
-        print(path)
+def _recover(warehouse: Warehouse, _: Namespace) -> DataFrame:
+    """Load the valid readings of refused batches, and publish them without the quality gate."""
+    return recover.recover_refused(warehouse)
+
+
+def _share(warehouse: Warehouse, args: Namespace) -> None:
+    """Give bronze and silver names in the catalog, for clients without this library."""
+    share.share_tables(warehouse, args.database)
 
 
 def _stream(warehouse: Warehouse, args: Namespace) -> None:
     """Follow a folder of Parquet files."""
     start, table = STREAMS[args.stream]
-    rows = stream_parquet(warehouse.spark, args.folder, table)
+    rows = stream_parquet(warehouse.spark, args.folder, table, args.max_bytes)
     start(rows, warehouse, _trigger(args)).awaitTermination()
 
 
 def _watch_landing(warehouse: Warehouse, args: Namespace) -> None:
     """Follow a folder of landing files into bronze."""
-    files = stream_landing_folder(warehouse.spark, args.folder)
     locations = read_parquet(warehouse.spark, args.locations, "locations")
-    loaders.start_landing_load(files, locations, warehouse, _trigger(args)).awaitTermination()
+    loaders.watch_landing_folder(
+        args.folder, locations, warehouse, _trigger(args), args.max_bytes
+    ).awaitTermination()
+
+
+def _follow_bronze(warehouse: Warehouse, args: Namespace) -> None:
+    """Keep the live daily totals equal to those of the warehouse's own bronze."""
+    daily.follow_bronze(warehouse, _trigger(args)).awaitTermination()
 
 
 def _show(warehouse: Warehouse, args: Namespace) -> DataFrame:
@@ -166,13 +191,36 @@ def _export(warehouse: Warehouse, args: Namespace) -> None:
 
 def _overview(warehouse: Warehouse, args: Namespace) -> DataFrame:
     """Replace the serving table of every city's headline figures."""
-    days = DayRange.ending(args.at.date())
+    days = DayRange.ending(_now(args).date())
     return publish_overview(warehouse, Dashboard(warehouse).overview(days))
 
 
+def _pages(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Serve the page of every request in a table, from a bronze and a silver kept anywhere."""
+    requests = read_parquet(spark, args.path, "dashboard_requests")
+    return Pages(spark, args.bronze, args.silver).for_requests(requests)
+
+
+def _download(spark: SparkSession, args: Namespace) -> None:
+    """Write one city's daily totals to a new CSV file."""
+    Pages(spark, args.bronze, args.silver).download(args.city, _days(args), args.file)
+
+
 def _query(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Run a ready-made query on a folder of input tables."""
-    return all_queries()[args.name](spark, args.folder)
+    """Run a ready-made query on a folder of input tables, by default as of their snapshot."""
+    query, clock = all_queries()[args.name], args.at or CLOCK
+    days = _days(args, clock)
+    choices = {"clock": clock, "days": days, "day": days.end, "city": args.city}
+    taken = choices.keys() & inspect.signature(query).parameters.keys()
+    if (args.start and "days" not in taken) or (args.end and not taken & {"days", "day"}):
+        raise SystemExit(f"{args.name} has no such range of days.")
+    if args.at and not taken - {"city"}:
+        raise SystemExit(f"{args.name} does not depend on the time.")
+
+    result = query(spark, args.folder, **{name: choices[name] for name in taken})
+    if args.city is not None and "city" not in result.columns:
+        raise SystemExit(f"{args.name} is not given by city.")
+    return of_city(result, args.city)
 
 
 def _latest_runs(warehouse: Warehouse) -> DataFrame:
@@ -183,8 +231,12 @@ def _trigger(args: Namespace) -> Trigger:
     return UNTIL_CAUGHT_UP if args.once else EVERY_TEN_MINUTES
 
 
-def _days(args: Namespace) -> DayRange:
-    default = DayRange.ending(args.at.date())
+def _now(args: Namespace) -> datetime:
+    return args.at or datetime.now(UTC)
+
+
+def _days(args: Namespace, clock: datetime | None = None) -> DayRange:
+    default = DayRange.ending((clock or _now(args)).date())
     return DayRange(args.start or default.start, args.end or default.end)
 
 
@@ -198,6 +250,11 @@ def _parser() -> argparse.ArgumentParser:
         "warehouse": {"help": "the folder that holds the tables"},
         "path": {"help": "a Parquet file or folder"},
         "folder": {},
+        "file": {},
+        "city": {"help": "as Name,CC"},
+        "database": {"help": "a database of Spark's catalog"},
+        "bronze": {"help": "a folder, table name or JDBC URL"},
+        "silver": {"help": "a folder, table name or JDBC URL"},
         "locations": {"help": "Parquet files with the city and country of each place"},
         "url": {"help": "the address of the current-weather endpoint"},
         "table": {"choices": list(LAYOUTS)},
@@ -205,8 +262,10 @@ def _parser() -> argparse.ArgumentParser:
         "view": {"choices": list(VIEWS)},
         "request_view": {"choices": REQUEST_VIEWS},
         "name": {"choices": sorted(all_queries()), "metavar": "name", "help": "%(choices)s"},
-        "--at": {"type": _instant, "default": datetime.now(UTC), "help": "the time; default: now"},
+        "--at": {"type": _instant, "help": "the time; default: now"},
         "--connections": {"type": int, "default": 8, "help": "parallel requests"},
+        "--fold": {"action": "store_true", "help": "write revised hours into silver's own folder"},
+        "--max-bytes": {"type": int, "help": "the input of one trigger; default: all there is"},
         "--once": {"action": "store_true", "help": "stop when caught up"},
         "--city": {"help": "one city as Name,CC; default: all"},
         "--start": {"type": date.fromisoformat, "help": "the first day; default: 30 days ago"},
@@ -224,18 +283,22 @@ def _parser() -> argparse.ArgumentParser:
         _backfill: ["warehouse", "path"],
         _replay: ["warehouse", "folder", "locations", "--at"],
         _validate: ["warehouse", "--at"],
-        _refresh: ["warehouse"],
+        _refresh: ["warehouse", "--fold"],
         _rebuild: ["warehouse"],
         _quarantine: ["warehouse"],
         _compact: ["warehouse", "table"],
-        _unused: ["warehouse", "table"],
-        _stream: ["warehouse", "stream", "folder", "--once"],
-        _watch_landing: ["warehouse", "folder", "locations", "--once"],
+        _recover: ["warehouse"],
+        _share: ["warehouse", "database"],
+        _stream: ["warehouse", "stream", "folder", "--once", "--max-bytes"],
+        _watch_landing: ["warehouse", "folder", "locations", "--once", "--max-bytes"],
+        _follow_bronze: ["warehouse", "--once"],
         _show: ["warehouse", "view", *choice_of_days],
         _answer: ["warehouse", "request_view", "path"],
         _export: ["warehouse", "folder", *choice_of_days],
         _overview: ["warehouse", "--at"],
-        _query: ["name", "folder"],
+        _pages: ["bronze", "silver", "path"],
+        _download: ["bronze", "silver", "city", "file", "--start", "--end", "--at"],
+        _query: ["name", "folder", *choice_of_days],
     }
 
     parser = argparse.ArgumentParser(prog="hyetal", description=__doc__)

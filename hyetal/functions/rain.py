@@ -10,6 +10,7 @@ TOTAL_MM = "decimal(16,2)"
 
 # A chart's axis ends at this multiple of its highest bar.
 AXIS_HEADROOM = Decimal("1.1")
+CSV_HEADER = "day,total_mm\n"
 NO_VALUE = "\N{EN DASH}"
 
 
@@ -48,6 +49,12 @@ def shown(mm: Column) -> Column:
     return F.coalesce(mm.cast("string"), F.lit(NO_VALUE))
 
 
+def csv_line(day: Column, total_mm: Column) -> Column:
+    """A line of a city's download, like ``2025-07-02,12.5``: one decimal, or two if needed."""
+    amount = F.regexp_replace(or_zero(total_mm).cast("string"), "0$", "")
+    return F.concat(day.cast("string"), F.lit(","), amount, F.lit("\n"))
+
+
 def place(name: Column | str, country: Column | str) -> Column:
     """The text ``Name,CC`` by which readings identify a city."""
     return F.concat(name, F.lit(","), country)

@@ -9,10 +9,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hyetal.functions import rain, utc
-from hyetal.operators.daily import dry_wet_long
+from hyetal.operators.daily import dry_wet_long, sum_per_day
 from hyetal.operators.hourly import with_interval_bounds
 from hyetal.operators.joins import narrow_to, salted_join
-from hyetal.session import checkpoint_with
+from hyetal.session import checkpoint, checkpoint_with
 
 
 def live_view(requests: DataFrame, latest: DataFrame) -> DataFrame:
@@ -40,15 +40,14 @@ def hourly_view(requests: DataFrame, hourly: DataFrame) -> DataFrame:
 
 def daily_view(requests: DataFrame, daily: DataFrame) -> DataFrame:
     """The zero-filled daily totals of each request's range, with their sum and the chart bound."""
-    filled = F.transform("totals", rain.or_zero)
-    month_mm = F.aggregate(filled, rain.or_zero(F.lit(0)), lambda a, b: (a + b).cast(rain.TOTAL_MM))
+    month_mm, month_peak = _month_figures()
     request = Window.partitionBy("request_id")
     months = _requested_months(requests, daily).select(
         "request_id",
         "first_day",
         "totals",
         F.sum(month_mm).over(request).cast(rain.TOTAL_MM).alias("period_mm"),
-        rain.axis_max(F.max(F.array_max(filled)).over(request)).alias("axis_max"),
+        rain.axis_max(F.max(month_peak).over(request)).alias("axis_max"),
     )
     return months.select("*", F.posexplode("totals").alias("offset", "total_mm")).select(
         "request_id",
@@ -61,14 +60,10 @@ def daily_view(requests: DataFrame, daily: DataFrame) -> DataFrame:
 
 def dry_wet_view(requests: DataFrame, daily: DataFrame) -> DataFrame:
     """The wet and dry day counts of each request's range, as two labelled rows."""
-
-    def days_of(kind: str) -> Column:
-        return F.sum(F.size(F.filter("totals", lambda mm: rain.day_type(mm) == kind)))
-
     counts = (
         _requested_months(requests, daily)
         .groupBy("request_id")
-        .agg(days_of("wet").alias("wet_days"), days_of("dry").alias("dry_days"))
+        .agg(_days_of("wet"), _days_of("dry"))
     )
     with_totals = counts.withColumn("total_days", F.col("wet_days") + F.col("dry_days"))
     return dry_wet_long(with_totals, ["request_id", "total_days"]).select(
@@ -76,6 +71,59 @@ def dry_wet_view(requests: DataFrame, daily: DataFrame) -> DataFrame:
     )
 
 
+def page_view(requests: DataFrame, latest: DataFrame, hourly: DataFrame) -> DataFrame:
+    """One row per request with its headline figures, both chart bounds and its CSV download.
+
+    A reversed range has no ``period_mm``, ``daily_csv`` or ``daily_axis``. Without a reading there
+    is no ``live_mm``, and without a value on the chosen day no ``hourly_axis``.
+    """
+    daily = checkpoint(sum_per_day(hourly, peak_mm=F.max("rainfall_mm")))
+    month_mm, month_peak = _month_figures()
+    lines = F.transform("totals", lambda mm, n: rain.csv_line(F.date_add("first_day", n), mm))
+    months = F.sort_array(F.collect_list(F.struct("first_day", lines.alias("lines"))))
+    series = {
+        "period_mm": rain.total(month_mm),
+        "daily_csv": F.concat(F.lit(rain.CSV_HEADER), F.array_join(F.flatten(months["lines"]), "")),
+        "daily_axis": rain.axis_max(F.max(month_peak)),
+    }
+    has_days = F.count("first_day") > 0
+    ranges = (
+        _requested_months(requests, daily)
+        .withColumn("first_day", F.when(F.size("totals") > 0, F.col("first_day")))
+        .groupBy("request_id")
+        .agg(
+            *[F.when(has_days, figure).alias(name) for name, figure in series.items()],
+            _days_of("wet"),
+            _days_of("dry"),
+        )
+    )
+    asked = requests.select("request_id", "city", _chosen_day().alias("day"))
+    peaks = salted_join(asked, daily.drop("total_mm"), ["city", "day"], "request_id")
+    peak = F.col("peak_mm")
+    axes = peaks.select("request_id", F.when(peak.isNotNull(), rain.axis_max(peak)).alias("axis"))
+    live = live_view(requests, latest).select("request_id", F.col("rainfall_mm").alias("live_mm"))
+    pages = live.join(ranges, "request_id").join(axes, "request_id")
+    return pages.select(
+        "request_id", "live_mm", *series, F.col("axis").alias("hourly_axis"), "wet_days", "dry_days"
+    )
+
+
+def months_asked(requests: DataFrame) -> DataFrame:
+    """Each request with its ``start`` and ``end``, once per ``month`` of that range.
+
+    A reversed range gives one row without a month.
+    """
+    start, end = _chosen_range()
+    months = F.when(start <= end, F.sequence(month_number(start), month_number(end)))
+    spans = requests.withColumns({"start": start, "end": end})
+    return spans.withColumn("month", F.explode_outer(months))
+
+
+def month_number(day: Column) -> Column:
+    """The months from the start of the year 0 to ``day``."""
+    return F.year(day) * 12 + F.month(day) - 1
+
+
 def needed_for_days(readings: DataFrame, requests: DataFrame) -> DataFrame:
     """Shed, during the scan, readings or hourly values that ``hourly_view`` will not use."""
     asked = requests.select("city", _chosen_day().alias("day")).distinct()
@@ -110,16 +158,8 @@ def _requested_months(requests: DataFrame, daily: DataFrame) -> DataFrame:
     Packing up to 31 days into a row keeps the shuffles far smaller than the answers. A reversed
     range gives one piece without days.
     """
-    start, end = _chosen_range()
-    months = F.when(start <= end, F.sequence(_month_number(start), _month_number(end)))
-    pieces = requests.select(
-        "request_id",
-        "city",
-        start.alias("start"),
-        end.alias("end"),
-        F.explode_outer(months).alias("month"),
-    )
-    packed = daily.groupBy("city", _month_number(F.col("day")).alias("month")).agg(
+    pieces = months_asked(requests).select("request_id", "city", "start", "end", "month")
+    packed = daily.groupBy("city", month_number(F.col("day")).alias("month")).agg(
         F.map_from_entries(F.collect_list(F.struct("day", "total_mm"))).alias("by_day")
     )
 
@@ -132,8 +172,16 @@ def _requested_months(requests: DataFrame, daily: DataFrame) -> DataFrame:
     )
 
 
-def _month_number(day: Column) -> Column:
-    return F.year(day) * 12 + F.month(day) - 1
+def _month_figures() -> tuple[Column, Column]:
+    """The sum and the peak of a piece's zero-filled ``totals``."""
+    filled = F.transform("totals", rain.or_zero)
+    month_mm = F.aggregate(filled, rain.or_zero(F.lit(0)), lambda a, b: (a + b).cast(rain.TOTAL_MM))
+    return month_mm, F.array_max(filled)
+
+
+def _days_of(kind: str) -> Column:
+    days = F.filter("totals", lambda mm: rain.day_type(mm) == kind)
+    return F.sum(F.size(days)).alias(f"{kind}_days")
 
 
 def _chosen_day() -> Column:

@@ -70,27 +70,45 @@ def late_revisions(bronze: DataFrame) -> DataFrame:
     )
 
 
-def load_effects(hourly: DataFrame, bronze: DataFrame, load: Sequence[str]) -> DataFrame:
-    """What each load, in the order of the columns ``load``, adds to bronze and to ``hourly``.
+def value_changes(bronze: DataFrame) -> DataFrame:
+    """By how many mm, as ``gain``, each load raised each hourly value that it set."""
+    versions = first_per_hour(bronze.where(F.col("ingestion_ts").isNotNull()), "ingestion_ts")
+    history = _with_value_before(versions, ["ingestion_ts"]).withColumnRenamed("before", "held")
+    return history.where(_takes_over()).select(*HOUR_KEY, "ingestion_ts", _gain().alias("gain"))
+
+
+def hour_history(hourly: DataFrame, bronze: DataFrame, load: Sequence[str]) -> DataFrame:
+    """Each load's earliest reading per hour, if loads are merged into ``hourly`` in their order.
 
-    ``inserted`` and ``last_id`` describe its rows. ``new_hours`` and ``mm_change`` say how the
-    count and the sum of the hourly values change if it is merged after the loads before it.
+    ``old_mm`` is the hour's value in ``hourly``, and ``held`` its reading just before this load.
+    ``inserted`` and ``last_id`` describe all of the load's rows in the hour.
     """
     versions = first_per_hour(bronze, *load, inserted=F.count("*"), last_id=F.max("id"))
     published = hourly.select(*HOUR_KEY, F.struct("record_ts", "rainfall_mm").alias("published"))
     history = _with_value_before(versions.join(never_broadcast(published), HOUR_KEY, "left"), load)
-    old = F.least("published", "before")
-    change = F.when(old.isNull(), F.col("rainfall_mm")).when(
-        F.col("record_ts") < old["record_ts"], F.col("rainfall_mm") - old["rainfall_mm"]
+    return history.select(
+        *versions.columns,
+        F.col("published.rainfall_mm").alias("old_mm"),
+        F.least("published", "before").alias("held"),
     )
+
+
+def load_effects(history: DataFrame, load: Sequence[str]) -> DataFrame:
+    """Per load of an ``hour_history``, its rows and how it changes the count and sum of hours."""
     return history.groupBy(*load).agg(
         F.sum("inserted").alias("inserted"),
         F.max("last_id").alias("last_id"),
-        F.count_if(old.isNull()).alias("new_hours"),
-        F.sum(change).alias("mm_change"),
+        F.count_if(F.col("held").isNull()).alias("new_hours"),
+        F.sum(F.when(_takes_over(), _gain())).alias("mm_change"),
     )
 
 
+def changes_through(history: DataFrame, last_id: int) -> DataFrame:
+    """What ``hour_changes`` gives for the loads of an ``hour_history`` up to ``last_id``."""
+    takeovers = history.where(_takes_over() & (F.col("last_id") <= last_id))
+    return first_per_hour(takeovers, old_mm=F.max("old_mm"))
+
+
 def compare_hours(after: DataFrame, before: DataFrame) -> DataFrame:
     """The hourly values ``after``, each marked ``new``, ``revised`` or ``same``."""
     old = before.select(*HOUR_KEY, F.col("rainfall_mm").alias("old_mm"))
@@ -103,6 +121,14 @@ def compare_hours(after: DataFrame, before: DataFrame) -> DataFrame:
     return compared.select(*HOUR_KEY, "rainfall_mm", status.alias("status"))
 
 
+def _gain() -> Column:
+    return F.col("rainfall_mm") - F.coalesce("held.rainfall_mm", F.lit(0))
+
+
+def _takes_over() -> Column:
+    return F.col("held").isNull() | (F.col("record_ts") < F.col("held.record_ts"))
+
+
 def _with_value_before(versions: DataFrame, load: Sequence[str]) -> DataFrame:
     """Add ``before``: the earliest reading that earlier loads brought for the same hour."""
     in_order = Window.partitionBy(*HOUR_KEY).orderBy(*load)

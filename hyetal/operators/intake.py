@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hyetal.functions import rain, utc
-from hyetal.operators.joins import first_per_key, lookup, narrow_to, never_broadcast
+from hyetal.operators.joins import first_per_key, lookup, narrow_to, never_broadcast, sift
 from hyetal.operators.ordering import with_row_numbers
 from hyetal.session import checkpoint_counted
 
@@ -44,8 +44,12 @@ def check_constraints(arrivals: DataFrame) -> DataFrame:
     """Add ``reject_reason``, keeping one that an earlier step gave, and ``attempt`` if absent."""
     defaults = {"attempt": F.lit(1), "reject_reason": F.lit(None).cast("string")}
     missing = {name: value for name, value in defaults.items() if name not in arrivals.columns}
-    complete = arrivals.withColumns(missing)
-    return complete.withColumn("reject_reason", F.coalesce("reject_reason", broken_constraint()))
+    return arrivals.withColumns(missing).withColumns(
+        {
+            "attempt": F.coalesce("attempt", defaults["attempt"]),
+            "reject_reason": F.coalesce("reject_reason", broken_constraint()),
+        }
+    )
 
 
 def batch_verdicts(checked: DataFrame) -> DataFrame:
@@ -81,12 +85,18 @@ def timely_readings(arrivals: DataFrame) -> DataFrame:
     return complete_readings(arrivals).where(age.between(0, LATENESS_LIMIT_HOURS * utc.HOUR))
 
 
-def new_readings(
-    arrivals: DataFrame, stored: DataFrame, order: Sequence[str] = ARRIVAL_ORDER
-) -> DataFrame:
-    """The first arrival in ``order`` of each key that is not stored: the first write wins."""
-    known = never_broadcast(stored.select(*KEY))
-    return first_per_key(arrivals, KEY, order).join(known, list(KEY), "left_anti")
+def new_readings(arrivals: DataFrame, stored: DataFrame) -> DataFrame:
+    """The first arrival of each key that is not stored: the first write wins.
+
+    Stored keys are sifted while they are scanned, so few but those of the arrivals are shuffled.
+    """
+    firsts, count = checkpoint_counted(first_per_key(arrivals, KEY, ARRIVAL_ORDER))
+    return not_among(firsts, sift(stored.select(*KEY), firsts, KEY, count))
+
+
+def not_among(readings: DataFrame, stored: DataFrame) -> DataFrame:
+    """The readings whose key is not in ``stored``."""
+    return readings.join(never_broadcast(stored.select(*KEY)), list(KEY), "left_anti")
 
 
 def with_ids(readings: DataFrame, order: Sequence[str], last_id: int) -> DataFrame:
@@ -101,10 +111,10 @@ def conflicts(arrivals: DataFrame, stored: DataFrame) -> DataFrame:
     they are first found from each key's extremes, and only their versions are put in order.
     """
     sent = complete_readings(arrivals)
-    extremes = sent.groupBy(*KEY).agg(
-        F.min("rainfall_mm").alias("low"), F.max("rainfall_mm").alias("high")
-    )
-    known = never_broadcast(stored.select(*KEY, F.col("rainfall_mm").alias("stored_mm")))
+    low, high = F.min("rainfall_mm").alias("low"), F.max("rainfall_mm").alias("high")
+    extremes, keys = checkpoint_counted(sent.groupBy(*KEY).agg(low, high))
+    known = stored.select(*KEY, F.col("rainfall_mm").alias("stored_mm"))
+    known = never_broadcast(sift(known, extremes, KEY, keys))
     differ = F.least("low", "stored_mm") < F.greatest("high", "stored_mm")
     disputed, count = checkpoint_counted(
         extremes.join(known, list(KEY), "left").where(differ).select(*KEY, "stored_mm")

@@ -11,6 +11,10 @@ from hyetal.session import checkpoint_counted
 BROADCAST_ROWS = 250_000
 # The rows of one key are spread over up to this many tasks.
 SALTS = 256
+# A Bloom filter has at most this many 64-bit words, and is made for this many keys in each. It then
+# passes about one in 200 other keys; with more keys it passes more, but never loses one.
+BLOOM_WORDS = 1 << 22
+BLOOM_KEYS_PER_WORD = 4
 
 
 def is_small(count: int) -> bool:
@@ -41,6 +45,26 @@ def narrow_to(rows: DataFrame, wanted: DataFrame, key: Sequence[str], count: int
     return rows.join(F.broadcast(wanted.select(*key)), list(key), "left_semi")
 
 
+def sift(rows: DataFrame, wanted: DataFrame, key: Sequence[str], count: int) -> DataFrame:
+    """Like ``narrow_to``, but a large ``wanted`` is sent as a Bloom filter of bounded size.
+
+    So the rows that reach a shuffle follow ``wanted``, and not the table they are looked up in.
+    Both sides must have their key in the same types.
+    """
+    if is_small(count):
+        return narrow_to(rows, wanted, key, count)
+    hashed = F.xxhash64(*key)
+    words = min(count // BLOOM_KEYS_PER_WORD + 1, BLOOM_WORDS)
+    word = F.pmod(F.shiftright(hashed, 24), F.lit(words))
+    bits = F.lit(0)
+    for shift in range(0, 24, 6):
+        place = F.shiftright(hashed, shift).bitwiseAND(63).cast("int")
+        bits = bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), place))
+    bloom = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    may_match = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+    return rows.join(F.broadcast(bloom), may_match, "left_semi")
+
+
 def salted_join(
     rows: DataFrame,
     answers: DataFrame,

@@ -36,9 +36,9 @@ def totals_per_day(readings: DataFrame, /, **figures: Column) -> DataFrame:
     return _fold(packed, "if(_hour = {hour}, _packed, NULL)", figures)
 
 
-def merge_days(days: DataFrame) -> DataFrame:
+def merge_days(days: DataFrame, /, **figures: Column) -> DataFrame:
     """Combine results of ``totals_per_day`` as if their readings had come together."""
-    return _fold(days, "packed_hours[{hour}]", {})
+    return _fold(days, "packed_hours[{hour}]", figures)
 
 
 def _fold(rows: DataFrame, candidate: str, figures: dict[str, Column]) -> DataFrame:

@@ -138,6 +138,19 @@ def field_drift(responses: DataFrame) -> DataFrame:
     return counts.withColumn("share", share).where(F.col("field_name").isNotNull()).drop("bodies")
 
 
+def positions(responses: DataFrame) -> DataFrame:
+    """The last plausible ``lat`` and ``lon`` that the service reported for each city."""
+    lat, lon = (
+        json_values.as_number(json_values.member(F.col("document.coord"), name)).alias(name)
+        for name in ("lat", "lon")
+    )
+    reported = with_document(responses.where(is_answered()), "body", "coord VARIANT").select(
+        rain.place("city", "country").alias("city"), lat, lon, *ASKING_ORDER
+    )
+    on_earth = reported.where((F.abs("lat") <= 90) & (F.abs("lon") <= 180))
+    return last_per_key(on_earth, ["city"], ASKING_ORDER).select("city", "lat", "lon")
+
+
 def utc_offsets(responses: DataFrame) -> DataFrame:
     """The last plausible offset from UTC that the service reported for each city."""
     offset = json_values.as_integer(

@@ -6,12 +6,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hyetal.plans.inventory import control_totals
-from hyetal.sources.stored import StoredTable
+from hyetal.session import checkpoint
+from hyetal.sources.tables import Table
+from hyetal.sources.warehouse import REVISED, Warehouse
 
 TARGET_FILE_BYTES = 256 * 2**20
 
 
-def file_counts(table: StoredTable) -> DataFrame:
+def file_counts(table: Table) -> DataFrame:
     """The number of data ``files`` and their ``bytes`` per ``partition``. No file is opened."""
     if table.folders():
         files = table.spark.read.format("binaryFile").load(table.folders(), basePath=table.path)
@@ -22,10 +24,10 @@ def file_counts(table: StoredTable) -> DataFrame:
     )
 
 
-def compact(table: StoredTable, target_bytes: int = TARGET_FILE_BYTES) -> list[str]:
+def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> list[str]:
     """Rewrite the partitions that have more files than their size calls for, and name them.
 
-    No row changes. All partitions switch to their new files at once, or not at all.
+    No row changes, and a stop neither loses nor doubles one.
     """
     sizes = file_counts(table).collect()
     needed = {size.partition: ceil(size.bytes / target_bytes) for size in sizes}
@@ -34,23 +36,29 @@ def compact(table: StoredTable, target_bytes: int = TARGET_FILE_BYTES) -> list[s
         files_of = F.map_from_arrays(F.lit(crowded), F.lit([needed[name] for name in crowded]))
         rows = table.read(crowded)
         # Hashing whole rows fills the files evenly even if one city has most of a day's readings.
-        table.rewrite(rows, crowded, F.pmod(F.xxhash64(*rows.columns), files_of[_partition(table)]))
+        table.replace(rows, crowded, F.pmod(F.xxhash64(*rows.columns), files_of[_partition(table)]))
     return crowded
 
 
-def compact_with_proof(bronze: StoredTable) -> DataFrame:
+def compact_table(warehouse: Warehouse, name: str) -> list[str]:
+    """Fold a table's revisions in, if it has any, and then ``compact`` it."""
+    folded = warehouse.revised(name).fold() if name in REVISED else []
+    return sorted({*folded, *compact(warehouse.table(name))})
+
+
+def compact_with_proof(bronze: Table) -> DataFrame:
     """Compact bronze, and return each date's control totals with its files before and after."""
 
     def files_per_date(name: str) -> DataFrame:
         day = F.col("partition").try_cast("date").alias("record_date")
         return file_counts(bronze).select(day, F.col("files").alias(name))
 
-    before = files_per_date("files_before")
+    before = checkpoint(files_per_date("files_before"))
     compact(bronze)
     files = before.join(files_per_date("files_after"), "record_date")
     return control_totals(bronze).join(files, "record_date")
 
 
-def _partition(table: StoredTable) -> Column:
+def _partition(table: Table) -> Column:
     by = table.layout.partitioning
     return F.col(by.name).cast("string") if by else F.lit("")

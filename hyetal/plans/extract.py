@@ -1,5 +1,7 @@
 """From the weather service to silver: the job that runs every ten minutes, and its first steps."""
 
+import time
+from collections.abc import Callable
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
@@ -12,13 +14,15 @@ from hyetal.operators.joins import last_per_key
 from hyetal.operators.ordering import with_row_numbers
 from hyetal.plans.ingest import ingest
 from hyetal.plans.load import EmptyInputError
+from hyetal.plans.progress import Bookmark
 from hyetal.session import checkpoint
 from hyetal.sources.merging import upsert
 from hyetal.sources.warehouse import Warehouse, read_dates, run_hour
 from hyetal.sources.weather import WeatherService
 
-# A run is tried once more if its first attempt fails.
+# A run is tried once more if its first attempt fails, after a pause for the service to recover.
 ATTEMPTS = 2
+RETRY_PAUSE_SECONDS = 60
 
 
 def poll(
@@ -30,7 +34,7 @@ def poll(
 ) -> DataFrame:
     """Ask for the weather of each distinct location, store the responses and return them.
 
-    An attempt whose responses are stored already is not asked again.
+    A location whose response to this attempt is stored already is not asked again.
     """
     table = warehouse.table("responses")
     this_attempt = (F.col("run_ts") == F.lit(run_ts)) & (F.col("attempt") == attempt)
@@ -38,15 +42,15 @@ def poll(
     def stored() -> DataFrame:
         return table.read([run_hour(run_ts)]).where(this_attempt).drop("run_hour")
 
-    if stored().isEmpty():
-        last_id = table.marks.get("last_id", 0)
-        places = locations.select("city", "country").distinct()
+    places = locations.select("city", "country").distinct()
+    places = places.join(stored(), places.columns, "left_anti")
+    if not places.isEmpty():
+        bookmark = Bookmark(warehouse, "responses")
+        last_id = bookmark.values.get("last_id", 0)
         numbered = with_row_numbers(places, places.columns, "response_id", first=last_id + 1)
+        bookmark.save(last_id=last_id + numbered.count())
         answers = service.answer(numbered)
-        table.append(
-            answers.withColumns({"run_ts": F.lit(run_ts), "attempt": F.lit(attempt)}),
-            last_id=F.count("*") + last_id,
-        )
+        table.append(answers.withColumns({"run_ts": F.lit(run_ts), "attempt": F.lit(attempt)}))
     return stored()
 
 
@@ -92,7 +96,11 @@ def ingest_responses(warehouse: Warehouse, responses: DataFrame) -> DataFrame:
 
 
 def run_once(
-    warehouse: Warehouse, locations: DataFrame, service: WeatherService, run_ts: datetime
+    warehouse: Warehouse,
+    locations: DataFrame,
+    service: WeatherService,
+    run_ts: datetime,
+    pause: Callable[[float], None] = time.sleep,
 ) -> str:
     """One scheduled run: poll and ingest, and do so again if a response was unusable.
 
@@ -101,6 +109,8 @@ def run_once(
     if locations.isEmpty():
         raise EmptyInputError("There are no locations to poll.")
     for attempt in range(1, ATTEMPTS + 1):
+        if attempt > 1:
+            pause(RETRY_PAUSE_SECONDS)
         report = ingest_responses(warehouse, poll(warehouse, locations, service, run_ts, attempt))
         if report.where("failed").isEmpty():
             break

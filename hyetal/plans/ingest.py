@@ -7,28 +7,30 @@ as if they had been run one after the other. Each batch gets a row in ``run_log`
 * ``blocked``: it was loaded but the check failed, so silver stayed as it was;
 * ``published``: silver now reflects all of bronze up to and including this batch.
 
-Two marks on the log make a restart end like an unbroken run. ``start_id`` is where bronze stood
-before the backlog, so that rows which a stopped job had loaded still count for their own batch.
-``due_id`` is how far silver must be brought for batches that are logged as published.
+A restart ends like an unbroken run. Where bronze stood before the backlog is noted first, so rows
+that a stopped job had loaded still count for their own batch. The log is written before silver and
+says up to which id each pass clears bronze, so a publication that was cut short is carried out.
 """
 
 import logging
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hyetal.functions import rain
 from hyetal.operators import gate, intake
-from hyetal.operators.hourly import load_effects
+from hyetal.operators.hourly import changes_through, hour_history, load_effects
 from hyetal.operators.intake import BATCH
 from hyetal.operators.ordering import with_running_sums
 from hyetal.operators.rules import STANDARD_RULES, breaks_any, result_rows
 from hyetal.plans import publish
-from hyetal.plans.load import Backlog, last_id, store_backlog
+from hyetal.plans.load import Backlog, load_report, store_backlog
+from hyetal.plans.progress import Progress
 from hyetal.plans.validate import with_run_name
-from hyetal.session import checkpoint_with
+from hyetal.session import checkpoint, checkpoint_with
 from hyetal.sources.merging import append_missing
-from hyetal.sources.stored import StoredTable
+from hyetal.sources.tables import Table
 from hyetal.sources.warehouse import Warehouse, read_dates
 
 logger = logging.getLogger(__name__)
@@ -40,49 +42,66 @@ def ingest(warehouse: Warehouse, arrivals: DataFrame) -> None:
     """Take every batch of ``arrivals`` that is not logged yet through the pipeline.
 
     A refused or blocked batch does not stop the later ones. To send a corrected batch again, give
-    it a higher ``attempt``.
+    it a higher ``attempt``. Further rows of a logged batch are never dropped: they are loaded, for
+    the next batch to check and publish, or are set aside if they or their batch are refused.
     """
     publish_due(warehouse)
-    log = warehouse.table("run_log")
     checked = intake.check_constraints(arrivals)
-    backlog = _not_logged(Backlog.of(intake.batch_verdicts(checked)), log)
-    if not backlog.count:
-        return
-
-    if log.marks.get("start_id") is None:
-        log.mark(start_id=last_id(warehouse.table("bronze")))
-    start_id = log.marks["start_id"]
-    store_backlog(warehouse, checked, backlog)
-
-    bronze = warehouse.table("bronze")
-    checks, figures = checkpoint_with(
-        _check_batches(bronze, backlog, start_id), passes=F.count_if("passed")
-    )
-    append_missing(warehouse.table("validation_results"), _rule_results(checks), BATCH)
-
-    runs = _log_rows(checks, bronze, warehouse.table("silver"), start_id)
-    log.append(runs, start_id=None, due_id=F.max("cleared_id"))
-    publish_due(warehouse)
-    logger.info("Published %d of %d batches.", figures["passes"], backlog.count)
+    backlog, logged = _split(Backlog.of(intake.batch_verdicts(checked)), warehouse.table("run_log"))
+    if logged:
+        added = store_backlog(warehouse, checked, logged)
+        if not added.isEmpty():
+            warehouse.table("load_log").append(load_report(logged, added).where("inserted > 0"))
+    if backlog.count:
+        _run_backlog(warehouse, checked, backlog)
 
 
 def publish_due(warehouse: Warehouse) -> None:
     """Create silver from bronze as it stands, and carry out a publication that is due."""
     if not warehouse.table("silver").exists:
         publish.rebuild_silver(warehouse)
-    log = warehouse.table("run_log")
-    if log.marks.get("due_id") is not None:
-        publish.refresh_silver(warehouse, log.marks["due_id"])
-        log.mark(due_id=None)
+    if (start_id := Progress(warehouse).backlog_start) is not None:
+        (due_id,) = warehouse.read("run_log").agg(F.max("cleared_id")).first()
+        if due_id is not None and due_id >= start_id:
+            publish.refresh_silver(warehouse, due_id)
 
 
-def _not_logged(backlog: Backlog, log: StoredTable) -> Backlog:
+def _split(backlog: Backlog, log: Table) -> tuple[Backlog, Backlog | None]:
+    """The batches that are new, and any that are logged. What was refused once stays refused."""
     if not log.folders(backlog.run_dates):
-        return backlog
-    rest = Backlog.of(backlog.batches.join(log.read(backlog.run_dates), list(BATCH), "left_anti"))
-    if repeated := backlog.count - rest.count:
-        logger.warning("Skipping %d batches that are in the run log already.", repeated)
-    return rest
+        return backlog, None
+    outcomes = log.read(backlog.run_dates).select(*BATCH, "outcome")
+    new = Backlog.of(backlog.batches.join(outcomes, list(BATCH), "left_anti"))
+    if new.count == backlog.count:
+        return new, None
+    still_accepted = F.col("accepted") & (F.col("outcome") != "refused")
+    logged = backlog.batches.join(outcomes, list(BATCH)).withColumn("accepted", still_accepted)
+    return new, Backlog.of(logged.drop("outcome"))
+
+
+def _run_backlog(warehouse: Warehouse, checked: DataFrame, backlog: Backlog) -> None:
+    progress = Progress(warehouse)
+    if progress.backlog_start is None:
+        progress.save(backlog_start=progress.last_id)
+    start_id = progress.backlog_start
+    store_backlog(warehouse, checked, backlog)
+
+    checks, figures = checkpoint_with(
+        _check_batches(warehouse.table("bronze"), backlog, start_id), passes=F.count_if("passed")
+    )
+    results = warehouse.table("validation_results")
+    append_missing(results, _rule_results(checks), [*BATCH, "rule_id"])
+
+    # Silver is looked up once, both for the log and for the publication.
+    unpublished, published = publish.unpublished_readings(warehouse)
+    history = checkpoint(hour_history(published, _with_batch(unpublished, start_id), BATCH))
+    effects = load_effects(history, BATCH)
+    runs = _log_rows(checks, effects, start_id, *publish.silver_totals(warehouse))
+    due_id = warehouse.table("run_log").append(runs, due_id=F.max("cleared_id"))["due_id"]
+    if due_id is not None:
+        publish.publish_changes(warehouse, changes_through(history, due_id), due_id)
+    Progress(warehouse).save(backlog_start=None)
+    logger.info("Published %d of %d batches.", figures["passes"], backlog.count)
 
 
 def _with_batch(bronze_rows: DataFrame, start_id: int) -> DataFrame:
@@ -96,7 +115,7 @@ def _with_batch(bronze_rows: DataFrame, start_id: int) -> DataFrame:
     )
 
 
-def _check_batches(bronze: StoredTable, backlog: Backlog, start_id: int) -> DataFrame:
+def _check_batches(bronze: Table, backlog: Backlog, start_id: int) -> DataFrame:
     """The counts of the check that follows each batch, and whether the batch ``passed``."""
     stored = read_dates(bronze, gate.window_start(backlog.first_run).date())
     recent = _with_batch(gate.recent_batch(stored, backlog.first_run), start_id)
@@ -113,14 +132,12 @@ def _rule_results(checks: DataFrame) -> DataFrame:
 
 
 def _log_rows(
-    checks: DataFrame, bronze: StoredTable, silver: StoredTable, start_id: int
+    checks: DataFrame, effects: DataFrame, start_id: int, hours: int, total_mm: Decimal
 ) -> DataFrame:
     """What each batch did, with silver's totals as the last pass up to it leaves them.
 
     A batch that passed also has a ``cleared_id``, up to which it lets bronze be published.
     """
-    unpublished = _with_batch(publish.unpublished_readings(bronze, silver), start_id)
-    effects = load_effects(publish.published_near(silver, unpublished), unpublished, BATCH)
     passed, accepted = F.col("passed"), F.col("accepted")
     sums = {"passes": passed.cast("int"), "hours": F.col("new_hours"), "mm": F.col("mm_change")}
     # The full join keeps the effect of rows that earlier checks held back.
@@ -131,7 +148,6 @@ def _log_rows(
         F.coalesce(F.max(F.when(passed, F.col(name))).over(since_pass), F.lit(0))
         for name in ("hours", "mm")
     )
-    hours, total_mm = publish.silver_totals(silver)
     until_pass = Window.partitionBy(F.col("passes") - F.coalesce(passed.cast("int"), F.lit(0)))
     cleared_id = F.greatest(F.max("last_id").over(until_pass), F.lit(start_id))
     timeline = timeline.withColumn("cleared_id", F.when(passed, cleared_id))

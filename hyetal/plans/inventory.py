@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from hyetal.functions import rain
 from hyetal.operators.daily import sum_per_day
-from hyetal.sources.stored import StoredTable
+from hyetal.sources.tables import Table
 from hyetal.sources.warehouse import Warehouse
 
 
@@ -18,7 +18,7 @@ def day_inventory(warehouse: Warehouse) -> DataFrame:
     return both.select("city", "day", "bronze_rows", "silver_rows", "total_mm")
 
 
-def control_totals(bronze: StoredTable) -> DataFrame:
+def control_totals(bronze: Table) -> DataFrame:
     """Per date, figures that change if a row is lost or doubled. The sum is no rain total."""
     return (
         bronze.read()

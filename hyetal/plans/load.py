@@ -5,20 +5,23 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hyetal.functions import utc
 from hyetal.operators import intake
 from hyetal.operators.intake import BATCH, KEY
-from hyetal.operators.joins import broadcast_if_small
+from hyetal.operators.joins import broadcast_if_small, first_per_key
+from hyetal.plans.progress import Progress
 from hyetal.session import checkpoint, checkpoint_with
-from hyetal.sources.merging import append_missing, read_candidates
-from hyetal.sources.stored import StoredTable
-from hyetal.sources.warehouse import BY_RUN_DATE, Warehouse
+from hyetal.sources.merging import Batch, append_missing
+from hyetal.sources.tables import Table
+from hyetal.sources.warehouse import BY_RECORD_DATE, BY_RUN_DATE, Warehouse
 
 logger = logging.getLogger(__name__)
 
+LOAD_ORDER = (*BATCH, "arrival_seq")
+
 
 class EmptyInputError(ValueError):
     """A load got no rows at all, which means that the extraction before it failed."""
@@ -49,11 +52,6 @@ class Backlog:
         return cls(batches, first_run=first_run, **figures)
 
 
-def last_id(bronze: StoredTable) -> int:
-    """A number that no id in bronze exceeds."""
-    return bronze.marks.get("last_id", 0)
-
-
 def import_history(warehouse: Warehouse, readings: DataFrame) -> None:
     """Start bronze from the rows of an existing store, with their ids and load times.
 
@@ -62,8 +60,11 @@ def import_history(warehouse: Warehouse, readings: DataFrame) -> None:
     bronze = warehouse.table("bronze")
     if bronze.exists:
         logger.info("Not importing, since %s exists already.", bronze.path)
-    else:
-        append_numbered(bronze, readings)
+        return
+    progress = Progress(warehouse)
+    progress.save(last_id=None)
+    ids = bronze.replace(_with_attempt(readings), first=F.min("id"), last=F.max("id"))
+    progress.note_rows(ids["first"] or 0, ids["last"] or 0, bronze.partitions())
 
 
 def load_batches(warehouse: Warehouse, arrivals: DataFrame) -> DataFrame:
@@ -76,38 +77,62 @@ def load_batches(warehouse: Warehouse, arrivals: DataFrame) -> DataFrame:
     backlog = Backlog.of(intake.batch_verdicts(checked))
     if not backlog.count:
         raise EmptyInputError("There are no readings to load.")
-    added = store_backlog(warehouse, checked, backlog)
-    inserted = added.groupBy(*BATCH).agg(F.count("*").alias("inserted"))
-    report = checkpoint(backlog.batches.join(inserted, list(BATCH), "left").fillna(0, ["inserted"]))
+    report = checkpoint(load_report(backlog, store_backlog(warehouse, checked, backlog)))
     warehouse.table("load_log").append(report)
     return report
 
 
+def load_report(backlog: Backlog, added: DataFrame) -> DataFrame:
+    """The backlog's batches, each with how many of the ``added`` rows it ``inserted``."""
+    inserted = added.groupBy(*BATCH).agg(F.count("*").alias("inserted"))
+    return backlog.batches.join(inserted, list(BATCH), "left").fillna(0, ["inserted"])
+
+
 def store_backlog(warehouse: Warehouse, checked: DataFrame, backlog: Backlog) -> DataFrame:
-    """Set the backlog's refused batches aside, append the others and return the rows added."""
+    """Set the backlog's refused batches aside, append the others and return the rows added.
+
+    ``checked`` is scanned once.
+    """
     verdicts = broadcast_if_small(backlog.batches.select(*BATCH, "accepted"), backlog.count)
     judged = checked.join(verdicts, list(BATCH))
     if backlog.refused:
         logger.warning("Refusing %d of %d batches.", backlog.refused, backlog.count)
+        judged = checkpoint(judged)
         as_stored = F.col("rainfall_mm").try_cast("decimal(8,2)")
         refused = judged.where(~F.col("accepted")).withColumn("rainfall_mm", as_stored)
-        append_missing(warehouse.table("refused"), refused, BATCH)
+        append_missing(warehouse.table("refused"), refused, [*LOAD_ORDER, *intake.READING])
 
-    order = [*BATCH, "arrival_seq"]
-    bronze = warehouse.table("bronze")
-    new = unseen_readings(bronze, judged.where("accepted").select(*order, *intake.READING), order)
-    added = intake.with_ids(new, order, last_id(bronze)).withColumn("ingestion_ts", F.col("run_ts"))
-    append_numbered(bronze, added)
+    accepted = judged.where("accepted").select(*LOAD_ORDER, *intake.READING)
+    return append_unseen(warehouse, accepted, LOAD_ORDER, F.col("run_ts"))
+
+
+def append_unseen(
+    warehouse: Warehouse, readings: DataFrame, order: Sequence[str], loaded_at: Column
+) -> DataFrame:
+    """Add to bronze the first reading in ``order`` of each new key, and return those rows."""
+    new = unseen_readings(warehouse.table("bronze"), readings, order)
+    added = intake.with_ids(new, order, Progress(warehouse).last_id)
+    added = added.withColumn("ingestion_ts", loaded_at)
+    append_numbered(warehouse, added)
     return added
 
 
-def unseen_readings(table: StoredTable, readings: DataFrame, order: Sequence[str]) -> DataFrame:
+def unseen_readings(table: Table, readings: DataFrame, order: Sequence[str]) -> DataFrame:
     """The first reading in ``order`` of each key that ``table`` does not hold."""
-    return intake.new_readings(readings, read_candidates(table, readings, KEY), order)
+    firsts = Batch.of(first_per_key(readings, KEY, order), table.layout)
+    return intake.not_among(firsts.rows, firsts.candidates(table, KEY))
+
+
+def append_numbered(warehouse: Warehouse, rows: DataFrame) -> None:
+    """Append to bronze rows that have their ids and whose keys are known to be new."""
+    bronze, progress = warehouse.table("bronze"), Progress(warehouse)
+    dates = F.collect_set(BY_RECORD_DATE.value())
+    first, last, dates = rows.agg(F.min("id"), F.max("id"), dates).first()
+    if dates:
+        progress.note_rows(first, last, dates)
+    if dates or not bronze.exists:
+        bronze.append(_with_attempt(rows))
 
 
-def append_numbered(bronze: StoredTable, rows: DataFrame) -> None:
-    """Append rows that have their ids and whose keys are known to be new."""
-    if "attempt" not in rows.columns:
-        rows = rows.withColumn("attempt", F.lit(None).cast("int"))
-    bronze.append(rows, last_id=F.greatest(F.max("id"), F.lit(last_id(bronze))))
+def _with_attempt(rows: DataFrame) -> DataFrame:
+    return rows if "attempt" in rows.columns else rows.withColumn("attempt", F.lit(None))

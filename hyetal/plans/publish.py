@@ -1,54 +1,58 @@
 """Keep silver, the table of hourly values that all totals are read from.
 
-Silver's marks say which version of bronze it has taken in completely, and carry its row count and
-its sum, so that neither ever needs a scan.
+Silver's row count and sum are noted with the progress, so that the run log needs no scan for them.
+The note is withdrawn while silver changes, and after a stop they are counted once anew.
 """
 
+from collections.abc import Collection
 from decimal import Decimal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hyetal.functions import rain
 from hyetal.operators.hourly import HOUR_KEY, first_per_hour, hour_changes, with_hour
 from hyetal.operators.joins import broadcast_if_small
-from hyetal.plans.load import last_id, load_batches
+from hyetal.plans.load import load_batches
+from hyetal.plans.progress import Progress
 from hyetal.session import checkpoint_with
-from hyetal.sources.merging import read_candidates
-from hyetal.sources.stored import StoredTable
+from hyetal.sources.merging import Batch
 from hyetal.sources.warehouse import Warehouse
 
+_LEAST_ID = -(2**63)
+
 
 def rebuild_silver(warehouse: Warehouse, readings: DataFrame | None = None) -> None:
     """Create or replace silver from all of bronze, or from ``readings`` that are kept elsewhere.
 
-    Readers keep the earlier silver until the new one is complete.
+    The earlier silver stays in place until the new one is written in full. After a build from
+    other readings, the next refresh merges in all of bronze.
     """
-    version = 0
-    if readings is None:
-        bronze = warehouse.table("bronze")
-        readings, version = bronze.read(), bronze.version
-    warehouse.table("silver").replace(
-        first_per_hour(readings),
-        bronze_version=version,
-        hours=F.count("*"),
-        total_mm=F.sum("rainfall_mm").cast("string"),
-    )
+    silver, progress = warehouse.revised("silver"), Progress(warehouse)
+    bronze, from_bronze = warehouse.table("bronze"), readings is None
+    progress.save(totals=None, pending_from=_LEAST_ID, pending_dates=bronze.partitions())
+    hours = first_per_hour(bronze.read() if from_bronze else readings)
+    figures = silver.base.replace(hours, hours=F.count("*"), mm=rain.total("rainfall_mm"))
+    silver.revisions.clear(silver.revisions.partitions())
+    if from_bronze:
+        progress.note_published(progress.last_id, totals=[figures["hours"], str(figures["mm"])])
 
 
 def refresh_silver(warehouse: Warehouse, through_id: int | None = None) -> None:
     """Merge into silver what bronze has received since it was last published.
 
     The result equals a rebuild, however late the readings and however many refreshes were missed,
-    but only the new rows of bronze are read. ``through_id`` holds back the rows with higher ids
-    for a later refresh.
+    but only new rows are read and only changed hours are written. ``through_id`` holds back the
+    rows with higher ids for a later refresh.
     """
-    bronze, silver = warehouse.table("bronze"), warehouse.table("silver")
-    if silver.exists and not bronze.partitions(_published_version(silver)):
-        return
-    readings, version = unpublished_readings(bronze, silver), bronze.version
-    if through_id is not None and through_id < last_id(bronze):
-        readings, version = readings.where(F.col("id") <= through_id), _published_version(silver)
-    apply_changes(silver, hour_changes(published_near(silver, readings), readings), version)
+    progress = Progress(warehouse)
+    through_id = progress.last_id if through_id is None else through_id
+    if not warehouse.table("silver").exists:
+        rebuild_silver(warehouse)
+    elif progress.pending_dates and through_id >= progress.pending_from:
+        readings, published = unpublished_readings(warehouse)
+        changes = hour_changes(published, readings.where(F.col("id") <= through_id))
+        publish_changes(warehouse, changes, through_id)
 
 
 def load_and_refresh(warehouse: Warehouse, arrivals: DataFrame) -> DataFrame:
@@ -61,47 +65,56 @@ def load_and_refresh(warehouse: Warehouse, arrivals: DataFrame) -> DataFrame:
     return report
 
 
-def apply_changes(silver: StoredTable, changes: DataFrame, bronze_version: int = 0) -> None:
-    """Add, revise and delete hours in one step, and note how much of bronze is now published.
+def unpublished_readings(warehouse: Warehouse) -> tuple[DataFrame, DataFrame]:
+    """The rows of bronze that silver may not reflect yet, and at least their published hours."""
+    silver, progress = warehouse.revised("silver"), Progress(warehouse)
+    pending = warehouse.table("bronze").read(progress.pending_dates)
+    pending = pending.where(F.col("id") >= progress.pending_from)
+    batch = Batch.of(with_hour(pending), silver.base.layout)
+    return batch.rows, silver.candidates(batch)
+
+
+def publish_changes(warehouse: Warehouse, changes: DataFrame, through_id: int) -> None:
+    """Store the hours that bronze adds or revises up to ``through_id``, and no other row.
 
-    A change has a null ``old_mm`` for a new hour, and a null ``rainfall_mm`` for one to delete.
-    New hours are appended; only the dates on which a published hour changes are rewritten.
+    A change has a null ``old_mm`` if its hour is new.
     """
-    was_published, remains = F.col("old_mm").isNotNull(), F.col("rainfall_mm").isNotNull()
+    is_new = F.col("old_mm").isNull()
     changes, figures = checkpoint_with(
         changes,
-        hours_out=F.count_if(was_published),
-        hours_in=F.count_if(remains),
-        mm_out=F.sum("old_mm"),
-        mm_in=F.sum("rainfall_mm"),
-        dates=F.collect_set(F.when(was_published, silver.layout.partitioning.value())),
+        new=F.count_if(is_new),
+        revised=F.count("old_mm"),
+        gain=rain.total("rainfall_mm") - rain.total("old_mm"),
     )
-    outdated = broadcast_if_small(changes.where(was_published), figures["hours_out"])
-    kept = silver.read(figures["dates"]).join(outdated, HOUR_KEY, "left_anti")
-    hours, total_mm = silver_totals(silver)
-    silver.replace(
-        kept.unionByName(changes.where(remains), allowMissingColumns=True),
-        figures["dates"],
-        bronze_version=max(bronze_version, _published_version(silver)),
-        hours=hours + figures["hours_in"] - figures["hours_out"],
-        total_mm=str(total_mm + (figures["mm_in"] or 0) - (figures["mm_out"] or 0)),
-    )
-
-
-def unpublished_readings(bronze: StoredTable, silver: StoredTable) -> DataFrame:
-    """The rows of bronze that silver may not reflect yet."""
-    return bronze.read(since=_published_version(silver))
-
-
-def published_near(silver: StoredTable, readings: DataFrame) -> DataFrame:
-    """At least the published values of the hours that ``readings`` fall in."""
-    return read_candidates(silver, with_hour(readings), HOUR_KEY)
-
-
-def silver_totals(silver: StoredTable) -> tuple[int, Decimal]:
+    silver, progress = warehouse.revised("silver"), Progress(warehouse)
+    totals = progress.values.get("totals")
+    progress.save(totals=None)
+    if figures["new"]:
+        silver.base.append(changes.where(is_new))
+    if figures["revised"]:
+        silver.revisions.append(changes.where(~is_new))
+    if totals:
+        totals = [totals[0] + figures["new"], str(Decimal(totals[1]) + figures["gain"])]
+    progress.note_published(through_id, totals=totals)
+
+
+def repair_hours(
+    warehouse: Warehouse, repairs: DataFrame, count: int, dates: Collection[str]
+) -> None:
+    """Set at most ``count`` hours on ``dates``, deleting those with a null ``rainfall_mm``."""
+    silver = warehouse.revised("silver")
+    Progress(warehouse).save(totals=None)
+    silver.fold(dates)
+    kept = silver.base.read(dates).join(broadcast_if_small(repairs, count), HOUR_KEY, "left_anti")
+    remaining = repairs.where(F.col("rainfall_mm").isNotNull())
+    silver.base.replace(kept.unionByName(remaining, allowMissingColumns=True), dates)
+
+
+def silver_totals(warehouse: Warehouse) -> tuple[int, Decimal]:
     """The number of hourly values in silver, and their sum."""
-    return silver.marks.get("hours", 0), Decimal(silver.marks.get("total_mm") or 0)
-
-
-def _published_version(silver: StoredTable) -> int:
-    return silver.marks.get("bronze_version", 0)
+    progress = Progress(warehouse)
+    if not progress.values.get("totals"):
+        hours, mm = warehouse.read("silver").agg(F.count("*"), rain.total("rainfall_mm")).first()
+        progress.save(totals=[hours, str(mm)])
+    hours, mm = progress.values["totals"]
+    return hours, Decimal(mm)

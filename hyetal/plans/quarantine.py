@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from hyetal.operators.hourly import HOUR_KEY, first_per_hour, with_hour
 from hyetal.operators.joins import narrow_to
 from hyetal.operators.rules import breaks_any
-from hyetal.plans.publish import apply_changes, refresh_silver
+from hyetal.plans.publish import refresh_silver, repair_hours
 from hyetal.session import checkpoint, checkpoint_with
 from hyetal.sources.merging import append_missing
 from hyetal.sources.warehouse import BY_RECORD_DATE, Warehouse
@@ -19,7 +19,7 @@ def quarantine_bad_readings(warehouse: Warehouse) -> DataFrame:
     before and after. Bronze gives the rows up only after they are copied and silver is repaired,
     so after a stop they are still there for the next run to find.
     """
-    bronze, silver = warehouse.table("bronze"), warehouse.table("silver")
+    bronze, silver = warehouse.table("bronze"), warehouse.revised("silver")
     bad, figures = checkpoint_with(
         with_hour(bronze.read().where(breaks_any())),
         count=F.count("*"),
@@ -36,7 +36,7 @@ def quarantine_bad_readings(warehouse: Warehouse) -> DataFrame:
 
     if count:
         append_missing(warehouse.table("quarantine"), bad, ["id"])
-        apply_changes(silver, repairs)
-        bronze.rewrite(good, dates)
+        repair_hours(warehouse, repairs, count, dates)
+        bronze.replace(good, dates)
     refresh_silver(warehouse)
     return repairs.select(*HOUR_KEY, "removed", "old_mm", F.col("rainfall_mm").alias("new_mm"))

@@ -5,8 +5,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hyetal.operators import intake, landing
-from hyetal.plans.load import append_numbered, last_id, unseen_readings
+from hyetal.operators import landing
+from hyetal.plans.load import append_unseen
 from hyetal.session import checkpoint_with
 from hyetal.sources.merging import append_missing
 from hyetal.sources.warehouse import Warehouse
@@ -29,9 +29,6 @@ def load_landing_files(
         skipped = warehouse.table("skipped_files")
         append_missing(skipped, readings.where(is_bad), ["file_name", "skip_reason"])
 
-    bronze = warehouse.table("bronze")
-    new = unseen_readings(bronze, readings.where(~is_bad).drop("skip_reason"), FILE_ORDER)
     loaded_at = F.lit(clock) if clock else F.col("modified_at")
-    added = intake.with_ids(new, FILE_ORDER, last_id(bronze)).withColumn("ingestion_ts", loaded_at)
-    append_numbered(bronze, added)
-    return added
+    loadable = readings.where(~is_bad).drop("skip_reason")
+    return append_unseen(warehouse, loadable, FILE_ORDER, loaded_at)

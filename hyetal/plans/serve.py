@@ -3,14 +3,16 @@
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hyetal.functions import rain
-from hyetal.functions.utc import DayRange
+from hyetal.functions.utc import DayRange, midnight
 from hyetal.operators import daily, dashboard, readings
 from hyetal.operators.hourly import with_interval_bounds
 from hyetal.sources.daily_csv import write_daily_csv
+from hyetal.sources.files import Files
+from hyetal.sources.scan import scan_hourly, scan_readings
 from hyetal.sources.warehouse import Warehouse, read_dates
 
 REQUEST_VIEWS = ("live", "hourly", "daily", "dry-wet")
@@ -41,9 +43,12 @@ class Dashboard:
         return latest.withColumn("shown", rain.shown(F.col("rainfall_mm")))
 
     def hourly(self, day: date) -> DataFrame:
-        """A day's hourly values, with the interval that each covers."""
+        """A day's hourly values, with the interval that each covers and the chart bound."""
         values = with_interval_bounds(self._hourly_values(DayRange(day, day)))
-        return values.select("city", "hour_ts", "start_hour", "end_hour", "rainfall_mm")
+        bound = rain.axis_max(F.max("rainfall_mm").over(Window.partitionBy("city")))
+        return values.select(
+            "city", "hour_ts", "start_hour", "end_hour", "rainfall_mm", bound.alias("axis_max")
+        )
 
     def daily(self, days: DayRange) -> DataFrame:
         """The total of every day, 0 where there is no data."""
@@ -69,7 +74,7 @@ class Dashboard:
 
     def _last_days(self) -> DataFrame:
         """The city's readings on the newest dates, looking ever further back until it has some."""
-        bronze = self.warehouse.table("bronze")
+        bronze = self.warehouse.source("bronze")
         dates, span = bronze.partitions(), 4
         while span < len(dates) and dates[-span][0].isdigit():
             first = date.fromisoformat(dates[-span])
@@ -81,7 +86,7 @@ class Dashboard:
         return readings.of_city(bronze.read(), self.city)
 
     def _hourly_values(self, days: DayRange) -> DataFrame:
-        stored = read_dates(self.warehouse.table("silver"), days.start, days.end)
+        stored = read_dates(self.warehouse.source("silver"), days.start, days.end)
         return readings.of_city(readings.in_days(stored, days, "hour_ts"), self.city)
 
     def _cities(self) -> DataFrame:
@@ -90,6 +95,42 @@ class Dashboard:
         return self.warehouse.spark.range(1).select(F.lit(self.city).alias("city"))
 
 
+@dataclass(frozen=True)
+class Pages:
+    """Whole pages from a ``bronze`` and a ``silver``, each a folder, table name or database URL."""
+
+    spark: SparkSession
+    bronze: str
+    silver: str
+
+    def for_requests(self, requests: DataFrame) -> DataFrame:
+        """The page of every request."""
+        latest = readings.latest_per_city(scan_readings(self.spark, self.bronze))
+        return dashboard.page_view(requests, latest, scan_hourly(self.spark, self.silver))
+
+    def for_city(self, city: str, days: DayRange, chosen_day: date) -> DataFrame:
+        """One page, for which only the rows of that city and those days of silver are read."""
+        choices = {
+            "request_id": 0,
+            "requested_at": midnight(chosen_day),
+            "city": city,
+            "start_date": days.start,
+            "end_date": days.end,
+            "chosen_day": chosen_day,
+        }
+        request = self.spark.range(1).select(*[F.lit(v).alias(name) for name, v in choices.items()])
+        span = DayRange(min(days.start, chosen_day), max(days.end, chosen_day))
+        latest = readings.latest_per_city(scan_readings(self.spark, self.bronze, city=city))
+        hourly = scan_hourly(self.spark, self.silver, span, city)
+        return dashboard.page_view(request, latest, hourly).drop("request_id")
+
+    def download(self, city: str, days: DayRange, file: str) -> None:
+        """Write one city's zero-filled series to a new UTF-8 file, a line for each day."""
+        (text,) = self.for_city(city, days, days.end).select("daily_csv").first()
+        files = Files(self.spark, file)
+        files.create(files.qualified(file), text or rain.CSV_HEADER)
+
+
 def answer_requests(warehouse: Warehouse, requests: DataFrame, view: str) -> DataFrame:
     """One of ``REQUEST_VIEWS`` for a whole table of viewers' requests."""
     if view == "live":

@@ -5,10 +5,14 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from hyetal.functions.utc import DayRange
-from hyetal.operators import coverage, sketches
-from hyetal.queries.dashboard import hourly_first_reading
+from hyetal.operators import coverage, neighbours, sketches
+from hyetal.operators.daily import sum_per_day
+from hyetal.operators.readings import cities_of
+from hyetal.operators.responses import positions
+from hyetal.operators.rules import PLAUSIBLE_RAIN
+from hyetal.queries.dashboard import filter_city_date_range, hourly_first_reading
 from hyetal.queries.defaults import CLOCK, DAYS
-from hyetal.sources.inputs import read_input
+from hyetal.sources.inputs import read_documents, read_input
 
 
 def reading_gaps(spark: SparkSession, folder: str) -> DataFrame:
@@ -21,6 +25,16 @@ def interpolate_missing_hours(spark: SparkSession, folder: str) -> DataFrame:
     return coverage.interpolate(hourly_first_reading(spark, folder))
 
 
+def estimate_days_from_neighbours(
+    spark: SparkSession, folder: str, days: DayRange = DAYS
+) -> DataFrame:
+    """For the days that the dashboard fills with 0, an estimate from the five nearest cities."""
+    placed = positions(read_documents(spark, folder, "weather_responses"))
+    placed = placed.join(cities_of(read_input(spark, folder, "rainfall")), "city")
+    hourly = filter_city_date_range(spark, folder, days).where(~PLAUSIBLE_RAIN.broken())
+    return neighbours.estimate_missing_days(sum_per_day(hourly), placed, days)
+
+
 def daily_completeness(spark: SparkSession, folder: str, days: DayRange = DAYS) -> DataFrame:
     """How much data stands behind each city's days, to tell a dry day from a zero-filled one."""
     return coverage.completeness(read_input(spark, folder, "rainfall"), days)

@@ -8,7 +8,8 @@ from hyetal.functions.utc import DayRange
 from hyetal.operators import daily, dashboard, readings
 from hyetal.operators.hourly import first_per_hour, with_interval_bounds
 from hyetal.operators.packed_days import totals_per_day
-from hyetal.plans.serve import publish_overview
+from hyetal.plans.publish import rebuild_silver
+from hyetal.plans.serve import Pages, publish_overview
 from hyetal.queries.defaults import DAYS, TODAY, open_warehouse
 from hyetal.session import new_folder
 from hyetal.sources.daily_csv import read_daily_csv, write_daily_csv
@@ -119,6 +120,14 @@ def dashboard_dry_wet(spark: SparkSession, folder: str) -> DataFrame:
     return dashboard.dry_wet_view(_requests(spark, folder), _requested_totals(spark, folder))
 
 
+def serve_dashboard_pages(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Store silver, and serve from it every request's figures, chart bounds and CSV download."""
+    warehouse = open_warehouse(spark, root)
+    rebuild_silver(warehouse, read_input(spark, folder, "rainfall"))
+    pages = Pages(spark, f"{folder}/rainfall.parquet", warehouse.table("silver").path)
+    return pages.for_requests(_requests(spark, folder))
+
+
 def _requested_totals(spark: SparkSession, folder: str) -> DataFrame:
     stored = read_input(spark, folder, "rainfall")
     return totals_per_day(dashboard.needed_for_ranges(stored, _requests(spark, folder)))

@@ -2,18 +2,23 @@
 
 from collections.abc import Sequence
 from datetime import UTC, datetime
+from functools import reduce
 from itertools import zip_longest
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hyetal.operators.hourly import compare_hours
+from hyetal.plans.compact import compact_table
 from hyetal.plans.extract import ingest_responses
 from hyetal.plans.ingest import ingest
-from hyetal.plans.load import append_numbered, import_history
+from hyetal.plans.load import append_numbered, import_history, load_batches
 from hyetal.plans.publish import rebuild_silver, refresh_silver
 from hyetal.plans.quarantine import quarantine_bad_readings
+from hyetal.plans.recover import recover_refused
+from hyetal.plans.share import as_others_see, share_tables
 from hyetal.queries.defaults import open_warehouse, warehouse_with_history
+from hyetal.session import checkpoint
 from hyetal.sources.inputs import read_documents, read_input
 from hyetal.sources.warehouse import Warehouse
 
@@ -43,7 +48,7 @@ def refresh_hourly(
 
     for start, end in zip_longest(times, times[1:]):
         stage = history.where(loaded_at >= start)
-        append_numbered(warehouse.table("bronze"), stage.where(loaded_at < end) if end else stage)
+        append_numbered(warehouse, stage.where(loaded_at < end) if end else stage)
         refresh_silver(warehouse)
     return compare_hours(warehouse.read("silver"), first_build)
 
@@ -52,7 +57,7 @@ def gated_publish(spark: SparkSession, folder: str, root: str | None = None) ->
     """Load, check and publish every batch of arrivals, and return the log of what each did."""
     warehouse = warehouse_with_history(spark, folder, root)
     ingest(warehouse, read_input(spark, folder, "arrivals"))
-    return warehouse.read("run_log").drop("attempt", "run_date")
+    return warehouse.read("run_log").drop("attempt", "cleared_id", "run_date")
 
 
 def scheduled_ingest(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
@@ -72,5 +77,56 @@ def quarantine_and_republish(
     return quarantine_bad_readings(warehouse)
 
 
+def recover_refused_runs(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Load the arrivals, then save what is valid in the refused runs, and report on their rows."""
+    warehouse = warehouse_with_history(spark, folder, root)
+    _load_any(warehouse, folder)
+    return recover_refused(warehouse).drop("attempt")
+
+
+def publish_shared_tables(
+    spark: SparkSession, folder: str, root: str | None = None, database: str | None = None
+) -> DataFrame:
+    """Take bronze and silver through their life, and report what other clients see at each stage.
+
+    Those read the tables by name if a ``database`` is given, and otherwise from their folders.
+    """
+    warehouse = open_warehouse(spark, root)
+
+    def create() -> None:
+        import_history(warehouse, read_input(spark, folder, "rainfall"))
+        if not warehouse.table("silver").exists:
+            rebuild_silver(warehouse)
+        share_tables(warehouse, database)
+
+    def load() -> None:
+        _load_any(warehouse, folder)
+
+    def refresh() -> None:
+        refresh_silver(warehouse)
+        if database is None:
+            warehouse.revised("silver").fold()
+
+    def quarantine() -> None:
+        quarantine_bad_readings(warehouse)
+
+    def compact() -> None:
+        compact_table(warehouse, "bronze")
+        compact_table(warehouse, "silver")
+
+    reports = []
+    for stage in (create, load, refresh, quarantine, compact):
+        stage()
+        seen = as_others_see(spark, warehouse.root, database)
+        reports.append(checkpoint(seen.select(F.lit(stage.__name__).alias("stage"), "*")))
+    return reduce(DataFrame.union, reports)
+
+
+def _load_any(warehouse: Warehouse, folder: str) -> None:
+    arrivals = read_input(warehouse.spark, folder, "arrivals")
+    if not arrivals.isEmpty():
+        load_batches(warehouse, arrivals)
+
+
 def _silver(warehouse: Warehouse) -> DataFrame:
     return warehouse.read("silver").select("city", "hour_ts", "rainfall_mm")

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hyetal.operators import gate, hourly, intake, readings, rules
+from hyetal.operators import audit, gate, hourly, intake, readings, rules
 from hyetal.plans.validate import validate, validate_last_day
 from hyetal.queries.defaults import CLOCK, open_warehouse
 from hyetal.sources.inputs import read_input
@@ -114,6 +114,12 @@ def live_value_as_of(spark: SparkSession, folder: str) -> DataFrame:
     return readings.latest_as_of(requests, read_input(spark, folder, "rainfall"))
 
 
+def audit_published_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """The period total that each viewer saw, and what it lacked through the gate or lateness."""
+    requests = read_input(spark, folder, "dashboard_requests")
+    return audit.totals_as_shown(requests, read_input(spark, folder, "rainfall"))
+
+
 def _check_arrivals(spark: SparkSession, folder: str, *chosen: rules.Rule) -> DataFrame:
     results = rules.evaluate(read_input(spark, folder, "arrivals"), chosen)
     return results.select("column_name", "element_count", "unexpected_count", "success")

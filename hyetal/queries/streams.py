@@ -58,7 +58,7 @@ def stream_daily_totals(spark: SparkSession, folder: str, root: str | None = Non
     warehouse = open_warehouse(spark, root)
     readings = stream_input(spark, folder, "rainfall")
     daily.start_daily_totals(readings, warehouse, UNTIL_CAUGHT_UP).awaitTermination()
-    return warehouse.read("live_daily").drop("packed_hours", "record_date")
+    return warehouse.read("live_daily").drop("packed_hours", "revision", "record_date")
 
 
 def stream_rain_episodes(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
@@ -66,4 +66,4 @@ def stream_rain_episodes(spark: SparkSession, folder: str, root: str | None = No
     warehouse = open_warehouse(spark, root)
     arrivals = stream_input(spark, folder, "arrivals")
     episodes.start_rain_episodes(arrivals, warehouse, UNTIL_CAUGHT_UP).awaitTermination()
-    return warehouse.read("episodes").drop("last_date")
+    return warehouse.read("episodes").drop("delivery", "last_date")

@@ -1,7 +1,6 @@
-"""Folder listings and small text files, on whichever file system Spark itself would use."""
+"""Folders and small text files, on whichever file system Spark itself would use."""
 
 import uuid
-from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
@@ -13,14 +12,21 @@ class Files:
         self._path = spark._jvm.org.apache.hadoop.fs.Path
         self._system = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def values(self, folder: str, prefix: str) -> list[str]:
-        """What follows ``prefix`` in each name in ``folder`` that starts with it, sorted."""
-        entries = self._list(folder, f"{prefix}*")
-        return [entry.getPath().getName().removeprefix(prefix) for entry in entries]
+    def qualified(self, path: str) -> str:
+        """The path in full, with its scheme."""
+        return self._system.makeQualified(self._path(path)).toString()
 
-    def last_name(self, folder: str, suffix: str) -> str | None:
-        """The greatest name in ``folder`` that ends with ``suffix``."""
-        entries = self._list(folder, f"*{suffix}")
+    def exists(self, path: str) -> bool:
+        """Whether there is a file or folder at ``path``."""
+        return self._system.exists(self._path(path))
+
+    def names(self, folder: str, pattern: str = "*") -> list[str]:
+        """The matching names in ``folder``, sorted; none if it does not exist."""
+        return [entry.getPath().getName() for entry in self._matches(folder, pattern)]
+
+    def last_name(self, folder: str, pattern: str) -> str | None:
+        """The greatest matching name in ``folder``."""
+        entries = self._matches(folder, pattern)
         return entries[-1].getPath().getName() if entries else None
 
     def read(self, file: str) -> str:
@@ -33,15 +39,24 @@ class Files:
 
     def create(self, file: str, text: str) -> None:
         """Make a new file that appears complete or not at all."""
-        draft, target = self._path(f"{file}.{uuid.uuid4().hex}.draft"), self._path(file)
-        stream = self._system.create(draft, False)
+        draft = f"{file}.{uuid.uuid4().hex}.draft"
+        stream = self._system.create(self._path(draft), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self._system.exists(target) or not self._system.rename(draft, target):
-            raise FileExistsError(f"Another job has written {file}; run this one again.")
+        self.move(draft, file)
+
+    def make_folder(self, folder: str) -> None:
+        """Make a folder and its parents, unless it exists."""
+        if not self.exists(folder):
+            self._system.mkdirs(self._path(folder))
+
+    def move(self, source: str, target: str) -> None:
+        """Give a file or folder a path that nothing has yet."""
+        self.make_folder(target.rpartition("/")[0])
+        if self.exists(target) or not self._system.rename(self._path(source), self._path(target)):
+            raise FileExistsError(f"{target} exists already; is another job writing there?")
 
-    def _list(self, folder: str, pattern: str) -> Sequence:
-        """The matching entries, sorted by name; none if the folder does not exist."""
+    def _matches(self, folder: str, pattern: str):
         return self._system.globStatus(self._path(f"{folder}/{pattern}"))

@@ -1,6 +1,7 @@
 """The declared schemas of all inputs, and readers for a folder of ``<table>.parquet``."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 SCHEMAS = {
     "locations": "city STRING, country STRING",
@@ -26,6 +27,7 @@ SCHEMAS = {
         "chosen_day DATE"
     ),
 }
+_WITH_ATTEMPT = f"{SCHEMAS['arrivals']}, attempt INT"
 
 
 def read_parquet(spark: SparkSession, path: str, table: str) -> DataFrame:
@@ -44,13 +46,31 @@ def spread(scan: DataFrame, unique_column: str) -> DataFrame:
     return scan.repartition(cores, unique_column) if is_narrow else scan
 
 
-def stream_parquet(spark: SparkSession, path: str, table: str) -> DataFrame:
+def read_arrivals(spark: SparkSession, path: str) -> DataFrame:
+    """Parquet files of arrivals, with the ``attempt`` that a corrected run may carry."""
+    return spark.read.schema(_WITH_ATTEMPT).parquet(path)
+
+
+def file_stream(spark: SparkSession, max_bytes: int | None = None) -> DataStreamReader:
+    """A reader that takes every new file, however old its time stamp.
+
+    By default Spark passes over files a week older than the newest, and moving a file keeps its
+    time. With ``max_bytes``, a trigger takes about that much, oldest files first.
+    """
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    return reader.option("maxBytesPerTrigger", max_bytes) if max_bytes else reader
+
+
+def stream_parquet(
+    spark: SparkSession, path: str, table: str, max_bytes: int | None = None
+) -> DataFrame:
     """A stream of the Parquet files that appear in or below ``path``.
 
-    A trigger takes every file that is there, so a run stays whole if its producer moves it in as
-    one file or one folder.
+    A run stays whole if its producer moves it in as one file or, without ``max_bytes``, as one
+    folder. Arrivals come with their ``attempt``, null where a file has none.
     """
-    return spark.readStream.schema(SCHEMAS[table]).option("recursiveFileLookup", True).parquet(path)
+    schema = _WITH_ATTEMPT if table == "arrivals" else SCHEMAS[table]
+    return file_stream(spark, max_bytes).schema(schema).parquet(path, recursiveFileLookup=True)
 
 
 def read_input(spark: SparkSession, folder: str, table: str) -> DataFrame:

@@ -3,32 +3,50 @@
 Files are taken whole, so indented and one-line documents can lie side by side.
 """
 
+from collections.abc import Iterator
+from urllib.parse import quote
+
+import pyarrow as pa
+from pyarrow.fs import FileSelector, FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hyetal.sources.files import Files
+from hyetal.sources.inputs import file_stream
+
 _WHOLE_FILES = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
-_PATTERN = "*.json"
+_SUFFIX = ".json"
 
 
 def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per file.
-
-    Spark's scans pass over files of no bytes. Those are added from the scan's own listing, with
-    empty content and without a time, so that every file is accounted for.
-    """
-    files = spark.read.format("binaryFile").load(folder, pathGlobFilter=_PATTERN)
-    listed = spark.createDataFrame([(uri,) for uri in files.inputFiles()], "uri STRING")
-    encoded_name = F.replace(F.substring_index("uri", "/", -1), F.lit("+"), F.lit("%2B"))
-    names = listed.select(F.url_decode(encoded_name).alias("file_name"))
-    rows = _as_rows(files)
-    empty = names.join(rows, "file_name", "left_anti").withColumn("content", F.lit(""))
-    return rows.unionByName(empty, allowMissingColumns=True)
-
-
-def stream_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per file that appears, however old its time stamp. Files of no bytes give none."""
-    reader = spark.readStream.format("binaryFile").schema(_WHOLE_FILES)
-    return _as_rows(reader.load(folder, pathGlobFilter=_PATTERN, maxFileAge="36500d"))
+    """One row per file, empty ones included."""
+    files = spark.read.format("binaryFile").load(folder, pathGlobFilter=f"*{_SUFFIX}")
+    return _as_rows(files).unionByName(empty_files(spark, folder))
+
+
+def stream_landing_folder(
+    spark: SparkSession, folder: str, max_bytes: int | None = None
+) -> DataFrame:
+    """One row per file that appears. One of no bytes starts a trigger, but gives no row."""
+    reader = file_stream(spark, max_bytes).format("binaryFile").schema(_WHOLE_FILES)
+    return _as_rows(reader.load(folder, pathGlobFilter=f"*{_SUFFIX}"))
+
+
+def empty_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The files of no bytes, which Spark's scans pass over. An executor lists them with Arrow."""
+    address = quote(Files(spark, folder).qualified(folder), safe=":/@")
+
+    def list_empty(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, path = FileSystem.from_uri(address)
+        listed = system.get_file_info(FileSelector(path))
+        empty = [file for file in listed if file.size == 0 and file.path.endswith(_SUFFIX)]
+        if empty := [file for file in empty if not file.base_name.startswith(("_", "."))]:
+            names, times = [file.base_name for file in empty], [file.mtime for file in empty]
+            yield pa.record_batch({"file_name": names, "modified_at": times})
+
+    listing = spark.range(0, 1, numPartitions=1)
+    found = listing.mapInArrow(list_empty, "file_name STRING, modified_at TIMESTAMP")
+    return found.withColumn("content", F.lit(""))
 
 
 def _as_rows(files: DataFrame) -> DataFrame:

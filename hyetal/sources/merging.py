@@ -1,61 +1,72 @@
-"""Keyed reads and writes on stored tables. Repeating a write leaves the table as it was."""
+"""Keyed reads and writes on tables. Repeating a write leaves the table as it was."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hyetal.operators.joins import broadcast_if_small, is_small, narrow_to
+from hyetal.operators import joins
 from hyetal.session import checkpoint_with
-from hyetal.sources.stored import StoredTable
+from hyetal.sources.tables import Layout, Table
 
 
-def read_candidates(table: StoredTable, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The stored rows that may share a key with ``rows``, ready to be joined with them.
+@dataclass(frozen=True)
+class Batch:
+    """Rows on their way into a table: computed once and counted, with their partitions."""
 
-    Only the partitions that ``rows`` fall in are read. A batch has most of its rows on a day or
-    two, and a thin tail of late ones over many older days. As much of that tail as may be
-    broadcast filters its days during the scan, so that those days are never shuffled.
-    """
-    by = table.layout.partitioning
-    per_partition = rows.groupBy(by.column().alias(by.name)).count()
-    counts = dict(per_partition.select(F.col(by.name).cast("string"), "count").collect())
-    thinnest_first = sorted(counts, key=counts.get)
-    thin_count = sum(map(is_small, accumulate(map(counts.get, thinnest_first))))
-    thin, thick = thinnest_first[:thin_count], thinnest_first[thin_count:]
+    rows: DataFrame
+    count: int
+    partitions: list[str]
 
-    tail = rows.where(~by.value().isin(thick))
-    matches = narrow_to(table.read(thin), tail, key, sum(map(counts.get, thin)))
-    return table.read(thick).unionByName(matches)
+    @classmethod
+    def of(cls, rows: DataFrame, layout: Layout) -> "Batch":
+        """Checkpoint ``rows``, and take the figures in the same pass."""
+        partition = layout.partitioning.value() if layout.partitioning else F.lit("")
+        partitions = F.collect_set(partition)
+        rows, figures = checkpoint_with(rows, count=F.count("*"), partitions=partitions)
+        return cls(rows, **figures)
 
+    def candidates(self, table: Table, key: Sequence[str]) -> DataFrame:
+        """The stored rows that may share a key with these, ready to be joined with them.
 
-def append_missing(table: StoredTable, rows: DataFrame, key: Sequence[str]) -> None:
-    """Append the rows whose key the table does not hold yet."""
+        Only the batch's partitions are read, and they are sifted by its keys during the scan. A
+        batch has most of its rows on a day or two, and a thin tail of late ones over many older
+        days. If its keys would overfill the filter, the fullest days go without, so that the
+        others are still never shuffled whole.
+        """
+        capacity = joins.BLOOM_WORDS * joins.BLOOM_KEYS_PER_WORD
+        if self.count <= capacity:
+            return joins.sift(table.read(self.partitions), self.rows, key, self.count)
+
+        partition = table.layout.partitioning.value()
+        counts = dict(self.rows.groupBy(partition).count().collect())
+        thinnest_first = sorted(counts, key=counts.get)
+        fitting = sum(total <= capacity for total in accumulate(map(counts.get, thinnest_first)))
+        thin, thick = thinnest_first[:fitting], thinnest_first[fitting:]
+        tail = self.rows.where(~partition.isin(thick))
+        matches = joins.sift(table.read(thin), tail, key, sum(map(counts.get, thin)))
+        return table.read(thick).unionByName(matches)
+
+
+def append_missing(table: Table, rows: DataFrame, key: Sequence[str]) -> None:
+    """Append the rows whose key the table does not hold yet. Nulls in a key are equal."""
     if table.exists:
-        rows, count, partitions = _staged(table, rows)
-        if not count:
-            return
-        rows = rows.join(table.read(partitions).select(*key).distinct(), list(key), "left_anti")
+        batch = Batch.of(rows, table.layout)
+        stored = table.read(batch.partitions).select(*key).distinct().alias("stored")
+        same_key = [F.col(f"new.{name}").eqNullSafe(F.col(f"stored.{name}")) for name in key]
+        rows = batch.rows.alias("new").join(stored, same_key, "left_anti")
     table.append(rows)
 
 
-def upsert(table: StoredTable, rows: DataFrame, key: Sequence[str]) -> None:
+def upsert(table: Table, rows: DataFrame, key: Sequence[str]) -> None:
     """Put rows in place of the stored rows with the same key, in the partitions they fall in."""
     if not table.exists:
         table.append(rows)
         return
-    rows, count, partitions = _staged(table, rows)
-    if count:
-        changed = broadcast_if_small(rows.select(*key).distinct(), count)
-        kept = table.read(partitions).join(changed, list(key), "left_anti")
-        table.replace(kept.unionByName(rows, allowMissingColumns=True), partitions)
-
-
-def _staged(table: StoredTable, rows: DataFrame) -> tuple[DataFrame, int, list[str]]:
-    """Checkpoint ``rows``, count them and find the table's partitions that they fall in."""
-    by = table.layout.partitioning
-    rows, figures = checkpoint_with(
-        rows, count=F.count("*"), partitions=F.collect_set(by.value() if by else F.lit(""))
-    )
-    return rows, figures["count"], figures["partitions"]
+    batch = Batch.of(rows, table.layout)
+    if batch.count:
+        changed = joins.broadcast_if_small(batch.rows.select(*key).distinct(), batch.count)
+        kept = table.read(batch.partitions).join(changed, list(key), "left_anti")
+        table.replace(kept.unionByName(batch.rows, allowMissingColumns=True), batch.partitions)

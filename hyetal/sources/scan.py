@@ -1,6 +1,7 @@
-"""Read stored readings from wherever they are kept."""
+"""Read stored readings and hourly values from wherever they are kept."""
 
 from collections.abc import Mapping
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,54 +9,99 @@ from pyspark.sql.types import StructType, TimestampNTZType
 
 from hyetal.functions.utc import DayRange
 from hyetal.operators.readings import in_days, of_city
-from hyetal.sources.inputs import SCHEMAS, read_parquet
-from hyetal.sources.stored import StoredTable
-from hyetal.sources.warehouse import LAYOUTS, read_dates
+from hyetal.sources.inputs import SCHEMAS
+from hyetal.sources.warehouse import Warehouse, read_dates
 
 # A database is read over one connection per day of the range, but no more than this.
 MAX_CONNECTIONS = 16
 
 
+class Shared(NamedTuple):
+    """A table as other systems know it, its folder in a warehouse, and its time column."""
+
+    name: str
+    schema: str
+    folder: str
+    time: str
+
+
+BRONZE = Shared("rainfall", SCHEMAS["rainfall"], "bronze", "record_ts")
+SILVER = Shared(
+    "mv_rainfall_hourly",
+    "city STRING, hour_ts TIMESTAMP, rainfall_mm DECIMAL(6,2)",
+    "silver",
+    "hour_ts",
+)
+
+
 def scan_readings(
     spark: SparkSession,
     source: str,
-    days: DayRange,
+    days: DayRange | None = None,
     city: str | None = None,
     jdbc_options: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """The bronze rows of ``days``, for one city or for all.
+    """The bronze rows of some or all days, for one city or for all.
 
     ``source`` is a ``jdbc:`` URL, a path (it holds a slash) or else a table name. The path may be
     plain Parquet or a warehouse's bronze folder. In a database the table is ``rainfall`` unless
     ``jdbc_options`` name another ``dbtable``. The city and the days travel as typed values, never
     as SQL text, and are pushed down to the source.
     """
+    return _scan(spark, BRONZE, source, days, city, jdbc_options or {})
+
+
+def scan_hourly(
+    spark: SparkSession,
+    source: str,
+    days: DayRange | None = None,
+    city: str | None = None,
+    jdbc_options: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """Like ``scan_readings`` for silver, whose table in a database is ``mv_rainfall_hourly``."""
+    return _scan(spark, SILVER, source, days, city, jdbc_options or {})
+
+
+def _scan(
+    spark: SparkSession,
+    table: Shared,
+    source: str,
+    days: DayRange | None,
+    city: str | None,
+    jdbc_options: Mapping[str, str],
+) -> DataFrame:
     if source.startswith("jdbc:"):
-        rows = _read_database(spark, source, days, city, jdbc_options or {})
+        rows = _read_database(spark, table, days, city, {"url": source, **jdbc_options})
     elif "/" in source:
-        rows = of_city(_read_folder(spark, source, days), city)
+        rows = of_city(_read_folder(spark, table, source, days), city)
     else:
         rows = of_city(spark.table(source), city)
 
-    rows = in_days(_with_utc_instants(rows), days)
-    fields = StructType.fromDDL(SCHEMAS["rainfall"])
+    rows = _with_utc_instants(rows)
+    if days:
+        rows = in_days(rows, days, table.time)
+    fields = StructType.fromDDL(table.schema)
     return rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in fields])
 
 
-def _read_folder(spark: SparkSession, path: str, days: DayRange) -> DataFrame:
-    bronze = StoredTable(spark, path, LAYOUTS["bronze"])
-    if bronze.exists:
-        return read_dates(bronze, days.start, days.end)
-    return read_parquet(spark, path, "rainfall")
+def _read_folder(spark: SparkSession, table: Shared, path: str, days: DayRange | None) -> DataFrame:
+    root, _, folder = path.rstrip("/").rpartition("/")
+    if folder == table.folder and (stored := Warehouse(spark, root).source(folder)).partitions():
+        return read_dates(stored, days.start, days.end) if days else stored.read()
+    return spark.read.schema(table.schema).parquet(path)
 
 
 def _read_database(
-    spark: SparkSession, url: str, days: DayRange, city: str | None, options: Mapping[str, str]
+    spark: SparkSession,
+    table: Shared,
+    days: DayRange | None,
+    city: str | None,
+    options: Mapping[str, str],
 ) -> DataFrame:
-    reader = spark.read.format("jdbc").options(url=url, dbtable="rainfall", fetchsize=10_000)
-    if days.end > days.start:
+    reader = spark.read.format("jdbc").options(dbtable=table.name, fetchsize=10_000)
+    if days and days.end > days.start:
         reader = reader.options(
-            partitionColumn="record_ts",
+            partitionColumn=table.time,
             lowerBound=f"{days.start} 00:00:00",
             upperBound=f"{days.end} 23:59:59",
             numPartitions=min((days.end - days.start).days + 1, MAX_CONNECTIONS),

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from hyetal.functions import utc
 from hyetal.sources.inputs import SCHEMAS
-from hyetal.sources.stored import Layout, Partitioning, StoredTable
+from hyetal.sources.revised import RevisedTable
+from hyetal.sources.tables import Layout, Partitioning, Table
 
 
 def run_hour(run_ts: datetime) -> str:
@@ -31,6 +32,13 @@ _RULE_COUNTS = (
     "element_count BIGINT, null_city BIGINT, null_time BIGINT, null_rain BIGINT, "
     "too_early BIGINT, out_of_range BIGINT"
 )
+_SET_ASIDE = Layout(f"{SCHEMAS['arrivals']}, attempt INT, reject_reason STRING", BY_RUN_DATE)
+_DAILY = Layout(
+    "city STRING, day DATE, hours_with_data BIGINT, total_mm DECIMAL(16,2), day_type STRING, "
+    "packed_hours ARRAY<BIGINT>, revision INT",
+    Partitioning("record_date", "DATE", "day", F.col),
+    ("city",),
+)
 
 LAYOUTS = {
     # What the weather service answered, unparsed.
@@ -52,8 +60,11 @@ LAYOUTS = {
     "bronze": Layout(f"{SCHEMAS['rainfall']}, attempt INT", BY_RECORD_DATE, ("city", "record_ts")),
     # The published hourly values. ``record_ts`` lets a late reading be merged in without bronze.
     "silver": Layout(_HOURLY.format(6), BY_HOUR_DATE, ("city", "hour_ts")),
-    # Every row of the batches that broke a constraint.
-    "refused": Layout(f"{SCHEMAS['arrivals']}, attempt INT, reject_reason STRING", BY_RUN_DATE),
+    # Late readings that have taken over an hour of silver, until compaction folds them in.
+    "silver_revisions": Layout(_HOURLY.format(6), BY_HOUR_DATE, ("city", "hour_ts")),
+    # Every row of the batches that broke a constraint, and those of them that no recovery can load.
+    "refused": _SET_ASIDE,
+    "invalid_arrivals": _SET_ASIDE,
     # Landing files that gave no reading.
     "skipped_files": Layout("file_name STRING, modified_at TIMESTAMP, skip_reason STRING"),
     # Readings that were taken out of bronze because they break a quality rule.
@@ -73,7 +84,8 @@ LAYOUTS = {
     # What each batch did to bronze and silver in the gated pipeline.
     "run_log": Layout(
         "run_ts TIMESTAMP, attempt INT, outcome STRING, attempted BIGINT, inserted BIGINT, "
-        "checked BIGINT, unexpected BIGINT, silver_rows BIGINT, silver_mm DECIMAL(16,2)",
+        "checked BIGINT, unexpected BIGINT, silver_rows BIGINT, silver_mm DECIMAL(16,2), "
+        "cleared_id BIGINT",
         BY_RUN_DATE,
     ),
     # The dashboard's headline figures.
@@ -89,30 +101,33 @@ LAYOUTS = {
     ),
     "live_hourly": Layout(_HOURLY.format(8), BY_HOUR_DATE, ("city", "hour_ts")),
     "live_quality_blocks": Layout(
-        f"run_hour TIMESTAMP, block BIGINT, {_RULE_COUNTS}",
+        f"run_hour TIMESTAMP, run_ts TIMESTAMP, attempt INT, block BIGINT, {_RULE_COUNTS}",
         Partitioning("hour", "STRING", "run_hour", _hour_label),
     ),
     "live_quality": Layout(
         f"run_hour TIMESTAMP, {_RULE_COUNTS}, success BOOLEAN",
         Partitioning("run_date", "DATE", "run_hour", utc.day_of),
     ),
-    "live_daily": Layout(
-        "city STRING, day DATE, hours_with_data BIGINT, total_mm DECIMAL(16,2), day_type STRING, "
-        "packed_hours ARRAY<BIGINT>",
-        Partitioning("record_date", "DATE", "day", F.col),
-        ("city",),
-    ),
+    "live_daily": _DAILY,
+    "live_daily_revisions": _DAILY,
     "episode_readings": Layout(
-        "city STRING, record_ts TIMESTAMP, rainfall_mm DECIMAL(8,2)", BY_RECORD_DATE
+        "city STRING, record_ts TIMESTAMP, rainfall_mm DECIMAL(8,2), delivery BIGINT",
+        BY_RECORD_DATE,
     ),
     "episodes": Layout(
         "city STRING, first_ts TIMESTAMP, last_ts TIMESTAMP, wet_readings BIGINT, "
-        "peak_mm DECIMAL(6,2)",
+        "peak_mm DECIMAL(6,2), delivery BIGINT",
         Partitioning("last_date", "DATE", "last_ts", utc.day_of),
         ("city", "first_ts"),
     ),
 }
 
+# The tables whose rows are revised: their key, and what is least in a key's newest version.
+REVISED = {
+    "silver": (("city", "hour_ts"), "record_ts"),
+    "live_daily": (("city", "day"), "-revision"),
+}
+
 
 @dataclass(frozen=True)
 class Warehouse:
@@ -121,16 +136,32 @@ class Warehouse:
     spark: SparkSession
     root: str
 
-    def table(self, name: str) -> StoredTable:
-        """Open the newest version of one of the tables in ``LAYOUTS``."""
-        return StoredTable(self.spark, f"{self.root}/{name}", LAYOUTS[name])
+    def table(self, name: str) -> Table:
+        """One of the tables in ``LAYOUTS`` for its writer, with a stopped replacement finished."""
+        table = self._folder(name)
+        table.finish_replacing()
+        return table
+
+    def revised(self, name: str) -> RevisedTable:
+        """One of the tables in ``REVISED`` for its writer, together with its revisions."""
+        return RevisedTable(self.table(name), self.table(f"{name}_revisions"), *REVISED[name])
+
+    def source(self, name: str) -> Table | RevisedTable:
+        """A table for reading only, which is safe beside its writer."""
+        table = self._folder(name)
+        if name in REVISED:
+            return RevisedTable(table, self._folder(f"{name}_revisions"), *REVISED[name])
+        return table
 
     def read(self, name: str) -> DataFrame:
-        """All rows that a table holds now."""
-        return self.table(name).read()
+        """All rows that a table holds now, with their revisions applied."""
+        return self.source(name).read()
+
+    def _folder(self, name: str) -> Table:
+        return Table(self.spark, f"{self.root}/{name}", LAYOUTS[name])
 
 
-def read_dates(table: StoredTable, first: date, last: date = date.max) -> DataFrame:
+def read_dates(table: Table | RevisedTable, first: date, last: date = date.max) -> DataFrame:
     """At least the rows from ``first`` to ``last`` of a table that is partitioned by date.
 
     Years beyond four digits are written with a sign and do not sort as text, so such partitions

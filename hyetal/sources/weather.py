@@ -1,8 +1,10 @@
 """Connections to the weather service. Any object with an ``answer`` method can stand in."""
 
 import os
+import time
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from http import HTTPStatus
 from http.client import HTTPException
 from typing import Protocol
 from urllib.error import HTTPError
@@ -19,6 +21,8 @@ from hyetal.operators.responses import ASKING_ORDER
 # How long a request may take, and the units in which the service is asked to answer.
 TIMEOUT_SECONDS = 10
 UNITS = "metric"
+# How long a task waits before asking again, each time the service says that it asks too often.
+BACKOFF_SECONDS = (1, 4, 16)
 
 
 class WeatherService(Protocol):
@@ -50,6 +54,7 @@ class HttpWeatherService:
     key_variable: str = "WEATHER_API_KEY"
     connections: int = 8
     get: Callable[[str, float], tuple[int, str]] = http_get
+    pause: Callable[[float], None] = time.sleep
 
     def answer(self, places: DataFrame) -> DataFrame:
         """Ask once per row and action. Store the result before using it twice."""
@@ -66,6 +71,15 @@ class HttpWeatherService:
             yield batch.assign(http_status=statuses, body=[body for _, body in answers])
 
     def _ask(self, place: str, key: str) -> tuple[int | None, str | None]:
+        status, body = self._ask_once(place, key)
+        for seconds in BACKOFF_SECONDS:
+            if status != HTTPStatus.TOO_MANY_REQUESTS:
+                break
+            self.pause(seconds)
+            status, body = self._ask_once(place, key)
+        return status, body
+
+    def _ask_once(self, place: str, key: str) -> tuple[int | None, str | None]:
         query = urlencode({"q": place, "appid": key, "units": UNITS})
         try:
             status, body = self.get(f"{self.url}?{query}", TIMEOUT_SECONDS)

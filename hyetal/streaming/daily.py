@@ -1,25 +1,26 @@
 """Daily totals that follow a stream of bronze rows.
 
 A reading may replace an hour however late it comes, so no day could ever leave a state store.
-Instead each stored day carries the up to 24 readings behind its total, and a trigger merges its
-own readings into the days that they fall in.
+Instead each stored day carries the up to 24 readings behind its total. A trigger merges its own
+readings into the days that they fall in, and writes only the days that this changes.
 """
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hyetal.functions import rain
+from hyetal.operators.intake import READING
 from hyetal.operators.packed_days import merge_days, totals_per_day
-from hyetal.session import checkpoint
-from hyetal.sources.merging import read_candidates, upsert
-from hyetal.sources.warehouse import Warehouse
+from hyetal.session import checkpoint_with
+from hyetal.sources.files import Files
+from hyetal.sources.inputs import SCHEMAS, file_stream
+from hyetal.sources.merging import Batch
+from hyetal.sources.warehouse import BY_RECORD_DATE, Warehouse
 from hyetal.streaming.runner import EVERY_TEN_MINUTES, Trigger, start
 
-_DAY_KEY = ["city", "day"]
-
 
 def start_daily_totals(
     readings: DataFrame, warehouse: Warehouse, trigger: Trigger = EVERY_TEN_MINUTES
@@ -28,10 +29,66 @@ def start_daily_totals(
     return start(readings, warehouse, "live_daily", partial(update_days, warehouse), trigger)
 
 
+def follow_bronze(warehouse: Warehouse, trigger: Trigger = EVERY_TEN_MINUTES) -> StreamingQuery:
+    """Keep ``live_daily`` equal to the totals of the warehouse's own bronze.
+
+    A load shows once it is committed, and compacted rows change nothing when they come again. The
+    quarantine table is followed too, and a date that loses readings to it is summed anew.
+    """
+
+    def rows_of(name: str) -> DataFrame:
+        path = warehouse.source(name).path
+        Files(warehouse.spark, path).make_folder(path)
+        # A file that is replaced before its turn has its rows in a newer one.
+        reader = file_stream(warehouse.spark).option("ignoreMissingFiles", True)
+        rows = reader.schema(SCHEMAS["rainfall"]).parquet(path, recursiveFileLookup=True)
+        return rows.select(*READING, F.lit(name == "quarantine").alias("removed"))
+
+    def update(batch: DataFrame) -> None:
+        removals = F.collect_set(F.when(F.col("removed"), BY_RECORD_DATE.value()))
+        batch, figures = checkpoint_with(batch, dates=removals)
+        update_days(warehouse, batch.where(~BY_RECORD_DATE.value().isin(figures["dates"])))
+        if figures["dates"]:
+            _sum_anew(warehouse, figures["dates"])
+
+    changes = rows_of("bronze").union(rows_of("quarantine"))
+    return start(changes, warehouse, "live_daily_of_bronze", update, trigger)
+
+
 def update_days(warehouse: Warehouse, readings: DataFrame) -> None:
-    """Upsert the days that ``readings`` fall in. Readings that were seen before change nothing."""
-    table = warehouse.table("live_daily")
-    fresh = checkpoint(totals_per_day(readings).select(*_DAY_KEY, "packed_hours"))
-    known = read_candidates(table, fresh, _DAY_KEY).select(*fresh.columns)
-    changed = merge_days(fresh.unionByName(known))
-    upsert(table, changed.withColumn("day_type", rain.day_type(F.col("total_mm"))), _DAY_KEY)
+    """Upsert the days that ``readings`` change. Readings that were seen before change nothing."""
+    table = warehouse.revised("live_daily")
+    fresh = Batch.of(totals_per_day(readings).select(*table.key, "packed_hours"), table.base.layout)
+    versions = fresh.rows.unionByName(table.candidates(fresh), allowMissingColumns=True)
+    merged = merge_days(
+        versions,
+        revision=F.coalesce(F.max("revision") + 1, F.lit(0)),
+        before=F.max(F.when(F.col("revision").isNotNull(), _content())),
+    )
+    is_new = F.col("revision") == 0
+    changed, figures = checkpoint_with(
+        _labelled(merged.where(is_new | (F.col("before") != _content()))),
+        new=F.count_if(is_new),
+        revised=F.count_if(~is_new),
+    )
+    if figures["new"]:
+        table.base.append(changed.where(is_new))
+    if figures["revised"]:
+        table.revisions.append(changed.where(~is_new))
+
+
+def _sum_anew(warehouse: Warehouse, dates: list[str]) -> None:
+    """A reading is copied to the quarantine before it leaves bronze, so it may be in both."""
+    held = warehouse.source("bronze").read(dates)
+    held = held.join(warehouse.read("quarantine"), "id", "left_anti")
+    table = warehouse.revised("live_daily")
+    table.base.replace(_labelled(totals_per_day(held)).withColumn("revision", F.lit(0)), dates)
+    table.revisions.clear(dates)
+
+
+def _content() -> Column:
+    return F.xxhash64(F.col("packed_hours").cast("string"))
+
+
+def _labelled(days: DataFrame) -> DataFrame:
+    return days.withColumn("day_type", rain.day_type(F.col("total_mm")))

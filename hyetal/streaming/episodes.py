@@ -9,11 +9,13 @@ from datetime import date, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hyetal.operators import intake
 from hyetal.operators.episodes import episode_pieces, join_pieces
 from hyetal.plans.load import unseen_readings
+from hyetal.sources.merging import Batch
 from hyetal.sources.warehouse import Warehouse
 from hyetal.streaming.runner import EVERY_TEN_MINUTES, Trigger, start
 
@@ -29,17 +31,23 @@ def start_rain_episodes(
 def update_episodes(warehouse: Warehouse, arrivals: DataFrame) -> None:
     """Count each key's first value towards the episodes, exactly once.
 
-    New keys are first recorded in ``episode_readings``. The episodes remember which version of
-    that table they include, so a stop between the two writes is made up for by the next call.
+    New keys are first recorded in ``episode_readings`` under the next ``delivery`` number. Episodes
+    carry the last delivery that they include, so a trigger that is repeated after a stop between
+    the two writes finds its readings again, and one repeated after both finds none.
     """
     seen, episodes = warehouse.table("episode_readings"), warehouse.table("episodes")
-    seen.append(unseen_readings(seen, arrivals, intake.ARRIVAL_ORDER))
-
-    since = episodes.marks.get("readings_version", 0)
-    if new_dates := seen.partitions(since):
-        # An episode that ended before the eve of the earliest new reading is out of its reach.
-        eve = (date.fromisoformat(new_dates[0]) - timedelta(days=1)).isoformat()
-        open_dates = [day for day in episodes.partitions() if day >= eve]
-        pieces = episodes.read(open_dates).drop("last_date")
-        pieces = pieces.unionByName(episode_pieces(seen.read(since=since)))
-        episodes.replace(join_pieces(pieces), open_dates, readings_version=seen.version)
+    batch = Batch.of(arrivals, seen.layout)
+    if not batch.count:
+        return
+    (included,) = episodes.read(episodes.partitions()[-1:]).agg(F.max("delivery")).first()
+    delivery = F.lit((included or 0) + 1)
+    new = unseen_readings(seen, batch.rows, intake.ARRIVAL_ORDER)
+    seen.append(new.withColumn("delivery", delivery))
+
+    # An episode that ended before the eve of the earliest new reading is out of its reach.
+    eve = (date.fromisoformat(min(batch.partitions)) - timedelta(days=1)).isoformat()
+    open_dates = [day for day in episodes.partitions() if day >= eve]
+    uncounted = seen.read(batch.partitions).where(F.col("delivery") == delivery)
+    pieces = episodes.read(open_dates).drop("last_date", "delivery")
+    joined = join_pieces(pieces.unionByName(episode_pieces(uncounted)))
+    episodes.replace(joined.withColumn("delivery", delivery), open_dates)

@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 from hyetal.plans.ingest import ingest, publish_due
 from hyetal.plans.replay import load_landing_files
 from hyetal.sources.inputs import spread
+from hyetal.sources.landing_folder import empty_files, stream_landing_folder
 from hyetal.sources.warehouse import Warehouse
 from hyetal.streaming.runner import EVERY_TEN_MINUTES, Trigger, start
 
@@ -34,3 +35,20 @@ def start_landing_load(
         load_landing_files(warehouse, spread(batch, "file_name"), locations)
 
     return start(files, warehouse, "landing_load", load, trigger)
+
+
+def watch_landing_folder(
+    folder: str,
+    locations: DataFrame,
+    warehouse: Warehouse,
+    trigger: Trigger = EVERY_TEN_MINUTES,
+    max_bytes: int | None = None,
+) -> StreamingQuery:
+    """``start_landing_load`` on a folder of JSON files, whose empty ones are set aside too."""
+
+    def load(batch: DataFrame) -> None:
+        files = batch.unionByName(empty_files(batch.sparkSession, folder))
+        load_landing_files(warehouse, files, locations)
+
+    files = stream_landing_folder(warehouse.spark, folder, max_bytes)
+    return start(files, warehouse, "landing_load", load, trigger)

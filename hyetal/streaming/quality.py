@@ -2,7 +2,8 @@
 
 A repeated row must count once. Streaming de-duplication would keep state for every row and send
 all copies of one row to the same task. Instead each row sets a bit, chosen by its ``arrival_seq``,
-in the words of its block: copies fold together before the shuffle, and 64 rows share one state row.
+in the words of its block: copies fold together before the shuffle, and 64 rows share one word.
+The words are stored and merged by ``bit_or``, so there is no watermark and no row is ever too late.
 """
 
 from functools import partial
@@ -11,14 +12,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from hyetal.operators import rules
-from hyetal.sources.merging import upsert
+from hyetal.functions import utc
+from hyetal.operators import intake, rules
+from hyetal.operators.intake import BATCH
+from hyetal.sources.merging import Batch, upsert
 from hyetal.sources.warehouse import Warehouse
 from hyetal.streaming.runner import EVERY_TEN_MINUTES, Trigger, start
 
-# An hour leaves the state once runs this long after its end have come.
-RETRY_HORIZON = "1 hour"
-
 RULE_COUNTERS = {
     "null_city": rules.HAS_CITY,
     "null_time": rules.HAS_TIME,
@@ -31,31 +31,31 @@ RULE_COUNTERS = {
 def start_quality_counts(
     arrivals: DataFrame, warehouse: Warehouse, trigger: Trigger = EVERY_TEN_MINUTES
 ) -> StreamingQuery:
-    """Keep each hour's counts and verdict in ``live_quality``. Runs must come in order."""
-    block = F.expr("shiftright(arrival_seq, 6) AS block")
+    """Keep each hour's counts and verdict in ``live_quality``, in whatever order runs come."""
+    return start(arrivals, warehouse, "live_quality", partial(update_counts, warehouse), trigger)
+
+
+def update_counts(warehouse: Warehouse, arrivals: DataFrame) -> None:
+    """Add the bits of ``arrivals`` to the stored words, and count the hours they fall in anew."""
     bit = F.expr("shiftleft(1L, int(arrival_seq & 63))")
     conditions = {"element_count": F.lit(True)}
     conditions |= {name: rule.broken() for name, rule in RULE_COUNTERS.items()}
-    counts = [
-        F.bit_count(F.bit_or(F.when(condition, bit).otherwise(0))).alias(name)
-        for name, condition in conditions.items()
-    ]
-    blocks = (
-        arrivals.withWatermark("run_ts", RETRY_HORIZON)
-        .groupBy(F.window("run_ts", "1 hour"), block)
-        .agg(*counts)
-        .select(F.col("window.start").alias("run_hour"), "block", *conditions)
+    bits = intake.check_constraints(arrivals).select(
+        utc.hour_start("run_ts").alias("run_hour"),
+        *BATCH,
+        F.shiftright("arrival_seq", 6).alias("block"),
+        *[F.when(met, bit).otherwise(0).alias(name) for name, met in conditions.items()],
     )
-    return start(blocks, warehouse, "live_quality", partial(_store_counts, warehouse), trigger)
 
+    def merged(words: DataFrame) -> DataFrame:
+        per_block = words.groupBy("run_hour", *BATCH, "block")
+        return per_block.agg(*[F.bit_or(name).alias(name) for name in conditions])
 
-def _store_counts(warehouse: Warehouse, changed_blocks: DataFrame) -> None:
-    """Upsert the changed blocks, then sum up the hours whose blocks are newer than their counts."""
-    blocks, results = warehouse.table("live_quality_blocks"), warehouse.table("live_quality")
-    upsert(blocks, changed_blocks, ["run_hour", "block"])
-    if changed_hours := blocks.partitions(since=results.marks.get("blocks_version", 0)):
-        sums = [F.sum(name).alias(name) for name in ("element_count", *RULE_COUNTERS)]
-        hours = blocks.read(changed_hours).groupBy("run_hour").agg(*sums)
+    blocks = warehouse.table("live_quality_blocks")
+    batch = Batch.of(merged(bits), blocks.layout)
+    if batch.count:
+        blocks.append(batch.rows)
+        counts = [F.sum(F.bit_count(name)).alias(name) for name in conditions]
+        hours = merged(blocks.read(batch.partitions)).groupBy("run_hour").agg(*counts)
         success = sum(map(F.col, RULE_COUNTERS)) == 0
-        upsert(results, hours.withColumn("success", success), ["run_hour"])
-        results.mark(blocks_version=blocks.version)
+        upsert(warehouse.table("live_quality"), hours.withColumn("success", success), ["run_hour"])

@@ -25,6 +25,10 @@ PLACES = [
 CITIES = [f"{name},{country}" for name, country in PLACES] + ["", "No comma", "#two\r\nlines,XA"]
 GOOD_AMOUNTS = [0, 0, 0, 0, 0.01, 0.5, 0.5, 2.25, 500]
 BAD_AMOUNTS = [-0.5, -0.01, 500.01, 9999.99]
+POSITIONS = [
+    {"lat": lat, "lon": lon}
+    for lat, lon in [(0, 180), (0.5, -179.9), (90, 0), (89.99, 77), (-45, 3), (-45, 3), (91, 0)]
+] + [{"lat": "1", "lon": 1}, None]
 SNAPSHOT = at("07-31 18:00")
 FIRST_POLL = at("08-04 23:00")
 
@@ -128,6 +132,7 @@ def _responses(random: Random) -> list[tuple]:
                 dt = int((run_ts - _delay(random)).timestamp())
                 zone = random.choice([0, 19800, -50400, 50401, "UTC", 1.5])
                 body = {"sys": {"dt": 1}, "dt": dt, "rain": random.choice(rains), "timezone": zone}
+                body["coord"] = POSITIONS[(run + len(answers)) % len(POSITIONS)]
                 answers.append((*place, 200, json.dumps(body, indent=random.choice([None, 2]))))
             if run < len(failures) and attempt == 1:
                 answers.append((*random.choice(PLACES), *failures[run]))

@@ -53,5 +53,5 @@ def stored_state(warehouse: Warehouse) -> dict[str, list[tuple]]:
     return {
         "bronze": tuples(warehouse.read("bronze"), "city", "record_ts", "rainfall_mm"),
         "silver": tuples(warehouse.read("silver"), "city", "hour_ts", "rainfall_mm"),
-        "run_log": tuples(warehouse.read("run_log").drop("attempt", "run_date")),
+        "run_log": tuples(warehouse.read("run_log").drop("attempt", "cleared_id", "run_date")),
     }

@@ -54,6 +54,11 @@ def write_inputs(folder: Path, **tables: list[tuple]) -> str:
     return str(folder)
 
 
+def data_files(folder: str) -> set[Path]:
+    """All files of rows below a folder."""
+    return set(Path(folder).rglob("part-*"))
+
+
 def ordered(rows: Iterable[tuple]) -> list[tuple]:
     """Sorted, with nulls first."""
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])

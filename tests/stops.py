@@ -1,26 +1,47 @@
-"""Stop a job at a chosen moment: after a table's files are written, but before they count."""
+"""Stop a job at a chosen moment."""
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from itertools import count
 
 import pytest
 
 from hyetal.sources.files import Files
+from hyetal.sources.tables import Table
 
 
 @contextmanager
-def stopped_at(table: str, write_no: int = 1) -> Iterator[None]:
-    """Expect the block to be cut short at its ``write_no``-th write to ``table``."""
-    create, seen = Files.create, []
+def stopped_at(table: str) -> Iterator[None]:
+    """Expect the block to end at its first write to ``table``, with files written but not in."""
+    write = Table._write
 
-    def create_or_stop(files: Files, file: str, text: str) -> None:
-        if f"/{table}/_versions/" in file:
-            seen.append(file)
-            if len(seen) == write_no:
-                raise InterruptedError("stopped by the test")
-        create(files, file, text)
+    def write_or_stop(self: Table, rows, folder: str, *arguments):
+        if not self.path.endswith(f"/{table}"):
+            return write(self, rows, folder, *arguments)
+        write(self, rows, f"{folder}/_temporary/0/task_1_0000_m_000000", *arguments)
+        raise InterruptedError("stopped by the test")
 
+    with _stopping(Table, "_write", write_or_stop):
+        yield
+
+
+@contextmanager
+def stopped_at_move(move_no: int) -> Iterator[None]:
+    """Expect the block to end just before it moves a file or folder for the ``move_no``-th time."""
+    move, numbers = Files.move, count(1)
+
+    def move_or_stop(files: Files, source: str, target: str) -> None:
+        if next(numbers) == move_no:
+            raise InterruptedError("stopped by the test")
+        move(files, source, target)
+
+    with _stopping(Files, "move", move_or_stop):
+        yield
+
+
+@contextmanager
+def _stopping(owner: type, method: str, stand_in) -> Iterator[None]:
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(Files, "create", create_or_stop)
+        patch.setattr(owner, method, stand_in)
         with pytest.raises(Exception, match="stopped by the test"):
             yield

@@ -8,7 +8,7 @@ from hyetal import cli
 from hyetal.queries.statements import statement
 from hyetal.sources.daily_csv import read_daily_csv
 from tests.duck import assert_matches_sql
-from tests.rows import at, mm, tuples, write_file
+from tests.rows import at, mm, tuples, write_file, write_inputs
 
 CITY = "Wetby,XA"
 HISTORY = [
@@ -49,8 +49,8 @@ def test_the_views(spark, run, root, tmp_path):
     assert run("show", root, "cities") == [[CITY, "1"]]
     assert run("show", root, "live", "--city", CITY)[0][2:] == ["0.00", "0.00"]
     assert [row[2:] for row in run("show", root, "hourly", "--end", "2025-05-12")] == [
-        ["23", "0", "0.50"],
-        ["21", "22", "2.00"],
+        ["23", "0", "0.50", "2.2"],
+        ["21", "22", "2.00", "2.2"],
     ]
     totals = [total for *_, total in run("show", root, "daily", "--city", CITY, *RANGE)]
     assert totals == ["0.00", "0.00", "0.00", "0.00", "2.50", "0.00"]
@@ -63,6 +63,25 @@ def test_the_views(spark, run, root, tmp_path):
     assert read_daily_csv(spark, str(tmp_path / "csv")).count() == 6
 
 
+def test_one_citys_download(run, root, tmp_path):
+    days = ["--start", "2025-05-11", "--end", "2025-05-12"]
+    run("download", f"{root}/bronze", f"{root}/silver", CITY, tmp_path / "wetby.csv", *days)
+    expected = b"day,total_mm\n2025-05-11,0.0\n2025-05-12,2.5\n"
+    assert (tmp_path / "wetby.csv").read_bytes() == expected
+
+
+def test_a_query_takes_a_clock_a_range_and_a_city(run, tmp_path):
+    rows = [(0, city, at(time), mm(v), None) for time, v in HISTORY for city in (CITY, "Other")]
+    folder = write_inputs(tmp_path, rainfall=rows)
+    one_day = ["--start", "2025-05-12", "--end", "2025-05-12", "--city", CITY]
+    assert run("query", "daily_totals", folder) == []
+    assert run("query", "daily_totals", folder, *one_day) == [[CITY, "2025-05-12", "2.50"]]
+    assert len(run("query", "hourly_for_day", folder, "--at", "2025-05-12T23:00")) == 4
+    assert len(run("query", "filter_recent_batch", folder, "--at", "2025-05-13T22:36")) == 2
+    with pytest.raises(SystemExit, match="no such range"):
+        run("query", "latest_reading", folder, *one_day)
+
+
 def test_an_unknown_city_and_a_reversed_range(run, root):
     assert run("show", root, "live", "--city", "?") == [["?", "NULL", "NULL", "\N{EN DASH}"]]
     assert run("show", root, "dry-wet", "--city", "?", *RANGE) == [["?", "0", "0", "0"]]
@@ -100,7 +119,7 @@ def test_every_way_into_bronze_feeds_the_daily_stream(run, warehouse, tmp_path):
         (tmp_path / f"landing/wetby_{reading['timestamp']}.json").write_text(json.dumps(reading))
 
     run("backfill", root, write_file(tmp_path / "arrivals.parquet", "arrivals", arrivals))
-    run("stream", root, "daily", f"{root}/bronze", "--once")
+    run("follow-bronze", root, "--once")
     recorded = write_file(tmp_path / "responses.parquet", "weather_responses", responses)
     run("ingest-responses", root, recorded)
     land(hours_ago=4)
@@ -108,8 +127,8 @@ def test_every_way_into_bronze_feeds_the_daily_stream(run, warehouse, tmp_path):
     land(hours_ago=8)
     run("watch-landing", root, tmp_path / "landing", locations, "--once")
     run("compact", root, "bronze")
-    run("unused", root, "bronze")
-    run("stream", root, "daily", f"{root}/bronze", "--once")
+    run("recover", root)
+    run("follow-bronze", root, "--once")
 
     assert tuples(warehouse.read("bronze"), "id", "rainfall_mm") == [(1, 1), (2, 2), (3, 4), (4, 8)]
     assert tuples(warehouse.read("live_daily"), "hours_with_data", "total_mm") == [(4, 15)]
@@ -117,7 +136,7 @@ def test_every_way_into_bronze_feeds_the_daily_stream(run, warehouse, tmp_path):
 
 def test_requests_are_answered_from_the_stored_tables(spark, run, warehouse, odd_inputs, tmp_path):
     run("import-history", warehouse.root, f"{odd_inputs}/rainfall.parquet")
-    run("refresh", warehouse.root)
+    run("refresh", warehouse.root, "--fold")
     requests = f"{odd_inputs}/dashboard_requests.parquet"
     for view in cli.REQUEST_VIEWS:
         run("answer", warehouse.root, view, requests, "--output", tmp_path / view)

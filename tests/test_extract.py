@@ -6,6 +6,7 @@ from pathlib import Path
 from urllib.error import HTTPError
 from urllib.parse import parse_qs, urlsplit
 
+import pandas as pd
 import pytest
 from pyspark.errors import PythonException
 
@@ -54,6 +55,18 @@ def test_an_error_status_is_an_answer_and_not_an_exception(monkeypatch):
     assert weather.http_get(URL, 1) == (429, "slow down")
 
 
+@pytest.mark.parametrize(
+    ("statuses", "expected_pauses"),
+    [([429, 429, 200], [1, 4]), ([429] * 4, [1, 4, 16]), ([503], [])],
+)
+def test_asking_too_often_is_followed_by_growing_pauses(monkeypatch, statuses, expected_pauses):
+    monkeypatch.setenv("WEATHER_API_KEY", KEY)
+    answers, pauses = iter(statuses), []
+    service = HttpWeatherService(URL, get=lambda *_: (next(answers), ""), pause=pauses.append)
+    (answered,) = service._ask_all([pd.DataFrame({"city": ["A"], "country": ["XA"]})])
+    assert (answered["http_status"][0], pauses) == (statuses[-1], expected_pauses)
+
+
 def test_a_missing_key_stops_the_poll(spark):
     service = HttpWeatherService(URL, key_variable="NO_SUCH_KEY", connections=1, get=echo)
     with pytest.raises(PythonException, match="NO_SUCH_KEY"):
@@ -73,7 +86,9 @@ def test_a_failed_run_is_tried_again_and_a_repeated_run_asks_nothing(spark, ware
 
     locations = frame(spark, "locations", [("A", "XA"), ("B", "XB")])
     for _ in range(2):
-        assert extract.run_once(warehouse, locations, Scripted(), NOON) == "published"
+        pauses = []
+        outcome = extract.run_once(warehouse, locations, Scripted(), NOON, pauses.append)
+        assert (outcome, pauses) == ("published", [60])
     log = warehouse.read("run_log")
     assert tuples(log, "attempt", "outcome") == [(1, "refused"), (2, "published")]
     assert tuples(warehouse.read("refused"), "reject_reason") == [(None,), ("rain",)]

@@ -10,10 +10,10 @@ from hyetal.plans.inventory import day_inventory
 from hyetal.plans.load import import_history, load_batches
 from hyetal.plans.publish import load_and_refresh, rebuild_silver, silver_totals
 from hyetal.plans.quarantine import quarantine_bad_readings
-from hyetal.sources.warehouse import LAYOUTS
+from hyetal.plans.recover import recover_refused
 from tests.odd_inputs import odd_tables
 from tests.one_by_one import as_rows, first_per_hour, is_bad, run_pipeline, stored_state
-from tests.rows import at, frame, mm, ordered, tuples
+from tests.rows import at, data_files, frame, mm, ordered, tuples
 from tests.stops import stopped_at
 
 TABLES = odd_tables(seed=11)
@@ -40,8 +40,8 @@ def test_the_scenario_has_every_outcome_and_ends_blocked():
 
 def test_a_job_stopped_at_each_of_its_writes_ends_like_an_unbroken_one(spark, stocked):
     arrivals = frame(spark, "arrivals", ARRIVALS)
-    writes = ["silver", "refused", "bronze", "validation_results", "run_log", "silver", "run_log"]
-    for table in writes:
+    writes = ["silver", "refused", "bronze", "validation_results", "run_log", "silver"]
+    for table in [*writes, "silver_revisions"]:
         with stopped_at(table):
             ingest(stocked, arrivals)
     ingest(stocked, arrivals)
@@ -56,9 +56,10 @@ def test_a_job_stopped_at_each_of_its_writes_ends_like_an_unbroken_one(spark, st
         if outcome != "refused"
     ]
 
-    versions = [stocked.table(name).version for name in LAYOUTS]
+    assert silver_totals(stocked) == EXPECTED["run_log"][-1][-2:]
+    files = data_files(stocked.root)
     ingest(stocked, arrivals)
-    assert [stocked.table(name).version for name in LAYOUTS] == versions
+    assert data_files(stocked.root) == files
 
 
 def test_a_bad_reading_blocks_every_city_and_is_published_once_it_is_a_day_old(spark, warehouse):
@@ -108,7 +109,7 @@ def test_a_backfill_completes_a_partial_load_and_catches_up_a_missed_refresh(spa
     assert stored_state(stocked) == {"bronze": EXPECTED["bronze"], "silver": silver, "run_log": []}
     assert len(set(tuples(stocked.read("bronze"), "id"))) == len(EXPECTED["bronze"])
     stock = day_inventory(stocked).groupBy().sum("bronze_rows", "silver_rows", "total_mm")
-    assert tuples(stock) == [(len(EXPECTED["bronze"]), *silver_totals(stocked.table("silver")))]
+    assert tuples(stock) == [(len(EXPECTED["bronze"]), *silver_totals(stocked))]
 
 
 def test_ids_rise_from_batch_to_batch(spark, warehouse, as_if_large):
@@ -136,5 +137,23 @@ def test_a_quarantine_stopped_at_each_of_its_writes_loses_no_reading(stocked):
     assert tuples(stocked.read("quarantine")) == bad
     assert tuples(stocked.read("bronze").drop("attempt", "record_date")) == good
     assert stored_state(stocked)["silver"] == as_rows(silver)
-    assert silver_totals(stocked.table("silver")) == (len(silver), sum(silver.values()))
+    assert silver_totals(stocked) == (len(silver), sum(silver.values()))
     assert quarantine_bad_readings(stocked).isEmpty()
+
+
+def test_a_stopped_or_repeated_recovery_adds_nothing_twice(spark, warehouse):
+    load_and_refresh(warehouse, batch(spark, "08-01 10:30", ("A", "08-01 10:20", 1)))
+    rows = [("A", "08-01 10:20", 2), ("A", "08-01 10:10", 3), ("A", "08-01 10:10", 4)]
+    rows += [("A", "08-01 10:40", 600), ("A", "08-01 10:00", 10_000)]
+    load_batches(warehouse, batch(spark, "08-01 10:40", *rows))
+    for table in ("invalid_arrivals", "bronze", "silver_revisions"):
+        with stopped_at(table):
+            recover_refused(warehouse)
+
+    outcomes = ["stored", "recovered", "repeat", "recovered", "invalid"]
+    for _ in range(2):
+        report = tuples(recover_refused(warehouse), "arrival_seq", "outcome", "sets_hour")
+        assert report == [(n, outcome, n == 1) for n, outcome in enumerate(outcomes)]
+    assert tuples(warehouse.read("bronze"), "rainfall_mm") == [(1,), (3,), (600,)]
+    assert tuples(warehouse.read("silver"), "rainfall_mm") == [(3,)]
+    assert tuples(warehouse.read("invalid_arrivals"), "reject_reason") == [("overflow",)]

@@ -1,21 +1,44 @@
 """Properties of the physical plans that decide whether a query scales."""
 
 import re
+from datetime import timedelta
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 
+from hyetal.operators.hourly import first_per_hour
+from hyetal.plans.ingest import ingest
+from hyetal.plans.load import import_history
 from hyetal.plans.publish import rebuild_silver
 from hyetal.plans.serve import Dashboard
-from hyetal.queries import climate, coverage, dashboard, extraction, loading, quality
+from hyetal.queries import (
+    climate,
+    coverage,
+    dashboard,
+    extraction,
+    loading,
+    modelling,
+    publishing,
+    quality,
+)
 from hyetal.queries.catalog import all_queries
 from hyetal.queries.defaults import TODAY, warehouse_with_history
+from tests.executed import executed, file_scans
+from tests.rows import at, data_files, frame, mm, tuples, write_inputs
 
 REPORTS = [
     query
     for query in all_queries().values()
     if query.__module__ in (climate.__name__, coverage.__name__, dashboard.__name__)
 ]
+LOOKUPS = [
+    loading.load_bronze,
+    loading.sink_insert_ignore,
+    loading.dedup_new_readings,
+    loading.assign_ingest_metadata,
+    quality.conflicting_readings,
+]
 
 
 @pytest.fixture
@@ -30,13 +53,67 @@ def plan_of(capsys):
 
 @pytest.mark.parametrize(
     "query",
-    [*REPORTS, quality.live_value_as_of, quality.validation_history, loading.dedup_new_readings],
+    [
+        *REPORTS,
+        *LOOKUPS,
+        quality.live_value_as_of,
+        quality.validation_history,
+        quality.audit_published_totals,
+        publishing.gated_publish,
+    ],
 )
 def test_no_step_runs_in_python_in_one_task_or_on_all_pairs(
-    spark, small_inputs, as_if_large, plan_of, query
+    spark, small_inputs, as_if_large, query
 ):
-    plan = plan_of(query(spark, small_inputs))
-    assert not re.search("EvalPython|InPandas|SinglePartition|CartesianProduct|Broadcast", plan)
+    with executed(spark) as steps:
+        query(spark, small_inputs).write.format("noop").mode("append").save()
+    for step in steps:
+        assert not re.search("EvalPython|InPandas|CartesianProduct|NestedLoop", step.name)
+        if step.name == "BroadcastExchange":
+            assert "_bits" in step.fed_by, "only a Bloom filter has a bound on its size"
+        if "Exchange SinglePartition" in step.text:
+            assert "partial_" in step.fed_by, "only the totals of tasks may meet in one"
+
+
+@pytest.mark.parametrize("query", LOOKUPS)
+def test_a_lookup_shuffles_the_batch_and_not_the_history(spark, as_if_large, tmp_path, query):
+    hours = [at("07-01 00:00") + timedelta(hours=hour) for hour in range(720)]
+    stored = [(0, f"C{city}", hour, mm(1), None) for city in range(30) for hour in hours]
+    late = [(n, at("08-01"), f"C{n}", hour, mm(2)) for n, hour in enumerate(hours[::12])]
+    refused = (0, at("08-02"), None, None, None)
+    folder = write_inputs(tmp_path, rainfall=stored, arrivals=[*late, refused])
+    with executed(spark) as steps:
+        query(spark, folder).write.format("noop").mode("append").save()
+
+    # Rebalancing is how the history is first imported.
+    shuffles = [step for step in steps if step.name == "Exchange" and "REBALANCE" not in step.text]
+    assert 0 < max(step.metrics.get("shuffle records written", 0) for step in shuffles) < 600
+    assert 1 <= sum("decimal(8,2)" in step.text for step in file_scans(steps)) <= 2
+
+
+def test_a_run_writes_only_the_hours_it_changes_and_looks_silver_up_once(spark, warehouse):
+    hours = [at("07-01 00:30") + timedelta(hours=hour) for hour in range(720)]
+    stored = [(0, f"C{city}", hour, mm(1), None) for city in range(10) for hour in hours]
+    import_history(warehouse, frame(spark, "rainfall", stored))
+    rebuild_silver(warehouse)
+    before = data_files(warehouse.root)
+
+    earlier = [hour - timedelta(minutes=10) for hour in hours[::24]]
+    late = [(n, at("08-01"), "C0", time, mm(2)) for n, time in enumerate(earlier)]
+    with executed(spark) as steps:
+        ingest(warehouse, frame(spark, "arrivals", late))
+
+    written = [file for file in data_files(warehouse.root) - before if "/silver" in str(file)]
+    assert sum(pq.read_metadata(file).num_rows for file in written) == 30
+    assert sum("hour_ts" in step.text for step in file_scans(steps)) == 1
+    rebuilt = first_per_hour(warehouse.read("bronze"))
+    assert tuples(warehouse.read("silver"), *rebuilt.columns) == tuples(rebuilt)
+
+
+def test_the_fault_score_scans_the_readings_once(spark, small_inputs):
+    with executed(spark) as steps:
+        modelling.score_suspect_readings(spark, small_inputs).collect()
+    assert len(file_scans(steps)) == 1
 
 
 def test_city_and_days_reach_the_scan_and_unused_columns_do_not(spark, small_inputs, plan_of):

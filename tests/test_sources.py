@@ -5,16 +5,22 @@ import json
 import os
 from datetime import date
 
+import duckdb
 import pytest
 from pyspark.sql import functions as F
 
 from hyetal.functions.utc import DayRange
 from hyetal.plans.load import import_history
+from hyetal.plans.publish import refresh_silver
 from hyetal.plans.replay import load_landing_files
+from hyetal.plans.serve import Pages
+from hyetal.queries.publishing import publish_shared_tables
+from hyetal.queries.statements import statement
+from hyetal.sources import scan
 from hyetal.sources.daily_csv import read_daily_csv, write_daily_csv
-from hyetal.sources.inputs import SCHEMAS
 from hyetal.sources.landing_folder import read_landing_folder
 from hyetal.sources.scan import scan_readings
+from tests.duck import assert_matches_sql
 from tests.rows import at, frame, mm, ordered, tuples, write_file
 
 JULY = DayRange(date(2025, 7, 1), date(2025, 7, 31))
@@ -25,34 +31,63 @@ BRONZE = [
     (3, f"{QUOTED} ", at("07-31 23:59:59.999999"), mm(9999.99), at("08-01 00:10")),
     (4, QUOTED, at("08-01 00:00"), mm(4), None),
 ]
+SILVER = [(city, t.replace(minute=0, second=0, microsecond=0), v) for _, city, t, v, _ in BRONZE]
 
 
 @pytest.fixture(params=["parquet", "warehouse", "table", "table without zones", "database"])
-def source(request, spark, warehouse, tmp_path) -> str:
-    rows = frame(spark, "rainfall", BRONZE)
-    if request.param == "parquet":
-        return write_file(tmp_path / "bronze.parquet", "rainfall", BRONZE)
-    if request.param == "warehouse":
-        import_history(warehouse, rows)
-        return warehouse.table("bronze").path
-    if request.param == "database":
-        # Spark's own in-memory Derby library: no server is started and no port is opened.
-        spark._jvm.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
-        url = f"jdbc:derby:memory:{tmp_path.name};create=true"
-        rows.write.option("createTableColumnTypes", "city VARCHAR(64)").jdbc(url, "rainfall")
-        return url
-    if request.param == "table without zones":
-        rows = frame(spark, SCHEMAS["rainfall"].replace("TIMESTAMP", "TIMESTAMP_NTZ"), BRONZE)
-    rows.createOrReplaceTempView("stored_readings")
-    return "stored_readings"
-
-
-def test_every_kind_of_source_gives_the_same_readings(spark, source):
+def source_of(request, spark, warehouse, tmp_path):
+    """Stores the rows of bronze or silver in one kind of source, and gives its address."""
+
+    def store(table: scan.Shared, rows: list[tuple]) -> str:
+        schema = table.schema
+        if request.param == "parquet":
+            return write_file(tmp_path / f"{table.name}.parquet", schema, rows)
+        if request.param == "warehouse":
+            import_history(warehouse, frame(spark, "rainfall", BRONZE))
+            refresh_silver(warehouse)
+            return warehouse.table(table.folder).path
+        if request.param == "database":
+            # Spark's own in-memory Derby library: no server is started and no port is opened.
+            spark._jvm.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
+            url = f"jdbc:derby:memory:{tmp_path.name};create=true"
+            writer = frame(spark, schema, rows).write
+            writer.option("createTableColumnTypes", "city VARCHAR(64)").jdbc(url, table.name)
+            return url
+        if request.param == "table without zones":
+            schema = schema.replace("TIMESTAMP", "TIMESTAMP_NTZ")
+        frame(spark, schema, rows).createOrReplaceTempView(f"stored_{table.name}")
+        return f"stored_{table.name}"
+
+    return store
+
+
+def test_every_kind_of_source_gives_the_same_readings(spark, source_of):
+    source = source_of(scan.BRONZE, BRONZE)
     assert tuples(scan_readings(spark, source, JULY)) == BRONZE[1:3]
     assert tuples(scan_readings(spark, source, JULY, QUOTED)) == BRONZE[1:2]
     assert tuples(scan_readings(spark, source, DayRange(JULY.end, JULY.start))) == []
 
 
+def test_a_page_is_served_from_every_kind_of_source(spark, source_of):
+    pages = Pages(spark, source_of(scan.BRONZE, BRONZE), source_of(scan.SILVER, SILVER))
+    assert tuples(scan.scan_hourly(spark, pages.silver, JULY)) == SILVER[1:3]
+    page = pages.for_city(QUOTED, DayRange(date(2025, 6, 30), JULY.start), date(2025, 8, 1))
+    download = "day,total_mm\n2025-06-30,1.0\n2025-07-01,-2.0\n"
+    assert tuples(page) == [(4, -1, download, 1.1, 4.4, 1, 0)]
+
+
+def test_other_clients_read_the_named_tables_and_the_folders(spark, odd_inputs, warehouse):
+    seen = publish_shared_tables(spark, odd_inputs, warehouse.root, database="shared")
+    assert_matches_sql(seen, odd_inputs, statement("publish_shared_tables"))
+
+    for table in (scan.BRONZE, scan.SILVER):
+        totals = "SELECT count(*), sum(rainfall_mm) FROM "
+        by_name = spark.newSession().sql(f"{totals} shared.{table.name}")
+        by_path = duckdb.sql(f"{totals} '{warehouse.root}/{table.folder}/*/*.parquet'")
+        own = warehouse.read(table.folder).agg(F.count("*"), F.sum("rainfall_mm"))
+        assert tuples(by_name) == by_path.fetchall() == tuples(own)
+
+
 def test_a_landing_folder_is_replayed_once_and_every_file_accounted_for(spark, warehouse, tmp_path):
     current = {"city": "São,XA", "record_ts": "2025-07-02 08:04:09+00:00", "rainfall_mm": 1}
     epoch = int(at("07-02 08:04:09").timestamp())

@@ -2,20 +2,24 @@
 
 import json
 import os
+import time
 from pathlib import Path
 
 import pytest
 
+from hyetal.operators.packed_days import totals_per_day
+from hyetal.plans.compact import compact_table
+from hyetal.plans.load import load_batches
+from hyetal.plans.quarantine import quarantine_bad_readings
 from hyetal.queries import streams
 from hyetal.queries.statements import statement
 from hyetal.sources.inputs import SCHEMAS, stream_parquet
-from hyetal.sources.landing_folder import stream_landing_folder
-from hyetal.streaming import episodes, live, loaders, quality
+from hyetal.streaming import daily, episodes, live, loaders, quality
 from hyetal.streaming.runner import UNTIL_CAUGHT_UP
 from tests.duck import assert_matches_sql
 from tests.odd_inputs import odd_tables
 from tests.one_by_one import run_pipeline, stored_state
-from tests.rows import at, frame, mm, tuples, write_file
+from tests.rows import at, data_files, frame, mm, tuples, write_file
 from tests.stops import stopped_at
 
 TABLES = odd_tables(seed=7)
@@ -31,7 +35,10 @@ def in_three_parts(table: str) -> list[list[tuple]]:
 
 
 def run_in_parts(spark, query, table: str, result_table: str, folder: Path, root: str):
-    """Deliver a third of the input at a time. The second trigger is cut short once."""
+    """Deliver a third of the input at a time. The second trigger is cut short once.
+
+    The last file bears a time stamp from 30 days before the others.
+    """
     for other in SCHEMAS.keys() - {table}:
         write_file(folder / f"{other}.parquet", other, TABLES[other])
     first, second, third = in_three_parts(table)
@@ -43,7 +50,8 @@ def run_in_parts(spark, query, table: str, result_table: str, folder: Path, root
     write_file(folder / f"{table}.parquet/2.parquet", table, repeated + second)
     with stopped_at(result_table):
         query(spark, str(folder), root)
-    write_file(folder / f"{table}.parquet/3.parquet", table, third)
+    long_ago = time.time() - 30 * 86_400
+    os.utime(write_file(folder / f"{table}.parquet/3.parquet", table, third), (long_ago, long_ago))
     return query(spark, str(folder), root)
 
 
@@ -69,10 +77,10 @@ def test_streamed_ingest_ends_like_one_run_after_the_other(spark, warehouse, tmp
     run_in_parts(spark, streams.stream_ingest, "arrivals", "silver", tmp_path, warehouse.root)
     assert stored_state(warehouse) == run_pipeline(TABLES["rainfall"], TABLES["arrivals"])
 
-    version = warehouse.table("bronze").version
+    files = data_files(warehouse.root)
     write_file(tmp_path / "arrivals.parquet/empty.parquet", "arrivals", [])
     streams.stream_ingest(spark, str(tmp_path), warehouse.root)
-    assert warehouse.table("bronze").version == version
+    assert data_files(warehouse.root) == files
 
 
 @pytest.fixture
@@ -121,23 +129,96 @@ def test_a_late_reading_joins_two_episodes_across_midnight(warehouse, deliver):
     assert warehouse.read("episodes").count() == 2
 
     deliver(start, "08-02 02:10", ("08-02 00:30", 3), ("08-02 00:29", 9))
-    assert tuples(warehouse.read("episodes").drop("last_date")) == [
+    assert tuples(warehouse.read("episodes").drop("delivery", "last_date")) == [
         ("A", at("08-01 23:30"), at("08-02 01:30"), 3, 3)
     ]
 
 
-def test_a_watched_folder_loads_files_however_old_they_look(spark, warehouse, tmp_path):
+def test_a_watched_folder_misses_neither_old_nor_empty_files(spark, warehouse, tmp_path):
     folder = tmp_path / "landing"
     folder.mkdir()
+    locations = frame(spark, "locations", [("A", "XA")])
+
+    def watch() -> None:
+        query = loaders.watch_landing_folder(str(folder), locations, warehouse, UNTIL_CAUGHT_UP)
+        query.awaitTermination()
+
     for second, written in ((1, at("07-31 00:00")), (2, at("06-01 00:00"))):
         file = folder / f"a_{second}.json"
         file.write_text(json.dumps({"city": "A", "timestamp": second, "rainfall_mm": 1}, indent=2))
         os.utime(file, (written.timestamp(), written.timestamp()))
-        files = stream_landing_folder(spark, str(folder))
-        locations = frame(spark, "locations", [("A", "XA")])
-        loaders.start_landing_load(files, locations, warehouse, UNTIL_CAUGHT_UP).awaitTermination()
+        watch()
+    (folder / "empty.json").touch()
+    watch()
 
+    assert tuples(warehouse.read("skipped_files"), "file_name") == [("empty.json",)]
     assert tuples(warehouse.read("bronze"), "id", "city", "ingestion_ts") == [
         (1, "A,XA", at("07-31 00:00")),
         (2, "A,XA", at("06-01 00:00")),
     ]
+
+
+def test_a_second_file_and_a_corrected_attempt_of_a_logged_run_are_not_lost(
+    spark, warehouse, tmp_path
+):
+    noon, later = at("08-01 12:00"), at("08-01 12:10")
+    deliveries = [
+        [(1, noon, "A", noon, mm(1), None), (1, later, "C", later, None, None)],
+        [(2, noon, "B", noon, mm(2), None), (2, later, "D", later, mm(4), None)]
+        + [(1, later, "C", later, mm(3), 2)],
+    ]
+    for part, rows in enumerate(deliveries):
+        write_file(tmp_path / f"inbox/{part}.parquet", f"{SCHEMAS['arrivals']}, attempt INT", rows)
+        stream = stream_parquet(spark, str(tmp_path / "inbox"), "arrivals")
+        loaders.start_ingest(stream, warehouse, UNTIL_CAUGHT_UP).awaitTermination()
+
+    assert tuples(warehouse.read("silver"), "city", "rainfall_mm") == [("A", 1), ("B", 2), ("C", 3)]
+    assert tuples(warehouse.read("refused"), "city", "rainfall_mm") == [("C", None), ("D", 4)]
+    assert tuples(warehouse.read("load_log"), "run_ts", "inserted") == [(noon, 1)]
+    assert tuples(warehouse.read("run_log"), "run_ts", "attempt", "outcome") == [
+        (noon, 1, "published"),
+        (later, 1, "refused"),
+        (later, 2, "published"),
+    ]
+
+
+def test_a_run_that_comes_three_hours_late_still_fails_its_hour(warehouse, deliver):
+    for run, amount in (("10:10", 1), ("13:20", 1), ("10:20", 501)):
+        deliver(quality.start_quality_counts, f"08-01 {run}", ("08-01 10:00", amount))
+    counts = tuples(warehouse.read("live_quality"), "run_hour", "element_count", "success")
+    assert counts == [(at("08-01 10:00"), 2, False), (at("08-01 13:00"), 1, True)]
+
+
+def test_a_bound_on_bytes_spreads_a_backlog_over_triggers(spark, warehouse, tmp_path):
+    for number in range(2):
+        row = (number, at("08-01 10:00"), f"C{number}", at("08-01 10:00"), mm(1))
+        write_file(tmp_path / f"inbox/{number}.parquet", "arrivals", [row])
+    stream = stream_parquet(spark, str(tmp_path / "inbox"), "arrivals", max_bytes=1)
+    query = live.start_latest_reading(stream, warehouse, UNTIL_CAUGHT_UP)
+    query.awaitTermination()
+    assert query.lastProgress.batchId == 1 and warehouse.read("live_latest").count() == 2
+
+
+def test_daily_totals_follow_only_what_bronze_holds(spark, warehouse):
+    def load(*rows: tuple[str, float]) -> None:
+        arrivals = [(n, at("08-02"), "A", at(time), mm(v)) for n, (time, v) in enumerate(rows)]
+        load_batches(warehouse, frame(spark, "arrivals", arrivals))
+
+    def followed() -> list:
+        daily.follow_bronze(warehouse, UNTIL_CAUGHT_UP).awaitTermination()
+        totals = tuples(warehouse.read("live_daily"), "day", "total_mm")
+        assert totals == tuples(totals_per_day(warehouse.read("bronze")), "day", "total_mm")
+        return [total for _, total in totals]
+
+    load(("08-01 10:30", 1), ("08-01 11:00", 700))
+    quarantine_bad_readings(warehouse)
+    with stopped_at("bronze"):
+        load(("08-01 12:00", 6))
+    assert followed() == [1]
+
+    load(("08-01 10:00", 600), ("1970-01-01", 5))
+    assert followed() == [5, 600]
+    compact_table(warehouse, "bronze")
+    assert followed() == [5, 600] and warehouse.read("live_daily_revisions").count() == 1
+    quarantine_bad_readings(warehouse)
+    assert followed() == [1]

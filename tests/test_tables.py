@@ -1,5 +1,6 @@
-"""Stored tables change in one step, and compaction changes no row."""
+"""Tables are plain folders that survive stops, and compaction changes no row."""
 
+import shutil
 from datetime import date
 from pathlib import Path
 
@@ -7,14 +8,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from hyetal.operators import joins
+from hyetal.operators.intake import KEY
 from hyetal.plans.compact import compact, compact_with_proof, file_counts
 from hyetal.plans.load import append_numbered
+from hyetal.plans.progress import Bookmark, Progress
 from hyetal.plans.publish import refresh_silver
-from hyetal.sources.merging import append_missing, read_candidates, upsert
-from hyetal.sources.stored import Layout, StoredTable
-from hyetal.sources.warehouse import BY_RECORD_DATE, read_dates
-from tests.rows import READINGS, at, frame, mm, readings, tuples
-from tests.stops import stopped_at
+from hyetal.sources.merging import Batch, append_missing, upsert
+from hyetal.sources.tables import Layout, Table
+from hyetal.sources.warehouse import BY_RECORD_DATE, Warehouse, read_dates
+from tests.rows import READINGS, at, data_files, frame, mm, readings, tuples
+from tests.stops import stopped_at, stopped_at_move
 
 MONDAY, TUESDAY = "2025-07-07", "2025-07-08"
 
@@ -23,50 +26,64 @@ MONDAY, TUESDAY = "2025-07-07", "2025-07-08"
 def open_table(spark, tmp_path):
     """Opens, each time anew, a table with one reading on Monday and one on Tuesday."""
 
-    def reopen() -> StoredTable:
-        return StoredTable(spark, str(tmp_path / "table"), Layout(READINGS, BY_RECORD_DATE))
+    def reopen() -> Table:
+        return Table(spark, str(tmp_path / "table"), Layout(READINGS, BY_RECORD_DATE))
 
     reopen().append(readings(spark, ("A", MONDAY, 1), ("B", TUESDAY, 2)))
     return reopen
 
 
-def amounts(table: StoredTable) -> list[tuple]:
+def amounts(table: Table) -> list[tuple]:
     return tuples(table.read(), "city", "rainfall_mm")
 
 
-def test_a_stopped_replacement_leaves_rows_and_marks_as_they_were(spark, open_table):
+def test_a_replacement_that_is_stopped_while_writing_changes_nothing(spark, open_table):
     with stopped_at("table"):
-        open_table().replace(readings(spark, ("C", MONDAY, 3)), note="new")
+        open_table().replace(readings(spark, ("C", MONDAY, 3)))
+    open_table().finish_replacing()
     assert amounts(open_table()) == [("A", 1), ("B", 2)]
-    assert open_table().marks == {}
-    assert len(open_table().unused_paths()) == 1
 
 
-def test_a_reader_keeps_its_rows_while_a_partition_is_replaced(spark, open_table):
-    reader = open_table()
-    open_table().replace(readings(spark, ("C", MONDAY, 3)), [MONDAY], written=F.count("*"))
-    assert amounts(reader) == [("A", 1), ("B", 2)]
-    assert amounts(open_table()) == [("B", 2), ("C", 3)]
-    assert open_table().marks == {"written": 1}
-    old_version = f"{reader.path}/_versions/0000000001.json"
-    assert open_table().unused_paths() == [old_version, *reader.folders([MONDAY])]
+@pytest.mark.parametrize("move_no", [2, 3, 4, 5])
+def test_a_replacement_that_is_stopped_while_moving_is_finished(spark, open_table, move_no):
+    with stopped_at_move(move_no):
+        open_table().replace(readings(spark, ("C", MONDAY, 3)))
+    open_table().finish_replacing()
+    assert amounts(open_table()) == [("C", 3)]
 
 
-def test_a_partition_replaced_by_nothing_is_gone_but_its_files_are_not(spark, open_table):
-    (folder,) = open_table().folders([MONDAY])
+def test_only_the_named_partitions_are_replaced_for_every_reader(spark, open_table):
+    figures = open_table().replace(readings(spark, ("C", MONDAY, 3)), [MONDAY], count=F.count("*"))
+    assert figures == {"count": 1}
+    plain = spark.read.parquet(open_table().path)
+    assert amounts(open_table()) == tuples(plain, "city", "rainfall_mm") == [("B", 2), ("C", 3)]
+
+
+def test_a_partition_replaced_by_nothing_is_gone_but_its_files_are_not(spark, open_table, tmp_path):
     open_table().replace(readings(spark), [MONDAY])
     assert open_table().partitions() == [TUESDAY]
-    assert any(Path(folder).glob("*.parquet"))
+    (kept,) = data_files(f"{tmp_path}/_replaced")
+    assert tuples(spark.read.parquet(str(kept)), "city") == [("A",)]
 
 
-def test_the_second_of_two_writers_is_turned_away(spark, open_table):
-    first, second = open_table(), open_table()
-    first.append(readings(spark, ("C", MONDAY, 3)))
-    with pytest.raises(FileExistsError):
-        second.append(readings(spark, ("D", MONDAY, 4)))
+def test_an_append_does_not_commit_what_a_killed_job_left(spark, open_table):
+    (monday,) = open_table().folders([MONDAY])
+    left_over = Path(open_table().path, "_temporary/0/task_1_0000_m_000000", Path(monday).name)
+    shutil.copytree(monday, left_over)
+    for file in data_files(str(left_over)):
+        file.rename(file.with_name("part-left-over.parquet"))
+    open_table().append(readings(spark, ("C", MONDAY, 3)))
     assert amounts(open_table()) == [("A", 1), ("B", 2), ("C", 3)]
 
 
+def test_the_second_of_two_writers_is_turned_away(warehouse):
+    first, second = Bookmark(warehouse, "job"), Bookmark(warehouse, "job")
+    first.save(step=1)
+    with pytest.raises(FileExistsError):
+        second.save(step=2)
+    assert Bookmark(warehouse, "job").values == {"step": 1}
+
+
 @pytest.mark.parametrize(("write", "kept"), [(append_missing, 1), (upsert, 9)])
 def test_keyed_writes_can_be_repeated(spark, open_table, write, kept):
     for _ in range(2):
@@ -75,10 +92,10 @@ def test_keyed_writes_can_be_repeated(spark, open_table, write, kept):
 
 
 def test_only_the_dates_of_a_batchs_bulk_are_read_unfiltered(spark, open_table, monkeypatch):
-    monkeypatch.setattr(joins, "BROADCAST_ROWS", 2)
+    monkeypatch.setattr(joins, "BLOOM_WORDS", 1)
     open_table().append(readings(spark, ("C", MONDAY, 3), ("D", TUESDAY, 4)))
-    batch = readings(spark, ("A", MONDAY, 0), *[(city, TUESDAY, 0) for city in "XYZ"])
-    candidates = read_candidates(open_table(), batch, ["city", "record_ts"])
+    batch = readings(spark, ("A", MONDAY, 0), *[(city, TUESDAY, 0) for city in "WXYZ"])
+    candidates = Batch.of(batch, open_table().layout).candidates(open_table(), KEY)
     assert tuples(candidates, "city") == [("A",), ("B",), ("D",)]
 
 
@@ -94,7 +111,7 @@ def fragmented(spark, warehouse):
     for load in range(4):
         rows = [(100 * load + n, f"C{n}", at(f"07-07 0{load}:00"), mm(1), None) for n in range(50)]
         rows += [] if load else [(999, "C0", at(TUESDAY), mm(2), at(TUESDAY))]
-        append_numbered(warehouse.table("bronze"), frame(spark, "rainfall", rows))
+        append_numbered(warehouse, frame(spark, "rainfall", rows))
     return warehouse
 
 
@@ -108,7 +125,8 @@ def test_compaction_survives_a_stop_and_keeps_every_row(fragmented):
         (date(2025, 7, 7), 200, 50, 0, 349, 200, 4, 1),
         (date(2025, 7, 8), 1, 1, 999, 999, 2, 1, 1),
     ]
-    assert tuples(fragmented.read("bronze")) == before
+    assert tuples(fragmented.spark.read.parquet(f"{fragmented.root}/bronze")) == before
+    assert len(data_files(f"{fragmented.root}/bronze")) == 2
     assert compact(fragmented.table("bronze")) == []
 
 
@@ -121,16 +139,21 @@ def test_a_large_date_is_compacted_into_several_files(fragmented, as_if_large):
 
 def test_compacted_rows_are_published_once_and_only_once(spark, fragmented):
     compact(fragmented.table("bronze"))
-    append_numbered(
-        fragmented.table("bronze"), frame(spark, "rainfall", [(1000, "D", at(MONDAY), mm(1), None)])
-    )
+    append_numbered(fragmented, frame(spark, "rainfall", [(1000, "D", at(MONDAY), mm(1), None)]))
     refresh_silver(fragmented)
     assert fragmented.read("silver").count() == 202
 
     assert compact(fragmented.table("bronze")) == [MONDAY]
+    files = data_files(fragmented.root)
     refresh_silver(fragmented)
-    assert fragmented.table("silver").version == 1
+    assert data_files(fragmented.root) == files
 
 
 def test_an_absent_table_needs_no_compaction(warehouse):
     assert compact_with_proof(warehouse.table("bronze")).collect() == []
+
+
+def test_a_copy_of_the_bronze_folder_alone_is_a_warehouse(spark, fragmented, tmp_path):
+    shutil.copytree(f"{fragmented.root}/bronze", tmp_path / "copy/bronze")
+    copy = Warehouse(spark, str(tmp_path / "copy"))
+    assert (Progress(copy).last_id, Progress(copy).pending_dates) == (999, [MONDAY, TUESDAY])
