@@ -1,13 +1,14 @@
 """Candidate search for a set similarity join, by chosen paths (Christiani, Pagh, Sivertsen 2018).
 
-A run starts with all sets in one bucket. A bucket draws sample positions of its own, on average
-``1 / threshold`` of them, and each of its sets moves on to the bucket of those that share its token
-at that position. Two similar sets thus stay together in one bucket on average, while others soon
-part. Buckets are split recursively until they are small enough for brute force, and independent
-runs are repeated until the target recall is met. All runs advance together, a level at a time.
-
-Near copies never part, so a large bucket is also compared with one pivot. Once all sets of a bucket
-are attached to the same pivot, it has no further connection to give and is closed.
+A run starts with all sets in one bucket. A bucket draws sample positions of its own, and each set
+in it moves on to the bucket of those that share its token at that position. It draws so many that
+two similar sets stay together in at least one bucket on average, while others soon part. Buckets
+are split recursively until they are small enough for brute force, and independent runs are repeated
+until the target recall is met. All runs advance together, a level at a time.
+
+Near copies never part, so the sets of a large bucket are also compared with one of them, its pivot.
+A child that consists mostly of sets near that pivot is dense, and is not split further but handed
+to the exact check whole.
 """
 
 import math
@@ -18,19 +19,20 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hyetal.llm.components import merge_labels
 from hyetal.llm.shingles import SAMPLE_BYTES, SAMPLES, count_disagreements, disagreements
 from hyetal.llm.tables import written, written_with
-from hyetal.operators.joins import broadcast_if_small, lookup
+from hyetal.operators.joins import broadcast_if_small, is_small, lookup
 
 BUCKET_SIZE = 256
+# Enough to part billions of sets that share a quarter of their tokens. A bucket that is still large
+# at this depth counts as dense.
+MAX_DEPTH = 16
 
-# The search goes deep enough to part sets that share half their tokens, but each level calls for
-# more runs. Buckets that are still large at this depth go to the exact check whole.
-_MAX_DEPTH = 16
+_DENSE_SHARE = 0.5
 _DRAWS = 1 << 20
 
 
@@ -38,24 +40,19 @@ _DRAWS = 1 << 20
 class SearchPlan:
     """How hard to search. Sets are candidates if they differ in at most ``tolerance`` samples."""
 
-    threshold: float
-    bucket_size: int
-    depth: int
     tolerance: int
+    branching: float
     runs: int
 
     @classmethod
-    def for_recall(
-        cls, recall: float, threshold: float, sets: int, bucket_size: int = BUCKET_SIZE
-    ) -> "SearchPlan":
+    def for_recall(cls, recall: float, threshold: float) -> "SearchPlan":
         """The fewest runs that find a pair of just the threshold with probability ``recall``.
 
-        That holds even if the pair's buckets are split to the full depth. More similar pairs, and
-        those whose buckets get small sooner, are found more surely.
+        That holds even if the pair's buckets are split to the full depth, so for any number of
+        sets. More similar pairs, and those whose buckets get small sooner, are found more surely.
         """
         if not (0 < recall < 1 and 0 < threshold <= 1):
             raise ValueError("The recall must lie in (0, 1), and the threshold in (0, 1].")
-        depth = min(math.ceil(math.log2(max(2, sets / bucket_size))), _MAX_DEPTH)
         differing = np.arange(SAMPLES + 1)
         ways = np.array([math.comb(SAMPLES, n) for n in differing], float)
         chance = ways * (1 - threshold) ** differing * threshold ** (SAMPLES - differing)
@@ -64,86 +61,97 @@ class SearchPlan:
         if tolerance >= SAMPLES:
             raise ValueError("The sketches are too small for this recall at this threshold.")
 
-        branches, one_more = divmod(1 / threshold, 1)
+        branching = SAMPLES / (SAMPLES - tolerance)
+        branches, one_more = divmod(branching, 1)
         survives = (differing <= tolerance).astype(float)
-        for _ in range(depth):
+        for _ in range(MAX_DEPTH):
             fails = 1 - (1 - differing / SAMPLES) * survives
             survives = 1 - fails**branches * (1 - one_more + one_more * fails)
         runs = next(n for n in count(1) if chance @ (1 - survives) ** n <= 1 - recall)
-        return cls(threshold, bucket_size, depth, tolerance, runs)
+        return cls(tolerance, branching, runs)
 
 
-def candidate_edges(sets: DataFrame, plan: SearchPlan) -> DataFrame:
+def candidate_edges(sets: DataFrame, plan: SearchPlan, bucket_size: int = BUCKET_SIZE) -> DataFrame:
     """Edges of ``id`` and ``other`` that connect all candidate pairs, at most one per bucket row.
 
     ``sets`` has a unique ``id``, and the ``samples`` and ``signature`` of a sketch.
     """
-    sets = sets.select("id", "samples", "signature")
-    runs = F.explode(F.sequence(F.lit(1), F.lit(plan.runs))).alias("path")
-    rows = _split(sets.select("*", runs, F.lit(False).alias("attached")), plan.threshold)
+    signatures, sets = sets.select("id", "signature"), sets.select("id", "signature", "samples")
+    # The first branches of all runs are dealt out evenly instead of by lot.
+    roots = F.explode(F.sequence(F.lit(1), F.lit(math.ceil(plan.runs * plan.branching))))
+    rows = _follow(sets.withColumns({"path": F.lit(0), "near": F.lit(False)}), roots)
     small, edges = [], []
-    for depth in range(1, plan.depth + 1):
-        large, figures = _large_buckets(rows, plan.bucket_size)
+    for depth in range(1, MAX_DEPTH + 1):
+        large, figures = _large_buckets(rows, bucket_size, is_last=depth == MAX_DEPTH)
         marked = lookup(rows, large, ["path"], spread_by="id", count=figures["count"])
-        small.append(marked.where("pivot IS NULL").select("path", "id", "signature"))
-        if not figures["open"]:
+        small.append(marked.where("pivot IS NULL").select("path", "id"))
+        if figures["dense"]:
+            edges.append(marked.where("dense").select("id", F.col("pivot").alias("other")))
+        if not figures["open_rows"]:
             break
 
-        tolerance = plan.tolerance if depth < plan.depth else SAMPLES
-        rows = _attach(rows, large.where("open"), figures["open"], sets, tolerance)
-        edges.append(rows.where("attached").select("id", F.col("pivot").alias("other")))
-        if depth == 1:
-            sets = written(sets.join(rows.select("id").distinct(), "id"))
-        if depth < plan.depth:
-            rows = written(_split(rows.join(sets, "id"), plan.threshold))
-    return reduce(DataFrame.union, edges, _brute_force(reduce(DataFrame.union, small), plan))
+        members = marked.where("NOT dense").select("path", "id", "pivot")
+        if not is_small(figures["open_rows"]):
+            members = written(members)
+            sets = written(sets.join(members.select("id").distinct(), "id"))
+        centres = sets.selectExpr("id AS pivot", "signature AS centre")
+        centres = centres.join(broadcast_if_small(large, figures["count"]), "pivot", "left_semi")
+        members = lookup(members, centres, ["pivot"], spread_by="id", count=figures["count"])
+        members = sets.join(broadcast_if_small(members, figures["open_rows"]), "id")
+        rows = written(_split(members, plan))
 
+    found = _brute_force(reduce(DataFrame.union, small), signatures, plan.tolerance)
+    return reduce(DataFrame.union, edges, found)
 
-def _split(rows: DataFrame, threshold: float) -> DataFrame:
-    """Send each set on to the children of its bucket that its sampled tokens name."""
+
+def _split(members: DataFrame, plan: SearchPlan) -> DataFrame:
+    """Note whether each set is near its bucket's pivot, and send it on to the bucket's children."""
+    near = disagreements(F.col("signature"), F.col("centre")) <= plan.tolerance
     lot = F.pmod(F.xxhash64("path"), F.lit(_DRAWS)) / _DRAWS
-    branches = F.sequence(F.lit(1), F.floor(lot + 1 / threshold))
+    branches = F.explode(F.sequence(F.lit(1), F.floor(lot + plan.branching)))
+    return _follow(members.withColumn("near", near), branches)
+
+
+def _follow(rows: DataFrame, branches: Column) -> DataFrame:
+    """Extend each row's path, for each branch, by its token at the position that those choose."""
     position = F.pmod(F.xxhash64("path", "branch"), F.lit(SAMPLES))
     token = F.substring("samples", position * SAMPLE_BYTES + 1, SAMPLE_BYTES)
-    return rows.withColumn("branch", F.explode(branches)).select(
-        F.xxhash64("path", "branch", token).alias("path"), "id", "signature", "attached"
-    )
+    longer = F.xxhash64("path", "branch", token).alias("path")
+    return rows.withColumn("branch", branches).select(longer, "id", "near")
 
 
-def _large_buckets(rows: DataFrame, bucket_size: int) -> tuple[DataFrame, dict[str, int]]:
-    """The buckets that are too large for brute force, how many they are, and how many are open."""
+def _large_buckets(
+    rows: DataFrame, bucket_size: int, is_last: bool
+) -> tuple[DataFrame, dict[str, int]]:
+    """The buckets that are too large for brute force, and how many rows are left to split."""
     buckets = rows.groupBy("path").agg(
         F.count("*").alias("size"),
-        F.min("id").alias("pivot"),
-        F.bool_or(~F.col("attached")).alias("open"),
+        F.min_by("id", F.xxhash64("path", "id")).alias("pivot"),
+        F.count_if("near").alias("near"),
+    )
+    dense = (F.lit(is_last) | (F.col("near") >= _DENSE_SHARE * F.col("size"))).alias("dense")
+    return written_with(
+        buckets.where(F.col("size") > bucket_size).select("path", "pivot", "size", dense),
+        count=F.count("*"),
+        dense=F.count_if("dense"),
+        open_rows=F.sum(F.when(~F.col("dense"), F.col("size"))),
     )
-    large = buckets.where(F.col("size") > bucket_size).drop("size")
-    return written_with(large, count=F.count("*"), open=F.count_if("open"))
-
-
-def _attach(
-    rows: DataFrame, buckets: DataFrame, count: int, sets: DataFrame, tolerance: int
-) -> DataFrame:
-    """The rows of the ``count`` given buckets, and whether each is a candidate with its pivot."""
-    signatures = sets.select(F.col("id").alias("pivot"), F.col("signature").alias("centre"))
-    pivots = signatures.join(broadcast_if_small(buckets, count), "pivot")
-    members = lookup(rows, pivots, ["path"], spread_by="id", count=count).where("pivot IS NOT NULL")
-    attached = disagreements(F.col("signature"), F.col("centre")) <= tolerance
-    return written(members.select("path", "id", "pivot", attached.alias("attached")))
 
 
-def _brute_force(rows: DataFrame, plan: SearchPlan) -> DataFrame:
+def _brute_force(rows: DataFrame, signatures: DataFrame, tolerance: int) -> DataFrame:
     """Compare the signatures within each small bucket, and give a spanning forest of the hits."""
-    tolerance = plan.tolerance
 
     def connect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _whole_buckets(batches):
             paths, ids = batch["path"].to_numpy(), batch["id"].to_numpy()
-            signatures = batch["signature"].flatten().to_numpy().reshape(len(ids), -1)
-            labels = _connect_buckets(paths, signatures, tolerance)
+            signed = batch["signature"].flatten().to_numpy().reshape(len(ids), -1)
+            labels = _connect_buckets(paths, signed, tolerance)
             yield pa.record_batch({"id": ids, "other": ids[labels]}).filter(ids != ids[labels])
 
-    ordered = rows.repartition("path").sortWithinPartitions("path", "id")
+    # Most sets are alone in their bucket, and need no signature there.
+    sized = rows.withColumn("size", F.count("*").over(Window.partitionBy("path")))
+    signed = sized.where("size > 1").drop("size").join(signatures, "id")
+    ordered = signed.repartition("path").sortWithinPartitions("path", "id")
     return ordered.mapInArrow(connect, "id BIGINT, other BIGINT")
 
 

@@ -46,14 +46,15 @@ def jaccard_classes(docs: DataFrame, settings: JoinSettings = JoinSettings()) ->
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text").dropna(subset="id")
     texts = texts.withColumn("text_hash", F.xxhash64("text"))
     sketched = texts.withColumn("sketch", sketch("text", settings.words, settings.seed))
-    documents, count = written_counted(
+    documents = written(
         first_per_key(sketched.select("id", "text_hash", "sketch.*"), ["id"], ["text_hash"])
     )
     documents = _with_copies(documents)
     sets = documents.where("id = set_id")
 
-    plan = SearchPlan.for_recall(settings.recall, settings.threshold, count, settings.bucket_size)
-    groups = connected_components(candidate_edges(sets, plan)).toDF("id", "group")
+    plan = SearchPlan.for_recall(settings.recall, settings.threshold)
+    edges = candidate_edges(sets, plan, settings.bucket_size)
+    groups = connected_components(edges).toDF("id", "group")
     linked, linked_count = written_counted(_linked_sets(texts, sets.join(groups, "id"), settings))
 
     members = documents.select("id", "set_id", "copies")

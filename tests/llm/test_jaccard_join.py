@@ -71,16 +71,15 @@ def test_the_search_reaches_its_recall_at_the_threshold(spark):
     docs = documents(spark, [" ".join(words[:n]) for words in wholes for n in (54, 44)])
     sketched = docs.withColumn("sketch", sketch("text", words=5, seed=0))
     sets = written(sketched.selectExpr("doc_id AS id", "sketch.*"))
-    plan = SearchPlan.for_recall(0.9, 0.8, sets=2000, bucket_size=1000)
-    edges = set(tuples(candidate_edges(sets, plan)))
+    edges = set(tuples(candidate_edges(sets, SearchPlan.for_recall(0.9, 0.8))))
     assert edges <= {(n + 1, n) for n in range(0, 2000, 2)} and 900 <= len(edges) < 1000
 
 
-def test_more_recall_and_more_sets_take_more_runs():
-    plans = [SearchPlan.for_recall(r, 0.8, n) for r, n in [(0.9, 1e4), (0.999, 1e4), (0.999, 1e10)]]
+def test_more_recall_takes_more_runs():
+    plans = [SearchPlan.for_recall(recall, 0.8) for recall in (0.9, 0.99, 0.999)]
     assert plans[0].runs < plans[1].runs < plans[2].runs
     with pytest.raises(ValueError):
-        SearchPlan.for_recall(1.0, 0.8, 10)
+        SearchPlan.for_recall(1.0, 0.8)
 
 
 def test_one_row_of_each_class_stays(spark):
