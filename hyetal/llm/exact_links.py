@@ -1,13 +1,14 @@
 """The exact check of a similarity join: count the links within groups of candidate sets.
 
 A large group is cut into blocks, and each pair of blocks is a tile for some task. A tile gives a
-count and one edge per set, never its pairs. Counting every link takes time quadratic in the number
-of different sets in a group, but no task's share grows with it.
+count and one edge per set, never its pairs, and no task's share grows with the group. Sets in a
+group's core are known to belong together and meet only the others, its rim, so the time taken is
+the size of the group times that of its rim.
 """
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hyetal.llm.batches import ranges, unpack
@@ -25,17 +26,31 @@ _TOKENS_AT_ONCE = 4096
 
 
 def assign_blocks(members: DataFrame, block_sets: int = BLOCK_SETS) -> DataFrame:
-    """Add to rows of ``id``, ``group`` and ``tokens`` their ``block`` and the group's ``blocks``.
+    """Deal rows of ``id``, ``group``, ``core`` and ``tokens`` to blocks, those of the rim first.
 
-    Groups of hundreds get smaller blocks than memory would allow, to keep more cores busy.
+    A row's ``block`` must meet the first ``partners`` blocks of its group. Rows that need meet none
+    are left out. Groups of hundreds get small blocks, to keep more tasks busy.
     """
-    sets = F.count("*")
-    blocks = F.ceil(F.greatest(sets / block_sets, F.sum("tokens") / BLOCK_TOKENS))
-    blocks = F.greatest(blocks, F.floor(F.least(sets / 32, F.sqrt(sets) / 2)))
-    split = members.groupBy("group").agg(F.least(blocks, sets).alias("blocks")).where("blocks > 1")
-    split, count = written_counted(split)
-    sized = lookup(members, split, ["group"], spread_by="id", count=count).fillna({"blocks": 1})
-    return sized.withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")))
+
+    def blocks_for(is_counted: Column) -> Column:
+        sets, tokens = F.count_if(is_counted), F.sum(F.when(is_counted, F.col("tokens")))
+        by_memory = F.ceil(F.greatest(sets / block_sets, tokens / BLOCK_TOKENS))
+        return F.least(sets, F.greatest(by_memory, F.floor(F.least(sets / 32, F.sqrt(sets) / 2))))
+
+    in_core, rim, core = F.col("core"), F.col("rim_blocks"), F.col("core_blocks")
+    split = members.groupBy("group").agg(
+        blocks_for(~in_core).alias("rim_blocks"), blocks_for(in_core).alias("core_blocks")
+    )
+    split, count = written_counted(split.where((rim > 1) | (core > 0)))
+    sized = lookup(members, split, ["group"], spread_by="id", count=count)
+    lot = F.xxhash64("id")
+    placed = sized.fillna({"rim_blocks": 1, "core_blocks": 0}).withColumns(
+        {
+            "block": F.when(in_core, rim + F.pmod(lot, core)).otherwise(F.pmod(lot, rim)),
+            "partners": F.when(in_core, rim).otherwise(rim + core),
+        }
+    )
+    return placed.where("partners > 0")
 
 
 def count_links(members: DataFrame, threshold: float) -> DataFrame:
@@ -47,10 +62,10 @@ def count_links(members: DataFrame, threshold: float) -> DataFrame:
     blocks = (
         members.repartition("group", "block")
         .dropDuplicates(["group", "block", "id"])
-        .groupBy("group", "block", "blocks")
+        .groupBy("group", "block", "partners")
         .agg(F.collect_list(F.struct("id", "copies", "shingles")).alias("sets"))
     )
-    partners = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    partners = F.explode(F.sequence(F.lit(0), F.col("partners") - 1))
     tiles = blocks.withColumn("partner", partners).select(
         "group",
         F.least("block", "partner").alias("low"),

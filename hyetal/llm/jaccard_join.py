@@ -2,11 +2,13 @@
 
 1. Each text is sketched once, and texts with the same n-grams become one set with a weight.
 2. The chosen-path search connects the sets that may be similar into candidate groups.
-3. Only those sets are built again in full, and compared exactly within their group.
+3. Only those sets are built again in full, and compared exactly within their group. In a huge
+   group, those close enough to one pivot are settled by that single comparison.
 4. The connected components of the confirmed links are the classes.
 """
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,9 +16,11 @@ from pyspark.sql import functions as F
 from hyetal.llm.chosen_path import BUCKET_SIZE, SearchPlan, candidate_edges
 from hyetal.llm.components import connected_components
 from hyetal.llm.exact_links import BLOCK_SETS, assign_blocks, count_links
-from hyetal.llm.shingles import shingles, sketch
+from hyetal.llm.shingles import shingles, similarity, sketch
 from hyetal.llm.tables import written, written_counted, written_with
-from hyetal.operators.joins import broadcast_if_small, first_per_key, is_small, lookup
+from hyetal.operators.joins import broadcast_if_small, first_per_key, is_small, lookup, salted_join
+
+_HUGE_GROUP_BLOCKS = 4
 
 
 @dataclass(frozen=True)
@@ -43,31 +47,15 @@ def jaccard_classes(docs: DataFrame, settings: JoinSettings = JoinSettings()) ->
     copies of each other. Rows with the same id are one document, whose text is the one with the
     least hash. Rows with a null id cannot be named and take no part.
     """
-    texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text").dropna(subset="id")
-    texts = texts.withColumn("text_hash", F.xxhash64("text"))
-    sketched = texts.withColumn("sketch", sketch("text", settings.words, settings.seed))
-    documents = written(
-        first_per_key(sketched.select("id", "text_hash", "sketch.*"), ["id"], ["text_hash"])
-    )
-    documents = _with_copies(documents)
-    sets = documents.where("id = set_id")
-
-    plan = SearchPlan.for_recall(settings.recall, settings.threshold)
-    edges = candidate_edges(sets, plan, settings.bucket_size)
-    groups = connected_components(edges).toDF("id", "group")
-    linked, linked_count = written_counted(_linked_sets(texts, sets.join(groups, "id"), settings))
-
-    members = documents.select("id", "set_id", "copies")
-    return lookup(members, linked, ["set_id"], spread_by="id", count=linked_count).select(
-        F.col("id").alias("doc_id"),
-        F.coalesce("class_id", "set_id").alias("class_id"),
-        (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"),
-    )
+    # Jaccard distance is a metric, so sets within half of it from one pivot are all linked.
+    return _classes(docs, settings, core_similarity=(1 + settings.threshold) / 2)
 
 
 def drop_near_duplicates(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
     """Keep one row of each class, that of its least id. Rows with a null id all stay."""
-    surplus = jaccard_classes(docs, settings).where("doc_id != class_id").select("doc_id")
+    # Links are not counted here, so all sets that are linked to a pivot need not meet each other.
+    classes = _classes(docs, settings, core_similarity=settings.threshold)
+    surplus = classes.where("doc_id != class_id").select("doc_id")
     repeated = docs.select("doc_id").dropna().groupBy("doc_id").count().where("count > 1")
     verdicts = surplus.withColumn("goes", F.lit(True)).join(repeated, "doc_id", "full")
     verdicts, figures = written_with(
@@ -84,6 +72,30 @@ def drop_near_duplicates(docs: DataFrame, settings: JoinSettings = JoinSettings(
     return kept.select("row.*")
 
 
+def _classes(docs: DataFrame, settings: JoinSettings, core_similarity: float) -> DataFrame:
+    texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text").dropna(subset="id")
+    texts = texts.withColumn("text_hash", F.xxhash64("text"))
+    sketched = texts.withColumn("sketch", sketch("text", settings.words, settings.seed))
+    documents = written(
+        first_per_key(sketched.select("id", "text_hash", "sketch.*"), ["id"], ["text_hash"])
+    )
+    documents = _with_copies(documents)
+    sets = documents.where("id = set_id")
+
+    plan = SearchPlan.for_recall(settings.recall, settings.threshold)
+    edges = candidate_edges(sets, plan, settings.bucket_size)
+    groups = connected_components(edges).toDF("id", "group")
+    candidates = sets.join(groups, "id").select("id", "text_hash", "group", "tokens", "copies")
+    linked, count = written_counted(_linked_sets(texts, candidates, settings, core_similarity))
+
+    members = documents.select("id", "set_id", "copies")
+    return lookup(members, linked, ["set_id"], spread_by="id", count=count).select(
+        F.col("id").alias("doc_id"),
+        F.coalesce("class_id", "set_id").alias("class_id"),
+        (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"),
+    )
+
+
 def _with_copies(documents: DataFrame) -> DataFrame:
     """Add how many documents have each one's set, and the least of their ids as ``set_id``."""
     sets = documents.groupBy("digest").agg(
@@ -96,15 +108,43 @@ def _with_copies(documents: DataFrame) -> DataFrame:
     return marked if is_small(count) else written(marked)
 
 
-def _linked_sets(texts: DataFrame, candidates: DataFrame, settings: JoinSettings) -> DataFrame:
+def _linked_sets(
+    texts: DataFrame, candidates: DataFrame, settings: JoinSettings, core_similarity: float
+) -> DataFrame:
     """For each set with links to others: ``set_id``, ``class_id``, and the documents it reaches."""
-    candidates, count = written_counted(
-        candidates.select("id", "text_hash", "group", "tokens", "copies")
-    )
-    placed = written(assign_blocks(candidates, settings.block_sets))
-    members = texts.join(broadcast_if_small(placed, count), ["id", "text_hash"])
+    candidates, count = written_counted(candidates.withColumn("core", F.lit(False)))
+
+    def with_texts(sets: DataFrame) -> DataFrame:
+        return texts.join(broadcast_if_small(sets, count), ["id", "text_hash"])
+
+    links = []
+    pivots, huge_groups = _pivots(candidates, _HUGE_GROUP_BLOCKS * settings.block_sets)
+    if huge_groups:
+        centres = with_texts(pivots).select("group", F.col("text").alias("centre")).distinct()
+        compared = salted_join(with_texts(candidates), centres, ["group"], "id", "inner")
+        is_close = similarity("text", "centre", settings.words) >= core_similarity
+        links.append(_links_within(compared.where(is_close), huge_groups))
+        in_core = candidates.join(links[0], "id", "left")
+        candidates = written(in_core.withColumn("core", F.col("links").isNotNull()))
+
+    members = with_texts(written(assign_blocks(candidates, settings.block_sets)))
     members = members.withColumn("shingles", shingles("text", settings.words)).drop("text")
-    links = written(count_links(members, settings.threshold))
+    links = reduce(DataFrame.union, links, written(count_links(members, settings.threshold)))
     totals = links.groupBy("id").agg(F.sum("links").alias("links"))
     classes = connected_components(links.select("id", "other"))
     return classes.join(totals, "id").toDF("set_id", "class_id", "links")
+
+
+def _pivots(candidates: DataFrame, min_sets: int) -> tuple[DataFrame, int]:
+    """For each group of more sets than that, the most copied, which is most likely the original."""
+    pivot = F.min_by(F.struct("id", "text_hash"), F.struct(-F.col("copies"), "id")).alias("pivot")
+    groups = candidates.groupBy("group").agg(F.count("*").alias("sets"), pivot)
+    return written_counted(groups.where(F.col("sets") > min_sets).select("group", "pivot.*"))
+
+
+def _links_within(cores: DataFrame, groups: int) -> DataFrame:
+    """What ``count_links`` would give for the sets of each group's core, were they all linked."""
+    cores = written(cores.select("group", "id", "copies").distinct())
+    totals = cores.groupBy("group").agg(F.sum("copies").alias("total"), F.min("id").alias("other"))
+    members = lookup(cores, totals, ["group"], spread_by="id", count=groups)
+    return members.select("id", (F.col("total") - F.col("copies")).alias("links"), "other")

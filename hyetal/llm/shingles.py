@@ -1,12 +1,14 @@
 """Texts as sets of hashed word n-grams, and small sketches of such sets."""
 
+from functools import lru_cache
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
-from hyetal.llm.batches import batched, run_starts
+from hyetal.llm.batches import Kernel, batched, run_starts
 from hyetal.llm.tables import whole_text
 
 # A sketch holds a set's first token in each of this many random orders. Two sets have the same
@@ -46,6 +48,22 @@ def shingles(text: Column | str, words: int) -> Column:
     return batched(lambda: kernel, "BINARY", whole_text(text))
 
 
+def similarity(text: Column | str, other: Column | str, words: int) -> Column:
+    """The exact Jaccard similarity of two texts, of which ``other`` is often the same."""
+
+    def make_kernel() -> Kernel:
+        other_set = lru_cache(8)(lambda other: shingle_set(other, words))
+
+        def compare(text: str, other: str) -> float:
+            left, right = shingle_set(text, words), other_set(other)
+            shared = len(np.intersect1d(left, right, assume_unique=True))
+            return shared / (len(left) + len(right) - shared)
+
+        return lambda pairs: pa.array([compare(*pair) for pair in pairs.to_pylist()])
+
+    return batched(make_kernel, "DOUBLE", F.array(whole_text(text), whole_text(other)))
+
+
 def sketch(text: Column | str, words: int, seed: int) -> Column:
     """A struct of the set's ``digest``, number of ``tokens``, ``samples`` and ``signature``."""
     orders = np.random.default_rng(seed).integers(1 << 32, size=(SAMPLES, 1), dtype=np.uint32) | 1

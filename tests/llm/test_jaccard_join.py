@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from hyetal.llm import exact_links
 from hyetal.llm.chosen_path import SearchPlan, candidate_edges
 from hyetal.llm.components import connected_components
 from hyetal.llm.exact_links import overlaps
@@ -92,6 +93,20 @@ def test_one_row_of_each_class_stays(spark):
     assert tuples(kept, "doc_id", "text", "row") == [(*row, "row") for row in expected]
 
 
+def test_a_huge_group_of_close_copies_needs_no_tile(spark, monkeypatch):
+    # Tasks get this module by value, so any tile would now fail.
+    monkeypatch.setattr(exact_links, "overlaps", None)
+    original = prose(1, 150)
+    docs = documents(spark, [edited(original, 1, seed) for seed in range(5000)] + [original] * 2)
+    assert tuples(jaccard_classes(docs)) == [(number, 0, 5001) for number in range(5002)]
+
+
+def test_keeping_one_per_class_equals_brute_force_around_a_wide_core(spark):
+    texts = varied_corpus()
+    kept = drop_near_duplicates(documents(spark, texts), JoinSettings(block_sets=5))
+    assert tuples(kept, "doc_id") == [(n,) for n, root, _ in brute_force(texts) if n == root]
+
+
 def test_an_empty_table(spark):
     assert drop_near_duplicates(documents(spark, [])).collect() == []
 
