@@ -26,6 +26,8 @@ def batched(make_kernel: Callable[[], Kernel], return_type: str, values: Column)
         for batch in batches:
             kernel = kernel or make_kernel()
             yield from map(kernel, slices(batch))
+        # Spark keeps idle workers, and Arrow would keep the memory of their largest batch.
+        pa.default_memory_pool().release_unused()
 
     # Marked so that the optimizer never copies the call into a filter and runs it twice.
     return F.arrow_udf(apply, return_type).asNondeterministic()(values)

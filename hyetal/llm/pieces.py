@@ -19,6 +19,7 @@ from hyetal.llm.tables import whole_text
 from hyetal.llm.word_cache import WordCache
 
 ENCODING = "ids ARRAY<INT>, begins ARRAY<INT>, ends ARRAY<INT>"
+CACHE_BYTES = 32 << 20
 
 
 def encode(text: Column | str, model_path: str, add_end: bool = True) -> Column:
@@ -69,7 +70,7 @@ class PieceEncoder:
         self._vocabulary = vocabulary
         self._add_end = add_end
         self._segmenter = SentencePieceProcessor(model_proto=vocabulary.model.segmenter)
-        self._cache = WordCache(self._segment)
+        self._cache = WordCache(CACHE_BYTES)
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         sources = texts.cast(pa.binary()).to_pylist()
@@ -102,7 +103,7 @@ class PieceEncoder:
             starts_word[1:-1] = (data[1:] == SPACE) & (data[:-1] != SPACE)
         starts_word[text_starts] = True
         word_starts = np.flatnonzero(starts_word)
-        codes, offsets = self._cache.encode(cut(data, word_starts))
+        codes, offsets = self._cache.encode(cut(data, word_starts), self._segment)
         return codes, offsets[np.searchsorted(word_starts, text_starts)]
 
     def _segment(self, words: list[bytes]) -> list[list[int]]:

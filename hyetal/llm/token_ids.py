@@ -1,7 +1,7 @@
 """Token ids from a ``tokenizers`` vocabulary, packed as little-endian unsigned 32-bit numbers."""
 
 import re
-from functools import lru_cache
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +12,7 @@ from hyetal.llm.batches import cut
 from hyetal.llm.word_cache import WordCache
 
 ID_BYTES = 4
+CACHE_BYTES = 128 << 20
 
 _LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x100))))
 _PLAIN_WORD = re.compile(f"([{_LATIN_LETTERS}]+)([.,;:!?]*)")
@@ -37,16 +38,15 @@ class IdEncoder:
         self._by_word = bool(getattr(model, "end_of_word_suffix", None)) and self._ids(_PROBE) == [
             token for word in _PROBE.split() for token in self._word_ids(word)
         ]
-        encode = self._word_ids if self._by_word else self._ids
-        self._cache = WordCache(lambda words: map(encode, words))
+        self._cache = WordCache(CACHE_BYTES)
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         if self._by_word:
             words = pc.ascii_split_whitespace(texts)
-            ids, offsets = self._cache.encode(words.values)
+            ids, offsets = self._cache.encode(words.values, partial(map, self._word_ids))
             offsets = offsets[words.offsets.to_numpy()]
         else:
-            ids, offsets = self._cache.encode(texts)
+            ids, offsets = self._cache.encode(texts, partial(map, self._ids))
         ended = np.insert(ids, offsets[1:], self._end_id).astype("<u4")
         return cut(ended, offsets + np.arange(len(offsets)))
 

@@ -8,28 +8,29 @@ import pyarrow as pa
 
 from hyetal.llm.batches import unpack
 
-CACHE_BYTES = 128 << 20
 _BYTES_PER_ENTRY = 130
 
 
 class WordCache:
-    """Remembers the ids that ``encode_words`` gave, and starts afresh when it is full."""
+    """Remembers the ids of words, and starts afresh when it holds about ``max_bytes``."""
 
-    def __init__(self, encode_words: Callable[[list], Iterable[list[int]]]):
-        self._encode_words = encode_words
+    def __init__(self, max_bytes: int):
+        self._max_bytes = max_bytes
         self._known: dict[str | bytes, bytes] = {}
         self._bytes = 0
 
-    def encode(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def encode(
+        self, words: pa.Array, encode_new: Callable[[list], Iterable[list[int]]]
+    ) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all words in order, and the offsets of the words among them."""
-        if self._bytes > CACHE_BYTES:
+        if self._bytes > self._max_bytes:
             self._known, self._bytes = {}, 0
         known = self._known
         coded = words.dictionary_encode()
         distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
 
         new = [word for word in distinct if word not in known]
-        packed = [array("i", ids).tobytes() for ids in self._encode_words(new)] if new else []
+        packed = [array("i", ids).tobytes() for ids in encode_new(new)] if new else []
         known.update(zip(new, packed, strict=True))
         self._bytes += _BYTES_PER_ENTRY * len(new) + sum(map(len, new)) + sum(map(len, packed))
 

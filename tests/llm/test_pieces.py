@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 
-from hyetal.llm import pieces, word_cache
+from hyetal.llm import pieces
 from hyetal.llm.tables import tokenizer_path
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, records, table
 
@@ -74,7 +74,7 @@ def test_a_span_points_at_the_text_before_normalisation(spark, tmp_path):
 
 
 def test_whole_texts_round_trip_as_in_the_library(spark, monkeypatch):
-    monkeypatch.setattr(word_cache, "CACHE_BYTES", 1000)
+    monkeypatch.setattr(pieces, "CACHE_BYTES", 1000)
     texts = [*ODD_TEXTS, prose(2, 400_000), "x" * 50_000, "one"]
     encoded = documents(spark, texts).withColumn("ids", pieces.encode("text", MODEL)["ids"])
     rows = by_id(encoded.select("doc_id", "ids", pieces.decode("ids", MODEL).alias("decoded")))
