@@ -89,7 +89,10 @@ class PieceModel:
 
     @classmethod
     def parse(cls, model: bytes) -> "PieceModel":
-        """Read a ``.model`` file. Its pieces must carry their space in front, as most do."""
+        """Read a ``.model`` file whose pieces carry their space in front, as most do.
+
+        User-defined symbols get no exemption from the character map, so it must leave them alone.
+        """
         sections = _fields(model)
         trainer, rules = (_fields(sections.get(part, b"")) for part in (_TRAINER, _NORMALIZER))
         if trainer.get(_SPACE_AS_SUFFIX) or not rules.get(_ESCAPE_SPACES, True):

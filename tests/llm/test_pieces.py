@@ -22,8 +22,15 @@ def section(number: int, content: bytes) -> bytes:
     return bytes([number << 3 | 2, size & 127 | 128, size >> 7 & 127 | 128, size >> 14]) + content
 
 
+def without_byte_fallback(model: bytes) -> bytes:
+    """The model less its 256 byte pieces, so that it has unknown pieces."""
+    first, last = model.index(b"<0x00>") - 4, model.index(b"<0xFF>") - 4
+    no_fallback = section(2, bytes([0x98, 0x02, 0]))
+    return model[:first] + model[last + 2 + model[last + 1] :] + no_fallback
+
+
 def variants() -> dict[str, bytes]:
-    """The same pieces behind other normalisers, and read as a unigram model."""
+    """The same pieces behind other normalisers, without fallback, and read as a unigram model."""
     plain = Path(MODEL).read_bytes()
 
     def mapped(rule: str, **options: bool) -> bytes:
@@ -35,6 +42,7 @@ def variants() -> dict[str, bytes]:
         "identity": plain,
         "squeezed": squeezed,
         "folded": mapped("nfkc_cf", add_dummy_prefix=False, remove_extra_whitespaces=False),
+        "unknown pieces": without_byte_fallback(squeezed),
         "unigram": squeezed + section(2, bytes([3 << 3, 1])),
     }
 
