@@ -41,14 +41,20 @@ def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's strong findings, counted by kind and as a digest, and all its spans."""
+    """Each document's strong findings, counted by kind and as a digest, and all its spans.
+
+    A span is a whole match, so that of an assignment begins at its name.
+    """
 
     def of_kind(*kinds: str) -> Column:
         return F.filter("findings", lambda found: found["kind"].isin(*kinds))
 
     def listed(findings: Column) -> Column:
-        spans = F.transform(findings, lambda f: F.concat_ws(":", f["kind"], f["start"], f["end"]))
-        return F.array_join(spans, ",")
+        def span(found: Column, position: Column) -> Column:
+            text = F.concat_ws(":", found["kind"], found["match_start"], found["end"])
+            return F.struct(found["match_start"], position, text.alias("text"))
+
+        return F.array_join(F.sort_array(F.transform(findings, span))["text"], ",")
 
     strong = [detector.kind for detector in secrets.STRONG]
     return secrets.scan(read_table(spark, folder, "documents")).select(

@@ -121,10 +121,11 @@ def scan(
 ) -> DataFrame:
     """Each row's ``doc_id`` and ``findings``, ordered by start and then as ``detectors`` are.
 
-    A finding has a ``start`` and an exclusive ``end`` in code points, a ``kind``, a ``role``, and
-    the other roles that it is ``linked`` to. Matches of one kind never overlap; those of different
-    kinds may, but a weak one is dropped if a strong one has the same span. Repeated rows and rows
-    with a null id are scanned like any other, and an empty text has no findings.
+    A finding has a ``start`` and an exclusive ``end`` in code points, a ``match_start`` that takes
+    in a name before it, a ``kind``, a ``role``, and the other roles that it is ``linked`` to.
+    Matches of one kind never overlap; those of different kinds may, but a weak one is dropped if a
+    strong one has the same span. Repeated rows and rows with a null id are scanned like any other,
+    and an empty text has no findings.
     """
     rows = docs.select("doc_id", *_key())
     findings = _findings(docs, detectors, reach)
@@ -171,7 +172,7 @@ def _key() -> list[Column]:
 
 
 def _findings(docs: DataFrame, detectors: Sequence[Detector], reach: int) -> DataFrame:
-    finding = F.struct("start", "detector", "end", "kind", "role", "linked")
+    finding = F.struct("start", "detector", "end", "match_start", "kind", "role", "linked")
     ordered = F.sort_array(F.collect_list(finding))
     findings = F.transform(ordered, lambda found: found.dropFields("detector"))
     return _linked_parts(docs, detectors, reach).groupBy(*_KEY).agg(findings.alias("findings"))
@@ -202,7 +203,7 @@ def _linked_parts(docs: DataFrame, detectors: Sequence[Detector], reach: int) ->
     linked = (
         binned(low, high)
         .join(offers, place)
-        .groupBy(*_KEY, "detector", "role", "start", "end")
+        .groupBy(*_KEY, "detector", "role", "start", "end", "match_start")
         .agg(F.sort_array(F.collect_set(partner)).alias("linked"))
     )
     needs = _per_detector([F.lit(list(d.needs)).cast("array<string>") for d in detectors])
@@ -234,11 +235,12 @@ def _parts(docs: DataFrame, detectors: Sequence[Detector]) -> DataFrame:
     has_strong_twin = F.bool_or(is_strong).over(Window.partitionBy(*_KEY, "start", "end"))
     role = _per_detector([F.lit(d.role) for d in detectors]).alias("role")
     kept = placed.withColumn("kept", is_strong | ~has_strong_twin).where("kept")
-    return kept.select(*_KEY, "scope", "detector", role, "start", "end")
+    match_start = (F.col("end") - F.col("match_length")).alias("match_start")
+    return kept.select(*_KEY, "scope", "detector", role, "start", "end", match_start)
 
 
 def _matches(text: Column, detector: Detector, number: int) -> Column:
-    """Per match, the length of its part and how far its end lies beyond that of the one before.
+    """Per match, its length, that of its part, and how far it ends beyond the one before.
 
     No built-in gives the positions of all matches, but these distances add up to them.
     """
@@ -255,6 +257,7 @@ def _matches(text: Column, detector: Detector, number: int) -> Column:
             ordinal.alias("ordinal"),
             (F.length(piece["gap"]) + F.length(piece["match"])).alias("advance"),
             F.length(piece["part"]).alias("length"),
+            F.length(piece["match"]).alias("match_length"),
         ),
     )
     has_cue = reduce(or_, map(text.contains, detector.cues))

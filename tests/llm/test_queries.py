@@ -40,9 +40,9 @@ def test_digests_of_ids_and_decoded_texts(spark, folder_of):
 
 def test_secret_counts_and_spans(spark, folder_of):
     found = queries.document_secrets(spark, folder_of(["é user=me token=0123456789abcdef", None]))
-    strong = "assign:16:32,hex:16:32"
+    strong = "assign:10:32,hex:16:32"
     assert tuples(found)[:2] == [
-        (0, 1, 0, 1, sha256(strong), f"account:7:9,{strong}"),
+        (0, 1, 0, 1, sha256(strong), f"account:2:9,{strong}"),
         (1, 0, 0, 0, sha256(""), ""),
     ]
 
