@@ -1,7 +1,7 @@
 """Live tables, kept by streaming aggregations over arrivals.
 
-Spark's state store holds the open groups, and each trigger's changed rows are upserted. Arrivals
-must come in the order of their runs.
+Spark's state store holds the open groups, and each trigger's changed rows are upserted. For the
+hourly table, arrivals must come in the order of their runs.
 """
 
 from collections.abc import Sequence
