@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hyetal.llm.spans import substrings
 from hyetal.llm.tables import whole_text
 
 START, SEPARATOR, END = "<|im_start|>", "<|im_sep|>", "<|im_end|>\n"
@@ -161,11 +162,9 @@ def read_turns(formatted: Column | str) -> Column:
 
 def read_trained_text(formatted: Column | str, loss_spans: Column | str) -> Column:
     """All text under the loss mask, unescaped, with nothing between the spans."""
-
-    def covered(span: Column) -> Column:
-        return unescape(F.substring(formatted, span["start"] + 1, span["end"] - span["start"]))
-
-    return F.array_join(F.transform(loss_spans, covered), "")
+    spans = F.col(loss_spans) if isinstance(loss_spans, str) else loss_spans
+    covered = substrings(formatted, spans["start"], spans["end"])
+    return F.array_join(F.transform(covered, unescape), "")
 
 
 def _markup(content: Column) -> Column:

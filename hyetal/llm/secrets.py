@@ -15,6 +15,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hyetal.llm.spans import substrings
 from hyetal.llm.tables import whole_text, written, written_with
 from hyetal.operators.joins import broadcast_if_small
 
@@ -152,14 +153,13 @@ def redact(
     rows = rows.join(broadcast_if_small(spans, figures["count"] or 0), _KEY, "left")
     is_changed = F.col("spans").isNotNull()
 
-    # Slicing an array takes no longer far into a text, as taking a substring would.
-    letters = F.when(is_changed, F.split(whole_text("row.text"), ""))
-    kept = F.zip_with(
+    text = whole_text("row.text")
+    kept = substrings(
+        text,
         F.array_prepend("spans.end", 0),
-        F.array_append("spans.start", F.size("letters").cast("long")),
-        lambda start, end: F.array_join(F.slice("letters", start + 1, end - start), ""),
+        F.array_append("spans.start", F.length(text).cast("long")),
     )
-    rows = rows.withColumn("letters", letters).withColumn("text", F.array_join(kept, placeholder))
+    rows = rows.withColumn("text", F.when(is_changed, F.array_join(kept, placeholder)))
 
     row = F.col("row").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
