@@ -1,5 +1,7 @@
 """The normalisation rules of a SentencePiece model, applied so that offsets survive."""
 
+import re
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -10,11 +12,12 @@ SPACE = ord(" ")
 # How pieces spell a space.
 SPACE_MARK = "\u2581"
 
-# Field numbers in the model's protocol buffer: of the model, its trainer and its normaliser.
-_TRAINER, _NORMALIZER = 2, 3
+# Field numbers in the model's protocol buffer: of the model, a piece, trainer and normaliser.
+_PIECE, _TRAINER, _NORMALIZER = 1, 2, 3
+_PIECE_TEXT, _PIECE_TYPE = 1, 3
 _MODEL_TYPE, _SPACE_AS_SUFFIX = 3, 24
 _CHARACTER_MAP, _DUMMY_PREFIX, _SQUEEZE_SPACES, _ESCAPE_SPACES = 2, 3, 4, 5
-_BPE = 2
+_BPE, _USER_DEFINED = 2, 4
 # A normaliser without map, prefix or squeezing. Appended to a model, it overrides those fields.
 _NO_NORMALIZATION = bytes(
     [_NORMALIZER << 3 | 2, 6, _CHARACTER_MAP << 3 | 2, 0]
@@ -23,9 +26,14 @@ _NO_NORMALIZATION = bytes(
 
 
 class CharacterMap:
-    """Compiled replacement rules: a double-array trie over bytes, then the replacement strings."""
+    """Compiled replacement rules: a double-array trie over bytes, then the replacement strings.
 
-    def __init__(self, compiled: bytes):
+    The model's user-defined ``symbols`` go before all rules, and are copied as they are.
+    """
+
+    def __init__(self, compiled: bytes, symbols: Sequence[bytes] = ()):
+        longest_first = b"|".join(map(re.escape, sorted(symbols, key=len, reverse=True)))
+        self._symbol = re.compile(b"(?=(%b))" % longest_first) if symbols else None
         trie_bytes = int.from_bytes(compiled[:4], "little")
         units = np.frombuffer(compiled, "<u4", trie_bytes // 4, 4).astype(np.int64)
         self._label = units & 0x800000FF
@@ -44,18 +52,29 @@ class CharacterMap:
         """
         matched, replacement = self._longest_matches(source, starts)
         lengths = np.diff(starts, append=len(source))
+        mapped = np.flatnonzero(matched)
+        exempt, exempt_lengths = self._symbol_matches(source, starts)
+        matched[exempt] = exempt_lengths
         is_read = np.ones(len(starts), bool)
         for at in np.flatnonzero(matched > lengths):
             if is_read[at]:
                 is_read[at + 1 : np.searchsorted(starts, starts[at] + matched[at])] = False
 
-        copy_from, mapped = starts.copy(), np.flatnonzero(matched)
-        strings = replacement[mapped]
+        copy_from, strings = starts.copy(), replacement[mapped]
         copy_from[mapped] = len(source) + strings
         lengths[mapped] = self._string_ends[np.searchsorted(self._string_ends, strings)] - strings
+        copy_from[exempt], lengths[exempt] = starts[exempt], exempt_lengths
         pool = np.concatenate([source, self._strings])
         return pool[ranges(copy_from, lengths * is_read)], starts[is_read], lengths[is_read]
 
+    def _symbol_matches(
+        self, source: np.ndarray, starts: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The characters at which a symbol begins, and the bytes of the longest one at each."""
+        found = self._symbol.finditer(source.tobytes()) if self._symbol else ()
+        begins, ends = np.array([match.span(1) for match in found], np.int64).reshape(-1, 2).T
+        return np.searchsorted(starts, begins), ends - begins
+
     def _longest_matches(
         self, source: np.ndarray, starts: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
@@ -89,10 +108,7 @@ class PieceModel:
 
     @classmethod
     def parse(cls, model: bytes) -> "PieceModel":
-        """Read a ``.model`` file whose pieces carry their space in front, as most do.
-
-        User-defined symbols get no exemption from the character map, so it must leave them alone.
-        """
+        """Read a ``.model`` file whose pieces carry their space in front, as most do."""
         sections = _fields(model)
         trainer, rules = (_fields(sections.get(part, b"")) for part in (_TRAINER, _NORMALIZER))
         if trainer.get(_SPACE_AS_SUFFIX) or not rules.get(_ESCAPE_SPACES, True):
@@ -101,7 +117,7 @@ class PieceModel:
         return cls(
             segmenter=model + _NO_NORMALIZATION,
             is_bpe=trainer.get(_MODEL_TYPE) == _BPE,
-            character_map=CharacterMap(compiled) if compiled else None,
+            character_map=CharacterMap(compiled, _symbols(model)) if compiled else None,
             dummy_prefix=bool(rules.get(_DUMMY_PREFIX, True)),
             squeeze_spaces=bool(rules.get(_SQUEEZE_SPACES, True)),
         )
@@ -144,18 +160,28 @@ def _marks_as_spaces(data: np.ndarray, origin: np.ndarray) -> tuple[np.ndarray,
     return spaced, np.delete(origin, np.concatenate([at + 1, at + 2]))
 
 
+def _symbols(model: bytes) -> list[bytes]:
+    """The user-defined symbols among a model's pieces."""
+    pieces = (_fields(value) for number, value in _entries(model) if number == _PIECE)
+    return [piece[_PIECE_TEXT] for piece in pieces if piece.get(_PIECE_TYPE) == _USER_DEFINED]
+
+
 def _fields(message: bytes) -> dict[int, int | bytes]:
     """The last value of each field of a protocol buffer message."""
-    fields, at = {}, 0
+    return dict(_entries(message))
+
+
+def _entries(message: bytes) -> Iterator[tuple[int, int | bytes]]:
+    at = 0
     while at < len(message):
         key, at = _varint(message, at)
         number, wire_type = divmod(key, 8)
         if wire_type == 0:
-            fields[number], at = _varint(message, at)
+            value, at = _varint(message, at)
         else:
             size, at = _varint(message, at) if wire_type == 2 else ({1: 8, 5: 4}[wire_type], at)
-            fields[number], at = message[at : at + size], at + size
-    return fields
+            value, at = message[at : at + size], at + size
+        yield number, value
 
 
 def _varint(message: bytes, at: int) -> tuple[int, int]:

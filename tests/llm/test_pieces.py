@@ -29,8 +29,15 @@ def without_byte_fallback(model: bytes) -> bytes:
     return model[:first] + model[last + 2 + model[last + 1] :] + no_fallback
 
 
+def with_symbols(model: bytes, *symbols: str) -> bytes:
+    """The model with more pieces, of the user-defined type."""
+    for symbol in map(str.encode, symbols):
+        model += section(1, section(1, symbol) + bytes([3 << 3, 4]))
+    return model
+
+
 def variants() -> dict[str, bytes]:
-    """The same pieces behind other normalisers, without fallback, and read as a unigram model."""
+    """The pieces behind other normalisers, with symbols, without fallback, and as unigrams."""
     plain = Path(MODEL).read_bytes()
 
     def mapped(rule: str, **options: bool) -> bytes:
@@ -42,6 +49,7 @@ def variants() -> dict[str, bytes]:
         "identity": plain,
         "squeezed": squeezed,
         "folded": mapped("nfkc_cf", add_dummy_prefix=False, remove_extra_whitespaces=False),
+        "symbols": with_symbols(squeezed, "ＦＵ", "ＦＵＬ", "ＬＬ", "ﬁx", "㍿", "ｶ", "<|endoftext|>"),
         "unknown pieces": without_byte_fallback(squeezed),
         "unigram": squeezed + section(2, bytes([3 << 3, 1])),
     }
