@@ -37,15 +37,38 @@ def encode(text: Column | str, model_path: str, add_end: bool = True) -> Column:
 def decode(ids: Column | str, model_path: str) -> Column:
     """The text that the library decodes an array of ids to. A null array or id adds nothing."""
     model = Path(model_path).read_bytes()
+    return batched(lambda: _decoder(model), "STRING", F.coalesce(ids, F.array().cast("array<int>")))
+
+
+def round_trip(text: Column | str, model_path: str) -> Column:
+    """The struct of ``encode``, and in its field ``decoded`` what ``decode`` makes of the ids.
+
+    This shows what a model loses of a text. It takes one Python worker per task, where the two
+    separate calls take two.
+    """
+    model = Path(model_path).read_bytes()
+    vocabulary = Vocabulary(model)
+
+    def make_kernel() -> Kernel:
+        encoder, decoder = PieceEncoder(vocabulary, add_end=True), _decoder(model)
+
+        def kernel(texts: pa.Array) -> pa.Array:
+            ids, begins, ends = encoder(texts).flatten()
+            return pa.StructArray.from_arrays(
+                [ids, begins, ends, decoder(ids)], ["ids", "begins", "ends", "decoded"]
+            )
+
+        return kernel
+
+    return batched(make_kernel, f"{ENCODING}, decoded STRING", whole_text(text))
 
-    def make_decoder() -> Kernel:
-        processor = SentencePieceProcessor(model_proto=model)
-        return lambda rows: pa.array(
-            [processor.decode(row.values.drop_null().to_numpy().tolist()) or "" for row in rows],
-            pa.string(),
-        )
 
-    return batched(make_decoder, "STRING", F.coalesce(ids, F.array().cast("array<int>")))
+def _decoder(model: bytes) -> Kernel:
+    processor = SentencePieceProcessor(model_proto=model)
+    return lambda rows: pa.array(
+        [processor.decode(row.values.drop_null().to_numpy().tolist()) or "" for row in rows],
+        pa.string(),
+    )
 
 
 class Vocabulary:

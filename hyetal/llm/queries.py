@@ -19,13 +19,13 @@ def encode_and_decode(spark: SparkSession, folder: str) -> DataFrame:
     """
     model = tokenizer_path(PIECE_MODEL)
     docs = read_table(spark, folder, "documents")
-    encoded = docs.select("doc_id", pieces.encode("text", model).alias("pieces"))
+    encoded = docs.select("doc_id", pieces.round_trip("text", model).alias("pieces"))
     covered = F.element_at("pieces.ends", -1) - F.element_at("pieces.begins", 1)
     return encoded.select(
         "doc_id",
         F.size("pieces.ids").cast("long").alias("n_tokens"),
         _sha256(F.array_join(F.col("pieces.ids").cast("array<string>"), " ")).alias("ids_sha256"),
-        _sha256(pieces.decode("pieces.ids", model)).alias("decoded_sha256"),
+        _sha256(F.col("pieces.decoded")).alias("decoded_sha256"),
         covered.cast("long").alias("span_bytes"),
     )
 
