@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from hyetal.functions import rain, utc
 from hyetal.operators.daily import dry_wet_long, sum_per_day
 from hyetal.operators.hourly import with_interval_bounds
-from hyetal.operators.joins import narrow_to, salted_join
+from hyetal.operators.joins import salted_join, sift
 from hyetal.session import checkpoint, checkpoint_with
 
 
@@ -139,7 +139,7 @@ def needed_for_ranges(readings: DataFrame, requests: DataFrame) -> DataFrame:
 
 
 def _needed(rows: DataFrame, asked: DataFrame, key: list[str], start: str, end: str) -> DataFrame:
-    """The rows within the span of all asked days, and of the asked keys if those are few."""
+    """The rows within the span of all asked days, sifted by the asked keys."""
     asked, figures = checkpoint_with(
         asked, count=F.count("*"), first=F.min(F.unix_date(start)), last=F.max(F.unix_date(end))
     )
@@ -148,7 +148,7 @@ def _needed(rows: DataFrame, asked: DataFrame, key: list[str], start: str, end:
     days = figures["first"], figures["last"] + 1
     since, until = (F.timestamp_micros(F.lit(day * utc.DAY)) for day in days)
     in_span = rows.where((F.col("record_ts") >= since) & (F.col("record_ts") < until))
-    return narrow_to(in_span, asked, key, figures["count"])
+    return sift(in_span, asked, key, figures["count"])
 
 
 def _requested_months(requests: DataFrame, daily: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from hyetal.functions import utc
 from hyetal.operators.hourly import HOUR_KEY, first_per_hour, with_hour
 from hyetal.operators.intake import BATCH, KEY, READING
-from hyetal.operators.joins import lookup, narrow_to
+from hyetal.operators.joins import lookup, sift
 from hyetal.operators.ordering import with_running_sums
 from hyetal.operators.rules import breaks_any
 from hyetal.session import checkpoint_counted
@@ -133,7 +133,7 @@ def audit_bad_readings(bronze: DataFrame, clock: datetime) -> DataFrame:
     """Every reading that breaks a rule: what the gate made of it, and whether it sets its hour."""
     hours = with_hour(bronze.select(*READING, "ingestion_ts"))
     bad, count = checkpoint_counted(hours.where(breaks_any()))
-    firsts = first_per_hour(narrow_to(hours, bad, HOUR_KEY, count))
+    firsts = first_per_hour(sift(hours, bad, HOUR_KEY, count))
     status = (
         F.when(F.col("record_ts") >= F.lit(window_start(clock)), "blocking")
         .when(F.col("ingestion_ts").isNull(), "unknown")

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hyetal.functions import rain, utc
-from hyetal.operators.joins import first_per_key, lookup, narrow_to, never_broadcast, sift
+from hyetal.operators.joins import first_per_key, lookup, never_broadcast, sift
 from hyetal.operators.ordering import with_row_numbers
 from hyetal.session import checkpoint_counted
 
@@ -122,7 +122,7 @@ def conflicts(arrivals: DataFrame, stored: DataFrame) -> DataFrame:
 
     position = F.struct(*ARRIVAL_ORDER)
     per_value = (
-        narrow_to(sent, disputed, KEY, count)
+        sift(sent, disputed, KEY, count)
         .groupBy(*KEY, "rainfall_mm")
         .agg(
             F.count_distinct("arrival_seq").alias("sent"),

@@ -35,34 +35,16 @@ def never_broadcast(rows: DataFrame) -> DataFrame:
     return rows.hint("merge")
 
 
-def narrow_to(rows: DataFrame, wanted: DataFrame, key: Sequence[str], count: int) -> DataFrame:
-    """Shed, during the scan, rows that a later join with the ``count`` rows of ``wanted`` ignores.
-
-    If ``wanted`` is too large to broadcast, ``rows`` stay as they are and that join does the work.
-    """
-    if not is_small(count):
-        return rows
-    return rows.join(F.broadcast(wanted.select(*key)), list(key), "left_semi")
-
-
 def sift(rows: DataFrame, wanted: DataFrame, key: Sequence[str], count: int) -> DataFrame:
-    """Like ``narrow_to``, but a large ``wanted`` is sent as a Bloom filter of bounded size.
+    """Shed, during the scan, rows that a later join with the ``count`` rows of ``wanted`` ignores.
 
+    A large ``wanted`` is sent as a Bloom filter of bounded size, which lets a few other rows pass.
     So the rows that reach a shuffle follow ``wanted``, and not the table they are looked up in.
     Both sides must have their key in the same types.
     """
     if is_small(count):
-        return narrow_to(rows, wanted, key, count)
-    hashed = F.xxhash64(*key)
-    words = min(count // BLOOM_KEYS_PER_WORD + 1, BLOOM_WORDS)
-    word = F.pmod(F.shiftright(hashed, 24), F.lit(words))
-    bits = F.lit(0)
-    for shift in range(0, 24, 6):
-        place = F.shiftright(hashed, shift).bitwiseAND(63).cast("int")
-        bits = bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), place))
-    bloom = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
-    may_match = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
-    return rows.join(F.broadcast(bloom), may_match, "left_semi")
+        return rows.join(F.broadcast(wanted.select(*key)), list(key), "left_semi")
+    return rows.join(*_bloom_filter(wanted, key, count), "left_semi")
 
 
 def salted_join(
@@ -110,6 +92,20 @@ def last_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> D
     return _one_per_key(rows, key, order, "max")
 
 
+def _bloom_filter(keys: DataFrame, key: Sequence[str], count: int) -> tuple[DataFrame, Column]:
+    """A filter of ``count`` keys as a join side, and the condition on which a row passes it."""
+    hashed = F.xxhash64(*key)
+    words = min(count // BLOOM_KEYS_PER_WORD + 1, BLOOM_WORDS)
+    word = F.pmod(F.shiftright(hashed, 24), F.lit(words))
+    bits = F.lit(0)
+    for shift in range(0, 24, 6):
+        place = F.shiftright(hashed, shift).bitwiseAND(63).cast("int")
+        bits = bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), place))
+    bloom = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    may_match = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+    return F.broadcast(bloom), may_match
+
+
 def _one_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str], pick: str) -> DataFrame:
     rest = [name for name in rows.columns if name not in (*key, *order)]
     picked = F.call_function(pick, F.struct(*order, *rest)).alias("_row")

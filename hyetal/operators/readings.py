@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from hyetal.functions import utc
 from hyetal.functions.utc import DayRange
-from hyetal.operators.joins import narrow_to
+from hyetal.operators.joins import sift
 from hyetal.operators.ordering import with_row_numbers
 from hyetal.session import checkpoint_counted
 
@@ -45,18 +45,23 @@ def latest_as_of(requests: DataFrame, readings: DataFrame) -> DataFrame:
 
     This as-of join sorts requests and loads into one timeline per city and hour, so that a busy
     city is spread over many tasks. Each timeline opens with the newest reading of all earlier
-    hours, which comes from a pass over one row per city and hour.
+    hours, which comes from a pass over one row per city and day, or per hour on the days that are
+    asked about. Only the hours that are asked about are shuffled load by load.
     """
     asked = requests.select("request_id", "city", F.col("requested_at").alias("at"))
     loaded = readings.where(F.col("ingestion_ts").isNotNull()).select(
         "city", "record_ts", "rainfall_mm", F.col("ingestion_ts").alias("at")
     )
-    asked, loaded = (rows.withColumn("hour", utc.hour_start("at")) for rows in (asked, loaded))
-    asked_hours, count = checkpoint_counted(asked.select("city", "hour").distinct())
-
-    hour_ends = latest_per_city(loaded, "hour").withColumn("at", utc.shifted("hour", utc.HOUR))
-    openings = _newest_so_far(asked_hours.withColumn("at", F.col("hour")), hour_ends, ["city"])
-    same_hour = narrow_to(loaded, asked_hours, ["city", "hour"], count)
+    day_start = F.timestamp_micros(utc.period_number("at", utc.DAY) * utc.DAY)
+    periods = {"day": day_start, "hour": utc.hour_start("at")}
+    asked, loaded = (rows.withColumns(periods) for rows in (asked, loaded))
+    asked_hours, count = checkpoint_counted(asked.select("city", *periods).distinct())
+    same_day, same_hour = (sift(loaded, asked_hours, ["city", period], count) for period in periods)
+
+    day_ends = _newest_by_end(loaded, "day", utc.DAY)
+    hour_ends = _newest_by_end(same_day, "hour", utc.HOUR)
+    starts = asked_hours.select("city", "hour", F.col("hour").alias("at"))
+    openings = _newest_so_far(starts, day_ends.unionByName(hour_ends), ["city"])
     known = latest_per_city(same_hour, "hour", "at").unionByName(openings)
 
     return _newest_so_far(asked, known, ["city", "hour"]).select(
@@ -67,6 +72,12 @@ def latest_as_of(requests: DataFrame, readings: DataFrame) -> DataFrame:
     )
 
 
+def _newest_by_end(loaded: DataFrame, period: str, length: int) -> DataFrame:
+    """Each city's newest reading of those loaded in a ``period``, as known ``at`` its end."""
+    newest = latest_per_city(loaded, period)
+    return newest.withColumn("at", utc.shifted(period, length)).drop(period)
+
+
 def _newest_so_far(questions: DataFrame, readings: DataFrame, within: list[str]) -> DataFrame:
     """Give each question the newest of its group's readings that are known by its time ``at``."""
     timeline = questions.withColumn("_is_question", F.lit(True)).unionByName(

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hyetal.operators.hourly import HOUR_KEY, first_per_hour, with_hour
-from hyetal.operators.joins import narrow_to
+from hyetal.operators.joins import sift
 from hyetal.operators.rules import breaks_any
 from hyetal.plans.publish import refresh_silver, repair_hours
 from hyetal.session import checkpoint, checkpoint_with
@@ -30,8 +30,8 @@ def quarantine_bad_readings(warehouse: Warehouse) -> DataFrame:
 
     hit = bad.groupBy(*HOUR_KEY).agg(F.count("*").alias("removed"))
     published = silver.read(dates).select(*HOUR_KEY, F.col("rainfall_mm").alias("old_mm"))
-    old = narrow_to(published, hit, HOUR_KEY, count)
-    new = first_per_hour(narrow_to(with_hour(good), hit, HOUR_KEY, count))
+    old = sift(published, hit, HOUR_KEY, count)
+    new = first_per_hour(sift(with_hour(good), hit, HOUR_KEY, count))
     repairs = checkpoint(hit.join(old, HOUR_KEY, "left").join(new, HOUR_KEY, "left"))
 
     if count:
