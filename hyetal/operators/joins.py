@@ -47,6 +47,20 @@ def sift(rows: DataFrame, wanted: DataFrame, key: Sequence[str], count: int) ->
     return rows.join(*_bloom_filter(wanted, key, count), "left_semi")
 
 
+def without_keys(rows: DataFrame, unwanted: DataFrame, key: Sequence[str], count: int) -> DataFrame:
+    """Exactly the rows whose key is not among the ``count`` rows of ``unwanted``.
+
+    If those are too many to broadcast, ``rows`` are scanned twice, and only the ones that pass a
+    Bloom filter are shuffled to be compared. Both sides must have their key in the same types.
+    """
+    keys = unwanted.select(*key)
+    if is_small(count):
+        return rows.join(F.broadcast(keys), list(key), "left_anti")
+    bloom = _bloom_filter(keys, key, count)
+    cleared = rows.join(*bloom, "left_semi").join(never_broadcast(keys), list(key), "left_anti")
+    return cleared.unionByName(rows.join(*bloom, "left_anti"))
+
+
 def salted_join(
     rows: DataFrame,
     answers: DataFrame,

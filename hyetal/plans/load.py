@@ -126,8 +126,7 @@ def unseen_readings(table: Table, readings: DataFrame, order: Sequence[str]) ->
 def append_numbered(warehouse: Warehouse, rows: DataFrame) -> None:
     """Append to bronze rows that have their ids and whose keys are known to be new."""
     bronze, progress = warehouse.table("bronze"), Progress(warehouse)
-    dates = F.collect_set(BY_RECORD_DATE.value())
-    first, last, dates = rows.agg(F.min("id"), F.max("id"), dates).first()
+    first, last, dates = rows.agg(F.min("id"), F.max("id"), BY_RECORD_DATE.values()).first()
     if dates:
         progress.note_rows(first, last, dates)
     if dates or not bronze.exists:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from hyetal.functions import rain
 from hyetal.operators.hourly import HOUR_KEY, first_per_hour, hour_changes, with_hour
-from hyetal.operators.joins import broadcast_if_small
+from hyetal.operators.joins import without_keys
 from hyetal.plans.load import load_batches
 from hyetal.plans.progress import Progress
 from hyetal.session import checkpoint_with
@@ -50,9 +50,10 @@ def refresh_silver(warehouse: Warehouse, through_id: int | None = None) -> None:
     if not warehouse.table("silver").exists:
         rebuild_silver(warehouse)
     elif progress.pending_dates and through_id >= progress.pending_from:
-        readings, published = unpublished_readings(warehouse)
-        changes = hour_changes(published, readings.where(F.col("id") <= through_id))
-        publish_changes(warehouse, changes, through_id)
+        silver = warehouse.revised("silver")
+        readings = _pending_readings(warehouse).where(F.col("id") <= through_id)
+        hours = Batch.of(first_per_hour(readings), silver.base.layout)
+        publish_changes(warehouse, hour_changes(silver.candidates(hours), hours.rows), through_id)
 
 
 def load_and_refresh(warehouse: Warehouse, arrivals: DataFrame) -> DataFrame:
@@ -67,10 +68,8 @@ def load_and_refresh(warehouse: Warehouse, arrivals: DataFrame) -> DataFrame:
 
 def unpublished_readings(warehouse: Warehouse) -> tuple[DataFrame, DataFrame]:
     """The rows of bronze that silver may not reflect yet, and at least their published hours."""
-    silver, progress = warehouse.revised("silver"), Progress(warehouse)
-    pending = warehouse.table("bronze").read(progress.pending_dates)
-    pending = pending.where(F.col("id") >= progress.pending_from)
-    batch = Batch.of(with_hour(pending), silver.base.layout)
+    silver = warehouse.revised("silver")
+    batch = Batch.of(with_hour(_pending_readings(warehouse)), silver.base.layout)
     return batch.rows, silver.candidates(batch)
 
 
@@ -105,7 +104,7 @@ def repair_hours(
     silver = warehouse.revised("silver")
     Progress(warehouse).save(totals=None)
     silver.fold(dates)
-    kept = silver.base.read(dates).join(broadcast_if_small(repairs, count), HOUR_KEY, "left_anti")
+    kept = without_keys(silver.base.read(dates), repairs, HOUR_KEY, count)
     remaining = repairs.where(F.col("rainfall_mm").isNotNull())
     silver.base.replace(kept.unionByName(remaining, allowMissingColumns=True), dates)
 
@@ -118,3 +117,9 @@ def silver_totals(warehouse: Warehouse) -> tuple[int, Decimal]:
         progress.save(totals=[hours, str(mm)])
     hours, mm = progress.values["totals"]
     return hours, Decimal(mm)
+
+
+def _pending_readings(warehouse: Warehouse) -> DataFrame:
+    progress = Progress(warehouse)
+    pending = warehouse.table("bronze").read(progress.pending_dates)
+    return pending.where(F.col("id") >= progress.pending_from)

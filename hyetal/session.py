@@ -2,7 +2,8 @@
 
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -48,6 +49,21 @@ def build_session(
     return spark
 
 
+@contextmanager
+def integer_timestamps(spark: SparkSession) -> Iterator[None]:
+    """Within the block, write Parquet times as integers, in whichever session the caller has.
+
+    Spark's default, INT96, is converted value by value, and time filters cannot skip any of it.
+    """
+    name = "spark.sql.parquet.outputTimestampType"
+    before = spark.conf.get(name)
+    spark.conf.set(name, SETTINGS[name])
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors reach, as named by ``spark.checkpoint.dir``.
 

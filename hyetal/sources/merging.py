@@ -23,8 +23,8 @@ class Batch:
     @classmethod
     def of(cls, rows: DataFrame, layout: Layout) -> "Batch":
         """Checkpoint ``rows``, and take the figures in the same pass."""
-        partition = layout.partitioning.value() if layout.partitioning else F.lit("")
-        partitions = F.collect_set(partition)
+        by = layout.partitioning
+        partitions = by.values() if by else F.collect_set(F.lit(""))
         rows, figures = checkpoint_with(rows, count=F.count("*"), partitions=partitions)
         return cls(rows, **figures)
 

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hyetal.operators.joins import broadcast_if_small, first_per_key
+from hyetal.operators.joins import first_per_key, without_keys
 from hyetal.sources.merging import Batch
 from hyetal.sources.tables import Table
 
@@ -56,8 +56,7 @@ class RevisedTable:
         return revised
 
     def _overlaid(self, rows: DataFrame, revisions: DataFrame, count: int) -> DataFrame:
-        outdated = broadcast_if_small(revisions.select(*self.key), count)
-        kept = rows.join(outdated, list(self.key), "left_anti")
+        kept = without_keys(rows, revisions, self.key, count)
         return kept.unionByName(self._newest(revisions))
 
     def _newest(self, versions: DataFrame, *first: str) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from hyetal.session import observed
+from hyetal.session import integer_timestamps, observed
 from hyetal.sources.files import Files
 
 # The folder name that stands for a null partition value.
@@ -42,6 +42,11 @@ class Partitioning:
         """The partition of each row, as the text that names its folder."""
         return self.column().cast("string")
 
+    def values(self, where: Column | None = None) -> Column:
+        """An aggregate: each ``value`` among the rows once, without making a text for every row."""
+        column = self.column() if where is None else F.when(where, self.column())
+        return F.collect_set(column).cast("array<string>")
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -144,7 +149,8 @@ class Table:
     def declare_schema(self) -> None:
         """Add a file without rows, from which other clients learn the columns of an empty table."""
         folder = self._folder(self.path, _NO_PARTITION)
-        self.no_rows().drop(self.layout.partitioning.name).write.mode("ignore").parquet(folder)
+        with integer_timestamps(self.spark):
+            self.no_rows().drop(self.layout.partitioning.name).write.mode("ignore").parquet(folder)
 
     def _write(
         self,
@@ -168,7 +174,8 @@ class Table:
         writer = rows.write.format(self.layout.file_format).options(**self.layout.options)
         # With the default number, this write would also commit what a killed one left behind.
         writer = writer.option("mapreduce.job.application.attempt.id", uuid.uuid4().int >> 98)
-        writer.partitionBy(*by).mode("append").save(folder)
+        with integer_timestamps(rows.sparkSession):
+            writer.partitionBy(*by).mode("append").save(folder)
         return observation.get if observation else {}
 
     def _swap_in(self, draft: str, replaced: Collection[str]) -> None:

@@ -2,11 +2,18 @@
 
 from datetime import timedelta
 
+import pyarrow.parquet as pq
+
+from hyetal.operators import hourly, joins
+from hyetal.plans.load import import_history
+from hyetal.plans.publish import load_and_refresh, rebuild_silver
+from hyetal.plans.quarantine import quarantine_bad_readings
+from hyetal.plans.share import share_tables
 from hyetal.queries import quality
 from hyetal.queries.statements import statement
 from tests.duck import assert_matches_sql
 from tests.executed import Step, executed
-from tests.rows import at, mm, write_inputs
+from tests.rows import at, data_files, frame, mm, settings, tuples, write_inputs
 
 START = at("07-01 00:00")
 
@@ -36,3 +43,35 @@ def test_live_values_shuffle_only_the_days_and_hours_asked_about(spark, as_if_la
         result = quality.live_value_as_of(spark, folder)
         assert_matches_sql(result, folder, statement("live_value_as_of"))
     assert 0 < sum(shuffled(steps)) < len(stored) / 10
+
+
+def test_tables_store_times_as_integers_and_leave_the_session_as_it_was(spark, warehouse):
+    name = "spark.sql.parquet.outputTimestampType"
+    with settings(spark, {name: "INT96"}):
+        import_history(warehouse, frame(spark, "rainfall", polled(cities=1, days=1)))
+        share_tables(warehouse)
+        assert spark.conf.get(name) == "INT96"
+    columns = [c for file in data_files(warehouse.root) for c in pq.read_metadata(file).schema]
+    assert {column.physical_type for column in columns if column.name.endswith("_ts")} == {"INT64"}
+
+
+def test_folds_and_repairs_join_only_the_hours_they_change(spark, as_if_large, warehouse):
+    import_history(warehouse, frame(spark, "rainfall", polled(cities=20, days=3)))
+    rebuild_silver(warehouse)
+    late = [(n, at("08-01"), f"C{n}", START, mm(amount)) for n, amount in enumerate([600, 9])]
+    load_and_refresh(warehouse, frame(spark, "arrivals", late))
+    with executed(spark) as steps:
+        warehouse.revised("silver").fold()
+        quarantine_bad_readings(warehouse)
+
+    assert 0 < max(shuffled(steps, "ENSURE_REQUIREMENTS")) < 50
+    rebuilt = hourly.first_per_hour(warehouse.read("bronze"))
+    assert tuples(warehouse.read("silver"), *rebuilt.columns) == tuples(rebuilt)
+
+
+def test_an_overfull_filter_takes_no_other_key_out(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr(joins, "BLOOM_WORDS", 2)
+    rows = frame(spark, "k INT", [(k,) for k in [None, 999, *range(1000)]])
+    unwanted = frame(spark, "k INT", [(k,) for k in [None, *range(50)]])
+    kept = joins.without_keys(rows, unwanted, ["k"], 51)
+    assert tuples(kept) == [(k,) for k in [None, *range(50, 1000), 999]]
