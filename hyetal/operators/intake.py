@@ -53,10 +53,18 @@ def check_constraints(arrivals: DataFrame) -> DataFrame:
 
 
 def batch_verdicts(checked: DataFrame) -> DataFrame:
-    """Per batch, the rows ``attempted``, without repeats, and whether it is ``accepted``."""
-    return checked.groupBy(*BATCH).agg(
-        F.count_distinct("arrival_seq").alias("attempted"),
-        (F.count("reject_reason") == 0).alias("accepted"),
+    """Per batch, the rows ``attempted``, without repeats, and whether it is ``accepted``.
+
+    Rows are counted exactly, as bits in blocks of 64 numbers, so that neighbours share one group.
+    """
+    place = F.col("arrival_seq").bitwiseAND(63).cast("int")
+    blocks = checked.groupBy(*BATCH, F.shiftright("arrival_seq", 6)).agg(
+        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), place)).alias("seen"),
+        F.count("reject_reason").alias("broken"),
+    )
+    return blocks.groupBy(*BATCH).agg(
+        F.coalesce(F.sum(F.bit_count("seen")), F.lit(0)).alias("attempted"),
+        F.every(F.col("broken") == 0).alias("accepted"),
     )
 
 

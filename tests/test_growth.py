@@ -4,8 +4,8 @@ from datetime import timedelta
 
 import pyarrow.parquet as pq
 
-from hyetal.operators import hourly, joins
-from hyetal.plans.load import import_history
+from hyetal.operators import hourly, intake, joins
+from hyetal.plans.load import import_history, load_batches
 from hyetal.plans.publish import load_and_refresh, rebuild_silver
 from hyetal.plans.quarantine import quarantine_bad_readings
 from hyetal.plans.share import share_tables
@@ -75,3 +75,31 @@ def test_an_overfull_filter_takes_no_other_key_out(spark, as_if_large, monkeypat
     unwanted = frame(spark, "k INT", [(k,) for k in [None, *range(50)]])
     kept = joins.without_keys(rows, unwanted, ["k"], 51)
     assert tuples(kept) == [(k,) for k in [None, *range(50, 1000), 999]]
+
+
+def test_a_batch_is_counted_exactly_without_shuffling_its_rows(spark):
+    numbers = [*range(-3000, 3000), *range(100), -(2**63), 2**63 - 1]
+    rows = [(n, at("08-01"), "A", START, mm(1)) for n in numbers]
+    arrivals = frame(spark, "arrivals", [*rows, (None, at("08-02"), None, START, mm(1))])
+    with executed(spark) as steps:
+        verdicts = tuples(intake.batch_verdicts(intake.check_constraints(arrivals)))
+    assert verdicts == [(at("08-01"), 1, 6002, True), (at("08-02"), 1, 0, False)]
+    assert 0 < max(shuffled(steps)) < 200
+
+
+def test_a_load_checkpoints_no_repeats_but_keeps_every_refused_row(spark, warehouse, monkeypatch):
+    refused = [(0, at("08-01"), "A", START, mm(9)), (1, at("08-01"), None, None, None)] * 2
+    repeats = [(n, at("08-02"), "A", START, mm(n)) for n in range(2, 200)]
+    arrivals, sizes = frame(spark, "arrivals", refused + repeats), []
+    checkpoint = type(arrivals).checkpoint
+
+    def counted(rows):
+        stored = checkpoint(rows)
+        sizes.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(type(arrivals), "checkpoint", counted)
+    load_batches(warehouse, arrivals)
+    assert max(sizes) == len(refused) + 1
+    assert tuples(warehouse.read("bronze"), "city", "rainfall_mm") == [("A", 2)]
+    assert tuples(warehouse.read("refused"), *arrivals.columns) == sorted(refused)
