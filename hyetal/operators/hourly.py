@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hyetal.functions import utc
-from hyetal.operators.joins import never_broadcast
+from hyetal.operators.joins import deal_out, never_broadcast
 
 HOUR_KEY = ["city", "hour_ts"]
 
@@ -54,9 +54,8 @@ def with_interval_bounds(hourly: DataFrame) -> DataFrame:
 
 def late_revisions(bronze: DataFrame) -> DataFrame:
     """The loads whose late reading took over an hour that already had a value."""
-    versions = first_per_hour(bronze.where(F.col("ingestion_ts").isNotNull()), "ingestion_ts")
     return (
-        _with_value_before(versions, ["ingestion_ts"])
+        _replayed(bronze)
         .where(F.col("record_ts") < F.col("before.record_ts"))
         .select(
             "city",
@@ -72,8 +71,7 @@ def late_revisions(bronze: DataFrame) -> DataFrame:
 
 def value_changes(bronze: DataFrame) -> DataFrame:
     """By how many mm, as ``gain``, each load raised each hourly value that it set."""
-    versions = first_per_hour(bronze.where(F.col("ingestion_ts").isNotNull()), "ingestion_ts")
-    history = _with_value_before(versions, ["ingestion_ts"]).withColumnRenamed("before", "held")
+    history = _replayed(bronze).withColumnRenamed("before", "held")
     return history.where(_takes_over()).select(*HOUR_KEY, "ingestion_ts", _gain().alias("gain"))
 
 
@@ -129,6 +127,16 @@ def _takes_over() -> Column:
     return F.col("held").isNull() | (F.col("record_ts") < F.col("held.record_ts"))
 
 
+def _replayed(bronze: DataFrame) -> DataFrame:
+    """The readings that have a load time, each with the earliest of its hour ``before`` it.
+
+    A load's earliest reading comes first, so none of its others can seem to take the hour over.
+    """
+    order = ["ingestion_ts", "record_ts", "rainfall_mm"]
+    loaded = bronze.where(F.col("ingestion_ts").isNotNull()).select("city", *order)
+    return _with_value_before(deal_out(with_hour(loaded), HOUR_KEY, bronze.count()), order)
+
+
 def _with_value_before(versions: DataFrame, load: Sequence[str]) -> DataFrame:
     """Add ``before``: the earliest reading that earlier loads brought for the same hour."""
     in_order = Window.partitionBy(*HOUR_KEY).orderBy(*load)

@@ -15,6 +15,8 @@ SALTS = 256
 # passes about one in 200 other keys; with more keys it passes more, but never loses one.
 BLOOM_WORDS = 1 << 22
 BLOOM_KEYS_PER_WORD = 4
+# A task sorts or groups about this many narrow rows in some tens of megabytes.
+TASK_ROWS = 500_000
 
 
 def is_small(count: int) -> bool:
@@ -96,6 +98,16 @@ def lookup(
     return salted_join(rows, answers, key, spread_by)
 
 
+def deal_out(rows: DataFrame, key: Sequence[str], count: int) -> DataFrame:
+    """Shuffle at most ``count`` rows by ``key``, into more tasks and not larger ones as they grow.
+
+    Groups and windows within ``key`` then need no shuffle of their own. That also spares the scan
+    a table of partial results, which is as large as its input if most groups have a single row.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(max(cores, count // TASK_ROWS + 1), *key)
+
+
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's first row in ``order``. Every task reduces its own rows before the shuffle."""
     return _one_per_key(rows, key, order, "min")

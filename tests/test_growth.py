@@ -1,8 +1,10 @@
 """What is shuffled, and what one task holds, as the tables grow."""
 
+import re
 from datetime import timedelta
 
 import pyarrow.parquet as pq
+import pytest
 
 from hyetal.operators import hourly, intake, joins
 from hyetal.plans.load import import_history, load_batches
@@ -31,6 +33,13 @@ def shuffled(steps: list[Step], kind: str = "hashpartitioning") -> list[int]:
     return [step.metrics.get("shuffle records written", 0) for step in shuffles]
 
 
+def tasks_by(steps: list[Step], *key: str) -> set[int]:
+    """The numbers of tasks that the shuffles by exactly this key feed."""
+    pattern = r"hashpartitioning\(" + "".join(rf"{name}#\w+, " for name in key) + r"(\d+)\)"
+    shuffles = [step for step in steps if step.name == "Exchange"]
+    return {int(tasks) for step in shuffles for tasks in re.findall(pattern, step.text)}
+
+
 def test_live_values_shuffle_only_the_days_and_hours_asked_about(spark, as_if_large, tmp_path):
     stored = polled(cities=5, days=20)
     stored.append((-1, "C1", at("08-01 00:00"), mm(9), at("07-04 23:59:59.999999")))
@@ -103,3 +112,17 @@ def test_a_load_checkpoints_no_repeats_but_keeps_every_refused_row(spark, wareho
     assert max(sizes) == len(refused) + 1
     assert tuples(warehouse.read("bronze"), "city", "rainfall_mm") == [("A", 2)]
     assert tuples(warehouse.read("refused"), *arrivals.columns) == sorted(refused)
+
+
+@pytest.mark.parametrize("days", [1, 2])
+def test_a_longer_history_is_replayed_in_more_tasks(spark, tmp_path, monkeypatch, days):
+    monkeypatch.setattr(joins, "TASK_ROWS", 100, raising=False)
+    stored = polled(spark.sparkContext.defaultParallelism, days)
+    late = {3: "08-01", 2: "08-01", 4: "08-02", 1: "08-03"}
+    stored += [(-n, "C0", START + timedelta(minutes=n), mm(n), at(day)) for n, day in late.items()]
+    folder = write_inputs(tmp_path, rainfall=stored)
+    with executed(spark) as steps:
+        result = quality.late_hour_revisions(spark, folder)
+        assert assert_matches_sql(result, folder, statement("late_hour_revisions")) == 2
+    assert tasks_by(steps, "city", "hour_ts") == {len(stored) // 100 + 1}
+    assert not any("partial_min" in step.text for step in steps)
