@@ -13,9 +13,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hyetal.functions import utc
-from hyetal.operators.joins import salted_join
+from hyetal.operators.joins import deal_out, salted_join
 from hyetal.operators.rules import plausible
-from hyetal.session import checkpoint
+from hyetal.session import checkpoint_with
 
 # Readings further apart than this say nothing about each other.
 NEIGHBOURHOOD = 6 * utc.HOUR
@@ -51,11 +51,15 @@ def score_readings(readings: DataFrame) -> DataFrame:
     Every plausible reading is scored; a dry one scores 0. Readings do not name their gauge, so one
     stuck gauge among several in a city goes unnoticed.
     """
-    rows = checkpoint(plausible(readings).select("city", "record_ts", "rainfall_mm"))
+    level, is_wet = F.col("level"), F.col("rainfall_mm") > 0
+    rows, counts = checkpoint_with(
+        plausible(readings).select("city", "record_ts", "rainfall_mm"),
+        all=F.count("*"),
+        wet=F.count_if(is_wet),
+    )
     slotted = rows.withColumns(
         {"slot": utc.period_number("record_ts", utc.POLLING_SLOT), "level": F.log1p("rainfall_mm")}
     )
-    level, is_wet = F.col("level"), F.col("rainfall_mm") > 0
 
     def above(baseline: Column) -> Column:
         return (level - baseline) / (SPIKE_STEPS * F.col("usual_step"))
@@ -67,7 +71,8 @@ def score_readings(readings: DataFrame) -> DataFrame:
     # The larger a value, the more hundredths there are for the next one to fall on.
     repeat_chance = F.col("repeat_chance") * F.least(F.exp(F.col("usual_level") - level), F.lit(1))
 
-    placed = salted_join(slotted.where(is_wet), _wet_slots(slotted), ["city", "slot"], "record_ts")
+    slots, key = _wet_slots(slotted, counts["all"]), ["city", "slot"]
+    placed = salted_join(slotted.where(is_wet), slots, key, "record_ts", count=counts["wet"])
     wet = placed.select(
         *rows.columns,
         F.greatest(lone, burst, F.lit(0.0)).alias("spike_score"),
@@ -81,17 +86,21 @@ def score_readings(readings: DataFrame) -> DataFrame:
     return scored.withColumns({"score": F.greatest(spike, stuck), "fault": fault})
 
 
-def _wet_slots(slotted: DataFrame) -> DataFrame:
+def _wet_slots(slotted: DataFrame, count: int) -> DataFrame:
     """Each wet polling slot with its surroundings and what is usual for its city.
 
     The windows run over slots, of which a city has at most 144 a day, and never over readings.
+    The number of tasks follows ``count``, the number of readings.
     """
-    slots = slotted.groupBy("city", "slot").agg(
+    key = ["city", "slot"]
+    per_slot = deal_out(slotted, key, count).groupBy(*key)
+    slots = per_slot.agg(
         F.count("*").alias("readings"),
         F.sum("level").alias("level_sum"),
         F.avg("level").alias("mean_level"),
         F.when(F.min("level") == F.max("level"), F.nullif(F.max("level"), F.lit(0))).alias("held"),
     )
+    slots = deal_out(slots, ["city"], count)
     in_order = Window.partitionBy("city").orderBy("slot")
 
     def neighbour(value: str, offset: int) -> Column:

@@ -69,15 +69,23 @@ def salted_join(
     key: Sequence[str],
     spread_by: Column | str,
     how: str = "left",
+    count: int | None = None,
 ) -> DataFrame:
     """Join ``answers`` to ``rows``, spreading the rows of each key by the value ``spread_by``.
 
     An answer is copied only to the salts that ask for it, so rare keys cost nothing extra. Spark's
     own skew handling would not apply, because it skips joins that directly follow an aggregation.
+    Given ``count``, a bound on the rows of either side, the number of tasks follows it.
     """
+
+    def dealt(side: DataFrame, by: Sequence[str]) -> DataFrame:
+        return side if count is None else deal_out(side, by, count)
+
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(SALTS)))
-    copies = answers.join(salted.select(*key, "_salt").distinct(), list(key))
-    return salted.join(copies, [*key, "_salt"], how).drop("_salt")
+    salted_key = [*key, "_salt"]
+    salted = dealt(salted, salted_key)
+    copies = dealt(answers, key).join(dealt(salted.select(*salted_key).distinct(), key), list(key))
+    return salted.join(dealt(copies, salted_key), salted_key, how).drop("_salt")
 
 
 def lookup(

@@ -11,7 +11,7 @@ from hyetal.plans.load import import_history, load_batches
 from hyetal.plans.publish import load_and_refresh, rebuild_silver
 from hyetal.plans.quarantine import quarantine_bad_readings
 from hyetal.plans.share import share_tables
-from hyetal.queries import quality
+from hyetal.queries import modelling, quality
 from hyetal.queries.statements import statement
 from tests.duck import assert_matches_sql
 from tests.executed import Step, executed
@@ -126,3 +126,15 @@ def test_a_longer_history_is_replayed_in_more_tasks(spark, tmp_path, monkeypatch
         assert assert_matches_sql(result, folder, statement("late_hour_revisions")) == 2
     assert tasks_by(steps, "city", "hour_ts") == {len(stored) // 100 + 1}
     assert not any("partial_min" in step.text for step in steps)
+
+
+def test_more_readings_are_scored_in_more_tasks_with_the_same_result(spark, tmp_path, monkeypatch):
+    stored = polled(spark.sparkContext.defaultParallelism, days=1)
+    folder = write_inputs(tmp_path, rainfall=stored)
+    expected = tuples(modelling.score_suspect_readings(spark, folder))
+    monkeypatch.setattr(joins, "TASK_ROWS", 100, raising=False)
+    with executed(spark) as steps:
+        assert tuples(modelling.score_suspect_readings(spark, folder)) == expected
+    assert len(expected) == len(stored)
+    assert tasks_by(steps, "city") == {len(stored) // 100 + 1}
+    assert not any("partial_" in step.fed_by for step in steps if step.name == "Exchange")
